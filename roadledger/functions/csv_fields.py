@@ -23,10 +23,9 @@ def split_fields(line: str, width: int) -> Column:
 
 def field_count(line: str) -> Column:
     """The number of fields. A comma in quotes separates nothing, and an unclosed quote ends with the line."""
-    text = quoted(line)
-    unquoted = f"""CASE WHEN contains({text}, '"') THEN regexp_replace({text}, r'{_QUOTED_FIELD}', '')
-                        ELSE {text} END"""
-    return F.expr(f"size(split({unquoted}, ','))")
+    text = F.col(quoted(line))
+    unquoted = F.when(text.contains('"'), F.regexp_replace(text, _QUOTED_FIELD, "")).otherwise(text)
+    return F.array_size(F.split(unquoted, ","))
 
 
 def _type_set(*types: str) -> int:
@@ -35,22 +34,26 @@ def _type_set(*types: str) -> int:
 
 def fitting_types(field: str) -> Column:
     """The types that a field fits, one bit each, so that ``bit_and`` gives those that fit a whole column."""
-    text = quoted(field)
-    integer = F.expr(
-        f"""CASE WHEN try_cast({text} AS bigint) BETWEEN {-(2**31)} AND {2**31 - 1}
-                 THEN {_type_set("int", "bigint", "double")}
-                 WHEN try_cast({text} AS bigint) IS NOT NULL THEN {_type_set("bigint", "double")}
-                 ELSE {_type_set("double")} END"""
+    text = F.col(quoted(field))
+    word = (
+        F.when(text == "NaN", _type_set("double"))
+        .when(F.lower(text).isin("true", "false"), _type_set("boolean"))
+        .otherwise(0)
     )
-    time = F.expr(
-        rf"""CASE WHEN {text} RLIKE r'^\d{{4}}-\d\d-\d\d\z' THEN {_type_set("date", "timestamp")}
-                  ELSE {_type_set("timestamp")} END"""
+    whole = text.try_cast("bigint")
+    integer = (
+        F.when(whole.between(-(2**31), 2**31 - 1), _type_set("int", "bigint", "double"))
+        .when(whole.isNotNull(), _type_set("bigint", "double"))
+        .otherwise(_type_set("double"))
     )
+    is_date = (F.octet_length(text) == 10) & text.rlike(r"\d{4}-\d\d-\d\d")
+    time = F.when(is_date, _type_set("date", "timestamp")).otherwise(_type_set("timestamp"))
+    # Words come first because their first character tells them, which spares them every pattern.
     return (
-        F.when(F.regexp_like(text, F.lit(INTEGER_TEXT)), integer)
-        .when(F.regexp_like(text, F.lit(DECIMAL_TEXT)), _type_set("double"))
-        .when(F.isnotnull(parse_time(text)), time)
-        .when(F.expr(f"lower({text}) IN ('true', 'false')"), _type_set("boolean"))
+        F.when(text >= "A", word)
+        .when(text.rlike(INTEGER_TEXT), integer)
+        .when(text.rlike(DECIMAL_TEXT), _type_set("double"))
+        .when(parse_time(field).isNotNull(), time)
         .otherwise(0)
     )
 

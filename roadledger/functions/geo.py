@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_M = 6_371_000.0
+CELLS_PER_DEGREE = 100
 
 
 def has_position() -> Column:
@@ -16,6 +17,14 @@ def has_position() -> Column:
     )
 
 
+def map_cell() -> dict[str, Column]:
+    """``cell_y`` and ``cell_x`` of the map cell, about a kilometre wide, of a report that has a position."""
+    return {
+        "cell_y": F.expr(f"int(floor({CELLS_PER_DEGREE} * start_lat))"),
+        "cell_x": F.expr(f"int(floor({CELLS_PER_DEGREE} * start_lng))"),
+    }
+
+
 def cartesian(lat: Column | str, lng: Column | str) -> dict[str, Column]:
     """``x``, ``y`` and ``z`` in metres from the Earth's centre, which have no seam at 180° or the poles."""
     lat, lng = F.radians(lat), F.radians(lng)

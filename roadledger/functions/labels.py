@@ -15,9 +15,9 @@ SEVERITY_CATEGORIES = {1: "LOW", 2: "MODERATE", 3: "HIGH", 4: "SEVERE"}
 _WHITE_SPACE_AT_EDGE = r"^\p{IsWhite_Space}|\p{IsWhite_Space}\z"
 
 
-def normalized(label: Column | str) -> Column:
+def normalized(column: str) -> Column:
     """A label in upper case without edge spaces. Tabs and no-break spaces stay."""
-    return F.upper(F.trim(label))
+    return F.expr(f"upper(trim({quoted(column)}))")
 
 
 def is_tidy(label: Column) -> Column:

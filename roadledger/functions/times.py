@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from roadledger.functions.quoting import quoted
+
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
 MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
@@ -14,11 +16,20 @@ _ISO_SHAPE = r"^ *+\d{4}-\d\d?+-\d\d?+(?:[ T]\d[\d:.]*+(?:Z| ?[+-]\d[\d:]*+)?+)?
 _MINUTES_BEFORE_OFFSET = r"([ T]\d\d?:\d\d?)(?=Z| ?[+-])"
 
 
-def parse_time(text: Column | str) -> Column:
-    """An ISO date or date-time as a timestamp, cut to microseconds; null for any other text."""
-    with_seconds = F.regexp_replace(text, _MINUTES_BEFORE_OFFSET, "$1:00")
-    parsed = F.coalesce(F.try_to_timestamp(text), F.try_to_timestamp(with_seconds))
-    return F.when(F.regexp_like(text, F.lit(_ISO_SHAPE)), parsed)
+def parse_time(column: str) -> Column:
+    """ISO dates or date-times as timestamps, cut to microseconds; null for any other text.
+
+    Nearly all times are a plain ``yyyy-MM-dd HH:mm:ss``. Those are told by their length and separators and
+    go straight to the cast, as the pattern would cost as much again.
+    """
+    text = quoted(column)
+    is_plain = f"octet_length({text}) = 19 AND instr({text}, '-') = 5 AND instr({text}, ':') = 14"
+    with_seconds = f"regexp_replace({text}, r'{_MINUTES_BEFORE_OFFSET}', '$1:00')"
+    return F.expr(
+        f"""CASE WHEN {is_plain} THEN try_cast({text} AS timestamp)
+                 WHEN {text} RLIKE r'{_ISO_SHAPE}'
+                 THEN coalesce(try_cast({text} AS timestamp), try_cast({with_seconds} AS timestamp)) END"""
+    )
 
 
 def micros_between(start: Column | str, end: Column | str) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql.types import NumericType
 
 from roadledger.functions.quoting import literal, quoted
 from roadledger.operators.drawing import bar_charts
-from roadledger.operators.running import running_sum
+from roadledger.operators.running import numbered
 from roadledger.session import listing_table
 from roadledger.sources.files import Files
 from roadledger.sources.metric_store import Dataset, discover_datasets
@@ -56,9 +56,8 @@ def chart_series(spark: SparkSession, result_dir: str) -> DataFrame:
             logger.warning("no chart for %s: %s", dataset.name, obstacle)
         else:
             series.append(_bars(dataset))
-    bars = reduce(DataFrame.union, series).withColumn("bars", F.lit(1))
-    placed = running_sum(bars, ["metric"], ["x_number", F.desc("y"), "x"], "bars")
-    return placed.selectExpr("metric", "title", "x_label", "y_label", "x", "y", "int(running_sum) AS position")
+    bars = numbered(reduce(DataFrame.union, series), ["metric"], ["x_number", F.desc("y"), "x"], "position")
+    return bars.selectExpr("metric", "title", "x_label", "y_label", "x", "y", "int(position) AS position")
 
 
 def publish_charts(spark: SparkSession, result_dir: str) -> list[str]:

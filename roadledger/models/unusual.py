@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadledger.functions.numbers import band_number
+from roadledger.functions.quoting import quoted
 from roadledger.scratch import lookup_side
 
 BAND_EDGES = {
@@ -28,8 +29,28 @@ RELATED_COLUMNS = (
 
 
 def _level(column: str) -> Column:
-    level = band_number(column, BAND_EDGES[column]) if column in BAND_EDGES else F.col(column)
-    return F.nullif(level.cast("string"), F.lit(""))
+    """A 64-bit code for a reading's band or any other column's value; null if that is missing or empty."""
+    if column in BAND_EDGES:
+        return band_number(column, BAND_EDGES[column]).cast("bigint")
+    return F.expr(f"CASE WHEN string({column}) <> '' THEN xxhash64({column}) END")
+
+
+def _surprises(levelled: DataFrame) -> DataFrame:
+    """``meeting, surprise`` for each two levels that meet less often than chance would have them."""
+    meetings = ", ".join(f"{index}, _{a}, _{b}" for index, (a, b) in enumerate(RELATED_COLUMNS))
+    counts = (
+        levelled.selectExpr(f"stack({len(RELATED_COLUMNS)}, {meetings}) AS (pair, a, b)")
+        .where("a IS NOT NULL AND b IS NOT NULL")
+        .groupBy("pair", "a", "b")
+        .count()
+    )
+
+    def count_with(*sides: str) -> Column:
+        return F.sum("count").over(Window.partitionBy("pair", *sides))
+
+    expected = count_with("a") / count_with() * count_with("b")
+    surprise = F.log((expected + 1) / (F.col("count") + 1))
+    return counts.select(F.xxhash64("pair", "a", "b"), surprise).toDF("meeting", "surprise").where("surprise > 0")
 
 
 def unusual_report_scores(reports: DataFrame) -> DataFrame:
@@ -42,21 +63,13 @@ def unusual_report_scores(reports: DataFrame) -> DataFrame:
     """
     involved = dict.fromkeys(column for pair in RELATED_COLUMNS for column in pair)
     levelled = reports.withColumns({f"_{column}": _level(column) for column in involved})
-    meetings = ", ".join(f"{index}, _{a}, _{b}" for index, (a, b) in enumerate(RELATED_COLUMNS))
-    counts = (
-        levelled.selectExpr(f"stack({len(RELATED_COLUMNS)}, {meetings}) AS (pair, a, b)")
-        .where("a IS NOT NULL AND b IS NOT NULL")
-        .groupBy("pair", "a", "b")
-        .count()
-    )
-    with_a, with_b, with_any = (F.sum("count").over(Window.partitionBy("pair", *side)) for side in ("a", "b", ""))
-    surprise = F.log((with_a / with_any * with_b + 1) / (F.col("count") + 1))
-    surprises = lookup_side(counts.select("pair", "a", "b", surprise.alias("surprise")).where("surprise > 0"))
-
-    findings = ["struct(0d AS score, string(NULL) AS reason)"]
+    surprises = lookup_side(_surprises(levelled))
+    scores, reasons = [], []
     for index, (a, b) in enumerate(RELATED_COLUMNS):
-        of_pair = surprises.where(f"pair = {index}").selectExpr(f"a AS _{a}", f"b AS _{b}", f"surprise AS _pair_{index}")
-        levelled = levelled.join(of_pair, [f"_{a}", f"_{b}"], "left")
-        reason = f"CASE WHEN _pair_{index} > 0 THEN concat('{a}=', {a}, ' with {b}=', {b}) END"
-        findings.append(f"struct(_pair_{index} AS score, {reason} AS reason)")
-    return levelled.withColumn("_worst", F.expr(f"greatest({', '.join(findings)})")).select(*reports.columns, "_worst.*")
+        score = f"_score_{index}"
+        meeting = F.expr(f"CASE WHEN _{a} IS NOT NULL AND _{b} IS NOT NULL THEN xxhash64({index}, _{a}, _{b}) END")
+        levelled = levelled.withColumn("_meeting", meeting).join(surprises.toDF("_meeting", score), "_meeting", "left")
+        scores.append(score)
+        reasons.append(f"WHEN {score} THEN concat('{a}=', {a}, ' with {b}=', {b})")
+    scored = levelled.withColumn("score", F.greatest(F.lit(0.0), *scores))
+    return scored.selectExpr(*map(quoted, reports.columns), "score", f"CASE score {' '.join(reasons)} END AS reason")

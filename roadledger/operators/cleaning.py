@@ -43,7 +43,7 @@ def as_timestamp(df: DataFrame, column: str) -> Column:
     """A text, date or timestamp column as a timestamp; null where the text is malformed."""
     [name] = present_columns(df, [column])
     is_text = dict(df.dtypes)[name] == "string"
-    return parse_time(quoted(name)) if is_text else F.to_timestamp(quoted(name))
+    return parse_time(name) if is_text else F.to_timestamp(quoted(name))
 
 
 def parse_times(df: DataFrame, columns: Iterable[str] = TIME_COLUMNS) -> DataFrame:
@@ -58,7 +58,7 @@ def drop_incomplete(df: DataFrame, columns: Iterable[str] = REQUIRED_VALUES) ->
 
 def normalize_labels(df: DataFrame, columns: Iterable[str] = LABEL_COLUMNS) -> DataFrame:
     """Upper-case and trim label columns in place, skipping those that the table lacks."""
-    return df.withColumns({name: normalized(quoted(name)) for name in present_columns(df, columns)})
+    return df.withColumns({name: normalized(name) for name in present_columns(df, columns)})
 
 
 def is_clean(raw: DataFrame) -> Column:
@@ -110,5 +110,6 @@ def clean_reports(raw: DataFrame, strict: bool = False) -> DataFrame:
     start, end = present_columns(raw, TIME_COLUMNS)
     # A filter on a plain projection would parse every start twice; behind a generator it is parsed once.
     times = {start: F.explode(F.array(as_timestamp(raw, start))), end: as_timestamp(raw, end)}
-    timed = drop_incomplete(fail_on_malformed_times(raw) if strict else raw).withColumns(times)
-    return add_features(normalize_labels(drop_incomplete(timed, [start])))
+    labels = {name: normalized(name) for name in present_columns(raw, LABEL_COLUMNS)}
+    tidied = drop_incomplete(fail_on_malformed_times(raw) if strict else raw).withColumns(times | labels)
+    return add_features(drop_incomplete(tidied, [start]))

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.operators.quantiles import value_counts
-from roadledger.scratch import checkpointed_with_totals, stored
+from roadledger.operators.running import split_hot_groups
+from roadledger.scratch import checkpointed, stored
 
-VALUES_PER_TASK = 1_000_000
 # A value exactly at the limit stays; this margin keeps rounding from deciding otherwise.
 _MARGIN = 1 + 1e-12
 _RESULT = "value_count bigint, kept_count bigint, kept_min double, kept_max double, kept_mean double"
@@ -24,15 +24,10 @@ def clipped_ranges(df: DataFrame, columns: Sequence[str], by: str = "state", sig
     measured to be larger are clipped by one distributed aggregation per step.
     """
     finite_counts = value_counts(df, columns, [by]).where("abs(value) < double('Infinity')")
-    counts, totals = checkpointed_with_totals(finite_counts.where(f"{by} IS NOT NULL"))
     keys, limit = [by, "measure"], sigmas * _MARGIN
-    if totals["rows"] <= VALUES_PER_TASK:
-        return _clip_in_tasks(counts, keys, limit)
-    large, large_count = stored(counts.groupBy(*keys).count().where(f"count > {VALUES_PER_TASK}"))
-    clipped = _clip_in_tasks(counts.join(large, keys, "left_anti"), keys, limit)
-    if large_count == 0:
-        return clipped
-    return clipped.unionByName(_clip_in_steps(counts.join(large, keys, "left_semi"), keys, limit))
+    ordinary, large = split_hot_groups(checkpointed(finite_counts.where(f"{by} IS NOT NULL")), keys)
+    clipped = _clip_in_tasks(ordinary, keys, limit)
+    return clipped if large is None else clipped.unionByName(_clip_in_steps(large, keys, limit))
 
 
 def _clip_in_tasks(counts: DataFrame, keys: list[str], limit: float) -> DataFrame:

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from roadledger.operators.cleaning import clean_reports, present_columns
-from roadledger.operators.imputation import approximate_medians, exact_medians, fill_nulls, fillable_columns
+from roadledger.operators.imputation import fill_nulls, fillable_columns, find_medians
 from roadledger.operators.layout import spread
 from roadledger.schema import FEATURE_COLUMNS
 
@@ -37,8 +37,8 @@ def enrich_reports(
     derived = present_columns(raw, FEATURE_COLUMNS)
     columns = [name for name in fillable_columns(raw) if name not in derived]
     # Every clean report has an hour, so the number of hours is the number of reports.
-    summary = (exact_medians if exact else approximate_medians)(reports, [*columns, "hour"]).collect()
-    clean_rows = max((row.value_count for row in summary), default=0)
-    medians = dict.fromkeys(columns) | {row.measure: row.median_value for row in summary if row.measure != "hour"}
+    found = find_medians(reports, [*columns, "hour"], exact)
+    clean_rows = found["hour"].value_count
+    medians = {name: found[name].value for name in columns}
     logger.info("%d clean rows", clean_rows)
     return Enriched(spread(fill_nulls(reports, medians), partitions, ["year", "state"]), clean_rows, medians)

@@ -86,11 +86,15 @@ def frequent_streets(reports: DataFrame, one_in: int = 1000) -> DataFrame:
 
 
 def preview_metrics(raw: DataFrame, one_in: int = 10, seed: int = 42) -> DataFrame:
-    """Estimate the metrics that have no limit from a random sample of raw reports.
+    """Estimate the metrics that have no limit from a random sample of raw reports stored as Parquet.
 
-    The sample is drawn before cleaning, so only it is parsed. The same files and seed give the same result.
+    The sample is drawn before cleaning, so only it is parsed. A report's lot is a hash of its place in its
+    file. Unlike ``DataFrame.sample``, that gives the same result however a cluster splits the files, and
+    unlike a hash of its values, it draws copies independently.
     """
-    sample = clean_reports(raw.sample(fraction=1 / one_in, seed=seed))
+    place = raw.metadataColumn("_metadata")
+    lot = F.xxhash64(F.lit(seed), place["file_name"], place["row_index"]) / 2.0**64 + 0.5
+    sample = clean_reports(raw.where(lot < 1 / one_in))
     return count_metrics(sample, [metric for metric in METRICS if metric.limit is None]).selectExpr(
         "metric", "metric_key", "total_accidents AS sample_rows", f"total_accidents * {one_in} AS estimated_accidents"
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from roadledger.functions.times import MICROS_PER_HOUR, micros_between
 from roadledger.operators.cleaning import clean_reports
-from roadledger.scratch import checkpointed
+from roadledger.operators.running import numbered, running_sum, split_hot_groups
 
 MESSAGE_ORDER = ("reported_at", "feed_id")
 LATE_AFTER_HOURS = 24
@@ -42,44 +42,36 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str] = ME
 def report_history(messages: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per version of each report, with the ``columns`` as sent and the time it was valid.
 
-    Every message but a withdrawal opens a version, which lasts until the report's next message. So that a
-    report with very many messages is not sorted by one task, each hour of a report is ordered on its own,
-    and is told from a summary of the hours how many versions came before and when the next hour's began.
+    Every message but a withdrawal opens a version, which lasts until the report's next message. Reports
+    with too many messages for one task are ordered by many.
     """
-    events = (
-        messages.selectExpr(*MESSAGE_ORDER, "id", *columns, "int(change_type <> 'withdraw') AS opens")
-        .distinct()
-        .withColumn("sent_hour", F.date_trunc("hour", "reported_at"))
+    events = messages.selectExpr(*MESSAGE_ORDER, "id", *columns, "int(change_type <> 'withdraw') AS opens")
+    ordinary, hot = split_hot_groups(events, ["id"])
+    sent = Window.partitionBy("id").orderBy(*MESSAGE_ORDER)
+    versions = ordinary.distinct().withColumns(
+        {"version": F.sum("opens").over(sent), "valid_to": F.lead("reported_at").over(sent)}
     )
-    events = checkpointed(events)
-    piece = ["id", "sent_hour"]
-    hours = Window.partitionBy("id").orderBy("sent_hour")
-    surroundings = (
-        events.groupBy(*piece)
-        .agg(F.expr("sum(opens) AS opened"), F.expr("min(reported_at) AS first_sent"))
-        .select(
-            *piece,
-            (F.sum("opened").over(hours) - F.col("opened")).alias("opened_before"),
-            F.lead("first_sent").over(hours).alias("sent_afterwards"),
-        )
-    )
-    within = Window.partitionBy(*piece).orderBy(*MESSAGE_ORDER)
-    return (
-        events.withColumns({"opened": F.sum("opens").over(within), "sent_next": F.lead("reported_at").over(within)})
-        .where("opens = 1")
-        .join(surroundings, piece)
-        .selectExpr(
-            "feed_id",
-            "id",
-            "int(opened_before + opened) AS version",
-            *columns,
-            "reported_at AS valid_from",
-            "coalesce(sent_next, sent_afterwards) AS valid_to",
-        )
-        .withColumn("is_current", F.isnull("valid_to"))
+    if hot is not None:
+        versions = versions.unionByName(_versions_of_hot_reports(hot.distinct()))
+    return versions.where("opens = 1").selectExpr(
+        "feed_id",
+        "id",
+        "int(version) AS version",
+        *columns,
+        "reported_at AS valid_from",
+        "valid_to",
+        "valid_to IS NULL AS is_current",
     )
 
 
+def _versions_of_hot_reports(events: DataFrame) -> DataFrame:
+    """Add ``version`` and ``valid_to`` without a window over a whole report."""
+    placed = numbered(events, ["id"], MESSAGE_ORDER, "place")
+    following = placed.selectExpr("id", "place - 1 AS place", "reported_at AS valid_to")
+    versions = running_sum(placed, ["id"], ["place"], "opens").withColumnRenamed("running_sum", "version")
+    return versions.join(following, ["id", "place"], "left").drop("place", "group_sum")
+
+
 def versions_at(history: DataFrame, moment: Column) -> DataFrame:
     """The reports as they were known at a moment: the version of each that was valid then."""
     return history.where((F.col("valid_from") <= moment) & (F.col("is_current") | (F.col("valid_to") > moment)))

@@ -13,6 +13,7 @@ from roadledger.functions.aggregates import sums
 from roadledger.functions.numbers import finite
 from roadledger.functions.quoting import literal, quoted
 from roadledger.operators.quantiles import exact_quantiles, sketch_columns, sketch_quantiles, value_counts
+from roadledger.operators.selection import Median, exact_medians
 from roadledger.scratch import checkpointed, lookup_side
 
 # Wider integers and decimals tend to be identifiers and amounts, for which a median means nothing.
@@ -31,21 +32,20 @@ def approximate_medians(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return sketch_quantiles(sketch_columns(df, columns), _MEDIAN)
 
 
-def exact_medians(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``measure, median_value, value_count`` per column that has values; the same on any cluster."""
-    value_count = F.expr("sum(weight) AS value_count")
-    return exact_quantiles(value_counts(df, columns), ["measure"], _MEDIAN, value_count)
-
-
-def column_medians(df: DataFrame, columns: Sequence[str], exact: bool = False) -> dict[str, float | None]:
-    """The median of each column.
+def find_medians(df: DataFrame, columns: Sequence[str], exact: bool = False) -> dict[str, Median]:
+    """The median of each column and the number of values behind it.
 
     Fetching these few numbers pins them: a task that is run again fills with the same value.
     """
-    if not columns:
-        return {}
-    medians = exact_medians(df, columns) if exact else approximate_medians(df, columns)
-    return dict.fromkeys(columns) | {row.measure: row.median_value for row in medians.collect()}
+    if exact or not columns:
+        return exact_medians(df, columns)
+    rows = approximate_medians(df, columns).collect()
+    return {row.measure: Median(row.median_value, row.value_count) for row in rows}
+
+
+def column_medians(df: DataFrame, columns: Sequence[str], exact: bool = False) -> dict[str, float | None]:
+    """The median of each column, in the form that ``fill_nulls`` takes."""
+    return {name: median.value for name, median in find_medians(df, columns, exact).items()}
 
 
 def _filled(column: str, value: float | None) -> Column:

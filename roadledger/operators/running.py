@@ -1,4 +1,4 @@
-"""Running sums over ordered groups of any size."""
+"""Ordered groups of any size: telling the hot ones apart, and running sums and numbers over them."""
 
 import math
 from collections.abc import Sequence
@@ -6,11 +6,28 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadledger.scratch import checkpointed, checkpointed_with_totals, lookup_side
+from roadledger.scratch import checkpointed, checkpointed_with_totals, lookup_side, stored
 
 ROWS_PER_TASK = 1_000_000
 
 
+def split_hot_groups(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the groups that fit one task, and those of all larger groups; None if there are none.
+
+    The keys must not be null. Finding the large groups takes one count, which reads only the keys.
+    """
+    hot, hot_count = stored(df.groupBy(*keys).count().where(f"count > {ROWS_PER_TASK}"))
+    if hot_count == 0:
+        return df, None
+    return df.join(hot, list(keys), "left_anti"), df.join(hot, list(keys), "left_semi")
+
+
+def numbered(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
+    """Add the column ``name``, which counts each group's rows in order from 1, as ``row_number`` would."""
+    counted = running_sum(df.withColumn("_one", F.lit(1)), keys, order, "_one")
+    return counted.withColumnRenamed("running_sum", name).drop("_one", "group_sum")
+
+
 def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], amount: str) -> DataFrame:
     """Add the ``running_sum`` of ``amount`` up to and including each row, and its group's ``group_sum``.
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadledger.functions.aggregates import total_accidents
+from roadledger.scratch import checkpointed, lookup_side
 
 
 def city_spelling_variants(reports: DataFrame, min_ratio: int = 10) -> DataFrame:
@@ -13,9 +14,10 @@ def city_spelling_variants(reports: DataFrame, min_ratio: int = 10) -> DataFrame
     or stands between two. Two names are one edit apart exactly if they share a pattern, and only the most
     frequent name of a pattern matters. A pattern has at most one name per character of the alphabet.
     """
-    cities = reports.where("city <> ''").groupBy("state", "city").agg(total_accidents())
+    cities = checkpointed(reports.where("city <> ''").groupBy("state", "city").agg(total_accidents()))
     # An even gap lies after gap / 2 characters; an odd gap hides the character that follows those.
-    patterns = cities.selectExpr("*", "explode(sequence(0, 2 * length(city))) AS gap").selectExpr(
+    gaps = _with_possible_partner(cities, min_ratio).selectExpr("*", "explode(sequence(0, 2 * length(city))) AS gap")
+    patterns = gaps.selectExpr(
         *cities.columns,
         "gap div 2 AS gap_at",
         "xxhash64(left(city, int(gap div 2)), substring(city, int((gap + 1) div 2) + 1)) AS pattern",
@@ -28,3 +30,21 @@ def city_spelling_variants(reports: DataFrame, min_ratio: int = 10) -> DataFrame
         .groupBy(*cities.columns)
         .agg(F.expr("min(best).city AS suggested_city"), F.expr("-min(best).negated_count AS suggested_accidents"))
     )
+
+
+def _with_possible_partner(cities: DataFrame, min_ratio: int) -> DataFrame:
+    """The names whose state has a far rarer or far more frequent name of about the same length.
+
+    This spares the names with long notes attached, whose patterns grow with the square of their length.
+    """
+    sized = cities.withColumn("length", F.length("city"))
+    alike = Window.partitionBy("state").orderBy("length").rangeBetween(-1, 1)
+    extremes = sized.groupBy("state", "length").agg(
+        F.min(F.min("total_accidents")).over(alike).alias("fewest"),
+        F.max(F.max("total_accidents")).over(alike).alias("most"),
+    )
+    return (
+        sized.join(lookup_side(extremes), ["state", "length"])
+        .where(f"most >= {min_ratio} * total_accidents OR total_accidents >= {min_ratio} * fewest")
+        .select(*cities.columns)
+    )

@@ -8,11 +8,14 @@ Start the writer with any trigger, or hand it to ``run_available``.
 import logging
 from collections.abc import Callable
 
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 logger = logging.getLogger(__name__)
 
+FeedJob = Callable[[DataFrame, str], DataStreamWriter]
+
 # Jobs for which no message is too late remember every message number, which belongs on disk.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -24,9 +27,25 @@ STATE_ON_DISK = {
 MAX_DISORDER_HOURS = 24
 
 
+def _without_nearby_copies(messages: DataFrame) -> DataFrame:
+    """Drop the copies of a message that lie within one Arrow batch.
+
+    Spark does not pre-aggregate when it drops duplicates from a stream, so without this a message that is
+    redelivered in a loop would send all its copies to one task.
+    """
+
+    # Defined here so that it travels to the executors by value, without this package.
+    def first_copies(batches):
+        for batch in batches:
+            numbers = batch.column("feed_id")
+            yield batch.take(pc.index_in(pc.unique(numbers), numbers))
+
+    return messages.mapInArrow(first_copies, messages.schema)
+
+
 def once_each(messages: DataFrame) -> DataFrame:
     """Drop redelivered messages, however long after the first delivery they come."""
-    return messages.dropDuplicates(["feed_id"])
+    return _without_nearby_copies(messages).dropDuplicates(["feed_id"])
 
 
 def once_each_in_order(messages: DataFrame, max_disorder_hours: int) -> DataFrame:
@@ -35,7 +54,8 @@ def once_each_in_order(messages: DataFrame, max_disorder_hours: int) -> DataFram
     The watermark follows the sending time. Start times are as the source typed them, and a single one
     that lies in the future would make Spark discard everything after it.
     """
-    return messages.withWatermark("reported_at", f"{max_disorder_hours} hours").dropDuplicates(["feed_id", "reported_at"])
+    timed = _without_nearby_copies(messages).withWatermark("reported_at", f"{max_disorder_hours} hours")
+    return timed.dropDuplicates(["feed_id", "reported_at"])
 
 
 def batch_writer(
