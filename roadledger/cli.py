@@ -1,101 +1,152 @@
-"""The command line: ``python -m roadledger metrics | charts | query``."""
+"""The command line: ``python -m roadledger <command>``. Paths may be URIs of any file system Spark can reach."""
 
 import argparse
 import inspect
 import logging
-import pkgutil
+from argparse import Namespace
 from collections.abc import Callable, Sequence
-from importlib import import_module
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from roadledger import plans
 from roadledger.jobs.charts import publish_charts
-from roadledger.jobs.metrics import DEFAULT_INPUT_FILE, run_metrics
+from roadledger.jobs.csv_input import DEFAULT_INPUT_FILE, CsvInput
+from roadledger.jobs.enrichment import run_enrichment
+from roadledger.jobs.metrics import run_metrics
+from roadledger.jobs.refresh import MetricRefresher
+from roadledger.operators.cleaning import clean_reports
+from roadledger.plans import named_queries
 from roadledger.session import job_session
-from roadledger.sources.tables import write_table
+from roadledger.sources.monthly_table import MonthlyTable
+from roadledger.sources.report_table import ReportTable
+from roadledger.sources.tables import read_parquet, write_table
+from roadledger.streaming.launch import CSV_JOB, FEED_JOBS, FEED_JOBS_WITH_HISTORY, run_stream
 
 logger = logging.getLogger("roadledger")
 
 
-def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions of ``(spark, data_dir)`` in ``roadledger.plans``, by name."""
-    queries = {}
-    for module in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
-            is_own = function.__module__ == module.name and not name.startswith("_")
-            if is_own and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
-                queries[name] = function
-    return queries
+def _csv_input(args: Namespace) -> CsvInput:
+    return CsvInput(args.input_dir, args.input_file, args.fallback_dir, args.infer_types, args.multi_line)
 
 
-def _metrics(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    run_metrics(
-        spark,
-        arguments.input_dir,
-        arguments.output_dir,
-        input_file=arguments.input_file,
-        fallback_dir=arguments.fallback_dir,
-        strict=arguments.strict,
-        infer_types=arguments.infer_types,
-        multi_line=arguments.multi_line,
-    )
+def metrics(spark: SparkSession, args: Namespace) -> None:
+    """Publish the eight metric datasets of a CSV delivery."""
+    run_metrics(spark, _csv_input(args), args.output_dir, args.strict)
 
 
-def _charts(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    publish_charts(spark, arguments.result_dir)
+def charts(spark: SparkSession, args: Namespace) -> None:
+    """Chart every dataset of a result folder."""
+    publish_charts(spark, args.result_dir)
 
 
-def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    result = named_queries()[arguments.name](spark, arguments.data_dir)
-    if arguments.output_dir is None:
+def enrich(spark: SparkSession, args: Namespace) -> None:
+    """Store the cleaned, filled and enriched reports of a CSV delivery."""
+    run_enrichment(spark, _csv_input(args), args.output_dir, args.strict, args.exact_medians)
+
+
+def merge(spark: SparkSession, args: Namespace) -> None:
+    """Merge new reports, corrections and withdrawals into a report table."""
+    if args.create_from is not None:
+        ReportTable.create(read_parquet(spark, args.create_from), args.table)
+    ReportTable.open(spark, args.table).apply(read_parquet(spark, args.messages))
+
+
+def backfill(spark: SparkSession, args: Namespace) -> None:
+    """Add new and late reports to a table that is stored by month."""
+    table = MonthlyTable(spark, args.table)
+    if args.create_from is not None:
+        table.create(clean_reports(read_parquet(spark, args.create_from)))
+    table.backfill(read_parquet(spark, args.messages))
+
+
+def refresh(spark: SparkSession, args: Namespace) -> None:
+    """Bring the metrics of a snapshot up to date with messages, without a recount."""
+    refresher = MetricRefresher(read_parquet(spark, args.snapshot), args.state_dir, args.output_dir)
+    refresher.apply(read_parquet(spark, args.messages))
+
+
+def stream(spark: SparkSession, args: Namespace) -> None:
+    """Run a streaming job on the files that arrive in a folder."""
+    history = None if args.history is None else read_parquet(spark, args.history)
+    run_stream(spark, args.job, args.landing_dir, args.job_dir, history, args.follow)
+
+
+def query(spark: SparkSession, args: Namespace) -> None:
+    """Run a named query over a folder of Parquet tables."""
+    result = named_queries()[args.name](spark, args.data_dir)
+    if args.output_dir is None:
         result.show(truncate=40)
     else:
-        write_table(result, arguments.output_dir, arguments.name)
+        write_table(result, args.output_dir, args.name)
+
+
+def _add_delivery_options(parser: argparse.ArgumentParser, output_dir: str) -> None:
+    parser.add_argument("--input-dir", default="input/", help="folder of the delivery (default: %(default)s)")
+    parser.add_argument("--output-dir", default=output_dir, help="folder to write to (default: %(default)s)")
+    parser.add_argument("--input-file", default=DEFAULT_INPUT_FILE, help="expected file (default: %(default)s)")
+    parser.add_argument("--fallback-dir", help="folder to read without that file (default: the input folder)")
+    parser.add_argument("--strict", action="store_true", help="fail on a malformed time")
+    parser.add_argument("--infer-types", action="store_true", help="infer column types, in an extra scan")
+    parser.add_argument("--multi-line", action="store_true", help="allow line breaks in quoted fields")
+
+
+def _add_load_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("table", help="folder of the table")
+    parser.add_argument("messages", help="Parquet file or folder of messages")
+    parser.add_argument("--create-from", metavar="SNAPSHOT", help="first create the table from these raw reports")
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="roadledger", description="Metrics and analyses of accident reports.")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    metrics = commands.add_parser("metrics", help="publish the eight metric datasets of a CSV delivery")
-    metrics.set_defaults(run=_metrics)
-    metrics.add_argument("--input-dir", default="input/", help="folder of the delivery (default: %(default)s)")
-    metrics.add_argument("--output-dir", default="output/", help="result folder (default: %(default)s)")
-    metrics.add_argument("--input-file", default=DEFAULT_INPUT_FILE, help="expected file (default: %(default)s)")
-    metrics.add_argument("--fallback-dir", help="folder to read without that file (default: the input folder)")
-    metrics.add_argument("--strict", action="store_true", help="fail on a malformed time")
-    metrics.add_argument("--infer-types", action="store_true", help="infer column types, in an extra scan")
-    metrics.add_argument("--multi-line", action="store_true", help="allow line breaks in quoted fields")
+    def command(run: Callable[[SparkSession, Namespace], None], **settings) -> argparse.ArgumentParser:
+        options = commands.add_parser(run.__name__, help=run.__doc__, description=run.__doc__, **settings)
+        options.set_defaults(run=run)
+        return options
+
+    _add_delivery_options(command(metrics), "output/")
+
+    options = command(charts)
+    options.add_argument("result_dir", nargs="?", default="output", help="result folder (default: %(default)s)")
+
+    options = command(enrich)
+    _add_delivery_options(options, "tables/")
+    options.add_argument("--exact-medians", action="store_true", help="fill with exact medians")
+
+    _add_load_options(command(merge))
+    _add_load_options(command(backfill))
+
+    options = command(refresh)
+    options.add_argument("snapshot", help="Parquet file or folder of raw reports, the same in every run")
+    options.add_argument("messages", help="Parquet file or folder of messages")
+    options.add_argument("state_dir", help="folder in which the counts are kept between runs")
+    options.add_argument("--output-dir", default="output/", help="result folder (default: %(default)s)")
 
-    charts = commands.add_parser("charts", help="chart every dataset of a result folder")
-    charts.set_defaults(run=_charts)
-    charts.add_argument("result_dir", nargs="?", default="output", help="result folder (default: %(default)s)")
+    options = command(stream)
+    options.add_argument("job", choices=[CSV_JOB, *FEED_JOBS, *FEED_JOBS_WITH_HISTORY])
+    options.add_argument("landing_dir", help="folder of arriving CSV files, or Parquet files of messages")
+    options.add_argument("job_dir", help="folder of the job's progress and results")
+    options.add_argument("--history", help=f"raw reports, for the jobs {' and '.join(FEED_JOBS_WITH_HISTORY)}")
+    options.add_argument("--follow", action="store_true", help="keep waiting for new files")
 
     queries = named_queries()
     listing = "\n".join(f"  {name}: {inspect.getdoc(queries[name]).splitlines()[0]}" for name in sorted(queries))
-    query = commands.add_parser(
-        "query",
-        help="run a named query over a folder of Parquet tables",
-        epilog=f"queries:\n{listing}",
-        formatter_class=argparse.RawDescriptionHelpFormatter,
-    )
-    query.set_defaults(run=_query)
-    query.add_argument("name", choices=queries, metavar="name", help="one of the queries listed below")
-    query.add_argument("data_dir", help="folder that holds accidents.parquet and the other tables")
-    query.add_argument("--output-dir", help="write the result there as <name>.parquet instead of showing its top")
+    options = command(query, epilog=f"queries:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter)
+    options.add_argument("name", choices=queries, metavar="name", help="one of the queries listed below")
+    options.add_argument("data_dir", help="folder that holds accidents.parquet and the other tables")
+    options.add_argument("--output-dir", help="write the result there as <name>.parquet instead of showing its top")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run a command. Returns 0, or 1 after logging the error."""
-    arguments = _parser().parse_args(argv)
+    args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
     try:
-        with job_session(f"roadledger {arguments.command}") as spark:
-            arguments.run(spark, arguments)
+        with job_session(f"roadledger {args.command}") as spark:
+            args.run(spark, args)
     except Exception:
-        logger.exception("%s failed", arguments.command)
+        logger.exception("%s failed", args.command)
         return 1
     return 0

@@ -7,30 +7,16 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadledger.operators.cleaning import (
-    MissingColumnsError,
-    fail_on_malformed_times,
-    has_values,
-    require_columns,
-    standardize_reports,
-)
+from roadledger.jobs.csv_input import CsvInput
+from roadledger.operators.cleaning import fail_on_malformed_times, has_values, require_columns, standardize_reports
 from roadledger.operators.metrics import BY_YEAR, count_metrics
 from roadledger.schema import METRIC_INPUTS, REQUIRED_VALUES
 from roadledger.scratch import checkpointed_with_totals
-from roadledger.sources.csv_reports import (
-    Delivery,
-    choose_source,
-    header_names,
-    missing_headers,
-    read_inferred,
-    read_reports,
-)
+from roadledger.sources.csv_reports import CsvFile, Delivery, choose_source, header_names, missing_headers, read_reports
 from roadledger.sources.metric_store import publish_metrics
 
 logger = logging.getLogger(__name__)
 
-DEFAULT_INPUT_FILE = "reports.csv"
-
 
 class Tally(NamedTuple):
     """The stored counts of all keys of all metrics, and the rows that went into them."""
@@ -73,48 +59,20 @@ def publish_report_metrics(raw: DataFrame, output_dir: str, strict: bool = False
     return tally
 
 
-def _summary(headers: Sequence[str], tally: Tally) -> RunSummary:
-    columns = {name for header in headers for name in header_names(header)}
-    summary = RunSummary(len(headers), len(columns), tally.input_rows, tally.clean_rows)
+def _summary(files: Sequence[CsvFile], tally: Tally) -> RunSummary:
+    columns = {name for file in files for name in header_names(file.header)}
+    summary = RunSummary(len(files), len(columns), tally.input_rows, tally.clean_rows)
     logger.info("%d input files, %d input columns, %d input rows, %d clean rows", *summary)
     return summary
 
 
-def run_metrics(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str,
-    *,
-    input_file: str = DEFAULT_INPUT_FILE,
-    fallback_dir: str | None = None,
-    strict: bool = False,
-    infer_types: bool = False,
-    multi_line: bool = False,
-) -> RunSummary:
+def run_metrics(spark: SparkSession, source: CsvInput, output_dir: str, strict: bool = False) -> RunSummary:
     """Publish the metrics of one delivery. A file that lacks a required column fails the run.
 
-    :param input_file: the file expected in ``input_dir``.
-    :param fallback_dir: the folder to read if that file is missing or has zero bytes; by default, the
-        other files of ``input_dir``.
     :param strict: fail on a malformed time instead of reading it as null.
-    :param infer_types: infer the column types, in an extra scan, instead of declaring them.
-    :param multi_line: allow line breaks inside quoted fields. Spark cannot split such files.
     """
-    delivery = Delivery(input_dir, [f"{input_dir}/{input_file}"], fallback_dir or input_dir)
-    kind, files = choose_source(spark, delivery)
-    if not files:
-        raise FileNotFoundError(f"no CSV data in {delivery.primary_files[0]} or {delivery.fallback_folder}")
-    logger.info("reading the %s source", kind)
-    for file in files:
-        if missing := missing_headers(file.header):
-            raise MissingColumnsError(f"{file.path} lacks required columns: {', '.join(missing)}")
-
-    options = {"multiLine": str(multi_line).lower()}
-    if infer_types:
-        raw = read_inferred(spark, [file.path for file in files], **options)
-    else:
-        raw = read_reports(spark, files, **options)
-    return _summary([file.header for file in files], publish_report_metrics(raw, output_dir, strict))
+    files = source.choose_files(spark, METRIC_INPUTS)
+    return _summary(files, publish_report_metrics(source.read(spark, files), output_dir, strict))
 
 
 def run_deliveries(spark: SparkSession, deliveries: Sequence[Delivery], output_dir: str) -> RunSummary:
@@ -128,4 +86,4 @@ def run_deliveries(spark: SparkSession, deliveries: Sequence[Delivery], output_d
         if missing := missing_headers(file.header):
             logger.warning("%s lacks required columns: %s", file.path, ", ".join(missing))
     raw = read_reports(spark, files, recursiveFileLookup="true")
-    return _summary([file.header for file in files], publish_report_metrics(raw, output_dir))
+    return _summary(files, publish_report_metrics(raw, output_dir))

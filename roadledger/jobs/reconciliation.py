@@ -11,6 +11,8 @@ from roadledger.scratch import checkpointed_with_totals
 from roadledger.session import listing_table
 from roadledger.sources.metric_store import read_metrics
 
+_ACCOUNTS = ("listed_keys", "listed_rows", "cut_keys", "cut_rows", "null_key_rows", "clean_rows")
+
 
 class ReconciliationError(RuntimeError):
     """A published metric does not add up to the clean reports."""
@@ -23,34 +25,21 @@ def reconcile(tally: Tally, output_dir: str, metrics: Sequence[Metric] = METRICS
     or damaged dataset raises ``ReconciliationError``.
     """
     spark = tally.counts.sparkSession
-    names = listing_table(spark, [(metric.name,) for metric in metrics], "metric string")
-    ledger = names
-    for origin, rows in (
-        ("published", read_metrics(spark, output_dir, metrics)),
-        ("counted", tally.counts),
-        ("within_limit", rank_metrics(tally.counts, metrics).drop("position")),
+    published = read_metrics(spark, output_dir, metrics)
+    keyed, keyless = tally.counts.where("metric_key IS NOT NULL"), tally.counts.where("metric_key IS NULL")
+    ledger = listing_table(spark, [(m.name, tally.clean_rows) for m in metrics], "metric string, clean_rows bigint")
+    for entries in (
+        published.selectExpr("metric", "1 AS listed_keys", "total_accidents AS listed_rows"),
+        keyless.selectExpr("metric", "total_accidents AS null_key_rows"),
+        # What the limit cuts is all keys, less those within it.
+        keyed.selectExpr("metric", "1 AS cut_keys", "total_accidents AS cut_rows"),
+        rank_metrics(keyed, metrics).selectExpr("metric", "-1 AS cut_keys", "-total_accidents AS cut_rows"),
     ):
-        ledger = ledger.unionByName(rows.withColumn("origin", F.lit(origin)), allowMissingColumns=True)
-
-    def keys(condition: str) -> str:
-        return f"count_if({condition})"
-
-    def reports(condition: str) -> str:
-        return f"sum(CASE WHEN {condition} THEN total_accidents ELSE 0 END)"
-
-    published, within_limit = "origin = 'published'", "origin = 'within_limit'"
-    keyed, keyless = "origin = 'counted' AND metric_key IS NOT NULL", "origin = 'counted' AND metric_key IS NULL"
+        ledger = ledger.unionByName(entries, allowMissingColumns=True)
     balance, findings = checkpointed_with_totals(
-        ledger.groupBy("metric").agg(
-            F.expr(f"{keys(published)} AS listed_keys"),
-            F.expr(f"{reports(published)} AS listed_rows"),
-            F.expr(f"{keys(keyed)} - {keys(within_limit)} AS cut_keys"),
-            F.expr(f"{reports(keyed)} - {reports(within_limit)} AS cut_rows"),
-            F.expr(f"{reports(keyless)} AS null_key_rows"),
-            F.expr(f"bigint({tally.clean_rows}) AS clean_rows"),
-        ),
+        ledger.groupBy("metric").agg(*[F.zeroifnull(F.sum(account)).alias(account) for account in _ACCOUNTS]),
         off=F.expr("collect_list(CASE WHEN listed_rows + cut_rows + null_key_rows <> clean_rows THEN metric END)"),
     )
-    if findings["off"]:
-        raise ReconciliationError(f"not adding up to {tally.clean_rows} clean rows: {', '.join(sorted(findings['off']))}")
+    if unbalanced := sorted(findings["off"]):
+        raise ReconciliationError(f"not adding up to {tally.clean_rows} clean rows: {', '.join(unbalanced)}")
     return balance

@@ -26,9 +26,7 @@ class MetricRefresher:
         self.output_dir = output_dir
 
     def publish(self) -> None:
-        """Publish the current counts. The first call ever counts the snapshot."""
-        if not self.counts.numbers():
-            self.counts.write(count_metrics(clean_reports(self.reports.snapshot)), 0)
+        """Publish the current counts."""
         publish_metrics(self._current_counts(), self.output_dir)
 
     def apply(self, messages: DataFrame) -> None:
@@ -47,4 +45,7 @@ class MetricRefresher:
         self.publish()
 
     def _current_counts(self) -> DataFrame:
+        """The counts after the last complete load. The snapshot is counted on the first call ever."""
+        if not self.counts.numbers():
+            self.counts.write(count_metrics(clean_reports(self.reports.snapshot)), 0)
         return self.counts.read(self.counts.numbers()[-1:]).drop("batch")

@@ -1,19 +1,21 @@
 """How long an accident will take to clear."""
 
-import logging
-
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import LinearRegressionModel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.functions.numbers import clamped
 from roadledger.functions.times import MICROS_PER_MINUTE, micros_between
-from roadledger.models.features import FIRST_HELD_OUT_YEAR, Evaluated, scene_features, with_feature_vector
+from roadledger.models.features import (
+    FIRST_HELD_OUT_YEAR,
+    Evaluated,
+    evaluated,
+    fit_ridge,
+    scene_features,
+    with_feature_vector,
+    with_prediction,
+)
 from roadledger.operators.imputation import column_medians
-from roadledger.operators.layout import cached
-from roadledger.scratch import checkpointed_with_totals
-
-logger = logging.getLogger(__name__)
 
 # In training a duration counts as at most this many times the median, or this fraction of it, so that
 # reports closed months late do not drag every prediction up.
@@ -32,32 +34,35 @@ def timed_reports(reports: DataFrame) -> DataFrame:
     return reports.where("end_time > start_time").withColumn("actual_minutes", minutes)
 
 
-def train_duration(timed: DataFrame) -> tuple[LinearRegressionModel, float]:
+def train_duration(timed: DataFrame) -> tuple[LinearRegressionModel | None, float | None]:
     """Fit a ridge regression to the logarithm of ``actual_minutes``; also return their median."""
-    with cached(_with_features(timed).select("features", "actual_minutes")) as examples:
-        median = column_medians(examples, ["actual_minutes"])["actual_minutes"]
-        if median is None:
-            raise ValueError("no timed reports to learn from")
-        label = F.log(clamped("actual_minutes", median / _LARGEST_RATIO, median * _LARGEST_RATIO))
-        return LinearRegression(solver="normal", regParam=0.01).fit(examples.withColumn("label", label)), median
+    median = column_medians(timed, ["actual_minutes"])["actual_minutes"]
+    if median is None:
+        return None, None
+    label = F.log(clamped("actual_minutes", median / _LARGEST_RATIO, median * _LARGEST_RATIO))
+    return fit_ridge(_with_features(timed), label), median
 
 
-def predict_duration(model: LinearRegressionModel, reports: DataFrame) -> DataFrame:
+def predict_duration(model: LinearRegressionModel | None, reports: DataFrame) -> DataFrame:
     """Add ``predicted_minutes`` to clean reports."""
-    scored = model.transform(_with_features(reports))
-    return scored.select(*reports.columns, F.exp("prediction").alias("predicted_minutes"))
+    scored = with_prediction(model, _with_features(reports), F.exp("prediction"), "predicted_minutes")
+    return scored.select(*reports.columns, "predicted_minutes")
 
 
 def evaluate_duration(reports: DataFrame, model_dir: str, held_out_from: int = FIRST_HELD_OUT_YEAR) -> Evaluated:
     """Train on the earlier years, save the model as ``model_dir``, and predict the later years."""
     timed = timed_reports(reports)
     model, median = train_duration(timed.where(f"year < {held_out_from}"))
-    model.save(model_dir)
+    if model is not None:
+        model.save(model_dir)
     scored = predict_duration(model, timed.where(f"year >= {held_out_from}"))
-    predictions, quality = checkpointed_with_totals(
+
+    def log_error(minutes: Column) -> Column:
+        return F.avg(F.abs(F.log(minutes / F.col("actual_minutes"))))
+
+    return evaluated(
+        "duration",
         scored.select("id", "actual_minutes", "predicted_minutes"),
-        log_error=F.expr("avg(abs(ln(predicted_minutes / actual_minutes)))"),
-        log_error_of_median=F.expr(f"avg(abs(ln({median}d / actual_minutes)))"),
+        log_error=log_error(F.col("predicted_minutes")),
+        log_error_of_median=log_error(F.lit(median)),
     )
-    logger.info("duration on the held-out years: %s", quality)
-    return Evaluated(predictions, quality)

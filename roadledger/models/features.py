@@ -1,13 +1,22 @@
-"""What the models know about a report, and how reports are split for training and testing."""
+"""What the models know about a report, and how reports are split for training and testing.
 
+Where there is no report to learn from, there is no model and the predictions are null.
+"""
+
+import logging
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
+from pyspark.ml import Model
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.functions.numbers import clamped
+from roadledger.scratch import checkpointed_with_totals
+
+logger = logging.getLogger(__name__)
 
 # Models learn from the years before this one and are judged on the years from it on.
 FIRST_HELD_OUT_YEAR = 2022
@@ -46,3 +55,23 @@ def with_feature_vector(reports: DataFrame, numbers: Mapping[str, Column], categ
     hasher = FeatureHasher(inputCols=list(categories), outputCol="_hashed", numFeatures=HASHED_CATEGORIES)
     assembler = VectorAssembler(inputCols=[*inputs, "_hashed"], outputCol="features")
     return assembler.transform(hasher.transform(reports.withColumns(inputs))).drop(*inputs, "_hashed")
+
+
+def fit_ridge(examples: DataFrame, label: Column) -> LinearRegressionModel:
+    """A ridge regression on ``features``, solved from sums that one pass over the examples yields."""
+    return LinearRegression(solver="normal", regParam=0.01).fit(examples.withColumn("label", label))
+
+
+def with_prediction(model: Model | None, examples: DataFrame, prediction: Column, name: str) -> DataFrame:
+    """Add the column ``name``, which ``prediction`` computes from the output of the model."""
+    if model is None:
+        logger.warning("there was nothing to learn %s from", name)
+        return examples.withColumn(name, F.lit(None).cast("double"))
+    return model.transform(examples).withColumn(name, prediction)
+
+
+def evaluated(subject: str, predictions: DataFrame, **measures: Column) -> Evaluated:
+    """Store the predictions, taking and logging the measures of their quality in the same pass."""
+    result = Evaluated(*checkpointed_with_totals(predictions, **measures))
+    logger.info("%s on the held-out reports: %s", subject, result.quality)
+    return result

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from roadledger.schema import MEASURES
 from roadledger.scratch import checkpointed_with_totals
 from roadledger.session import listing_table
-from roadledger.sources.files import without_globbing
+from roadledger.sources.tables import read_parquet
 
 
 @dataclass(frozen=True)
@@ -39,7 +39,8 @@ class Regimes:
     def assign(self, reports: DataFrame) -> DataFrame:
         """Add ``regime``, the number of the nearest centre, to fully measured reports."""
         nearest = F.expr("int(array_position(_distances, array_min(_distances)) - 1)")
-        return reports.withColumn("_distances", self.squared_distances()).withColumn("regime", nearest).drop("_distances")
+        measured = reports.withColumn("_distances", self.squared_distances())
+        return measured.withColumn("regime", nearest).drop("_distances")
 
     def save(self, spark: SparkSession, path: str) -> None:
         schema = "means array<double>, gains array<double>, centres array<array<double>>"
@@ -47,7 +48,7 @@ class Regimes:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Regimes":
-        return cls(*spark.read.parquet(without_globbing(path)).first())
+        return cls(*read_parquet(spark, path).first())
 
 
 def fully_measured(reports: DataFrame) -> DataFrame:

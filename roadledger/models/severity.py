@@ -9,8 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.functions.labels import is_serious
-from roadledger.models.features import FIRST_HELD_OUT_YEAR, Evaluated, scene_features, with_feature_vector
-from roadledger.scratch import checkpointed_with_totals
+from roadledger.models.features import (
+    FIRST_HELD_OUT_YEAR,
+    Evaluated,
+    evaluated,
+    scene_features,
+    with_feature_vector,
+    with_prediction,
+)
 
 logger = logging.getLogger(__name__)
 
@@ -25,24 +31,32 @@ def train_severity(reports: DataFrame) -> LogisticRegressionModel:
     return LogisticRegression(regParam=0.01, maxIter=50, tol=1e-4).fit(examples)
 
 
-def score_severity(model: LogisticRegressionModel, reports: DataFrame) -> DataFrame:
+def score_severity(model: LogisticRegressionModel | None, reports: DataFrame) -> DataFrame:
     """Add to clean reports the ``probability`` of severity 3 or 4."""
-    scored = model.transform(_with_features(reports))
-    return scored.select(*reports.columns, vector_to_array("probability")[1].alias("probability"))
+    scored = with_prediction(model, _with_features(reports), vector_to_array("probability")[1], "probability")
+    return scored.select(*reports.columns, "probability")
 
 
 def evaluate_severity(reports: DataFrame, model_dir: str, held_out_from: int = FIRST_HELD_OUT_YEAR) -> Evaluated:
     """Train on the earlier years, save the model as ``model_dir``, and score the later years with that copy."""
     graded = reports.where("severity BETWEEN 1 AND 4")
-    train_severity(graded.where(f"year < {held_out_from}")).save(model_dir)
-    scored = score_severity(LogisticRegressionModel.load(model_dir), graded.where(f"year >= {held_out_from}"))
-    predictions, quality = checkpointed_with_totals(
+    training, model = graded.where(f"year < {held_out_from}"), None
+    if not training.isEmpty():
+        train_severity(training).save(model_dir)
+        model = LogisticRegressionModel.load(model_dir)
+    scored = score_severity(model, graded.where(f"year >= {held_out_from}"))
+    predictions, quality = evaluated(
+        "severity",
         scored.select("id", is_serious().alias("is_serious"), "probability"),
         serious_share=F.expr("avg(int(is_serious))"),
         mean_probability=F.avg("probability"),
     )
+    area = None if quality["mean_probability"] is None else _area_under_roc(predictions)
+    logger.info("area under the ROC curve: %s", area)
+    return Evaluated(predictions, quality | {"area_under_roc": area})
+
+
+def _area_under_roc(predictions: DataFrame) -> float:
     # Rounding bounds the number of points on the curve.
     outcomes = predictions.selectExpr("round(probability, 4) AS rawPrediction", "double(is_serious) AS label")
-    quality["area_under_roc"] = BinaryClassificationEvaluator(numBins=0).evaluate(outcomes) if quality["rows"] else None
-    logger.info("severity on the held-out years: %s", quality)
-    return Evaluated(predictions, quality)
+    return BinaryClassificationEvaluator(numBins=0).evaluate(outcomes)

@@ -1,19 +1,19 @@
 """Missing temperatures, estimated from place, season and time of day."""
 
-import logging
-
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.functions.geo import has_position
 from roadledger.functions.numbers import clamped, finite
-from roadledger.models.features import FIRST_HELD_OUT_YEAR, Evaluated, with_feature_vector
+from roadledger.models.features import (
+    FIRST_HELD_OUT_YEAR,
+    Evaluated,
+    evaluated,
+    fit_ridge,
+    with_feature_vector,
+    with_prediction,
+)
 from roadledger.operators.imputation import column_medians
-from roadledger.operators.layout import cached
-from roadledger.scratch import checkpointed_with_totals
-
-logger = logging.getLogger(__name__)
 
 # Readings beyond these degrees Fahrenheit are sensor faults, and count as the limit in training.
 _PLAUSIBLE = (-60, 135)
@@ -46,23 +46,16 @@ def evaluate_temperature_fill(reports: DataFrame, held_out_from: int = FIRST_HEL
     ``row_kind`` is 'holdout' where the true temperature is known and 'missing' elsewhere. The quality is
     the mean absolute error on the former, beside that of filling with the training median.
     """
-    examples = _with_features(reports).withColumn("known_f", finite("temperature_f"))
-    is_training = f"known_f IS NOT NULL AND year < {held_out_from}"
-    with cached(examples.where(is_training).select("features", "known_f")) as training:
-        median = column_medians(training, ["known_f"])["known_f"]
-        if median is None:
-            raise ValueError("no temperatures to learn from")
-        labelled = training.withColumn("label", clamped("known_f", *_PLAUSIBLE))
-        model = LinearRegression(solver="normal", regParam=0.01).fit(labelled)
-    scored = model.transform(examples.where(f"NOT ({is_training})")).selectExpr(
-        "id",
-        "CASE WHEN known_f IS NULL THEN 'missing' ELSE 'holdout' END AS row_kind",
-        "temperature_f",
-        "prediction AS predicted_f",
-    )
     truth = finite("temperature_f")
-    predictions, quality = checkpointed_with_totals(
-        scored, error_f=F.avg(F.abs(truth - F.col("predicted_f"))), error_f_of_median=F.avg(F.abs(truth - median))
+    is_training = truth.isNotNull() & (F.col("year") < held_out_from)
+    training = reports.where(is_training)
+    median = column_medians(training, ["temperature_f"])["temperature_f"]
+    model = None if median is None else fit_ridge(_with_features(training), clamped("temperature_f", *_PLAUSIBLE))
+    scored = with_prediction(model, _with_features(reports.where(~is_training)), F.col("prediction"), "predicted_f")
+    row_kind = F.when(truth.isNull(), "missing").otherwise("holdout").alias("row_kind")
+    return evaluated(
+        "temperature fill",
+        scored.select("id", row_kind, "temperature_f", "predicted_f"),
+        error_f=F.avg(F.abs(truth - F.col("predicted_f"))),
+        error_f_of_median=F.avg(F.abs(truth - F.lit(median))),
     )
-    logger.info("temperature fill on the held-out years: %s", quality)
-    return Evaluated(predictions, quality)

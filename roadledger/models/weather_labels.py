@@ -6,7 +6,6 @@ the least telling readings are ignored one by one. Training is a single count, f
 and the size of the table is fixed by the bands.
 """
 
-import logging
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
@@ -14,12 +13,9 @@ from pyspark.sql import functions as F
 
 from roadledger.functions.aggregates import sums
 from roadledger.functions.numbers import band_number
-from roadledger.models.features import FIRST_HELD_OUT_YEAR, Evaluated
-from roadledger.scratch import checkpointed_with_totals
+from roadledger.models.features import FIRST_HELD_OUT_YEAR, Evaluated, evaluated
 from roadledger.session import listing_table
 
-logger = logging.getLogger(__name__)
-
 # The edges between the bands of each reading, most telling reading first.
 BAND_EDGES = {
     "humidity_pct": (45, 52, 58, 66, 80, 92),
@@ -36,7 +32,7 @@ def _combination() -> Column:
     return F.concat_ws("", *[F.zeroifnull(band_number(name, edges)) for name, edges in BAND_EDGES.items()])
 
 
-def train_weather_labels(labelled: DataFrame, as_of_year: int) -> dict[str, str]:
+def train_weather_labels(labelled: DataFrame, as_of_year: int) -> dict[str, str | None]:
     """The label for every combination of bands.
 
     A report's vote halves with each year of its age, so a label that was renamed gives way to its new name.
@@ -52,9 +48,7 @@ def train_weather_labels(labelled: DataFrame, as_of_year: int) -> dict[str, str]
         .agg(*sums("reports"), F.expr("min(struct(-votes, weather_condition)).weather_condition AS label"))
         .where(f"reports >= {MIN_REPORTS_PER_RULE} OR rule = ''")
     )
-    label_of = {row.rule: row.label for row in rules.collect()}
-    if not label_of:
-        raise ValueError("no weather labels to learn from")
+    label_of = {"": None} | {row.rule: row.label for row in rules.collect()}
     table = {}
     for digits in product(*[range(len(edges) + 2) for edges in BAND_EDGES.values()]):
         rule = combination = "".join(map(str, digits))
@@ -64,10 +58,11 @@ def train_weather_labels(labelled: DataFrame, as_of_year: int) -> dict[str, str]
     return table
 
 
-def predict_weather_labels(table: dict[str, str], reports: DataFrame) -> DataFrame:
-    """Add ``predicted_condition`` to reports."""
+def predict_weather_labels(table: dict[str, str | None], reports: DataFrame) -> DataFrame:
+    """Add ``predicted_condition`` to reports. The table that is broadcast has one row per combination."""
     rules = listing_table(reports.sparkSession, list(table.items()), "combination string, predicted_condition string")
-    return reports.withColumn("combination", _combination()).join(F.broadcast(rules), "combination", "left").drop("combination")
+    banded = reports.withColumn("combination", _combination())
+    return banded.join(F.broadcast(rules), "combination", "left").drop("combination")
 
 
 def evaluate_weather_fill(reports: DataFrame, held_out_from: int = FIRST_HELD_OUT_YEAR) -> Evaluated:
@@ -85,6 +80,4 @@ def evaluate_weather_fill(reports: DataFrame, held_out_from: int = FIRST_HELD_OU
         "predicted_condition",
     )
     accuracy = F.expr(f"avg(CASE WHEN {is_known} THEN int(predicted_condition = weather_condition) END)")
-    predictions, quality = checkpointed_with_totals(scored, accuracy=accuracy)
-    logger.info("weather fill on the held-out years: %s", quality)
-    return Evaluated(predictions, quality)
+    return evaluated("weather fill", scored, accuracy=accuracy)

@@ -17,6 +17,7 @@ from roadledger.operators.cleaning import (
     present_columns,
 )
 from roadledger.operators.imputation import fillable_columns
+from roadledger.operators.metrics import METRICS, count_metrics, rank_metrics
 from roadledger.schema import LABEL_COLUMNS, REQUIRED_VALUES
 from roadledger.scratch import lookup_side
 
@@ -166,3 +167,22 @@ def duplicate_ids(raw: DataFrame, key: str = "id") -> DataFrame:
         F.expr("count(*) AS version_count"),
         F.concat_ws(",", *differing).alias("differing_columns"),
     )
+
+
+def duplicate_impact(reports: DataFrame) -> DataFrame:
+    """Each listed key of the metrics of clean reports, beside its count if every id counted only once.
+
+    An id is then represented by its earliest report, ties to the lowest keys.
+    """
+    keys = [metric.key for metric in METRICS]
+    earliest = reports.groupBy("id").agg(F.min(F.struct("start_time", *keys)).alias("first")).select("first.*")
+    both = reports.selectExpr(*keys, "false AS once").union(earliest.selectExpr(*keys, "true AS once"))
+    counts = (
+        count_metrics(both, by=["once"])
+        .groupBy("metric", "metric_key")
+        .agg(
+            F.expr("sum(total_accidents) FILTER (WHERE NOT once) AS total_accidents"),
+            F.expr("coalesce(sum(total_accidents) FILTER (WHERE once), 0) AS distinct_accidents"),
+        )
+    )
+    return rank_metrics(counts).withColumn("repeat_share", F.expr("1 - distinct_accidents / total_accidents"))

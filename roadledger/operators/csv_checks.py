@@ -1,7 +1,7 @@
 """Checks of archived CSV lines before they are loaded.
 
-Lines are judged one by one where they lie. What is known of their file reaches them from the short list of
-files, and only counts are shuffled, so one file may hold any part of all lines.
+``files`` has a ``file_id`` and ``header_line`` per file, and ``lines`` has ``line_id, file_id, line_text``.
+Lines are judged one by one and reduced to counts before any shuffle, so one file may hold any part of them.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,34 +9,41 @@ from pyspark.sql import functions as F
 
 from roadledger.functions.csv_fields import field_count, fitting_types, first_fitting_type, split_fields
 from roadledger.functions.numbers import parse_field
+from roadledger.functions.quoting import literal
 from roadledger.functions.times import parse_time
-from roadledger.schema import MEASURES, REPORT_COLUMNS, REPORT_FIELDS, TIME_COLUMNS
-from roadledger.session import listing_table
-from roadledger.sources.csv_archive import Archive
-from roadledger.sources.csv_reports import header_names, missing_headers
+from roadledger.schema import HEADER_OF, MEASURES, METRIC_INPUTS, REPORT_COLUMNS, REPORT_FIELDS, TIME_COLUMNS
+from roadledger.scratch import lookup_side
 
 _NOT_BLANK = "trim(line_text) <> ''"
 
 
-def _records(archive: Archive) -> DataFrame:
-    """The non-blank lines with their ``fields``, as far as the widest header reaches."""
-    width = max([1, *(len(header_names(file.header_line)) for file in archive.files)])
-    records = archive.lines.where(_NOT_BLANK).withColumn("fields", split_fields("line_text", width))
-    return records.withColumn("fields", F.expr("array(fields.*)"))
+def _widest(files: DataFrame) -> int:
+    return files.select(F.max(field_count("header_line"))).first()[0] or 1
 
 
-def profile_files(archive: Archive) -> DataFrame:
+def _split(df: DataFrame, line: str, into: str, width: int) -> DataFrame:
+    """Add the first ``width`` fields of a line as an array."""
+    return df.withColumn(into, split_fields(line, width)).withColumn(into, F.expr(f"array({into}.*)"))
+
+
+def _headers(files: DataFrame, width: int) -> DataFrame:
+    """Each file with its ``column_count`` and the ``names`` of its columns, padded with nulls."""
+    counted = files.select("file_id", "header_line", F.zeroifnull(field_count("header_line")).alias("column_count"))
+    return _split(counted, "header_line", "names", width)
+
+
+def _records(lines: DataFrame, width: int) -> DataFrame:
+    """The non-blank lines with their ``fields``."""
+    return _split(lines.where(_NOT_BLANK), "line_text", "fields", width)
+
+
+def profile_files(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Per file: its columns, rows, blank, short and long lines, and the required columns that it lacks."""
-    files = listing_table(
-        archive.lines.sparkSession,
-        [
-            (file.file_id, len(header_names(file.header_line)), ",".join(missing_headers(file.header_line)))
-            for file in archive.files
-        ],
-        "file_id bigint, column_count int, missing_columns string",
+    missing = F.array_except(F.lit([HEADER_OF[column] for column in METRIC_INPUTS]), "names")
+    headers = _headers(files, _widest(files)).select(
+        "file_id", "column_count", F.array_join(missing, ",").alias("missing_columns")
     )
-    width = F.when(F.expr(_NOT_BLANK), field_count("line_text")).alias("width")
-    widths = archive.lines.groupBy("file_id", width).count()
+    widths = lines.groupBy("file_id", F.when(F.expr(_NOT_BLANK), field_count("line_text")).alias("width")).count()
     kinds = {
         "row_count": "width IS NOT NULL",
         "blank_lines": "width IS NULL",
@@ -44,54 +51,45 @@ def profile_files(archive: Archive) -> DataFrame:
         "long_rows": "width > column_count",
     }
     counts = [
-        F.expr(f"sum(CASE WHEN column_count > 0 AND {kind} THEN coalesce(count, 0) ELSE 0 END) AS {name}")
+        F.expr(f"coalesce(sum(count) FILTER (WHERE column_count > 0 AND {kind}), 0) AS {name}")
         for name, kind in kinds.items()
     ]
-    profile = files.join(widths, "file_id", "left").groupBy(*files.columns).agg(*counts)
+    profile = headers.join(widths, "file_id", "left").groupBy(*headers.columns).agg(*counts)
     return profile.select("file_id", "column_count", *kinds, "missing_columns")
 
 
-def infer_column_types(archive: Archive) -> DataFrame:
+def infer_column_types(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Per file and header position, the narrowest type that fits every non-empty field, and their number."""
-    columns = listing_table(
-        archive.lines.sparkSession,
-        [
-            (file.file_id, position, name)
-            for file in archive.files
-            for position, name in enumerate(header_names(file.header_line), start=1)
-        ],
-        "file_id bigint, position int, column_name string",
-    )
+    width = _widest(files)
+    columns = _headers(files, width).selectExpr("file_id", "posexplode(slice(names, 1, column_count)) AS (index, name)")
     evidence = (
-        _records(archive)
+        _records(lines, width)
         .selectExpr("file_id", "posexplode_outer(fields) AS (index, field)")
         .where("field IS NOT NULL")
-        .groupBy("file_id", F.expr("index + 1 AS position"))
+        .groupBy("file_id", "index")
         .agg(F.bit_and(fitting_types("field")).alias("fitting"), F.expr("count(*) AS value_count"))
     )
-    return columns.join(evidence, ["file_id", "position"], "left").select(
-        *columns.columns,
+    return columns.join(evidence, ["file_id", "index"], "left").select(
+        "file_id",
+        F.expr("index + 1 AS position"),
+        F.expr("coalesce(name, '') AS column_name"),
         first_fitting_type("fitting").alias("inferred_type"),
         F.expr("coalesce(value_count, 0) AS value_count"),
     )
 
 
-def judge_lines(archive: Archive) -> DataFrame:
+def judge_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Every non-blank line with its typed report columns and the first ``reason`` against it, if any."""
-    layouts = []
-    for file in archive.files:
-        if names := header_names(file.header_line):
-            places = [names.index(field.header) if field.header in names else -1 for field in REPORT_FIELDS]
-            layouts.append((file.file_id, file.header_line, len(names), places))
-    files = listing_table(
-        archive.lines.sparkSession, layouts, "file_id bigint, header_line string, width int, places array<int>"
-    )
-    texts = (
-        _records(archive)
-        .join(files, "file_id")
-        .selectExpr("*", *[f"get(fields, places[{i}]) AS {name}_text" for i, name in enumerate(REPORT_COLUMNS)])
+    width = _widest(files)
+    places = [f"int(array_position(names, {literal(f.header)})) - 1 AS {f.name}_at" for f in REPORT_FIELDS]
+    layouts = _headers(files, width).where("header_line IS NOT NULL").selectExpr("*", *places).drop("names")
+    texts = [f"get(fields, {name}_at) AS {name}_text" for name in REPORT_COLUMNS]
+    typed = (
+        _records(lines, width)
+        .join(lookup_side(layouts), "file_id")
+        .selectExpr("*", *texts)
+        .withColumns({field.name: parse_field(f"{field.name}_text", field.type) for field in REPORT_FIELDS})
     )
-    typed = texts.withColumns({field.name: parse_field(f"{field.name}_text", field.type) for field in REPORT_FIELDS})
 
     def any_lost(*names: str) -> Column:
         return F.expr(" OR ".join(f"{name}_text IS NOT NULL AND {name} IS NULL" for name in names))
@@ -99,7 +97,7 @@ def judge_lines(archive: Archive) -> DataFrame:
     bad_start, bad_end = (F.isnotnull(name) & F.isnull(parse_time(name)) for name in TIME_COLUMNS)
     reason = (
         F.when(F.expr("line_text = header_line"), "stray_header")
-        .when(field_count("line_text") != F.col("width"), "field_count")
+        .when(field_count("line_text") != F.col("column_count"), "field_count")
         .when(any_lost("severity"), "bad_severity")
         .when(any_lost(*MEASURES), "bad_measure")
         .when(bad_start | bad_end, "bad_time")

@@ -120,8 +120,8 @@ def _first_cells(points: DataFrame, reach: Reach) -> tuple[DataFrame, DataFrame]
     )
     visits = points.selectExpr(f"{_POINT} AS point")
     for axis in _AXES:
-        overlapped = f"sequence(floor((point.{axis} - {margin}d) / {side}d), floor((point.{axis} + {margin}d) / {side}d))"
-        visits = visits.withColumn(f"cell_{axis}", F.expr(f"explode({overlapped})"))
+        first, last = (f"floor((point.{axis} {sign} {margin}d) / {side}d)" for sign in "-+")
+        visits = visits.withColumn(f"cell_{axis}", F.expr(f"explode(sequence({first}, {last}))"))
     own_slot = _slot("point", reach)
     return members, visits.selectExpr(
         "point",

@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.functions.aggregates import total_accidents
-from roadledger.functions.geo import arc_of_chord, cartesian, has_position
+from roadledger.functions.geo import CELLS_PER_DEGREE, arc_of_chord, cartesian, has_position, map_cell
 from roadledger.operators.components import connected_components
 from roadledger.operators.proximity import Reach, chord_between, clique_cell, predecessors
 from roadledger.scratch import checkpointed, checkpointed_with_totals, lookup_side, stored
 
-CELLS_PER_DEGREE = 100
 NEARBY = Reach(metres=500, minutes=30)
 
 # Map cells are numbered row by row. A row is longer than the globe is wide, so nothing wraps around.
@@ -50,7 +49,8 @@ def accident_chains(reports: DataFrame, reach: Reach = NEARBY) -> DataFrame:
     """
     points = accident_points(reports)
     links = predecessors(points, reach, simultaneous=True)
-    chains = connected_components(links.select(clique_cell("point", reach), clique_cell("previous", reach)).toDF("a", "b"))
+    edges = links.select(clique_cell("point", reach).alias("a"), clique_cell("previous", reach).alias("b"))
+    chains = connected_components(edges)
     located = points.selectExpr("id", "timestamp_micros(t) AS start", "struct(*) AS point")
     linked = checkpointed(
         located.withColumn("node", clique_cell("point", reach)).join(chains, "node").select("id", "start", "component")
@@ -69,10 +69,8 @@ def hotspot_regions(reports: DataFrame) -> DataFrame:
 
     A region is named after its lowest cell.
     """
-    rows = F.expr(f"int(floor({CELLS_PER_DEGREE} * start_lat)) AS cell_y")
-    columns = F.expr(f"int(floor({CELLS_PER_DEGREE} * start_lng)) AS cell_x")
     cells, totals = checkpointed_with_totals(
-        reports.where(has_position()).groupBy(rows, columns).agg(total_accidents()),
+        reports.where(has_position()).withColumns(map_cell()).groupBy("cell_y", "cell_x").agg(total_accidents()),
         reports=F.zeroifnull(F.sum("total_accidents")),
     )
     twice_the_mean = 2 * totals["reports"] // max(totals["rows"], 1)

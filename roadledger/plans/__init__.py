@@ -4,3 +4,23 @@ Every query is a function of ``(spark, data_dir)`` that returns a DataFrame. Que
 something write to a fresh scratch folder and return what they read back from it. Where SQL can state a
 result, a ``*_SQL`` constant beside the query does so in DuckDB's dialect, and the tests compare the two.
 """
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def named_queries() -> dict[str, Query]:
+    """The public functions of ``(spark, data_dir)`` in this package, by name."""
+    queries = {}
+    for module in pkgutil.iter_modules(__path__, f"{__name__}."):
+        for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
+            is_own = function.__module__ == module.name and not name.startswith("_")
+            if is_own and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
+                queries[name] = function
+    return queries

@@ -1,13 +1,13 @@
-"""Applying the feed to stored tables and published metrics."""
+"""Applying the feed to stored tables and published metrics, and measuring how it revises them."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadledger.jobs.refresh import MetricRefresher
-from roadledger.operators import feed
+from roadledger.operators import feed, revisions
 from roadledger.plans import sql
 from roadledger.plans.inputs import accident_feed, clean_accidents, raw_accidents
-from roadledger.schema import REQUIRED_VALUES
+from roadledger.schema import CLEANING_INPUTS, REQUIRED_VALUES
 from roadledger.scratch import scratch_folder
 from roadledger.sources.metric_store import read_metrics
 from roadledger.sources.monthly_table import MonthlyTable
@@ -84,3 +84,60 @@ SELECT feed_id, id, (count(*) FILTER (change_type <> 'withdraw') OVER sent)::INT
        severity, start_time, state, city, reported_at AS valid_from, lead(reported_at) OVER sent AS valid_to,
        valid_to IS NULL AS is_current
 FROM messages WINDOW sent AS (PARTITION BY id ORDER BY reported_at, feed_id) QUALIFY change_type <> 'withdraw'"""
+
+
+def count_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the feed's count for each month moved as late reports, corrections and withdrawals came in."""
+    return revisions.count_revisions(feed.report_history(accident_feed(spark, data_dir), REQUIRED_VALUES))
+
+
+COUNT_REVISIONS_SQL = f"""
+WITH history AS ({REPORT_HISTORY_SQL}),
+versions AS (
+    SELECT date_trunc('month', {sql.time_of("start_time")})::DATE AS accident_month,
+           date_trunc('month', valid_from)::DATE AS entered, date_trunc('month', valid_to)::DATE AS ended
+    FROM history WHERE accident_month IS NOT NULL AND severity IS NOT NULL AND state IS NOT NULL AND city IS NOT NULL),
+months AS (SELECT DISTINCT accident_month, unnest([entered, ended]) AS known_in_month FROM versions),
+standing AS (
+    SELECT accident_month, known_in_month,
+           count(*) FILTER (entered <= known_in_month AND (ended IS NULL OR ended > known_in_month)) AS n
+    FROM months JOIN versions USING (accident_month) WHERE known_in_month IS NOT NULL GROUP BY ALL)
+SELECT accident_month, known_in_month,
+       n - lag(n, 1, 0) OVER (PARTITION BY accident_month ORDER BY known_in_month) AS change, n AS total_accidents
+FROM standing QUALIFY change <> 0"""
+
+
+def severity_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a first report's severity is later raised, lowered or withdrawn."""
+    return revisions.severity_revisions(accident_feed(spark, data_dir))
+
+
+SEVERITY_REVISIONS_SQL = f"""
+WITH graded AS (
+    SELECT *, CASE WHEN change_type = 'withdraw' THEN 'WITHDRAWN' ELSE {sql.SEVERITY_CATEGORY} END AS category
+    FROM accident_feed),
+reports AS (
+    SELECT first(category ORDER BY reported_at, feed_id) FILTER (change_type = 'new') AS first_category,
+           last(category ORDER BY reported_at, feed_id) AS last_category
+    FROM graded GROUP BY id)
+SELECT first_category, last_category, count(*) AS total_accidents,
+       total_accidents / sum(total_accidents) OVER (PARTITION BY first_category) AS share
+FROM reports WHERE first_category IS NOT NULL GROUP BY 1, 2"""
+
+
+def reporting_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each state takes to report an accident."""
+    messages = accident_feed(spark, data_dir).select(*feed.MESSAGE_ORDER, "change_type", *CLEANING_INPUTS)
+    return revisions.reporting_delays(feed.distinct_new_reports(messages))
+
+
+REPORTING_DELAYS_SQL = f"""
+WITH {sql.NEW_REPORTS},
+delayed AS (
+    SELECT state, epoch_us(reported_at) - epoch_us(start_time) AS micros,
+           CASE WHEN micros >= 0 THEN micros // 60000000 END AS delay
+    FROM new_reports)
+SELECT state, count(*) AS new_reports, count(*) - count(delay) AS early_reports,
+       count(*) FILTER (micros > 86400000000) AS late_reports,
+       {sql.each("list(delay ORDER BY delay)[(@ * count(delay) + 99) // 100] AS p@_minutes", ("50", "90", "99"))}
+FROM delayed GROUP BY state"""

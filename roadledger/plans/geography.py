@@ -54,7 +54,8 @@ def hotspot_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 HOTSPOT_REGIONS_SQL = f"""
 WITH RECURSIVE {_PLACED},
-cells AS (SELECT floor(100 * start_lat)::INT AS y, floor(100 * start_lng)::INT AS x, count(*) AS n FROM placed GROUP BY ALL),
+cells AS (
+    SELECT floor(100 * start_lat)::INT AS y, floor(100 * start_lng)::INT AS x, count(*) AS n FROM placed GROUP BY ALL),
 dense AS (SELECT * FROM cells WHERE n > (SELECT 2 * avg(n) FROM cells)),
 touching AS (
     SELECT a AS cell, b AS other FROM dense AS a JOIN dense AS b

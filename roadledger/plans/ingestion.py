@@ -5,7 +5,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roadledger.jobs.metrics import DEFAULT_INPUT_FILE, run_deliveries, run_metrics
+from roadledger.jobs.csv_input import DEFAULT_INPUT_FILE, CsvInput
+from roadledger.jobs.metrics import run_deliveries, run_metrics
 from roadledger.operators.csv_checks import infer_column_types, judge_lines, profile_files
 from roadledger.operators.layout import spread, table_shape
 from roadledger.plans import sql
@@ -70,7 +71,7 @@ def csv_to_metric_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the snapshot as CSV, run the main job on that file, and read back the eight datasets."""
     folder = scratch_folder(spark, "csv-metrics")
     write_reports(raw_accidents(spark, data_dir), f"{folder}/input/{DEFAULT_INPUT_FILE}")
-    run_metrics(spark, f"{folder}/input", f"{folder}/output", multi_line=True)
+    run_metrics(spark, CsvInput(f"{folder}/input", multi_line=True), f"{folder}/output")
     return read_metrics(spark, f"{folder}/output")
 
 
@@ -178,7 +179,7 @@ SELECT *, (sum(row_count) OVER (PARTITION BY delivery))::BIGINT AS folder_rows F
 
 def input_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shape of every archived file, with its ragged lines and missing required columns."""
-    return profile_files(read_archive(spark, data_dir))
+    return profile_files(*read_archive(spark, data_dir))
 
 
 FILE_PROFILE_SQL = f"""
@@ -196,7 +197,7 @@ FROM files"""
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that inference would give each column of each archived file."""
-    return infer_column_types(read_archive(spark, data_dir))
+    return infer_column_types(*read_archive(spark, data_dir))
 
 
 INFERRED_TYPES_SQL = rf"""
@@ -220,7 +221,7 @@ FROM columns LEFT JOIN fits USING (file_id, position) GROUP BY ALL"""
 
 def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the good archived lines as a typed table, and return the bad ones from their quarantine."""
-    judged = judge_lines(read_archive(spark, data_dir))
+    judged = judge_lines(*read_archive(spark, data_dir))
     return sort_out_lines(judged, f"{scratch_folder(spark, 'quarantine')}/lines").quarantined
 
 

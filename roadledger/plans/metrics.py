@@ -7,6 +7,7 @@ from roadledger.jobs import charts
 from roadledger.jobs.metrics import publish_report_metrics
 from roadledger.jobs.reconciliation import reconcile
 from roadledger.operators import metrics
+from roadledger.operators.drawing import bar_charts
 from roadledger.operators.layout import cached
 from roadledger.operators.metrics import Metric, count_metrics, metric_table, rank_metrics
 from roadledger.plans import sql
@@ -196,3 +197,8 @@ captions (metric, title, x_label) AS (VALUES
     ('time_period_distribution', 'Time Period Distribution', 'Time Period'))
 SELECT metric, title, x_label, 'Total Accidents' AS y_label, metric_key AS x, total_accidents AS y, position
 FROM ({sql.ranked_metrics()}) JOIN captions USING (metric) WHERE is_listed"""
+
+
+def chart_pictures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight published metrics, each drawn as an SVG bar chart."""
+    return bar_charts(chart_series(spark, data_dir))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadledger.operators import audits, spelling, trends
+from roadledger.operators import audits, repairs, spelling, trends
 from roadledger.plans import sql
 from roadledger.plans.inputs import clean_accidents, raw_accidents
 from roadledger.schema import DAYLIGHT_COLUMNS, REQUIRED_VALUES
@@ -57,11 +57,36 @@ def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 REJECTED_ROWS_SQL = f"""
 SELECT id, severity, start_time, state, city,
-       concat_ws(',', CASE WHEN start_time IS NULL THEN 'null_start_time' WHEN NOT ({_STARTED}) THEN 'bad_start_time' END,
+       concat_ws(',', CASE WHEN start_time IS NULL THEN 'null_start_time'
+                           WHEN NOT ({_STARTED}) THEN 'bad_start_time' END,
                  {sql.each("CASE WHEN @ IS NULL THEN 'null_@' END", ("state", "city", "severity"))}) AS reasons
 FROM accidents WHERE reasons <> ''"""
 
 
+def rejected_row_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rejected reports with suggested starts and places, and whether those would make them clean."""
+    return repairs.suggest_repairs(raw_accidents(spark, data_dir))
+
+
+_CELL = """CASE WHEN abs(start_lat) <= 90 AND abs(start_lng) <= 180 AND (start_lat <> 0 OR start_lng <> 0)
+                THEN [floor(100 * start_lat), floor(100 * start_lng)] END"""
+REPAIRED_ROWS_SQL = rf"""
+WITH {sql.CLEAN},
+places AS (SELECT {_CELL} AS cell, state AS usual_state, city AS usual_city, count(*) AS n FROM clean GROUP BY ALL),
+usual AS (FROM places QUALIFY row_number() OVER (PARTITION BY cell ORDER BY n DESC, usual_state, usual_city) = 1),
+rejected AS (
+    SELECT id, severity, regexp_replace(start_time, '^(\d\d?)/(\d\d?)/(\d{{4}})', '\3-\1-\2') AS reordered,
+           {sql.label_of("state")} AS state, {sql.label_of("city")} AS city, {_CELL} AS cell
+    FROM accidents WHERE NOT ({_STARTED} AND severity IS NOT NULL AND state IS NOT NULL AND city IS NOT NULL)),
+repaired AS (
+    SELECT id, severity, {sql.time_of("reordered")} AS start_time,
+           coalesce(state, CASE WHEN city IS NULL OR city = usual_city THEN usual_state END) AS state,
+           coalesce(city, CASE WHEN state IS NULL OR state = usual_state THEN usual_city END) AS city
+    FROM rejected LEFT JOIN usual USING (cell))
+SELECT *, {sql.each("@ IS NOT NULL", ("severity", "start_time", "state", "city"), " AND ")} AS is_repaired
+FROM repaired"""
+
+
 def strict_time_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The malformed times, and how many rows of each would make a strict run fail."""
     return audits.malformed_times(raw_accidents(spark, data_dir))
@@ -98,7 +123,8 @@ def text_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 TEXT_AUDIT_SQL = rf"""
 WITH {sql.CLEAN},
 found (stage, column_name, value) AS (
-    {sql.each("SELECT 'raw', '@', @ FROM accidents UNION ALL SELECT 'clean', '@', @ FROM clean", sql.LABELS, " UNION ALL ")})
+    {sql.each("SELECT 'raw', '@', @ FROM accidents", sql.LABELS, " UNION ALL ")}
+    UNION ALL {sql.each("SELECT 'clean', '@', @ FROM clean", sql.LABELS, " UNION ALL ")})
 SELECT *, count(*) AS row_count,
        value = upper(value) AND NOT regexp_matches(value, '^[\pZ\t-\r\x85]|[\pZ\t-\r\x85]$') AS is_valid
 FROM found WHERE value <> '' GROUP BY ALL"""
@@ -116,6 +142,23 @@ SELECT id, count(*) AS row_count, count(DISTINCT accidents) AS version_count,
 FROM accidents GROUP BY id HAVING count(*) > 1"""
 
 
+def duplicate_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far repeated ids inflate each published count."""
+    return audits.duplicate_impact(clean_accidents(spark, data_dir))
+
+
+DUPLICATE_IMPACT_SQL = f"""
+WITH {sql.CLEAN},
+earliest AS (
+    FROM clean QUALIFY row_number() OVER (
+        PARTITION BY id ORDER BY start_time, state, city, weather_condition NULLS FIRST, severity_category) = 1),
+once AS (
+    WITH clean AS (FROM earliest) SELECT metric, metric_key, total_accidents AS n FROM ({sql.ranked_metrics()}))
+SELECT metric, metric_key, total_accidents, coalesce(n, 0) AS distinct_accidents, position,
+       1 - distinct_accidents / total_accidents AS repeat_share
+FROM ({sql.ranked_metrics()}) LEFT JOIN once USING (metric, metric_key) WHERE is_listed"""
+
+
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of a week or more in which a state reported nothing."""
     return trends.reporting_gaps(clean_accidents(spark, data_dir))

@@ -78,8 +78,8 @@ def ranked_metrics(by: str = "") -> str:
         for name, key, number, limit in _METRICS
     )
     return f"""
-    SELECT *, row_number() OVER (PARTITION BY {by} metric
-                                 ORDER BY metric_key IS NULL, number, total_accidents DESC, metric_key)::INT AS position,
+    SELECT *, row_number() OVER (PARTITION BY {by} metric ORDER BY metric_key IS NULL, number,
+                                                                   total_accidents DESC, metric_key)::INT AS position,
            metric_key IS NOT NULL AND (cut IS NULL OR position <= cut) AS is_listed
     FROM ({counts})"""
 

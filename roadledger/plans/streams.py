@@ -1,16 +1,14 @@
 """The streaming jobs, replayed over the stored feed. Each query returns the job's table after the last wave."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from roadledger.operators.imputation import column_medians
 from roadledger.plans import sql
-from roadledger.plans.inputs import accident_feed, clean_accidents
-from roadledger.schema import MEASURES
+from roadledger.plans.inputs import accident_feed, raw_accidents
 from roadledger.scratch import scratch_folder
 from roadledger.streaming import monitoring, reports, timely
-from roadledger.streaming.replay import FeedJob, replay_feed
+from roadledger.streaming.launch import alerts_against, enrichment_from
+from roadledger.streaming.replay import replay_feed
+from roadledger.streaming.runner import FeedJob
 
 _IS_LATE = "reported_at > start_time + INTERVAL 24 HOUR"
 
@@ -23,8 +21,7 @@ def _replayed(spark: SparkSession, data_dir: str, job: FeedJob, in_order: bool =
 
 def stream_clean_and_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """New reports, cleaned and enriched as they arrive, with gaps filled by the medians of the snapshot."""
-    medians = column_medians(clean_accidents(spark, data_dir), MEASURES, exact=True)
-    job = partial(reports.enriched_reports, medians=medians)
+    job = enrichment_from(raw_accidents(spark, data_dir))
     return reports.read_enriched_reports(spark, _replayed(spark, data_dir, job))
 
 
@@ -75,7 +72,7 @@ FROM messages JOIN deliveries USING (feed_id) LEFT JOIN accepted USING (feed_id)
 
 def stream_surge_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for the days on which a state far exceeds its daily level in the snapshot's last year."""
-    job = partial(monitoring.surge_alerts, baselines=monitoring.state_baselines(clean_accidents(spark, data_dir)))
+    job = alerts_against(raw_accidents(spark, data_dir))
     return monitoring.read_surge_alerts(spark, _replayed(spark, data_dir, job))
 
 

@@ -35,7 +35,8 @@ grid AS (
     SELECT state, unnest((SELECT generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH)
                           FROM counts))::DATE AS month_start
     FROM (SELECT DISTINCT state FROM counts)),
-series AS (SELECT state, month_start, coalesce(n, 0) AS total_accidents FROM grid LEFT JOIN counts USING (state, month_start))
+series AS (
+    SELECT state, month_start, coalesce(n, 0) AS total_accidents FROM grid LEFT JOIN counts USING (state, month_start))
 SELECT *, lag(total_accidents, 12) OVER (PARTITION BY state ORDER BY month_start) AS year_ago_accidents,
        (total_accidents - year_ago_accidents) / nullif(year_ago_accidents, 0) AS growth,
        CASE WHEN count(*) OVER twelve = 12 THEN sum(total_accidents) OVER twelve END::BIGINT AS rolling_12
@@ -53,9 +54,10 @@ skies AS (SELECT state, start_time::DATE AS day, weather_condition, count(*) AS
 days AS (
     SELECT state, day, sum(n)::BIGINT AS total_accidents,
            first(weather_condition ORDER BY weather_condition IS NULL, n DESC, weather_condition) AS main_weather,
-           coalesce(sum(sum(n)) OVER (PARTITION BY state ORDER BY day
-                                      RANGE BETWEEN INTERVAL 28 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING), 0) AS earlier
-    FROM skies GROUP BY state, day)
+           coalesce(sum(sum(n)) OVER four_weeks, 0) AS earlier
+    FROM skies GROUP BY state, day
+    WINDOW four_weeks AS (PARTITION BY state ORDER BY day
+                          RANGE BETWEEN INTERVAL 28 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING))
 SELECT state, day, total_accidents, earlier / 28 AS baseline, main_weather FROM days
 WHERE total_accidents >= 5 AND total_accidents * 28 > 3 * earlier AND day >= (SELECT min(day) + 28 FROM days)"""
 
@@ -68,7 +70,8 @@ def duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 DURATION_PERCENTILES_SQL = f"""
 WITH {sql.CLEAN},
 timed AS (
-    SELECT *, CASE WHEN end_time >= start_time THEN (epoch_us(end_time) - epoch_us(start_time)) // 1000000 END AS seconds
+    SELECT *, CASE WHEN end_time >= start_time
+                   THEN (epoch_us(end_time) - epoch_us(start_time)) // 1000000 END AS seconds
     FROM clean)
 SELECT state, severity_category, count(*) AS total_accidents, count(seconds) AS timed_accidents,
        {sql.each("list(seconds ORDER BY seconds)[(@ * count(seconds) + 99) // 100] AS p@_seconds", ("50", "90", "99"))},

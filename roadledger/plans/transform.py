@@ -26,7 +26,7 @@ def clean_and_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enriched_table_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the enriched reports by year and state, and describe each year and state as stored."""
-    table = publish_enriched(clean_and_enrich(spark, data_dir), f"{scratch_folder(spark, 'enriched')}/reports")
+    table = publish_enriched(clean_and_enrich(spark, data_dir), scratch_folder(spark, "enriched"))
     return table.groupBy("year", "state").agg(
         total_accidents(),
         F.expr("count(DISTINCT id) AS distinct_ids"),
@@ -146,7 +146,8 @@ TIME_PERIOD_SQL = f"WITH {sql.CLEAN} SELECT id, start_time, time_period FROM cle
 
 def severity_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name of every report's severity code."""
-    return raw_accidents(spark, data_dir).select("id", "severity", labels.severity_category().alias("severity_category"))
+    codes = raw_accidents(spark, data_dir).select("id", "severity")
+    return codes.withColumn("severity_category", labels.severity_category())
 
 
 SEVERITY_CATEGORY_SQL = f"SELECT id, severity, {sql.SEVERITY_CATEGORY} AS severity_category FROM accidents"

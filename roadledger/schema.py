@@ -40,6 +40,9 @@ DAYLIGHT_COLUMNS = ("sunrise_sunset", "civil_twilight", "nautical_twilight")
 LABEL_COLUMNS = ("state", "city", "county", "weather_condition", *DAYLIGHT_COLUMNS)
 FEATURE_COLUMNS = ("year", "month", "hour", "dayofweek", "time_period", "severity_category")
 
+REPORT_SCHEMA = ", ".join(f"{field.name} {field.type}" for field in REPORT_FIELDS)
+# A message of the feed. Its change type is 'new', 'correct' or 'withdraw'.
+MESSAGE_SCHEMA = f"feed_id bigint, reported_at timestamp, change_type string, {REPORT_SCHEMA}"
 # The report columns after cleaning, which turns the two times into timestamps.
 CLEAN_REPORT_SCHEMA = ", ".join(
     f"{field.name} {'timestamp' if field.name in TIME_COLUMNS else field.type}" for field in REPORT_FIELDS

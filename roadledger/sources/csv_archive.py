@@ -1,7 +1,6 @@
 """CSV deliveries that are archived as two tables, and their way back to files.
 
-``csv_files`` lists the files with their header lines, and ``csv_lines`` holds all other lines. The list is
-handled like any file listing, in the program; the lines are only ever touched by tasks.
+``csv_files`` lists the files with their header lines, and ``csv_lines`` holds all other lines.
 """
 
 from dataclasses import dataclass
@@ -27,16 +26,15 @@ class ArchivedFile(NamedTuple):
 
 
 class Archive(NamedTuple):
-    """The listed files in the order of their ids, and the table ``line_id, file_id, line_text``."""
+    """The table of ``ArchivedFile`` entries, and the table ``line_id, file_id, line_text``."""
 
-    files: list[ArchivedFile]
+    files: DataFrame
     lines: DataFrame
 
 
 def read_archive(spark: SparkSession, data_dir: str) -> Archive:
     """The archive in a folder of tables."""
-    listing = read_table(spark, data_dir, "csv_files").select(*ArchivedFile._fields).collect()
-    return Archive(sorted(ArchivedFile(*row) for row in listing), read_table(spark, data_dir, "csv_lines"))
+    return Archive(read_table(spark, data_dir, "csv_files"), read_table(spark, data_dir, "csv_lines"))
 
 
 @dataclass(frozen=True)
@@ -79,14 +77,16 @@ def restore_archive(archive: Archive, root: str) -> RestoredArchive:
     """Write the archived files under ``root``, which must not exist yet.
 
     A file is written in parts, one for each input partition that holds lines of it, so that no task has
-    to write a large file alone. Every part has the header, then its lines in order.
+    to write a large file alone. Every part has the header, then its lines in order. The list of files is
+    handled in the program like any file listing; the lines are only ever touched by tasks.
     """
     spark = archive.lines.sparkSession
-    numbers = {name: number for number, name in enumerate(sorted({file.delivery for file in archive.files}))}
-    restored = RestoredArchive(spark, root, archive.files, numbers)
+    entries = sorted(ArchivedFile(*row) for row in archive.files.select(*ArchivedFile._fields).collect())
+    numbers = {name: number for number, name in enumerate(sorted({file.delivery for file in entries}))}
+    restored = RestoredArchive(spark, root, entries, numbers)
     listing = listing_table(
         spark,
-        [(f.file_id, numbers[f.delivery], f.is_primary, f.header_line) for f in archive.files],
+        [(file.file_id, numbers[file.delivery], file.is_primary, file.header_line) for file in entries],
         "file_id bigint, delivery_no int, is_primary boolean, header_line string",
     ).where("header_line IS NOT NULL")
     folders = ["delivery_no", "is_primary", "file_id", "part_no"]
@@ -104,7 +104,7 @@ def restore_archive(archive: Archive, root: str) -> RestoredArchive:
     )
 
     files = Files(spark)
-    without_lines = [file for file in archive.files if not files.exists(restored.path(file))]
+    without_lines = [file for file in entries if not files.exists(restored.path(file))]
 
     def write_header(file: ArchivedFile) -> None:
         content = "" if file.header_line is None else file.header_line + "\n"

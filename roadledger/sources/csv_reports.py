@@ -22,7 +22,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from roadledger.functions.csv_fields import CSV_DIALECT
 from roadledger.functions.numbers import parse_field
 from roadledger.schema import HEADER_OF, METRIC_INPUTS, REPORT_COLUMNS, REPORT_FIELDS
-from roadledger.session import concurrently
+from roadledger.session import concurrently, use_utc
 from roadledger.sources.files import Files, without_globbing
 
 logger = logging.getLogger(__name__)
@@ -39,10 +39,10 @@ def header_names(header: str | None) -> list[str]:
     return [] if header is None else next(csv.reader([header])) or [""]
 
 
-def missing_headers(header: str | None) -> list[str]:
-    """The names that the metrics need and a header line lacks."""
+def missing_headers(header: str | None, columns: Sequence[str] = METRIC_INPUTS) -> list[str]:
+    """The header names of those report columns that a header line lacks."""
     names = header_names(header)
-    return [HEADER_OF[column] for column in METRIC_INPUTS if HEADER_OF[column] not in names]
+    return [HEADER_OF[column] for column in columns if HEADER_OF[column] not in names]
 
 
 @dataclass(frozen=True)
@@ -136,6 +136,7 @@ def read_reports(spark: SparkSession, files: Iterable[CsvFile], **options: str)
     Nothing is inferred, so the files are scanned once. Damaged lines are kept: empty, absent and
     ill-typed fields are null, and surplus fields are ignored. ``options`` go to Spark's CSV reader.
     """
+    use_utc(spark)
     layouts = defaultdict(list)
     for file in files:
         if file.header is not None:
@@ -152,6 +153,7 @@ def read_inferred(spark: SparkSession, paths: Sequence[str], **options: str) ->
 
     Report columns get their table names. A file with another header fails the job.
     """
+    use_utc(spark)
     settings = {**CSV_DIALECT, "header": "true", "inferSchema": "true", "enforceSchema": "false", **options}
     table = spark.read.options(**settings).csv([without_globbing(path) for path in paths])
     return table.toDF(*[_COLUMN_OF.get(name, name) for name in table.columns])

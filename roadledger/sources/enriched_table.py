@@ -3,16 +3,19 @@
 from pyspark.sql import DataFrame
 
 from roadledger.operators.layout import clustered
-from roadledger.sources.files import without_globbing
+from roadledger.sources.tables import read_parquet
 
+ENRICHED_TABLE = "enriched_reports"
 
-def publish_enriched(reports: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path``, and return it as stored.
+
+def publish_enriched(reports: DataFrame, data_dir: str) -> DataFrame:
+    """Replace ``enriched_reports.parquet`` in a folder of tables, and return it as stored.
 
     There is a folder per year. Within it the rows of a state lie together in time order, so Parquet's
     statistics skip the other states. States get no folders of their own: every misspelt state would add
     tiny files, and Spark reads an empty folder name back as null.
     """
+    path = f"{data_dir}/{ENRICHED_TABLE}.parquet"
     writer = clustered(reports, ["year", "state"], then_by=["start_time"]).write.partitionBy("year")
     writer.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
-    return reports.sparkSession.read.schema(reports.schema).parquet(without_globbing(path))
+    return read_parquet(reports.sparkSession, path, reports.schema)

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from roadledger.functions.quoting import literal, quoted
 from roadledger.operators.metrics import COUNT_HEADING, METRICS, Metric, metric_tables
 from roadledger.session import concurrently, listing_table
-from roadledger.sources.files import Entry, Files, without_globbing
-from roadledger.sources.tables import write_table
+from roadledger.sources.files import Entry, Files
+from roadledger.sources.tables import read_parquet, write_table
 
 logger = logging.getLogger(__name__)
 
@@ -64,7 +64,7 @@ def publish_metrics(counts: DataFrame, root: str, metrics: Sequence[Metric] = ME
 def read_metric(spark: SparkSession, root: str, metric: Metric) -> DataFrame:
     """One published dataset."""
     schema = f"{quoted(metric.heading)} {metric.key_type}, {COUNT_HEADING} bigint"
-    return spark.read.schema(schema).parquet(without_globbing(f"{root}/{metric.name}{_SUFFIX}"))
+    return read_parquet(spark, f"{root}/{metric.name}{_SUFFIX}", schema)
 
 
 def read_metrics(spark: SparkSession, root: str, metrics: Sequence[Metric] = METRICS) -> DataFrame:
@@ -90,7 +90,7 @@ def discover_datasets(spark: SparkSession, root: str) -> list[Dataset]:
     def probe(folder: Entry) -> Dataset:
         name = folder.name.removesuffix(_SUFFIX)
         try:
-            table = spark.read.parquet(without_globbing(folder.path))
+            table = read_parquet(spark, folder.path)
             # A bare count would trust the file footers; the hash makes Spark decode the data as well.
             return Dataset(name, table, table.selectExpr("count(*)", "max(hash(string(struct(*))))").first()[0])
         except _SPARK_FAILURES as error:

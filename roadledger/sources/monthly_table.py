@@ -8,7 +8,7 @@ from roadledger.operators.feed import distinct_new_reports
 from roadledger.operators.layout import clustered
 from roadledger.schema import CLEAN_REPORT_SCHEMA
 from roadledger.scratch import checkpointed, lookup_side
-from roadledger.sources.files import without_globbing
+from roadledger.sources.tables import read_parquet
 
 _SCHEMA = f"{CLEAN_REPORT_SCHEMA}, feed_id bigint, month_start date"
 
@@ -28,7 +28,7 @@ class MonthlyTable:
         self._write(reports.drop("feed_id"), "errorifexists")
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(_SCHEMA).parquet(without_globbing(self.path))
+        return read_parquet(self.spark, self.path, _SCHEMA)
 
     def backfill(self, messages: DataFrame) -> None:
         """Add the clean new reports among the messages, however late, unless the snapshot had their id.

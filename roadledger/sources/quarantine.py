@@ -1,11 +1,14 @@
-"""Folders for input that was set aside, so that its source can repair it."""
+"""Folders for input that was set aside, so that its source can repair it.
+
+Each run needs a folder of its own. Writing fails rather than replace findings that nobody has seen yet.
+"""
 
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from roadledger.schema import REPORT_COLUMNS
-from roadledger.sources.files import without_globbing
+from roadledger.sources.tables import read_parquet
 
 _LINE_KEY = ("line_id", "file_id")
 
@@ -18,13 +21,13 @@ class SortedLines(NamedTuple):
 
 
 def quarantine_reports(rejected: DataFrame, path: str) -> DataFrame:
-    """Replace the quarantine at ``path`` with these reports, and return it as stored."""
-    rejected.write.parquet(path, mode="overwrite")
-    return rejected.sparkSession.read.schema(rejected.schema).parquet(without_globbing(path))
+    """Write rejected reports as the new folder ``path``, and return them as stored."""
+    rejected.write.parquet(path)
+    return read_parquet(rejected.sparkSession, path, rejected.schema)
 
 
 def sort_out_lines(judged: DataFrame, root: str) -> SortedLines:
-    """Write judged CSV lines to ``outcome=accepted`` and ``outcome=quarantined`` under ``root``.
+    """Write judged CSV lines to ``outcome=accepted`` and ``outcome=quarantined`` in the new folder ``root``.
 
     One job fills both folders, so the lines are parsed once and each lands in exactly one of them.
     """
@@ -35,8 +38,8 @@ def sort_out_lines(judged: DataFrame, root: str) -> SortedLines:
         *[f"CASE WHEN reason IS NULL THEN {name} END AS {name}" for name in REPORT_COLUMNS],
         "CASE WHEN reason IS NULL THEN 'accepted' ELSE 'quarantined' END AS outcome",
     )
-    rows.write.partitionBy("outcome").parquet(root, mode="overwrite")
-    written = judged.sparkSession.read.schema(rows.schema).parquet(without_globbing(root))
+    rows.write.partitionBy("outcome").parquet(root)
+    written = read_parquet(judged.sparkSession, root, rows.schema)
     return SortedLines(
         written.where("outcome = 'accepted'").select(*_LINE_KEY, *REPORT_COLUMNS),
         written.where("outcome = 'quarantined'").select(*_LINE_KEY, "reason", "line_text"),

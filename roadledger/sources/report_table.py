@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roadledger.operators.feed import MESSAGE_ORDER, latest_per_key
 from roadledger.schema import REPORT_COLUMNS
 from roadledger.sources.batch_tables import UpsertTable
-from roadledger.sources.files import without_globbing
+from roadledger.sources.tables import read_parquet
 
 
 class ReportTable:
@@ -28,7 +28,7 @@ class ReportTable:
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "ReportTable":
-        return cls(spark.read.parquet(without_globbing(f"{path}/snapshot")), f"{path}/changes")
+        return cls(read_parquet(spark, f"{path}/snapshot"), f"{path}/changes")
 
     def apply(self, messages: DataFrame, load: int | None = None) -> None:
         """Merge a load of messages, which may overlap other loads and come in any order."""

@@ -7,7 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from roadledger.operators.estimates import running_medians
 from roadledger.operators.quantiles import sketch_columns
 from roadledger.schema import MEASURES
-from roadledger.sources.files import Files, without_globbing
+from roadledger.sources.files import Files
+from roadledger.sources.tables import read_parquet
+
+_SCHEMA = "measure string, sketch binary, year int"
 
 
 class YearlySketches:
@@ -23,9 +26,9 @@ class YearlySketches:
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
 
     def years(self) -> list[int]:
-        return sorted(int(entry.name.removeprefix("year=")) for entry in Files(self.spark).matching(self.path, "year=*"))
+        folders = Files(self.spark).matching(self.path, "year=*")
+        return sorted(int(folder.name.removeprefix("year=")) for folder in folders)
 
     def running_medians(self) -> DataFrame:
         """``year, measure, value_count, median_value`` over each stored year and all years before it."""
-        sketches = self.spark.read.schema("measure string, sketch binary, year int").parquet(without_globbing(self.path))
-        return running_medians(sketches, self.years())
+        return running_medians(read_parquet(self.spark, self.path, _SCHEMA), self.years())

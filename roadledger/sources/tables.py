@@ -1,15 +1,24 @@
-"""The input tables, stored side by side as ``<name>.parquet``."""
+"""Parquet tables, alone or stored side by side as ``<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from roadledger.session import use_utc
 from roadledger.sources.files import without_globbing
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of a folder. The session is put on UTC, the zone in which all report times are given."""
+def read_parquet(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+    """The table at a literal path. The session is put on UTC, the zone in which all report times are given.
+
+    A known ``schema`` spares the job that would look for it, and also reads a table without data files.
+    """
     use_utc(spark)
-    return spark.read.parquet(without_globbing(f"{data_dir}/{name}.parquet"))
+    return spark.read.load(without_globbing(path), format="parquet", schema=schema)
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One table of a folder."""
+    return read_parquet(spark, f"{data_dir}/{name}.parquet")
 
 
 def write_table(table: DataFrame, data_dir: str, name: str) -> None:

@@ -33,8 +33,8 @@ def landed_reports(
         files = describe_files(spark, [row.path for row in arrivals.collect()])
         log.write(clean_reports(read_reports(spark, files, basePath=landing)).to(columns), number)
 
-    listing = spark.readStream.format("binaryFile").schema(_FILE_LISTING)
-    arrivals = listing.options(recursiveFileLookup="true", maxFilesPerTrigger=FILES_PER_BATCH).load(without_globbing(landing))
+    listing = spark.readStream.options(recursiveFileLookup="true", maxFilesPerTrigger=FILES_PER_BATCH)
+    arrivals = listing.load(without_globbing(landing), format="binaryFile", schema=_FILE_LISTING)
     return batch_writer(arrivals.select("path"), folder, "append", load)
 
 

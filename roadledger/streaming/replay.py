@@ -12,9 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from roadledger.session import session_settings
 from roadledger.sources.files import Entry, Files, without_globbing
-from roadledger.streaming.runner import STATE_ON_DISK, run_available
-
-FeedJob = Callable[[DataFrame, str], DataStreamWriter]
+from roadledger.streaming.runner import STATE_ON_DISK, FeedJob, run_available
 
 WAVES = 3
 # A partition of state costs files in every batch, so a short feed gets fewer of them than there are cores.

@@ -11,7 +11,7 @@ from roadledger.operators.feed import new_reports
 from roadledger.operators.imputation import fill_nulls
 from roadledger.schema import FEATURE_COLUMNS, REPORT_COLUMNS
 from roadledger.sources.batch_tables import UpsertTable
-from roadledger.sources.files import without_globbing
+from roadledger.sources.tables import read_parquet
 from roadledger.streaming.runner import batch_writer, once_each
 
 
@@ -23,7 +23,7 @@ def enriched_reports(messages: DataFrame, folder: str, medians: Mapping[str, flo
 
 
 def read_enriched_reports(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(without_globbing(f"{folder}/reports"))
+    return read_parquet(spark, f"{folder}/reports")
 
 
 def _latest_table(spark: SparkSession, folder: str) -> UpsertTable:
