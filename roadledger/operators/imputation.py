@@ -48,14 +48,16 @@ def column_medians(df: DataFrame, columns: Sequence[str], exact: bool = False) -
     return {name: median.value for name, median in find_medians(df, columns, exact).items()}
 
 
-def _filled(column: str, value: float | None) -> Column:
-    fill = "NULL" if value is None else literal(repr(value))
-    return F.expr(f"coalesce(double({quoted(column)}), double({fill}))")
+def _double(value: float | None) -> str:
+    """A number as SQL that gives the very same double, infinities included."""
+    return f"double({'NULL' if value is None else literal(repr(value))})"
 
 
 def fill_nulls(df: DataFrame, values: Mapping[str, float | None]) -> DataFrame:
     """Widen the named columns to double and replace their nulls. Unlike ``fillna``, this keeps NaN."""
-    return df.withColumns({name: _filled(name, value) for name, value in values.items()})
+    return df.withColumns(
+        {name: F.expr(f"coalesce(double({quoted(name)}), {_double(value)})") for name, value in values.items()}
+    )
 
 
 def filled_count(values: Mapping[str, float | None]) -> Column:
@@ -104,13 +106,9 @@ def fill_with_group_medians(df: DataFrame, columns: Sequence[str], keys: Sequenc
 def imputation_impact(reports: DataFrame, columns: Sequence[str], by: str = "year") -> DataFrame:
     """Per group and column: how many values the exact median fills, and mean and spread before and after."""
     medians = column_medians(reports, columns, exact=True)
-    pairs = [
-        F.struct(_filled(name, None).alias("given"), F.lit(median).cast("double").alias("fill_value")).alias(name)
-        for name, median in medians.items()
-    ]
-    values = reports.unpivot(by, pairs, "measure", "pair").selectExpr(
-        by, "measure", "pair.*", "coalesce(pair.given, pair.fill_value) AS filled"
-    )
+    entries = [f"{literal(name)}, double({quoted(name)}), {_double(median)}" for name, median in medians.items()]
+    stacked = reports.selectExpr(by, f"stack({len(entries)}, {', '.join(entries)}) AS (measure, given, fill_value)")
+    values = stacked.withColumn("filled", F.coalesce("given", "fill_value"))
     return values.groupBy(by, "measure").agg(
         F.expr("count(*) AS row_count"),
         F.expr("count_if(given IS NULL) AS null_count"),

@@ -130,6 +130,13 @@ def _scan_layout(spark: SparkSession, header: str, paths: list[str], options: di
     return reader.csv([without_globbing(path) for path in paths], schema=schema)
 
 
+def _with_numbers(table: DataFrame) -> DataFrame:
+    """Parse the report columns that are declared as numbers but held as text."""
+    types = dict(table.dtypes)
+    texts = [field for field in REPORT_FIELDS if field.type != "string" and types.get(field.name) == "string"]
+    return table.withColumns({field.name: parse_field(field.name, field.type) for field in texts})
+
+
 def read_reports(spark: SparkSession, files: Iterable[CsvFile], **options: str) -> DataFrame:
     """Read files of any mix of layouts as one table: the report columns, typed, then all others as text.
 
@@ -144,19 +151,19 @@ def read_reports(spark: SparkSession, files: Iterable[CsvFile], **options: str)
     scans = [_scan_layout(spark, header, paths, options) for header, paths in layouts.items()]
     no_reports = spark.sql("SELECT " + ", ".join(f"string(NULL) AS {name}" for name in REPORT_COLUMNS)).limit(0)
     texts = reduce(lambda table, scan: table.unionByName(scan, allowMissingColumns=True), scans, no_reports)
-    numbers = [field for field in REPORT_FIELDS if field.type != "string"]
-    return texts.withColumns({field.name: parse_field(field.name, field.type) for field in numbers})
+    return _with_numbers(texts)
 
 
 def read_inferred(spark: SparkSession, paths: Sequence[str], **options: str) -> DataFrame:
     """Read files that share a header, with types inferred from the data at the price of a second scan.
 
-    Report columns get their table names. A file with another header fails the job.
+    Report columns get their table names. One that is declared as a number stays a number, even if a stray
+    word or a lack of values makes inference give up on it. A file with another header fails the job.
     """
     use_utc(spark)
     settings = {**CSV_DIALECT, "header": "true", "inferSchema": "true", "enforceSchema": "false", **options}
     table = spark.read.options(**settings).csv([without_globbing(path) for path in paths])
-    return table.toDF(*[_COLUMN_OF.get(name, name) for name in table.columns])
+    return _with_numbers(table.toDF(*[_COLUMN_OF.get(name, name) for name in table.columns]))
 
 
 def write_reports(reports: DataFrame, path: str) -> None:

@@ -11,7 +11,7 @@ from roadledger.session import session_settings, use_utc
 from roadledger.sources.files import without_globbing
 from roadledger.streaming import monitoring, reports, timely
 from roadledger.streaming.csv_landing import landed_reports
-from roadledger.streaming.runner import STATE_ON_DISK, FeedJob, run_available
+from roadledger.streaming.runner import STREAM_SETTINGS, FeedJob, run_available
 
 
 def enrichment_from(history: DataFrame) -> FeedJob:
@@ -53,7 +53,7 @@ def run_stream(
     :param follow: keep waiting for new files instead of stopping once all are processed.
     """
     use_utc(spark)
-    with session_settings(spark, STATE_ON_DISK):
+    with session_settings(spark, STREAM_SETTINGS):
         if name == CSV_JOB:
             writer = landed_reports(spark, landing, folder)
         else:

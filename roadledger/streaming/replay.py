@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from roadledger.session import session_settings
 from roadledger.sources.files import Entry, Files, without_globbing
-from roadledger.streaming.runner import STATE_ON_DISK, FeedJob, run_available
+from roadledger.streaming.runner import STREAM_SETTINGS, FeedJob, run_available
 
 WAVES = 3
 # A partition of state costs files in every batch, so a short feed gets fewer of them than there are cores.
@@ -47,14 +47,9 @@ def replay_feed(feed: DataFrame, folder: str, job: FeedJob, in_order: bool = Fal
 
     feed_bytes = sum(entry.size for entry in files.matching(staging, "wave=*/*.parquet"))
     most, fewest = (math.ceil(feed_bytes / size) for size in _FEED_BYTES_PER_PARTITION)
-    settings = {
-        **STATE_ON_DISK,
-        "spark.sql.shuffle.partitions": str(max(fewest, min(most, spark.sparkContext.defaultParallelism))),
-        # No job waits for the watermark to emit, so a batch without input would have nothing to write.
-        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    }
+    partitions = max(fewest, min(most, spark.sparkContext.defaultParallelism))
     source = spark.readStream.schema(feed.schema).option("recursiveFileLookup", "true")
-    with session_settings(spark, settings):
+    with session_settings(spark, STREAM_SETTINGS | {"spark.sql.shuffle.partitions": str(partitions)}):
         waves = files.matching(staging, "wave=*")
         land_in_waves(spark, waves, landing, lambda: job(source.parquet(without_globbing(landing)), folder))
 
