@@ -16,9 +16,11 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 
 def named_queries() -> dict[str, Query]:
-    """The public functions of ``(spark, data_dir)`` in this package, by name."""
+    """The public functions of ``(spark, data_dir)`` in this package, other than the shared inputs, by name."""
     queries = {}
     for module in pkgutil.iter_modules(__path__, f"{__name__}."):
+        if module.name == f"{__name__}.inputs":
+            continue
         for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
             is_own = function.__module__ == module.name and not name.startswith("_")
             if is_own and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
