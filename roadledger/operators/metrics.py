@@ -49,17 +49,18 @@ CATEGORICAL_METRICS = (TOP_STATES, TOP_CITIES, TOP_WEATHER, BY_SEVERITY, BY_TIME
 METRICS = TEMPORAL_METRICS + CATEGORICAL_METRICS
 
 
-def _listed(table: DataFrame, metric: Metric) -> DataFrame:
-    """Order and cut a two-column table of keys and counts. With a limit this is a top-k, not a full sort."""
+def _listed(counts: DataFrame, metric: Metric, key: str, count: str) -> DataFrame:
+    """Keys and counts under the metric's headings, in order. With a limit this is a top-k, not a full sort."""
     heading = quoted(metric.heading)
     order = [heading] if metric.is_calendar else [F.desc(COUNT_HEADING), heading]
-    ordered = table.toDF(metric.heading, COUNT_HEADING).where(f"{heading} IS NOT NULL").orderBy(*order)
+    ordered = counts.selectExpr(f"{key} AS {heading}", f"{count} AS {COUNT_HEADING}").orderBy(*order)
     return ordered if metric.limit is None else ordered.limit(metric.limit)
 
 
 def metric_table(reports: DataFrame, metric: Metric) -> DataFrame:
     """One metric of clean reports as an ordered table of its key and ``Total_Accidents``."""
-    return _listed(reports.groupBy(quoted(metric.key)).count(), metric)
+    key = quoted(metric.key)
+    return _listed(reports.where(f"{key} IS NOT NULL").groupBy(key).count(), metric, key, "count")
 
 
 def count_metrics(
@@ -95,15 +96,12 @@ def count_metrics(
 
 def metric_tables(counts: DataFrame, metrics: Sequence[Metric] = METRICS) -> dict[str, DataFrame]:
     """Split the result of ``count_metrics`` into one ordered two-column table per metric, by name."""
-    return {
-        metric.name: _listed(
-            counts.where(f"metric = {literal(metric.name)}").selectExpr(
-                f"try_cast(metric_key AS {metric.key_type})", "total_accidents"
-            ),
-            metric,
-        )
-        for metric in metrics
-    }
+
+    def table(metric: Metric) -> DataFrame:
+        own = counts.where(f"metric = {literal(metric.name)} AND metric_key IS NOT NULL")
+        return _listed(own, metric, f"try_cast(metric_key AS {metric.key_type})", "total_accidents")
+
+    return {metric.name: table(metric) for metric in metrics}
 
 
 def _per_metric(values: dict[str, str]) -> Column:

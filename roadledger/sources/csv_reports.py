@@ -23,10 +23,13 @@ from roadledger.functions.csv_fields import CSV_DIALECT
 from roadledger.functions.numbers import parse_field
 from roadledger.schema import HEADER_OF, METRIC_INPUTS, REPORT_COLUMNS, REPORT_FIELDS
 from roadledger.session import concurrently, use_utc
-from roadledger.sources.files import Files, without_globbing
+from roadledger.sources.files import Entry, Files, first_lines_in_tasks, without_globbing
 
 logger = logging.getLogger(__name__)
 
+# Up to this many headers are fetched directly, which is quicker than starting a job for them.
+HEADERS_WITHOUT_A_JOB = 500
+
 _COLUMN_OF = {field.header: field.name for field in REPORT_FIELDS}
 
 
@@ -68,25 +71,34 @@ class Source(NamedTuple):
     files: list[CsvFile]
 
 
-def _header(files: Files, path: str) -> str | None:
-    for entry in files.entries(path):
+def _first_header(files: Files, entries: Iterable[Entry]) -> str | None:
+    for entry in entries:
         if entry.is_hidden or not (entry.is_folder or entry.size):
             continue
-        header = _header(files, entry.path) if entry.is_folder else files.first_line(entry.path)
+        header = _first_header(files, files.entries(entry.path)) if entry.is_folder else files.first_line(entry.path)
         if header is not None:
             return header
     return None
 
 
 def describe_files(spark: SparkSession, paths: Iterable[str]) -> list[CsvFile]:
-    """Read the header of each file, and nothing else of it."""
+    """Read the header of each of a few files that are known by name, and may be missing."""
     files = Files(spark)
-    return concurrently(spark, lambda path: CsvFile(path, _header(files, path)), paths)
+    return concurrently(spark, lambda path: CsvFile(path, _first_header(files, files.entries(path))), paths)
+
+
+def describe_listing(spark: SparkSession, entries: Sequence[Entry]) -> list[CsvFile]:
+    """Read the header of each of any number of listed files."""
+    files, plain = Files(spark), [entry.path for entry in entries if not entry.is_folder]
+    headers = first_lines_in_tasks(spark, plain) if len(plain) > HEADERS_WITHOUT_A_JOB else {}
+    others = [entry for entry in entries if entry.path not in headers]
+    headers.update(concurrently(spark, lambda entry: (entry.path, _first_header(files, [entry])), others))
+    return [CsvFile(entry.path, headers[entry.path]) for entry in entries]
 
 
 def list_files(spark: SparkSession, folder: str) -> list[CsvFile]:
     """The files of a folder, by name; none if the folder is missing."""
-    return describe_files(spark, [entry.path for entry in Files(spark).entries(folder) if not entry.is_hidden])
+    return describe_listing(spark, [entry for entry in Files(spark).entries(folder) if not entry.is_hidden])
 
 
 def choose_source(spark: SparkSession, delivery: Delivery) -> Source:

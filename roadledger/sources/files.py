@@ -1,10 +1,17 @@
 """File listings and small file operations on any file system that Spark can reach."""
 
 import re
+from collections.abc import Sequence
+from itertools import islice
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
+from roadledger.session import session_settings
+
+_ONE_TASK_PER_FILE = {"spark.sql.files.maxPartitionBytes": "1t", "spark.sql.files.openCostInBytes": "1t"}
+
 
 class Entry(NamedTuple):
     """A file or folder."""
@@ -28,6 +35,21 @@ def without_globbing(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def first_lines_in_tasks(spark: SparkSession, paths: Sequence[str]) -> dict[str, str]:
+    """The first line of each of very many files, by the path that a listing gives. Empty files are left out.
+
+    Each file gets a task of its own, which stops reading after its first batch of lines.
+    """
+
+    # Defined here so that it travels to the executors by value, without this package.
+    def first_row(batches):
+        return (batch.slice(0, 1) for batch in islice(batches, 1))
+
+    lines = spark.read.text([without_globbing(path) for path in paths]).select("_metadata.file_path", "value")
+    with session_settings(spark, _ONE_TASK_PER_FILE):
+        return {unquote(uri): line for uri, line in lines.mapInArrow(first_row, lines.schema).collect()}
+
+
 class Files:
     """The Hadoop file systems of a session, addressed by path or URI."""
 

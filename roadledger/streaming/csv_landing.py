@@ -8,8 +8,8 @@ from roadledger.operators.cleaning import clean_reports
 from roadledger.schema import CLEAN_REPORT_SCHEMA
 from roadledger.session import listing_table
 from roadledger.sources.batch_tables import BatchLog
-from roadledger.sources.csv_reports import describe_files, read_reports
-from roadledger.sources.files import without_globbing
+from roadledger.sources.csv_reports import describe_listing, read_reports
+from roadledger.sources.files import Entry, without_globbing
 from roadledger.streaming.runner import batch_writer
 
 FILES_PER_BATCH = 10_000
@@ -30,12 +30,12 @@ def landed_reports(
     log, columns = BatchLog(spark, f"{folder}/reports"), StructType.fromDDL(schema)
 
     def load(arrivals: DataFrame, number: int) -> None:
-        files = describe_files(spark, [row.path for row in arrivals.collect()])
+        files = describe_listing(spark, [Entry(path, False, size) for path, size in arrivals.collect()])
         log.write(clean_reports(read_reports(spark, files, basePath=landing)).to(columns), number)
 
     listing = spark.readStream.options(recursiveFileLookup="true", maxFilesPerTrigger=FILES_PER_BATCH)
     arrivals = listing.load(without_globbing(landing), format="binaryFile", schema=_FILE_LISTING)
-    return batch_writer(arrivals.select("path"), folder, "append", load)
+    return batch_writer(arrivals.select("path", "length"), folder, "append", load)
 
 
 def read_landed_reports(spark: SparkSession, folder: str, schema: str = CLEAN_REPORT_SCHEMA) -> DataFrame:

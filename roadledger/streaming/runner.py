@@ -22,6 +22,7 @@ STREAM_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # No job waits for the watermark to emit, so a batch without input would have nothing to write.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }

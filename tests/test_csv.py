@@ -42,6 +42,18 @@ def test_columns_are_matched_by_name_across_layouts(spark, tmp_path):
     ]
 
 
+def test_the_headers_of_many_files_are_read_by_tasks(spark, tmp_path, monkeypatch):
+    write_lines(tmp_path / "long.csv", "ID,City", *["R-1,Aton"] * 200_000)
+    write_lines(tmp_path / "é [1] 100%20+.csv", "\N{BYTE ORDER MARK}City,ID")
+    write_lines(tmp_path / "blank header.csv", "", "R-2")
+    write_lines(tmp_path / "zero.csv")
+    (tmp_path / "c.csv.gz").write_bytes(gzip.compress(b"ID,State\r\nR-3,CC\r\n"))
+    fetched_directly = list_files(spark, str(tmp_path))
+    monkeypatch.setattr("roadledger.sources.csv_reports.HEADERS_WITHOUT_A_JOB", 2)
+    monkeypatch.delattr("roadledger.sources.files.Files.first_line")
+    assert list_files(spark, str(tmp_path)) == fetched_directly
+
+
 def test_damaged_lines_are_kept_with_nulls(spark, tmp_path):
     records = {
         "R-1,2, padded ": ("R-1", 2, " padded "),
