@@ -25,10 +25,9 @@ def parse_time(column: str) -> Column:
     text = quoted(column)
     is_plain = f"octet_length({text}) = 19 AND instr({text}, '-') = 5 AND instr({text}, ':') = 14"
     with_seconds = f"regexp_replace({text}, r'{_MINUTES_BEFORE_OFFSET}', '$1:00')"
-    cast, cast_with_seconds = (f"try_cast({value} AS timestamp)" for value in (text, with_seconds))
     return F.expr(
-        f"""coalesce(CASE WHEN {is_plain} THEN {cast} END,
-                     CASE WHEN {text} RLIKE r'{_ISO_SHAPE}' THEN coalesce({cast}, {cast_with_seconds}) END)"""
+        f"""coalesce(CASE WHEN {is_plain} THEN try_cast({text} AS timestamp) END,
+                     CASE WHEN {text} RLIKE r'{_ISO_SHAPE}' THEN try_cast({with_seconds} AS timestamp) END)"""
     )
 
 

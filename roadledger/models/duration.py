@@ -5,6 +5,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.functions.numbers import clamped
+from roadledger.functions.reuse import computed_once
 from roadledger.functions.times import MICROS_PER_MINUTE, micros_between
 from roadledger.models.features import (
     FIRST_HELD_OUT_YEAR,
@@ -31,7 +32,7 @@ def _with_features(reports: DataFrame) -> DataFrame:
 def timed_reports(reports: DataFrame) -> DataFrame:
     """The clean reports that end after they start, with their ``actual_minutes``."""
     minutes = micros_between("start_time", "end_time") / MICROS_PER_MINUTE
-    return reports.where("end_time > start_time").withColumn("actual_minutes", minutes)
+    return reports.withColumn("actual_minutes", computed_once(minutes)).where("actual_minutes > 0")
 
 
 def train_duration(timed: DataFrame) -> tuple[LinearRegressionModel | None, float | None]:

@@ -26,6 +26,7 @@ RELATED_COLUMNS = (
     ("humidity_pct", "precipitation_in"),
     ("hour", "sunrise_sunset"),
 )
+COMPARED_COLUMNS = tuple(dict.fromkeys(column for pair in RELATED_COLUMNS for column in pair))
 
 
 def _level(column: str) -> Column:
@@ -54,15 +55,14 @@ def _surprises(levelled: DataFrame) -> DataFrame:
 
 
 def unusual_report_scores(reports: DataFrame) -> DataFrame:
-    """Add a ``score`` to each clean report, and as its ``reason`` the two values that fit together worst.
+    """Add a ``score`` to each clean report, and as its ``reason`` the two columns that fit together worst.
 
     Two values are compared with how often they would meet by chance, given how common each is alone. The
     score is the logarithm of that expectation over their real count, both raised by one to calm small
     counts: 0 is ordinary, and 3 is twenty times rarer than chance. A value that is merely rare is expected
     rarely, and so scores low. Missing values are never odd.
     """
-    involved = dict.fromkeys(column for pair in RELATED_COLUMNS for column in pair)
-    levelled = reports.withColumns({f"_{column}": _level(column) for column in involved})
+    levelled = reports.withColumns({f"_{column}": _level(column) for column in COMPARED_COLUMNS})
     surprises = lookup_side(_surprises(levelled))
     scores, reasons = [], []
     for index, (a, b) in enumerate(RELATED_COLUMNS):
@@ -70,6 +70,6 @@ def unusual_report_scores(reports: DataFrame) -> DataFrame:
         meeting = F.expr(f"CASE WHEN _{a} IS NOT NULL AND _{b} IS NOT NULL THEN xxhash64({index}, _{a}, _{b}) END")
         levelled = levelled.withColumn("_meeting", meeting).join(surprises.toDF("_meeting", score), "_meeting", "left")
         scores.append(score)
-        reasons.append(f"WHEN {score} THEN concat('{a}=', {a}, ' with {b}=', {b})")
+        reasons.append(f"WHEN {score} THEN '{a} with {b}'")
     scored = levelled.withColumn("score", F.greatest(F.lit(0.0), *scores))
     return scored.selectExpr(*map(quoted, reports.columns), "score", f"CASE score {' '.join(reasons)} END AS reason")

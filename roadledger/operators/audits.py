@@ -16,8 +16,9 @@ from roadledger.operators.cleaning import (
     is_malformed_time,
     present_columns,
 )
+from roadledger.operators.features import add_features
 from roadledger.operators.imputation import fillable_columns
-from roadledger.operators.metrics import METRICS, count_metrics, rank_metrics
+from roadledger.operators.metrics import count_metrics, rank_metrics
 from roadledger.schema import LABEL_COLUMNS, REQUIRED_VALUES
 from roadledger.scratch import lookup_side
 
@@ -172,13 +173,13 @@ def duplicate_ids(raw: DataFrame, key: str = "id") -> DataFrame:
 def duplicate_impact(reports: DataFrame) -> DataFrame:
     """Each listed key of the metrics of clean reports, beside its count if every id counted only once.
 
-    An id is then represented by its earliest report, ties to the lowest keys.
+    An id is then represented by its earliest report, ties to the lowest place, weather and severity.
     """
-    keys = [metric.key for metric in METRICS]
-    earliest = reports.groupBy("id").agg(F.min(F.struct("start_time", *keys)).alias("first")).select("first.*")
-    both = reports.selectExpr(*keys, "false AS once").union(earliest.selectExpr(*keys, "true AS once"))
+    facts = ["start_time", "state", "city", "weather_condition", "severity"]
+    earliest = reports.groupBy("id").agg(F.min(F.struct(*facts)).alias("first"))
+    both = reports.selectExpr(*facts, "false AS once").union(earliest.selectExpr("first.*", "true AS once"))
     counts = (
-        count_metrics(both, by=["once"])
+        count_metrics(add_features(both), by=["once"])
         .groupBy("metric", "metric_key")
         .agg(
             F.expr("sum(total_accidents) FILTER (WHERE NOT once) AS total_accidents"),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from roadledger.functions.labels import normalized
 from roadledger.functions.quoting import quoted
+from roadledger.functions.reuse import computed_once
 from roadledger.functions.times import parse_time
 from roadledger.operators.features import add_features
 from roadledger.schema import CLEANING_INPUTS, LABEL_COLUMNS, REQUIRED_VALUES, TIME_COLUMNS
@@ -90,7 +91,7 @@ def fail_on_malformed_times(raw: DataFrame) -> DataFrame:
         for column, blocks in blocks_strict_run(raw).items()
     ]
     required = present_columns(raw, REQUIRED_VALUES)
-    checked = raw.withColumn("_checked", F.explode(F.array(F.coalesce(*errors, F.struct(*required)))))
+    checked = raw.withColumn("_checked", computed_once(F.coalesce(*errors, F.struct(*required))))
     return checked.withColumns({name: F.expr(f"_checked.{name}") for name in required}).drop("_checked")
 
 
@@ -108,8 +109,7 @@ def clean_reports(raw: DataFrame, strict: bool = False) -> DataFrame:
     """
     require_columns(raw, CLEANING_INPUTS)
     start, end = present_columns(raw, TIME_COLUMNS)
-    # A filter on a plain projection would parse every start twice; behind a generator it is parsed once.
-    times = {start: F.explode(F.array(as_timestamp(raw, start))), end: as_timestamp(raw, end)}
+    times = {start: computed_once(as_timestamp(raw, start)), end: as_timestamp(raw, end)}
     labels = {name: normalized(name) for name in present_columns(raw, LABEL_COLUMNS)}
     tidied = drop_incomplete(fail_on_malformed_times(raw) if strict else raw).withColumns(times | labels)
     return add_features(drop_incomplete(tidied, [start]))

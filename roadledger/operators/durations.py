@@ -4,11 +4,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadledger.functions.aggregates import sums
+from roadledger.functions.reuse import computed_once
 from roadledger.functions.times import MICROS_PER_SECOND, micros_between
 from roadledger.operators.quantiles import exact_quantiles
+from roadledger.operators.running import split_hot_groups
 
 PERCENTS = {"p50_seconds": 50, "p90_seconds": 90, "p99_seconds": 99}
 
+_CITY = ("state", "city")
+
 
 def duration_percentiles(reports: DataFrame) -> DataFrame:
     """Exact percentiles and the mean of the whole seconds to clear, per state and severity.
@@ -37,30 +41,37 @@ def peak_open_accidents(reports: DataFrame) -> DataFrame:
     """The most accidents open at once in each city, and when that first happened.
 
     An accident is open from its start up to, but not including, its end. The number open is a running sum
-    of openings and closings. To keep a large city out of a single task, each of its days is summed on its
-    own; a day's peak is then raised by what the days before it left open.
+    of openings and closings. A city too large for one task is folded up in steps instead: its instants
+    into seconds, those into days and those into the whole, so the calendar bounds what a task has to sort.
     """
-    city = ["state", "city"]
-    changes = (
-        reports.selectExpr(*city, "start_time", "explode(array(end_time)) AS end_time")
-        .where("end_time > start_time")
-        .selectExpr(*city, "stack(2, start_time, 1, end_time, -1) AS (instant, step)")
-        .groupBy(*city, "instant")
-        .agg(F.expr("sum(step) AS change"), F.expr("count_if(step > 0) AS timed_accidents"))
-        .withColumn("day", F.to_date("instant"))
-    )
-    days = (
-        changes.withColumn("rise", F.sum("change").over(Window.partitionBy(*city, "day").orderBy("instant")))
-        .groupBy(*city, "day")
-        .agg(*sums("change", "timed_accidents"), F.expr("min(struct(-rise AS fall, instant)) AS top"))
-    )
-    return (
-        days.withColumn("open_at_end", F.sum("change").over(Window.partitionBy(*city).orderBy("day")))
-        .withColumn("peak", F.expr("open_at_end - change - top.fall"))
-        .groupBy(*city)
-        .agg(
-            *sums("timed_accidents"),
-            F.expr("max(peak) AS peak_open"),
-            F.expr("min(struct(-peak, top.instant AS instant)).instant AS peak_at"),
-        )
+    ordinary, hot = split_hot_groups(reports.select(*_CITY, "start_time", "end_time"), _CITY)
+    spans = _openings_and_closings(ordinary)
+    if hot is not None:
+        instants = _openings_and_closings(hot).groupBy(*_CITY, "peak_at")
+        folded = instants.agg(*sums("timed_accidents", "change", "peak_open"))
+        for unit in ("second", "day"):
+            folded = _folded(folded.withColumn(unit, F.date_trunc(unit, "peak_at")), *_CITY, unit).drop(unit)
+        spans = spans.unionByName(folded)
+    return _folded(spans, *_CITY).drop("change")
+
+
+def _openings_and_closings(reports: DataFrame) -> DataFrame:
+    """The start and the end of each timed report, as spans of no length."""
+    timed = reports.withColumn("end_time", computed_once(F.col("end_time"))).where("end_time > start_time")
+    events = timed.selectExpr(*_CITY, "stack(2, start_time, 1, end_time, -1) AS (peak_at, change)")
+    return events.selectExpr("*", "int(change > 0) AS timed_accidents", "change AS peak_open")
+
+
+def _folded(spans: DataFrame, *keys: str) -> DataFrame:
+    """Join the consecutive spans of time of each key into one.
+
+    Over a span the number open moves by ``change``; it is first ``peak_open`` above where it began at ``peak_at``.
+    """
+    # Of two events at one instant the closing comes first.
+    before = Window.partitionBy(*keys).orderBy("peak_at", "change").rowsBetween(Window.unboundedPreceding, -1)
+    raised = spans.withColumn("peak", F.col("peak_open") + F.zeroifnull(F.sum("change").over(before)))
+    return raised.groupBy(*keys).agg(
+        *sums("timed_accidents", "change"),
+        F.expr("max(peak) AS peak_open"),
+        F.expr("min(struct(-peak, peak_at)).peak_at AS peak_at"),
     )

@@ -1,4 +1,8 @@
-"""Ordered groups of any size: telling the hot ones apart, and running sums and numbers over them."""
+"""Ordered groups of any size: telling the hot ones apart, and running sums and numbers over them.
+
+A window sorts a whole group in one task. That is the cheapest way for ordinary groups, so only those that
+are measured to be hot are treated differently.
+"""
 
 import math
 from collections.abc import Sequence
@@ -8,18 +12,21 @@ from pyspark.sql import functions as F
 
 from roadledger.scratch import checkpointed, checkpointed_with_totals, lookup_side, stored
 
-ROWS_PER_TASK = 1_000_000
+HOT_GROUP_ROWS = 100_000
+ROWS_PER_RANGE = 1_000_000
 
 
 def split_hot_groups(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of the groups that fit one task, and those of all larger groups; None if there are none.
+    """The rows of the groups that one task can take, and those of all larger groups; None if there are none.
 
-    The keys must not be null. Finding the large groups takes one count, which reads only the keys.
+    Finding the large groups takes one count, which reads only the keys.
     """
-    hot, hot_count = stored(df.groupBy(*keys).count().where(f"count > {ROWS_PER_TASK}"))
+    hot, hot_count = stored(df.groupBy(*keys).count().where(f"count > {HOT_GROUP_ROWS}"))
     if hot_count == 0:
         return df, None
-    return df.join(hot, list(keys), "left_anti"), df.join(hot, list(keys), "left_semi")
+    hot = lookup_side(hot)
+    same_group = [df[key].eqNullSafe(hot[key]) for key in keys]
+    return df.join(hot, same_group, "left_anti"), df.join(hot, same_group, "left_semi")
 
 
 def numbered(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
@@ -32,35 +39,35 @@ def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str
     """Add the ``running_sum`` of ``amount`` up to and including each row, and its group's ``group_sum``.
 
     ``order`` must not have ties within a group of ``keys``, and ``amount`` must not be null.
-
-    A window sorts a whole group in one task, so it is used directly only on a table that is measured to
-    be small. A larger one is cut into even ranges; each range runs its own window, starting from what the
-    ranges before it add up to.
     """
+    df, totals = checkpointed_with_totals(df)
+    ordinary, hot = split_hot_groups(df, keys) if totals["rows"] > HOT_GROUP_ROWS else (df, None)
+    summed = ordinary.withColumns(_window_sums(amount, keys, order))
+    if hot is None:
+        return summed
+    ranges = max(math.ceil(totals["rows"] / ROWS_PER_RANGE), df.sparkSession.sparkContext.defaultParallelism)
+    return summed.unionByName(_summed_in_ranges(hot, keys, order, amount, ranges))
 
-    def so_far(partition: Sequence[str], ordering: Sequence[Column | str]) -> Column:
-        window = Window.partitionBy(*partition).orderBy(*ordering)
-        return F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
-    def in_all(partition: Sequence[str]) -> Column:
-        return F.sum(amount).over(Window.partitionBy(*partition))
+def _window_sums(amount: str, keys: Sequence[str], order: Sequence[Column | str]) -> dict[str, Column]:
+    group = Window.partitionBy(*keys)
+    so_far = group.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return {"running_sum": F.sum(amount).over(so_far), "group_sum": F.sum(amount).over(group)}
 
-    df, totals = checkpointed_with_totals(df)
-    range_count = math.ceil(totals["rows"] / ROWS_PER_TASK)
-    if range_count <= 1:
-        return df.withColumns({"running_sum": so_far(keys, order), "group_sum": in_all(keys)})
 
+def _summed_in_ranges(
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], amount: str, ranges: int
+) -> DataFrame:
+    """Cut the rows into even ranges. Each runs its own window, starting from the sum of those before it."""
     # The checkpoint pins the ranges, whose bounds come from a sample. As a struct, null keys join too.
-    range_count = max(range_count, df.sparkSession.sparkContext.defaultParallelism)
-    ranged = df.repartitionByRange(range_count, *keys, *order).withColumn("_range", F.spark_partition_id())
+    ranged = df.repartitionByRange(ranges, *keys, *order).withColumn("_range", F.spark_partition_id())
     ranged = checkpointed(ranged).withColumn("_group", F.struct(*keys))
     piece = ["_group", "_range"]
     carried = (
         ranged.groupBy(*piece)
-        .agg(F.sum(amount).alias(amount))
-        .withColumns({"_before": so_far(["_group"], ["_range"]) - F.col(amount), "group_sum": in_all(["_group"])})
-        .drop(amount)
-    )
-    return ranged.join(lookup_side(carried), piece).select(
-        *df.columns, (F.col("_before") + so_far(piece, order)).alias("running_sum"), "group_sum"
+        .agg(F.sum(amount).alias("own"))
+        .withColumns(_window_sums("own", ["_group"], ["_range"]))
+        .selectExpr(*piece, "running_sum - own AS _before", "group_sum")
     )
+    total = F.col("_before") + _window_sums(amount, piece, order)["running_sum"]
+    return ranged.join(lookup_side(carried), piece).select(*df.columns, total.alias("running_sum"), "group_sum")

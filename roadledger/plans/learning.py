@@ -53,4 +53,4 @@ def monthly_count_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def unusual_report_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean report with a score for how oddly its values go together, and the oddest two."""
     scored = unusual.unusual_report_scores(clean_accidents(spark, data_dir))
-    return scored.select("id", "start_time", "state", "city", "weather_condition", "temperature_f", "score", "reason")
+    return scored.select("id", "start_time", "state", "city", *unusual.COMPARED_COLUMNS, "score", "reason")

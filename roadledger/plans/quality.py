@@ -151,7 +151,7 @@ DUPLICATE_IMPACT_SQL = f"""
 WITH {sql.CLEAN},
 earliest AS (
     FROM clean QUALIFY row_number() OVER (
-        PARTITION BY id ORDER BY start_time, state, city, weather_condition NULLS FIRST, severity_category) = 1),
+        PARTITION BY id ORDER BY start_time, state, city, weather_condition NULLS FIRST, severity) = 1),
 once AS (
     WITH clean AS (FROM earliest) SELECT metric, metric_key, total_accidents AS n FROM ({sql.ranked_metrics()}))
 SELECT metric, metric_key, total_accidents, coalesce(n, 0) AS distinct_accidents, position,

@@ -35,7 +35,7 @@ def sort_out_lines(judged: DataFrame, root: str) -> SortedLines:
         *_LINE_KEY,
         "reason",
         "CASE WHEN reason IS NOT NULL THEN line_text END AS line_text",
-        *[f"CASE WHEN reason IS NULL THEN {name} END AS {name}" for name in REPORT_COLUMNS],
+        *REPORT_COLUMNS,
         "CASE WHEN reason IS NULL THEN 'accepted' ELSE 'quarantined' END AS outcome",
     )
     rows.write.partitionBy("outcome").parquet(root)

@@ -61,7 +61,8 @@ def data_dir(request) -> str:
 @pytest.fixture
 def tiny_tasks(monkeypatch) -> None:
     """Let a few rows count as too many for a task or a broadcast, so that the paths for huge inputs run."""
-    monkeypatch.setattr("roadledger.operators.running.ROWS_PER_TASK", 20)
+    monkeypatch.setattr("roadledger.operators.running.HOT_GROUP_ROWS", 20)
+    monkeypatch.setattr("roadledger.operators.running.ROWS_PER_RANGE", 20)
     monkeypatch.setattr("roadledger.operators.components.EDGES_PER_TASK", 20)
     monkeypatch.setattr("roadledger.operators.proximity.POINTS_PER_CELL", 8)
     monkeypatch.setattr("roadledger.scratch.BROADCAST_LIMIT_BYTES", 0)

@@ -149,5 +149,5 @@ def test_snow_in_summer_heat_is_odder_than_a_merely_rare_label(spark):
     odd, rare = summer | {"id": "odd", "weather_condition": "Snow"}, summer | {"weather_condition": "Dust"}
     scored = unusual.unusual_report_scores(clean(spark, [winter, summer] * 100 + [odd, rare, report()]))
     first, *others = scored.orderBy(F.desc("score")).collect()
-    assert (first.id, first.reason) == ("odd", "weather_condition=SNOW with temperature_f=95.0")
+    assert (first.id, first.reason) == ("odd", "weather_condition with temperature_f")
     assert first.score > 3 and len(others) == 202 and others[0].score < 0.1

@@ -56,6 +56,7 @@ def test_top_lists_are_cut_before_they_are_gathered(spark, sample_dir, plan_of):
         (geography.hotspot_regions, geography.HOTSPOT_REGIONS_SQL),
         (medians.impute_by_state_month, medians.STATE_MONTH_FILL_SQL),
         (metrics.chart_series, metrics.CHART_SERIES_SQL),
+        (timelines.peak_open_accidents, timelines.PEAK_OPEN_ACCIDENTS_SQL),
         (quality.duplicate_id_audit, quality.DUPLICATE_IDS_SQL),
         (timelines.duration_percentiles, timelines.DURATION_PERCENTILES_SQL),
     ],
