@@ -56,15 +56,19 @@ def fully_measured(reports: DataFrame) -> DataFrame:
     return reports.where(" AND ".join(f"abs({name}) < double('Infinity')" for name in MEASURES))
 
 
+def _mean_and_gain(name: str) -> Column:
+    # The square of an absurd reading overflows; the moments are then those of the readings scaled down.
+    def moments(unit: float) -> str:
+        value = f"{name} / {unit}d"
+        gain = f"CASE WHEN min({name}) < max({name}) THEN try_divide(1 / {unit}d, stddev_pop({value})) END"
+        return f"struct(zeroifnull(avg({value}) * {unit}d) AS mean, zeroifnull({gain}) AS gain)"
+
+    return F.expr(f"CASE WHEN max(abs({name})) > 1e140d THEN {moments(1e170)} ELSE {moments(1)} END")
+
+
 def train_regimes(measured: DataFrame, count: int = 6, seed: int = 1) -> Regimes:
     """Scale the measures of fully measured reports to unit variance, and find centres by k-means."""
-    moments = {
-        name: F.expr(
-            f"""struct(coalesce(avg({name}), 0d) AS mean,
-                       CASE WHEN min({name}) < max({name}) THEN 1 / stddev_pop({name}) ELSE 0d END AS gain)"""
-        )
-        for name in MEASURES
-    }
+    moments = {name: _mean_and_gain(name) for name in MEASURES}
     readings, totals = checkpointed_with_totals(measured.select(*MEASURES), **moments)
     regimes = Regimes([totals[name].mean for name in MEASURES], [totals[name].gain for name in MEASURES], [])
     if totals["rows"] == 0:

@@ -7,7 +7,7 @@ however many reports there are, and the factors are fitted to those.
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadledger.functions.aggregates import sums
@@ -19,6 +19,9 @@ from roadledger.session import listing_table
 DIMENSIONS = ("year", "month", "dayofweek")
 # A year's say in the trend, and in a state's share, halves with every so many years of its age.
 HALF_LIFE_YEARS = 3
+# For the forecast, a state's day counts as at most this many of its busy days, so that one flood of
+# repeated reports is not expected to return every year.
+FREAK_DAY_FACTOR = 10
 
 _TOLERANCE = 1e-12
 _MAX_SWEEPS = 100_000
@@ -124,19 +127,27 @@ def monthly_count_forecast(reports: DataFrame, year: int = FIRST_HELD_OUT_YEAR)
     One state's counts are too noisy to show trend and season, so those are learned for the whole country,
     and each state gets its recent share of the national forecast.
     """
-    recent = f"CASE WHEN year < {year} THEN total_accidents * power(0.5d, ({year} - year) / {HALF_LIFE_YEARS}) END"
-    days, totals = checkpointed_with_totals(daily_counts(reports, "state"), recent=F.expr(f"sum({recent})"))
-    national = _national_forecast(fit_calendar(days.where(f"year < {year}")), year)
-
-    def count_in(of_year: int, month: int) -> str:
-        return f"sum(CASE WHEN year = {of_year} AND month = {month} THEN total_accidents ELSE 0 END)"
-
-    months = [
-        f"""struct(make_date({year}, {month}, 1) AS month_start,
-                   {count_in(year, month)} AS actual_accidents,
-                   {count_in(year - 1, month)} AS year_ago_accidents,
-                   sum({recent}) * {expected / (totals["recent"] or 1)}d AS forecast)"""
-        for month, expected in enumerate(national, start=1)
-    ]
-    states = days.groupBy("state").agg(F.expr(f"array({', '.join(months)}) AS months"), F.expr("min(year) AS since"))
-    return states.where(f"since < {year}").selectExpr("state", "inline(months)")
+    days = checkpointed(daily_counts(reports, "state"))
+    busy_day = F.percentile_approx("total_accidents", 0.9).over(Window.partitionBy("state"))
+    history, totals = checkpointed_with_totals(
+        days.where(f"year < {year}")
+        .withColumn("total_accidents", F.least("total_accidents", FREAK_DAY_FACTOR * busy_day))
+        .withColumn("recent", F.expr(f"total_accidents * power(0.5d, ({year} - year) / {HALF_LIFE_YEARS})")),
+        recent=F.sum("recent"),
+    )
+    national = _national_forecast(fit_calendar(history), year)
+    shares = history.groupBy("state").agg((F.sum("recent") / F.lit(totals["recent"])).alias("share"))
+    forecasts = shares.select("*", F.posexplode(F.lit(national))).selectExpr(
+        "state", "pos + 1 AS month", "share * col AS forecast"
+    )
+    happened = days.groupBy("state", "month").agg(
+        F.expr(f"sum(total_accidents) FILTER (WHERE year = {year}) AS actual"),
+        F.expr(f"sum(total_accidents) FILTER (WHERE year = {year - 1}) AS year_ago"),
+    )
+    return forecasts.join(happened, ["state", "month"], "left").selectExpr(
+        "state",
+        f"make_date({year}, month, 1) AS month_start",
+        "coalesce(actual, 0) AS actual_accidents",
+        "coalesce(year_ago, 0) AS year_ago_accidents",
+        "forecast",
+    )

@@ -7,13 +7,13 @@ so a long path needs only logarithmically many steps.
 """
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.scratch import stored
 
-EDGES_PER_TASK = 1_000_000
+EDGES_PER_TASK = 500_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -55,19 +55,20 @@ def _contracted(edges: DataFrame, merge: DataFrame) -> DataFrame:
 
 
 def _label_in_one_task(edges: DataFrame) -> DataFrame:
+    """Finish a graph of at most ``EDGES_PER_TASK`` edges in memory, by hooking trees and shortening paths."""
+
     # Defined here so that it travels to the executors by value, without this package.
     def label(batches):
-        frames = list(batches)
-        if not frames:
+        if not (batches := list(batches)):
             return
-        ends, nodes = pd.factorize(pd.concat([frame[end] for end in "ab" for frame in frames]))
-        a, b = np.split(ends, 2)
+        ends = pa.concat_arrays([batch[end] for end in "ab" for batch in batches]).dictionary_encode()
+        nodes, (a, b) = ends.dictionary, np.split(ends.indices.to_numpy(), 2)
         root = np.arange(len(nodes))
         while not np.array_equal(root[a], root[b]):
             np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
             while not np.array_equal(root, root[root]):
                 root = root[root]
-        yield pd.DataFrame({"node": nodes, "component": nodes[root]})
+        yield pa.record_batch({"node": nodes, "component": nodes.take(root)})
 
     node_type = edges.schema["a"].dataType.simpleString()
-    return edges.coalesce(1).mapInPandas(label, f"node {node_type}, component {node_type}")
+    return edges.coalesce(1).mapInArrow(label, f"node {node_type}, component {node_type}")

@@ -3,9 +3,16 @@
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+MIN_PARTITIONS = 16
+
+
+def session_partitions(spark: SparkSession) -> int:
+    """A number of partitions that suits the session: as many as its shuffles have, and at least sixteen."""
+    return max(MIN_PARTITIONS, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
 
 def spread(df: DataFrame, partitions: int | None, keys: Sequence[str] = ()) -> DataFrame:
     """Deal the rows evenly over ``partitions``, or by ``keys`` so that equal keys share a partition.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roadledger.jobs.csv_input import DEFAULT_INPUT_FILE, CsvInput
 from roadledger.jobs.metrics import run_deliveries, run_metrics
 from roadledger.operators.csv_checks import infer_column_types, judge_lines, profile_files
-from roadledger.operators.layout import spread, table_shape
+from roadledger.operators.layout import session_partitions, spread, table_shape
 from roadledger.plans import sql
 from roadledger.plans.inputs import raw_accidents
 from roadledger.schema import REPORT_COLUMNS
@@ -111,8 +111,8 @@ def csv_ingest(spark: SparkSession, data_dir: str, partitions: int | None = None
 
 
 def evenly_spread_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same table dealt evenly over sixteen partitions, whatever the sizes of the files."""
-    return csv_ingest(spark, data_dir, partitions=16)
+    """The same table dealt evenly over sixteen or more partitions, whatever the sizes of the files."""
+    return csv_ingest(spark, data_dir, session_partitions(spark))
 
 
 CSV_REPORTS_SQL = f"WITH {_RECORDS} SELECT * FROM typed"

@@ -9,15 +9,13 @@ from roadledger.functions.quoting import quoted
 from roadledger.operators.cleaning import drop_incomplete, normalize_labels, parse_times
 from roadledger.operators.enrichment import enrich_reports
 from roadledger.operators.imputation import fillable_columns
-from roadledger.operators.layout import spread
+from roadledger.operators.layout import session_partitions, spread
 from roadledger.plans import sql
 from roadledger.plans.inputs import clean_accidents, raw_accidents
 from roadledger.schema import LABEL_COLUMNS
 from roadledger.scratch import scratch_folder
 from roadledger.sources.enriched_table import publish_enriched
 
-REQUESTED_PARTITIONS = 16
-
 
 def clean_and_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean report with tidy labels, numeric gaps filled by approximate medians, and its features."""
@@ -154,16 +152,16 @@ SEVERITY_CATEGORY_SQL = f"SELECT id, severity, {sql.SEVERITY_CATEGORY} AS severi
 
 
 def rebalance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw reports, dealt evenly over sixteen partitions."""
-    return spread(raw_accidents(spark, data_dir), REQUESTED_PARTITIONS)
+    """The raw reports, dealt evenly over sixteen or more partitions."""
+    return spread(raw_accidents(spark, data_dir), session_partitions(spark))
 
 
 RAW_REPORTS_SQL = "SELECT * FROM accidents"
 
 
 def partition_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean reports in sixteen partitions, with each year and state in one of them."""
-    return spread(clean_accidents(spark, data_dir), REQUESTED_PARTITIONS, ["year", "state"])
+    """The clean reports in sixteen or more partitions, with each year and state in one of them."""
+    return spread(clean_accidents(spark, data_dir), session_partitions(spark), ["year", "state"])
 
 
 CLEAN_REPORTS_SQL = sql.cleaned("accidents")

@@ -23,9 +23,9 @@ def use_utc(spark: SparkSession) -> None:
 
 @contextmanager
 def job_session(app_name: str) -> Iterator[SparkSession]:
-    """Yield the running session, or a new one that is stopped afterwards."""
+    """Yield the running session, or a new one that serves no web page and is stopped afterwards."""
     running = SparkSession.getActiveSession()
-    spark = running or SparkSession.builder.appName(app_name).getOrCreate()
+    spark = running or SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
     use_utc(spark)
     try:
         yield spark

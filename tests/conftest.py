@@ -19,8 +19,10 @@ def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .appName("roadledger tests")
-        .config("spark.driver.memory", "2g")
+        .config("spark.driver.memory", "3g")
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -Xmn400m -XX:ReservedCodeCacheSize=512m")
         .config("spark.buffer.pageSize", "2m")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))

@@ -94,7 +94,7 @@ def test_regimes_are_the_nearest_of_six_saved_centres(spark, reports, tmp_path):
 
 
 def test_only_fully_measured_reports_get_a_regime(spark, tmp_path):
-    pressures = [29.9, -99.0, 1e12, None, math.nan, math.inf]
+    pressures = [29.9, -1e299, 1e300, None, math.nan, math.inf]
     given = [report(**dict.fromkeys(MEASURES, 1.0) | {"pressure_in": pressure}) for pressure in pressures]
     assigned = learning.weather_regimes(spark, write_tables(tmp_path, accidents=given))
     assert values(assigned, "pressure_in") == pressures[:3]
@@ -143,6 +143,12 @@ def test_the_forecast_beats_last_year_without_seeing_this_one(reports):
     assert sorted(values(blind, "forecast")) == pytest.approx(sorted(forecast.forecast))
 
 
+def test_one_flood_of_copies_does_not_move_the_forecast(spark, reports):
+    flood = clean(spark, [report(start_time="2020-06-10", state=reports.first().state)] * 6000)
+    usual, flooded = (seasonality.monthly_count_forecast(given) for given in (reports, reports.unionByName(flood)))
+    assert sum(values(flooded, "forecast")) == pytest.approx(sum(values(usual, "forecast")), rel=0.02)
+
+
 def test_snow_in_summer_heat_is_odder_than_a_merely_rare_label(spark):
     winter = report(start_time="2021-01-10", weather_condition="Snow", temperature_f=25.0)
     summer = report(start_time="2021-07-10", weather_condition="Clear", temperature_f=95.0)

@@ -1,5 +1,7 @@
 """Every named query, on realistic, awkward and empty tables, against SQL that states its result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from roadledger.plans import (
@@ -119,11 +121,24 @@ def name_of(query) -> str:
     return query.__name__
 
 
+def compare(spark, query, data_dir: str) -> None:
+    assert_matches_sql(query(spark.newSession(), data_dir), SQL_OF[query], data_dir)
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """All selected comparisons, run a few at a time because one small query leaves most cores idle."""
+    cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    folders = {(case["query"], case["tables"]): request.getfixturevalue(case["tables"]) for case in cases}
+    pool = ThreadPoolExecutor(4)
+    yield {(query, tables): pool.submit(compare, spark, query, folder) for (query, tables), folder in folders.items()}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", SQL_OF, ids=name_of)
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
-def test_query_matches_its_sql(spark, request, query, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(query(spark, data_dir), SQL_OF[query], data_dir)
+def test_query_matches_its_sql(comparisons, query, tables):
+    comparisons[query, tables].result()
 
 
 @pytest.mark.parametrize("query", WITHOUT_SQL, ids=name_of)
