@@ -11,8 +11,11 @@ from pyspark.sql import SparkSession
 from roadledger.jobs.charts import publish_charts
 from roadledger.jobs.csv_input import DEFAULT_INPUT_FILE, CsvInput
 from roadledger.jobs.enrichment import run_enrichment
+from roadledger.jobs.inspection import inspect_delivery
 from roadledger.jobs.metrics import run_metrics
 from roadledger.jobs.refresh import MetricRefresher
+from roadledger.jobs.scoring import MODELS, apply_model, train_model
+from roadledger.models.features import FIRST_HELD_OUT_YEAR
 from roadledger.operators.cleaning import clean_reports
 from roadledger.plans import named_queries
 from roadledger.session import job_session
@@ -38,6 +41,11 @@ def charts(spark: SparkSession, args: Namespace) -> None:
     publish_charts(spark, args.result_dir)
 
 
+def check(spark: SparkSession, args: Namespace) -> None:
+    """Profile CSV files, infer their types and quarantine their bad lines."""
+    inspect_delivery(spark, args.input_dir, args.report_dir)
+
+
 def enrich(spark: SparkSession, args: Namespace) -> None:
     """Store the cleaned, filled and enriched reports of a CSV delivery."""
     run_enrichment(spark, _csv_input(args), args.output_dir, args.strict, args.exact_medians)
@@ -70,6 +78,16 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     run_stream(spark, args.job, args.landing_dir, args.job_dir, history, args.follow)
 
 
+def train(spark: SparkSession, args: Namespace) -> None:
+    """Train a model and save it."""
+    train_model(args.model, read_parquet(spark, args.reports), args.model_dir, args.held_out_from)
+
+
+def score(spark: SparkSession, args: Namespace) -> None:
+    """Apply a saved model to reports."""
+    write_table(apply_model(args.model, read_parquet(spark, args.reports), args.model_dir), args.output_dir, args.model)
+
+
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query over a folder of Parquet tables."""
     result = named_queries()[args.name](spark, args.data_dir)
@@ -95,6 +113,12 @@ def _add_load_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--create-from", metavar="SNAPSHOT", help="first create the table from these raw reports")
 
 
+def _add_model_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("model", choices=MODELS)
+    parser.add_argument("reports", help="Parquet file or folder of raw reports")
+    parser.add_argument("model_dir", help="folder of the model")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="roadledger", description="Metrics and analyses of accident reports.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -109,6 +133,10 @@ def _parser() -> argparse.ArgumentParser:
     options = command(charts)
     options.add_argument("result_dir", nargs="?", default="output", help="result folder (default: %(default)s)")
 
+    options = command(check)
+    options.add_argument("input_dir", help="a CSV file, or a folder of them")
+    options.add_argument("report_dir", help="a new folder for the findings")
+
     options = command(enrich)
     _add_delivery_options(options, "tables/")
     options.add_argument("--exact-medians", action="store_true", help="fill with exact medians")
@@ -129,6 +157,16 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--history", help=f"raw reports, for the jobs {' and '.join(FEED_JOBS_WITH_HISTORY)}")
     options.add_argument("--follow", action="store_true", help="keep waiting for new files")
 
+    options = command(train)
+    _add_model_options(options)
+    options.add_argument(
+        "--held-out-from", type=int, default=FIRST_HELD_OUT_YEAR, help="first year to test on (default: %(default)s)"
+    )
+
+    options = command(score)
+    _add_model_options(options)
+    options.add_argument("output_dir", help="folder in which the result is written as <model>.parquet")
+
     queries = named_queries()
     listing = "\n".join(f"  {name}: {inspect.getdoc(queries[name]).splitlines()[0]}" for name in sorted(queries))
     options = command(query, epilog=f"queries:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter)

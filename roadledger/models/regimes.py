@@ -26,6 +26,7 @@ class Regimes:
     centres: Sequence[Sequence[float]]
 
     def scaled(self) -> list[str]:
+        """A report's position in the scaled space, as one SQL expression per measure."""
         return [f"({name} - {mean}d) * {gain}d" for name, mean, gain in zip(MEASURES, self.means, self.gains)]
 
     def squared_distances(self) -> Column:
@@ -43,11 +44,13 @@ class Regimes:
         return measured.withColumn("regime", nearest).drop("_distances")
 
     def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as a new Parquet folder of one row."""
         schema = "means array<double>, gains array<double>, centres array<array<double>>"
         listing_table(spark, [(self.means, self.gains, self.centres)], schema).write.parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Regimes":
+        """Read what ``save`` wrote."""
         return cls(*read_parquet(spark, path).first())
 
 

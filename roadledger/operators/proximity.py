@@ -44,10 +44,12 @@ class Reach:
 
     @property
     def chord(self) -> float:
+        """The distance limit as a straight line, in metres."""
         return chord_of_arc(self.metres)
 
     @property
     def micros(self) -> int:
+        """The time limit in microseconds, which is also the length of a slot of time."""
         return self.minutes * MICROS_PER_MINUTE
 
     @property

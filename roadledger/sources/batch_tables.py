@@ -29,9 +29,11 @@ class BatchLog:
         return sorted(int(marker.path.removesuffix("/_SUCCESS").rpartition("=")[2]) for marker in markers)
 
     def next_number(self) -> int:
+        """The number after the last complete batch."""
         return max(self.numbers(), default=-1) + 1
 
     def write(self, rows: DataFrame, number: int) -> None:
+        """Store rows as the batch ``number``, in place of any earlier attempt at it."""
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.path}/batch={number}", mode="overwrite")
 
@@ -64,6 +66,7 @@ class UpsertTable:
         self.log.write(rows, number)
 
     def is_written(self, until: int | None = None) -> bool:
+        """Whether the table had a complete batch as of the batch ``until``."""
         return bool(self._needed(until))
 
     def versions(self, until: int | None = None) -> DataFrame:
@@ -75,6 +78,7 @@ class UpsertTable:
         return latest_per_key(versions, self.keys, self.version).drop("batch")
 
     def read(self) -> DataFrame:
+        """The current row of every key."""
         return self.current(self.versions())
 
     def _needed(self, until: int | None) -> list[int]:

@@ -50,16 +50,20 @@ class RestoredArchive:
     delivery_numbers: dict[str, int]
 
     def folder(self, delivery: str, is_primary: bool) -> str:
+        """The folder of a delivery's primary files, or its fallback folder."""
         return f"{self.root}/delivery_no={self.delivery_numbers[delivery]}/is_primary={str(is_primary).lower()}"
 
     def path(self, file: ArchivedFile) -> str:
+        """Where an archived file now lies."""
         return f"{self.folder(file.delivery, file.is_primary)}/file_id={file.file_id}"
 
     @staticmethod
     def file_id(file: CsvFile) -> int:
+        """The id that a restored file has in the archive."""
         return int(file.path.rpartition("=")[2])
 
     def deliveries(self) -> list[Delivery]:
+        """The restored deliveries, as the main job takes them."""
         primaries = {name: [] for name in self.delivery_numbers}
         for file in self.files:
             if file.is_primary:

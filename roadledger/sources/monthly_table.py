@@ -28,6 +28,7 @@ class MonthlyTable:
         self._write(reports.drop("feed_id"), "errorifexists")
 
     def read(self) -> DataFrame:
+        """All stored reports. A filter on ``month_start`` reads only the folders of those months."""
         return read_parquet(self.spark, self.path, _SCHEMA)
 
     def backfill(self, messages: DataFrame) -> None:

@@ -28,6 +28,7 @@ class ReportTable:
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "ReportTable":
+        """The table that ``create`` stored at ``path``."""
         return cls(read_parquet(spark, f"{path}/snapshot"), f"{path}/changes")
 
     def apply(self, messages: DataFrame, load: int | None = None) -> None:

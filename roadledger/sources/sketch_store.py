@@ -26,6 +26,7 @@ class YearlySketches:
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
 
     def years(self) -> list[int]:
+        """The years that have been added, in order."""
         folders = Files(self.spark).matching(self.path, "year=*")
         return sorted(int(folder.name.removeprefix("year=")) for folder in folders)
 

@@ -33,6 +33,7 @@ def live_metrics(messages: DataFrame, folder: str) -> DataStreamWriter:
 
 
 def read_live_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """The metrics as last published: ``metric, metric_key, total_accidents``."""
     return read_metrics(spark, f"{folder}/metrics")
 
 
@@ -62,6 +63,7 @@ def feed_health(messages: DataFrame, folder: str) -> DataStreamWriter:
 
 
 def read_feed_health(spark: SparkSession, folder: str) -> DataFrame:
+    """The counts of each day on which messages were sent."""
     return _health_table(spark, folder).read()
 
 
@@ -90,4 +92,5 @@ def surge_alerts(messages: DataFrame, folder: str, baselines: DataFrame) -> Data
 
 
 def read_surge_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """``state, day, total_accidents, baseline`` for every alert so far."""
     return _alert_table(spark, folder).read()

@@ -23,6 +23,7 @@ def enriched_reports(messages: DataFrame, folder: str, medians: Mapping[str, flo
 
 
 def read_enriched_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """The reports of all finished batches, each with its ``feed_id``."""
     return read_parquet(spark, f"{folder}/reports")
 
 
@@ -45,4 +46,5 @@ def latest_reports(messages: DataFrame, folder: str) -> DataStreamWriter:
 
 
 def read_latest_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per id, withdrawn reports included."""
     return _latest_table(spark, folder).read()

@@ -37,11 +37,13 @@ def hourly_counts(messages: DataFrame, folder: str, max_disorder_hours: int = MA
 
 
 def read_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """``state, window_start, total_accidents, serious_count``, summed over all batches."""
     additions = BatchLog(spark, f"{folder}/counts").read()
     return additions.groupBy("state", "window_start").agg(*sums("total_accidents", "serious_count"))
 
 
 def read_late_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean new reports that came too late to be counted."""
     return BatchLog(spark, f"{folder}/late").read().drop("batch")
 
 

@@ -1,9 +1,13 @@
 """The commands, from files to files."""
 
+from collections import Counter
+
 import pyarrow.parquet as pq
 import pytest
 
 from roadledger.cli import main
+from roadledger.schema import MEASURES
+from roadledger.session import session_settings
 from roadledger.sources.monthly_table import MonthlyTable
 from roadledger.sources.report_table import ReportTable
 from roadledger.streaming.reports import read_enriched_reports
@@ -70,6 +74,22 @@ def test_a_failed_run_returns_1_and_publishes_nothing(run, tmp_path, caplog, lin
     assert not (tmp_path / "out").exists()
 
 
+def test_check_tells_a_real_header_from_a_stray_one(spark, tmp_path, caplog):
+    # The damaged lines are made up for this test.
+    damaged = (SHORT_HEADER, "", "R-2,2", "R-3,high,2021-03-04,,AA,Aton,")
+    write_lines(tmp_path / "in" / "long.csv", SHORT_HEADER, *[GOOD_LINE] * 100, *damaged)
+    write_lines(tmp_path / "in" / "more" / "bare.csv", "ID,State")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        assert main(["check", str(tmp_path / "in"), str(tmp_path / "report")]) == 0
+    assert sorted(row[2:] for row in read(tmp_path / "report" / "files.parquet")) == [
+        (2, 0, 0, 0, 0, "Severity,Start_Time,End_Time,City,Weather_Condition"),
+        (7, 103, 1, 1, 0, ""),
+    ]
+    reasons = pq.read_table(tmp_path / "report" / "lines")["reason"].to_pylist()
+    assert Counter(reasons) == {None: 100, "stray_header": 1, "field_count": 1, "bad_severity": 1}
+    assert "'stray_header': 1" in caplog.text
+
+
 def test_enrich_needs_no_weather_column(run, tmp_path):
     lines = ("Severity,Start_Time,End_Time,State,City,Humidity(%)", "2,2021-03-04,,a,b,40", "2,2021-03-05,,a,b,")
     write_lines(tmp_path / "in" / "any name.csv", *lines)
@@ -102,6 +122,23 @@ def test_stream(spark, tmp_path, snapshot, messages):
     assert rows(read_enriched_reports(spark, str(tmp_path / "job")), "id", "temperature_f") == [("R-3", 50.0)]
 
 
+@pytest.mark.parametrize(
+    "model, column", [("severity", "probability"), ("duration", "predicted_minutes"), ("regimes", "regime")]
+)
+def test_a_trained_model_scores_a_report_with_unseen_labels(spark, sample_dir, tmp_path, model, column):
+    new = report(weather_condition="Unheard Of", **dict.fromkeys(MEASURES, 1.0))
+    reports, model_dir = write_rows(tmp_path / "new.parquet", "accidents", [new]), str(tmp_path / "model")
+    assert main(["train", model, f"{sample_dir}/accidents.parquet", model_dir]) == 0
+    assert main(["score", model, reports, model_dir, str(tmp_path)]) == 0
+    [prediction] = pq.read_table(tmp_path / f"{model}.parquet")[column].to_pylist()
+    assert prediction >= 0
+
+
+def test_training_without_earlier_years_fails(spark, tmp_path, snapshot, caplog):
+    assert main(["train", "severity", snapshot, str(tmp_path / "model"), "--held-out-from", "2000"]) == 1
+    assert "no reports before 2000" in caplog.text
+
+
 def test_query(spark, tmp_path, capsys):
     write_rows(tmp_path / "accidents.parquet", "accidents", [report()])
     assert main(["query", "top_cities", str(tmp_path)]) == 0
