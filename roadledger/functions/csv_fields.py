@@ -13,7 +13,8 @@ CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailin
 # The types that a column can be given, narrowest first. Any text fits 'string'.
 INFERRED_TYPES = ("int", "bigint", "double", "date", "timestamp", "boolean")
 
-_QUOTED_FIELD = r'(?<![^,])"[^"]*+(?:""[^"]*+)*+"?'
+# A quote that opens a field, and all up to the quote that closes it or the end of the line.
+_QUOTED_FIELD = r'"(?<![^,]")[^"]*+(?:""[^"]*+)*+"?'
 
 
 def split_fields(line: str, width: int) -> Column:
@@ -25,7 +26,7 @@ def field_count(line: str) -> Column:
     """The number of fields. A comma in quotes separates nothing, and an unclosed quote ends with the line."""
     text = F.col(quoted(line))
     unquoted = F.when(text.contains('"'), F.regexp_replace(text, _QUOTED_FIELD, "")).otherwise(text)
-    return F.array_size(F.split(unquoted, ","))
+    return F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit(","))) + 1
 
 
 def _type_set(*types: str) -> int:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from roadledger.functions.aggregates import sums
 from roadledger.operators.cleaning import clean_reports
 from roadledger.operators.metrics import count_metrics
+from roadledger.schema import METRIC_INPUTS
 from roadledger.scratch import lookup_side
 from roadledger.sources.batch_tables import BatchLog
 from roadledger.sources.metric_store import publish_metrics
@@ -21,7 +22,7 @@ class MetricRefresher:
     """
 
     def __init__(self, snapshot: DataFrame, state_dir: str, output_dir: str):
-        self.reports = ReportTable(snapshot, f"{state_dir}/changes")
+        self.reports = ReportTable(snapshot.select("id", *METRIC_INPUTS), f"{state_dir}/changes")
         self.counts = BatchLog(snapshot.sparkSession, f"{state_dir}/counts")
         self.output_dir = output_dir
 

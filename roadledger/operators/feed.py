@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from roadledger.functions.times import MICROS_PER_HOUR, micros_between
 from roadledger.operators.cleaning import clean_reports
-from roadledger.operators.running import numbered, running_sum, split_hot_groups
+from roadledger.operators.running import running_sum, split_hot_groups
 
 MESSAGE_ORDER = ("reported_at", "feed_id")
 LATE_AFTER_HOURS = 24
@@ -66,10 +66,10 @@ def report_history(messages: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def _versions_of_hot_reports(events: DataFrame) -> DataFrame:
     """Add ``version`` and ``valid_to`` without a window over a whole report."""
-    placed = numbered(events, ["id"], MESSAGE_ORDER, "place")
-    following = placed.selectExpr("id", "place - 1 AS place", "reported_at AS valid_to")
-    versions = running_sum(placed, ["id"], ["place"], "opens").withColumnRenamed("running_sum", "version")
-    return versions.join(following, ["id", "place"], "left").drop("place", "group_sum")
+    versions = running_sum(events, ["id"], MESSAGE_ORDER, "opens").withColumnRenamed("running_sum", "version")
+    # Each message ends the version that stood before it, unless a withdrawal has done so already.
+    ends = versions.groupBy("id", F.expr("version - opens AS version")).agg(F.min("reported_at").alias("valid_to"))
+    return versions.where("opens = 1").join(ends, ["id", "version"], "left").drop("group_sum")
 
 
 def versions_at(history: DataFrame, moment: Column) -> DataFrame:

@@ -69,17 +69,18 @@ class UpsertTable:
         """Whether the table had a complete batch as of the batch ``until``."""
         return bool(self._needed(until))
 
-    def versions(self, until: int | None = None) -> DataFrame:
-        """The stored rows as of the batch ``until``: every key's current row and a few superseded ones."""
-        return self.log.read(self._needed(until))
-
-    def current(self, versions: DataFrame) -> DataFrame:
-        """The current rows among ``versions``, which may have been narrowed to some keys."""
-        return latest_per_key(versions, self.keys, self.version).drop("batch")
-
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        return self.current(self.versions())
+    def versions(self, until: int | None = None, among: DataFrame | None = None) -> DataFrame:
+        """Every key's row as of the batch ``until``, and a few superseded ones; only keys ``among`` those given."""
+        rows = self.log.read(self._needed(until))
+        return rows if among is None else rows.join(among, list(self.keys), "left_semi")
+
+    def read(self, until: int | None = None, among: DataFrame | None = None) -> DataFrame:
+        """Like ``versions``, without the superseded rows. A single batch has none, and needs no shuffle."""
+        numbers = self._needed(until)
+        rows = self.versions(max(numbers, default=until), among)
+        if len(numbers) > 1:
+            rows = latest_per_key(rows, self.keys, self.version)
+        return rows.drop("batch")
 
     def _needed(self, until: int | None) -> list[int]:
         numbers = [number for number in self.log.numbers() if until is None or number <= until]

@@ -17,7 +17,8 @@ class ReportTable:
     """
 
     def __init__(self, snapshot: DataFrame, changes_path: str):
-        self.snapshot = snapshot.select(*REPORT_COLUMNS)
+        """The table has the columns of ``snapshot``: ``id`` and any others that messages carry."""
+        self.snapshot = snapshot
         self.changes = UpsertTable(snapshot.sparkSession, changes_path, ["id"], version=MESSAGE_ORDER)
 
     @classmethod
@@ -33,7 +34,7 @@ class ReportTable:
 
     def apply(self, messages: DataFrame, load: int | None = None) -> None:
         """Merge a load of messages, which may overlap other loads and come in any order."""
-        deciding = latest_per_key(messages.select(*MESSAGE_ORDER, "change_type", *REPORT_COLUMNS), ["id"])
+        deciding = latest_per_key(messages.select(*MESSAGE_ORDER, "change_type", *self.snapshot.columns), ["id"])
         self.changes.upsert(deciding, self.changes.log.next_number() if load is None else load)
 
     def read(self, after_load: int | None = None, ids: DataFrame | None = None) -> DataFrame:
@@ -42,17 +43,14 @@ class ReportTable:
         :param after_load: see the table as it was after this load.
         :param ids: read only the reports whose ``id`` is in this table.
         """
-        snapshot = _among(self.snapshot, ids).selectExpr(*REPORT_COLUMNS, "bigint(NULL) AS feed_id")
+        snapshot = self.snapshot if ids is None else self.snapshot.join(ids, "id", "left_semi")
+        snapshot = snapshot.selectExpr("*", "bigint(NULL) AS feed_id")
         if not self.changes.is_written(after_load):
             return snapshot
-        untouched = snapshot.join(_among(self.changes.versions(after_load), ids), "id", "left_anti")
+        untouched = snapshot.join(self.changes.versions(after_load, ids), "id", "left_anti")
         return untouched.unionByName(self.read_changed(after_load, ids))
 
     def read_changed(self, after_load: int | None = None, ids: DataFrame | None = None) -> DataFrame:
         """Like ``read``, but only the reports that a message decides. The snapshot is not scanned."""
-        deciding = self.changes.current(_among(self.changes.versions(after_load), ids))
-        return deciding.where("change_type <> 'withdraw'").select(*REPORT_COLUMNS, "feed_id")
-
-
-def _among(rows: DataFrame, ids: DataFrame | None) -> DataFrame:
-    return rows if ids is None else rows.join(ids, "id", "left_semi")
+        deciding = self.changes.read(after_load, ids)
+        return deciding.where("change_type <> 'withdraw'").select(*self.snapshot.columns, "feed_id")

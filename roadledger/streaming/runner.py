@@ -10,6 +10,7 @@ from collections.abc import Callable
 
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 logger = logging.getLogger(__name__)
@@ -57,8 +58,11 @@ def once_each_in_order(messages: DataFrame, max_disorder_hours: int) -> DataFram
     The watermark follows the sending time. Start times are as the source typed them, and a single one
     that lies in the future would make Spark discard everything after it.
     """
-    timed = _without_nearby_copies(messages).withWatermark("reported_at", f"{max_disorder_hours} hours")
-    return timed.dropDuplicates(["feed_id", "reported_at"])
+    # The watermark starts at the epoch, so a message whose sending time was left at zero would be too late.
+    clock = F.expr("greatest(reported_at, timestamp_seconds(1))")
+    timed = _without_nearby_copies(messages).withColumn("_clock", clock)
+    distinct = timed.withWatermark("_clock", f"{max_disorder_hours} hours").dropDuplicates(["feed_id", "_clock"])
+    return distinct.drop("_clock")
 
 
 def batch_writer(

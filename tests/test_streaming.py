@@ -88,6 +88,12 @@ def test_late_reports_are_set_aside_and_a_future_start_loses_none(spark, tmp_pat
     assert rows(timely.read_late_reports(spark, str(job.folder)), "feed_id") == [(3,)]
 
 
+def test_a_message_sent_at_time_zero_is_counted(spark, tmp_path):
+    job = Job(spark, tmp_path, "hourly")
+    job.deliver(message(1, "1970-01-01", start_time="2023-07-01"))
+    assert job.result("window_start", "total_accidents") == [(datetime(2023, 7, 1), 1)]
+
+
 def test_the_hourly_job_forgets_old_messages(spark, tmp_path):
     job = Job(spark, tmp_path, "hourly")
     for month in range(1, 5):
