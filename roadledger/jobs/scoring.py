@@ -1,11 +1,10 @@
 """Training a model into a folder, and applying it to other reports later."""
 
 from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame
 
 from roadledger.models.duration import evaluate_duration, predict_duration
-from roadledger.models.features import FIRST_HELD_OUT_YEAR
+from roadledger.models.features import FIRST_HELD_OUT_YEAR, RidgeModel
 from roadledger.models.regimes import Regimes, fully_measured, train_regimes
 from roadledger.models.severity import evaluate_severity, score_severity
 from roadledger.operators.cleaning import clean_reports
@@ -40,7 +39,7 @@ def apply_model(name: str, raw: DataFrame, model_dir: str) -> DataFrame:
         case "severity":
             return score_severity(LogisticRegressionModel.load(model_dir), reports)
         case "duration":
-            return predict_duration(LinearRegressionModel.load(model_dir), reports)
+            return predict_duration(RidgeModel.load(model_dir), reports)
         case "regimes":
             return Regimes.load(raw.sparkSession, model_dir).assign(fully_measured(reports))
         case _:

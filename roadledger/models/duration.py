@@ -1,6 +1,5 @@
 """How long an accident will take to clear."""
 
-from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +9,7 @@ from roadledger.functions.times import MICROS_PER_MINUTE, micros_between
 from roadledger.models.features import (
     FIRST_HELD_OUT_YEAR,
     Evaluated,
+    RidgeModel,
     evaluated,
     fit_ridge,
     scene_features,
@@ -35,7 +35,7 @@ def timed_reports(reports: DataFrame) -> DataFrame:
     return reports.withColumn("actual_minutes", computed_once(minutes)).where("actual_minutes > 0")
 
 
-def train_duration(timed: DataFrame) -> tuple[LinearRegressionModel | None, float | None]:
+def train_duration(timed: DataFrame) -> tuple[RidgeModel | None, float | None]:
     """Fit a ridge regression to the logarithm of ``actual_minutes``; also return their median."""
     median = column_medians(timed, ["actual_minutes"])["actual_minutes"]
     if median is None:
@@ -44,7 +44,7 @@ def train_duration(timed: DataFrame) -> tuple[LinearRegressionModel | None, floa
     return fit_ridge(_with_features(timed), label), median
 
 
-def predict_duration(model: LinearRegressionModel | None, reports: DataFrame) -> DataFrame:
+def predict_duration(model: RidgeModel | None, reports: DataFrame) -> DataFrame:
     """Add ``predicted_minutes`` to clean reports."""
     scored = with_prediction(model, _with_features(reports), F.exp("prediction"), "predicted_minutes")
     return scored.select(*reports.columns, "predicted_minutes")

@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 from pyspark.ml import Model
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +22,8 @@ logger = logging.getLogger(__name__)
 FIRST_HELD_OUT_YEAR = 2022
 HASHED_CATEGORIES = 256
 
+RidgeModel = GeneralizedLinearRegressionModel
+
 
 class Evaluated(NamedTuple):
     """A model's predictions for the reports that it did not learn from, and measures of their quality."""
@@ -57,9 +59,9 @@ def with_feature_vector(reports: DataFrame, numbers: Mapping[str, Column], categ
     return assembler.transform(hasher.transform(reports.withColumns(inputs))).drop(*inputs, "_hashed")
 
 
-def fit_ridge(examples: DataFrame, label: Column) -> LinearRegressionModel:
-    """A ridge regression on ``features``, solved from sums that one pass over the examples yields."""
-    return LinearRegression(solver="normal", regParam=0.01).fit(examples.withColumn("label", label))
+def fit_ridge(examples: DataFrame, label: Column) -> RidgeModel:
+    """A ridge regression on ``features`` in one pass. ``LinearRegression`` would take another for its summary."""
+    return GeneralizedLinearRegression(family="gaussian", regParam=0.01).fit(examples.withColumn("label", label))
 
 
 def with_prediction(model: Model | None, examples: DataFrame, prediction: Column, name: str) -> DataFrame:

@@ -79,7 +79,8 @@ def train_regimes(measured: DataFrame, count: int = 6, seed: int = 1) -> Regimes
     vectors = readings.select(array_to_vector(F.expr(f"array({', '.join(regimes.scaled())})")).alias("features"))
     # The block solver, which Spark would choose, fails if there are fewer different readings than centres.
     model = KMeans(k=count, seed=seed, maxIter=30, tol=0.02, solver="row").fit(vectors)
-    return _all_occupied(replace(regimes, centres=[c.tolist() for c in model.clusterCenters()]), readings, count)
+    regimes = replace(regimes, centres=[centre.tolist() for centre in model.clusterCenters()])
+    return regimes if all(model.summary.clusterSizes) else _all_occupied(regimes, readings, count)
 
 
 def _all_occupied(regimes: Regimes, readings: DataFrame, count: int) -> Regimes:

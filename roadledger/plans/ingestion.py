@@ -28,7 +28,7 @@ from roadledger.sources.files import Files
 from roadledger.sources.metric_store import read_metrics
 from roadledger.sources.quarantine import sort_out_lines
 from roadledger.streaming.csv_landing import landed_reports, read_landed_reports
-from roadledger.streaming.replay import land_in_waves
+from roadledger.streaming.replay import MIN_WAVES, land_in_waves
 
 logger = logging.getLogger(__name__)
 
@@ -240,12 +240,12 @@ FROM texts WHERE reason IS NOT NULL"""
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let the archived deliveries arrive in a landing folder in waves, and return the table loaded from it."""
-    folder = scratch_folder(spark, "csv-stream")
-    landing = f"{folder}/landing"
+    folder, landing = scratch_folder(spark, "csv-stream"), scratch_folder(spark, "landing")
     schema = """file_id bigint, id string, severity int, start_time timestamp,
                 state string, city string, weather_condition string"""
     deliveries = Files(spark).matching(_restored(spark, data_dir).root, "delivery_no=*")
-    land_in_waves(spark, deliveries, landing, lambda: landed_reports(spark, landing, folder, schema))
+    waves = [deliveries[number::MIN_WAVES] for number in range(MIN_WAVES)]
+    land_in_waves(spark, waves, landing, landed_reports(spark, landing, folder, schema))
     return read_landed_reports(spark, folder, schema)
 
 

@@ -1,10 +1,10 @@
 """Running a streaming job over stored input, to rebuild its results or to try a change on past data.
 
-The input lands in a few waves. The job is started for each and stopped after it, as on a schedule.
+The input lands in waves. The job is started for each and stopped after it, as on a schedule.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,22 +14,20 @@ from roadledger.session import session_settings
 from roadledger.sources.files import Entry, Files, without_globbing
 from roadledger.streaming.runner import STREAM_SETTINGS, FeedJob, run_available
 
-WAVES = 3
+MIN_WAVES = 3
+MAX_MESSAGES_PER_WAVE = 2_000_000_000
 # A partition of state costs files in every batch, so a short feed gets fewer of them than there are cores.
-_FEED_BYTES_PER_PARTITION = (512 * 1024, 256 * 1024 * 1024)
+MIN_MESSAGES_PER_PARTITION = 20_000
+MAX_MESSAGES_PER_PARTITION = 20_000_000
 
 
-def land_in_waves(
-    spark: SparkSession, entries: Sequence[Entry], landing: str, job: Callable[[], DataStreamWriter]
-) -> None:
-    """Move staged files or folders into ``landing`` wave by wave, running the job after each."""
+def land_in_waves(spark: SparkSession, waves: Iterable[list[Entry]], landing: str, job: DataStreamWriter) -> None:
+    """Move staged files or folders into ``landing`` wave by wave, running the job after each that has any."""
     files = Files(spark)
-    files.make_folder(landing)
-    size = max(1, math.ceil(len(entries) / WAVES))
-    for start in range(0, len(entries), size):
-        for entry in entries[start : start + size]:
+    for wave in filter(None, waves):
+        for entry in wave:
             files.move(entry.path, f"{landing}/{entry.name}")
-        run_available(job())
+        run_available(job)
 
 
 def replay_feed(feed: DataFrame, folder: str, job: FeedJob, in_order: bool = False) -> None:
@@ -40,21 +38,30 @@ def replay_feed(feed: DataFrame, folder: str, job: FeedJob, in_order: bool = Fal
     """
     spark, files = feed.sparkSession, Files(feed.sparkSession)
     staging, landing = f"{folder}/staging", f"{folder}/landing"
-    wave = _wave_by_sending_time(feed) if in_order else F.floor(F.rand(seed=0) * WAVES)
-    feed.withColumn("wave", wave).write.partitionBy("wave").parquet(staging)
-    if not files.matching(staging, "wave=*"):
+    messages = feed.count()
+    wave_count = max(MIN_WAVES, math.ceil(messages / MAX_MESSAGES_PER_WAVE))
+    if messages == 0:
         feed.write.parquet(f"{staging}/wave=0")
+    else:
+        wave = _wave_by_sending_time(feed, wave_count) if in_order else F.floor(F.rand(seed=0) * wave_count)
+        feed.withColumn("wave", wave).write.partitionBy("wave").parquet(staging)
 
-    feed_bytes = sum(entry.size for entry in files.matching(staging, "wave=*/*.parquet"))
-    most, fewest = (math.ceil(feed_bytes / size) for size in _FEED_BYTES_PER_PARTITION)
-    partitions = max(fewest, min(most, spark.sparkContext.defaultParallelism))
+    files.make_folder(landing)
     source = spark.readStream.schema(feed.schema).option("recursiveFileLookup", "true")
-    with session_settings(spark, STREAM_SETTINGS | {"spark.sql.shuffle.partitions": str(partitions)}):
-        waves = files.matching(staging, "wave=*")
-        land_in_waves(spark, waves, landing, lambda: job(source.parquet(without_globbing(landing)), folder))
+    settings = STREAM_SETTINGS | {"spark.sql.shuffle.partitions": str(_state_partitions(spark, messages))}
+    with session_settings(spark, settings):
+        writer = job(source.parquet(without_globbing(landing)), folder)
+        land_in_waves(spark, (files.matching(staging, f"wave={n}") for n in range(wave_count)), landing, writer)
+
+
+def _state_partitions(spark: SparkSession, messages: int) -> int:
+    worthwhile = min(math.ceil(messages / MIN_MESSAGES_PER_PARTITION), spark.sparkContext.defaultParallelism)
+    return max(1, worthwhile, math.ceil(messages / MAX_MESSAGES_PER_PARTITION))
 
 
-def _wave_by_sending_time(feed: DataFrame) -> Column:
+def _wave_by_sending_time(feed: DataFrame, wave_count: int) -> Column:
     sent = "unix_micros(reported_at)"
-    cuts = feed.agg(F.percentile_approx(F.expr(sent), [n / WAVES for n in range(1, WAVES)], 100)).first()[0]
-    return F.expr(" + ".join(["0", *(f"int({sent} > {cut})" for cut in cuts or [])]))
+    fractions = [number / wave_count for number in range(1, wave_count)]
+    cuts = feed.agg(F.percentile_approx(F.expr(sent), fractions, 30 * wave_count)).first()[0]
+    cases = " ".join(f"WHEN {sent} <= {cut} THEN {number}" for number, cut in enumerate(cuts))
+    return F.expr(f"CASE {cases} ELSE {len(cuts)} END")

@@ -6,10 +6,10 @@ from datetime import date, timedelta
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import functions as F
 
 from roadledger.models import duration, regimes, seasonality, severity, temperature, unusual, weather_labels
+from roadledger.models.features import RidgeModel
 from roadledger.plans import learning
 from roadledger.plans.inputs import clean_accidents
 from roadledger.schema import MEASURES
@@ -36,7 +36,7 @@ def test_duration_beats_the_median_and_the_saved_model_agrees(reports, tmp_path)
     predictions, quality = duration.evaluate_duration(reports, str(tmp_path / "model"))
     assert quality["log_error"] <= 0.95 * quality["log_error_of_median"]
     held_out = duration.timed_reports(reports).where("year >= 2022")
-    again = duration.predict_duration(LinearRegressionModel.load(str(tmp_path / "model")), held_out)
+    again = duration.predict_duration(RidgeModel.load(str(tmp_path / "model")), held_out)
     assert sorted_rows(again, *predictions.columns) == sorted_rows(predictions)
 
 

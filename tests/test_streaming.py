@@ -1,5 +1,7 @@
 """The streaming jobs batch by batch: what they publish when, what they keep, and how they resume."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
 
@@ -123,3 +125,29 @@ def test_each_arriving_csv_file_is_loaded_once_by_its_own_header(spark, tmp_path
     job.run()
     loaded = read_landed_reports(spark, str(job.folder))
     assert sorted_rows(loaded, "id", "state", "city") == [("R-1", "AA", "ATON"), ("R-2", "BB", "BETON")]
+
+
+def test_a_following_job_picks_up_files_without_a_restart(spark, tmp_path):
+    landing, folder = tmp_path / "landing", str(tmp_path / "job")
+    landing.mkdir()
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(run_stream, spark, "csv", str(landing), folder, follow=True)
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            write_lines(tmp_path / "a.csv", "ID,Severity,Start_Time,State,City", "R-1,2,2021-03-04,aa,Aton")
+            (tmp_path / "a.csv").rename(landing / "a.csv")
+            # The first call may return on a look at the folder that began before the file was there.
+            query.processAllAvailable()
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert rows(read_landed_reports(spark, folder), "id") == [("R-1",)]
+
+
+def test_messages_too_far_out_of_order_are_reported(spark, tmp_path, caplog):
+    job = Job(spark, tmp_path, "hourly")
+    for number, day in enumerate(["2023-08-01", "2023-08-01", "2023-07-01"]):
+        job.deliver(message(number, day))
+    assert "1 messages came too far out of order" in caplog.text
