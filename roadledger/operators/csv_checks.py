@@ -32,11 +32,6 @@ def _headers(files: DataFrame, width: int) -> DataFrame:
     return _split(counted, "header_line", "names", width)
 
 
-def _records(lines: DataFrame, width: int) -> DataFrame:
-    """The non-blank lines with their ``fields``."""
-    return _split(lines.where(_NOT_BLANK), "line_text", "fields", width)
-
-
 def profile_files(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Per file: its columns, rows, blank, short and long lines, and the required columns that it lacks."""
     missing = F.array_except(F.lit([HEADER_OF[column] for column in METRIC_INPUTS]), "names")
@@ -59,11 +54,14 @@ def profile_files(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def infer_column_types(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per file and header position, the narrowest type that fits every non-empty field, and their number."""
+    """Per file and header position, the narrowest type that fits every non-empty field, and their number.
+
+    Every line counts and no field is trimmed, so a single stray header turns all its columns into text.
+    """
     width = _widest(files)
     columns = _headers(files, width).selectExpr("file_id", "posexplode(slice(names, 1, column_count)) AS (index, name)")
     evidence = (
-        _records(lines, width)
+        _split(lines, "line_text", "fields", width)
         .selectExpr("file_id", "posexplode_outer(fields) AS (index, field)")
         .where("field IS NOT NULL")
         .groupBy("file_id", "index")
@@ -85,7 +83,7 @@ def judge_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
     layouts = _headers(files, width).where("header_line IS NOT NULL").selectExpr("*", *places).drop("names")
     texts = [f"get(fields, {name}_at) AS {name}_text" for name in REPORT_COLUMNS]
     typed = (
-        _records(lines, width)
+        _split(lines.where(_NOT_BLANK), "line_text", "fields", width)
         .join(lookup_side(layouts), "file_id")
         .selectExpr("*", *texts)
         .withColumns({field.name: parse_field(f"{field.name}_text", field.type) for field in REPORT_FIELDS})

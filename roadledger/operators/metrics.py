@@ -21,7 +21,8 @@ class Metric:
     """A count of reports by ``key``, published as the dataset ``name`` with ``heading`` over its keys.
 
     Calendar metrics have integer keys and are listed in key order. The others have text keys and list
-    the most frequent first, ties to the lower key. Null keys are never listed.
+    the most frequent first, ties to the lower key. Null keys are never listed. ``has_fixed_keys`` says that
+    the keys come from a short list of labels, however many reports there are.
     """
 
     name: str
@@ -29,6 +30,7 @@ class Metric:
     heading: str
     is_calendar: bool = False
     limit: int | None = None
+    has_fixed_keys: bool = False
 
     @property
     def key_type(self) -> str:
@@ -41,8 +43,8 @@ BY_DAYOFWEEK = Metric("accidents_by_dayofweek", "dayofweek", "DayOfWeek", is_cal
 TOP_STATES = Metric("top_states", "state", "State", limit=10)
 TOP_CITIES = Metric("top_cities", "city", "City", limit=10)
 TOP_WEATHER = Metric("top_weather", "weather_condition", "Weather_Condition", limit=15)
-BY_SEVERITY = Metric("severity_distribution", "severity_category", "Severity_Category")
-BY_TIME_PERIOD = Metric("time_period_distribution", "time_period", "Time_Period")
+BY_SEVERITY = Metric("severity_distribution", "severity_category", "Severity_Category", has_fixed_keys=True)
+BY_TIME_PERIOD = Metric("time_period_distribution", "time_period", "Time_Period", has_fixed_keys=True)
 
 TEMPORAL_METRICS = (BY_YEAR, BY_MONTH, BY_DAYOFWEEK)
 CATEGORICAL_METRICS = (TOP_STATES, TOP_CITIES, TOP_WEATHER, BY_SEVERITY, BY_TIME_PERIOD)
@@ -53,8 +55,12 @@ def _listed(counts: DataFrame, metric: Metric, key: str, count: str) -> DataFram
     """Keys and counts under the metric's headings, in order. With a limit this is a top-k, not a full sort."""
     heading = quoted(metric.heading)
     order = [heading] if metric.is_calendar else [F.desc(COUNT_HEADING), heading]
-    ordered = counts.selectExpr(f"{key} AS {heading}", f"{count} AS {COUNT_HEADING}").orderBy(*order)
-    return ordered if metric.limit is None else ordered.limit(metric.limit)
+    table = counts.selectExpr(f"{key} AS {heading}", f"{count} AS {COUNT_HEADING}")
+    if metric.limit is not None:
+        return table.orderBy(*order).limit(metric.limit)
+    # A handful of counts needs no sampling and shuffling to be sorted, and as one file it reads back in order.
+    is_short = metric.is_calendar or metric.has_fixed_keys
+    return table.coalesce(1).sortWithinPartitions(*order) if is_short else table.orderBy(*order)
 
 
 def metric_table(reports: DataFrame, metric: Metric) -> DataFrame:

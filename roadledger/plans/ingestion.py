@@ -44,9 +44,8 @@ _FIELDS = r"""[nullif(CASE WHEN field LIKE '"%' THEN replace(regexp_extract(fiel
                FOR field IN regexp_extract_all(',' || line_text, ',("(?:[^"]|"")*"?|[^,]*)', 1)]"""
 _RECORDS = f"""
 files AS (SELECT *, string_split(header_line, ',') AS names FROM csv_files),
-records AS (
-    SELECT *, {_FIELDS} AS fields FROM csv_lines JOIN files USING (file_id)
-    WHERE header_line IS NOT NULL AND trim(line_text, ' ') <> ''),
+lines AS (SELECT *, {_FIELDS} AS fields FROM csv_lines JOIN files USING (file_id) WHERE header_line IS NOT NULL),
+records AS (SELECT * FROM lines WHERE trim(line_text, ' ') <> ''),
 texts AS (
     SELECT *, {", ".join(f"fields[list_position(names, '{h}')] AS {c}" for h, c in zip(_HEADERS, sql.REPORT))}
     FROM records),
@@ -203,7 +202,7 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 INFERRED_TYPES_SQL = rf"""
 WITH {_RECORDS},
 columns AS (SELECT file_id, generate_subscripts(names, 1)::INT AS position, unnest(names) AS column_name FROM files),
-cells AS (SELECT file_id, generate_subscripts(fields, 1)::INT AS position, unnest(fields) AS cell FROM records),
+cells AS (SELECT file_id, generate_subscripts(fields, 1)::INT AS position, unnest(fields) AS cell FROM lines),
 fits AS (
     SELECT *, {_INTEGER.replace("@", "cell")} AS is_integer, {sql.time_of("cell")} IS NOT NULL AS is_time
     FROM cells WHERE cell IS NOT NULL)

@@ -3,18 +3,26 @@
 ``csv_files`` lists the files with their header lines, and ``csv_lines`` holds all other lines.
 """
 
+import math
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadledger.schema import REPORT_COLUMNS
-from roadledger.session import concurrently, listing_table
+from roadledger.session import listing_table
 from roadledger.sources.csv_reports import CsvFile, Delivery, read_reports
 from roadledger.sources.files import Files
 from roadledger.sources.tables import read_table
 
+# A file is restored in parts of a size that keeps all cores busy, within these bounds.
+MIN_LINES_PER_PART = 20_000
+MAX_LINES_PER_PART = 5_000_000
+
+# Spark's reader would skip a line of nothing but tabs as blank; in quotes it is the same record.
+_RECORD = r"""CASE WHEN line_text RLIKE r'^ *+[\x00-\x20]++\z' THEN '"' || line_text || '"' ELSE line_text END"""
+
 
 class ArchivedFile(NamedTuple):
     """One entry of the archive's list. A file without ``header_line`` has zero bytes."""
@@ -80,39 +88,44 @@ class RestoredArchive:
 def restore_archive(archive: Archive, root: str) -> RestoredArchive:
     """Write the archived files under ``root``, which must not exist yet.
 
-    A file is written in parts, one for each input partition that holds lines of it, so that no task has
-    to write a large file alone. Every part has the header, then its lines in order. The list of files is
-    handled in the program like any file listing; the lines are only ever touched by tasks.
+    A large file is written in parts, so that no task has to write it alone. Every part has the header, then
+    its share of the lines in order. The list of files is handled in the program like any file listing; the
+    lines are only ever touched by tasks.
     """
     spark = archive.lines.sparkSession
-    entries = sorted(ArchivedFile(*row) for row in archive.files.select(*ArchivedFile._fields).collect())
-    numbers = {name: number for number, name in enumerate(sorted({file.delivery for file in entries}))}
-    restored = RestoredArchive(spark, root, entries, numbers)
+    sizes = archive.lines.groupBy("file_id").count()
+    sized = archive.files.select(*ArchivedFile._fields).join(sizes, "file_id", "left")
+    line_counts = {ArchivedFile(*entry): count or 0 for *entry, count in sized.collect()}
+    numbers = {name: number for number, name in enumerate(sorted({file.delivery for file in line_counts}))}
+    restored = RestoredArchive(spark, root, sorted(line_counts), numbers)
+    _write_parts(restored, archive.lines, line_counts)
+    for file in restored.files:
+        if file.header_line is None:
+            Files(spark).create(f"{restored.path(file)}/part_no=0/part-00000.txt")
+    return restored
+
+
+def _write_parts(restored: RestoredArchive, lines: DataFrame, line_counts: dict[ArchivedFile, int]) -> None:
+    cores, line_count = restored.spark.sparkContext.defaultParallelism, sum(line_counts.values())
+    part_size = min(max(line_count / (4 * cores), MIN_LINES_PER_PART), MAX_LINES_PER_PART)
     listing = listing_table(
-        spark,
-        [(file.file_id, numbers[file.delivery], file.is_primary, file.header_line) for file in entries],
-        "file_id bigint, delivery_no int, is_primary boolean, header_line string",
-    ).where("header_line IS NOT NULL")
-    folders = ["delivery_no", "is_primary", "file_id", "part_no"]
-    # Spark's reader would skip a line of nothing but tabs as blank; in quotes it is the same record.
-    record = r"""CASE WHEN line_text RLIKE r'^ *+[\x00-\x20]++\z' THEN '"' || line_text || '"' ELSE line_text END"""
+        restored.spark,
+        [
+            (*file, restored.delivery_numbers[file.delivery], max(1, math.ceil(count / part_size)))
+            for file, count in line_counts.items()
+            if file.header_line is not None
+        ],
+        "file_id bigint, delivery string, is_primary boolean, header_line string, delivery_no int, parts int",
+    )
+    headers = listing.selectExpr("*", "explode(sequence(0, parts - 1)) AS part_no", "header_line AS text")
+    listed = lines.join(listing, "file_id")
+    records = listed.selectExpr("*", "pmod(hash(line_id), parts) AS part_no", f"{_RECORD} AS text")
+    part = ["delivery_no", "is_primary", "file_id", "part_no"]
     (
-        archive.lines.withColumn("part_no", F.spark_partition_id())
-        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "file_id", "part_no")
-        .withColumn("line_no", F.row_number().over(Window.partitionBy("file_id", "part_no").orderBy("line_id")))
-        .join(listing, "file_id")
-        .sortWithinPartitions(*folders, "line_no")
-        .selectExpr(*folders, f"concat_ws('\\n', CASE WHEN line_no = 1 THEN header_line END, {record})")
-        .write.partitionBy(*folders)
-        .text(root)
+        headers.unionByName(records, allowMissingColumns=True)
+        .repartition(max(cores, line_count // MAX_LINES_PER_PART), *part)
+        .sortWithinPartitions(*part, F.asc_nulls_first("line_id"))
+        .select(*part, "text")
+        .write.partitionBy(*part)
+        .text(restored.root)
     )
-
-    files = Files(spark)
-    without_lines = [file for file in entries if not files.exists(restored.path(file))]
-
-    def write_header(file: ArchivedFile) -> None:
-        content = "" if file.header_line is None else file.header_line + "\n"
-        files.create(f"{restored.path(file)}/part_no=0/part-00000.txt", content)
-
-    concurrently(spark, write_header, without_lines)
-    return restored

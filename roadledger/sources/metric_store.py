@@ -7,7 +7,8 @@ from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from roadledger.functions.quoting import literal, quoted
 from roadledger.operators.metrics import COUNT_HEADING, METRICS, Metric, metric_tables
@@ -90,9 +91,10 @@ def discover_datasets(spark: SparkSession, root: str) -> list[Dataset]:
     def probe(folder: Entry) -> Dataset:
         name = folder.name.removesuffix(_SUFFIX)
         try:
-            table = read_parquet(spark, folder.path)
-            # A bare count would trust the file footers; the hash makes Spark decode the data as well.
-            return Dataset(name, table, table.selectExpr("count(*)", "max(hash(string(struct(*))))").first()[0])
+            table, seen = read_parquet(spark, folder.path), Observation()
+            # A bare count would trust the file footers; this decodes the data as well.
+            table.observe(seen, F.expr("count(*) AS rows")).write.save(format="noop", mode="append")
+            return Dataset(name, table, seen.get["rows"])
         except _SPARK_FAILURES as error:
             logger.warning("dataset %s is unreadable: %s", name, str(error).partition("\n")[0])
             return Dataset(name, None, None)

@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 
 from roadledger.operators.csv_checks import judge_lines
 from roadledger.plans.ingestion import csv_directory_scan, csv_ingest
-from roadledger.sources.csv_archive import read_archive
+from roadledger.sources.csv_archive import read_archive, restore_archive
 from roadledger.sources.csv_reports import (
     Delivery,
     HeaderMismatchError,
@@ -22,7 +22,7 @@ from roadledger.sources.csv_reports import (
     write_reports,
 )
 from roadledger.sources.quarantine import sort_out_lines
-from tests.builders import SHORT_HEADER, raw, report, rows, sorted_rows, values, write_lines
+from tests.builders import SHORT_HEADER, raw, report, rows, sorted_rows, values, write_lines, write_tables
 
 
 def read_folder(spark, folder, **options):
@@ -132,6 +132,18 @@ def test_ingestion_reports_its_shape(spark, odd_dir, caplog):
     assert f"{reports.count()} rows, 18 columns, 5 partitions" in caplog.text
 
 
+def test_a_large_file_is_restored_in_parts_that_each_begin_with_its_header(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("roadledger.sources.csv_archive.MAX_LINES_PER_PART", 25)
+    file = {"file_id": 1, "delivery": "d", "is_primary": True, "header_line": "ID"}
+    lines = [{"line_id": number, "file_id": 1, "line_text": str(number)} for number in range(50, -50, -1)]
+    archive = read_archive(spark, write_tables(tmp_path, csv_files=[file], csv_lines=lines))
+    restore_archive(archive, str(tmp_path / "files"))
+    parts = [path.read_text().split() for path in (tmp_path / "files").rglob("*.txt")]
+    assert [part[0] for part in parts] == ["ID"] * 4
+    assert all(part[1:] == sorted(part[1:], key=int) for part in parts)
+    assert sorted(int(line) for part in parts for line in part[1:]) == list(range(-49, 51))
+
+
 def test_every_line_is_either_accepted_or_quarantined(spark, odd_dir, tmp_path):
     archive = read_archive(spark, odd_dir)
     judged = judge_lines(*archive)

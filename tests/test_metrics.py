@@ -106,6 +106,16 @@ def test_the_catalog_gets_past_faulty_and_unrelated_entries(spark, cluttered):
     ]
 
 
+def test_a_dataset_with_a_sound_footer_and_corrupt_data_is_unreadable(spark, tmp_path):
+    write_table(spark.range(0, 1000, numPartitions=1), str(tmp_path), "damaged")
+    [file] = (tmp_path / "damaged.parquet").glob("part-*")
+    file.with_name(f".{file.name}.crc").unlink()
+    content = file.read_bytes()
+    # The first page is overwritten on purpose.
+    file.write_bytes(content[:4] + b"\xff" * 100 + content[104:])
+    assert rows(catalog(spark, str(tmp_path))) == [("damaged", "unreadable", None)]
+
+
 def test_charts_take_their_axes_from_the_first_two_columns(spark, cluttered, caplog):
     series = chart_series(spark, str(cluttered)).orderBy("metric", "position")
     assert rows(series, "x", "y") == [(None, 9), ("30", 2), ("100", 1), ("C", 10), ("A", 5), ("B <&>", 5)]
