@@ -33,14 +33,14 @@ class Evaluated(NamedTuple):
 
 
 def scene_features() -> dict[str, Column]:
-    """Road, light and weather as they are known when an accident is first reported."""
+    """Road, light and weather as they are known when an accident is first reported. Each has few values."""
     return {
         "highway": F.expr("contains(upper(street), 'TRUNK ')"),
-        "traffic": F.log(clamped("traffic_volume", 100, 1_000_000) / 5000),
+        "traffic": F.rint(F.log2(clamped("traffic_volume", 100, 1_000_000) / 5000)),
         "junction": F.expr("junction"),
         "dark": F.expr("sunrise_sunset = 'NIGHT'"),
         "weekend": F.expr("dayofweek IN (1, 7)"),
-        "poor_sight": 1 - clamped("visibility_mi", 0, 10) / 10,
+        "poor_sight": 1 - F.rint(clamped("visibility_mi", 0, 10)) / 10,
         "wet": clamped("precipitation_in", 0, 1) > 0,
         "humid": clamped("humidity_pct", 0, 100) >= 80,
         "freezing": clamped("temperature_f", 0, 100) <= 32,

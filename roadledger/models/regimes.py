@@ -3,16 +3,21 @@
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadledger.schema import MEASURES
 from roadledger.scratch import checkpointed_with_totals
-from roadledger.session import listing_table
+from roadledger.session import concurrently, listing_table
 from roadledger.sources.tables import read_parquet
 
+# Training sees the reports to within a grid of this many cells per standard deviation.
+CELLS_PER_DEVIATION = 2
+# k-means can settle on poor centres, so it is started this many times and the best outcome is kept.
+STARTS = 4
+
 
 @dataclass(frozen=True)
 class Regimes:
@@ -70,17 +75,24 @@ def _mean_and_gain(name: str) -> Column:
 
 
 def train_regimes(measured: DataFrame, count: int = 6, seed: int = 1) -> Regimes:
-    """Scale the measures of fully measured reports to unit variance, and find centres by k-means."""
-    moments = {name: _mean_and_gain(name) for name in MEASURES}
-    readings, totals = checkpointed_with_totals(measured.select(*MEASURES), **moments)
-    regimes = Regimes([totals[name].mean for name in MEASURES], [totals[name].gain for name in MEASURES], [])
+    """Scale the measures of fully measured reports to unit variance, and find centres by k-means.
+
+    The many passes of k-means do not read the reports, but the mean and count of each cell of a fine grid.
+    """
+    means, gains = zip(*measured.select(*map(_mean_and_gain, MEASURES)).first())
+    regimes = Regimes(means, gains, centres=[])
+    cells = measured.groupBy(*[F.expr(f"floor({value} * {CELLS_PER_DEVIATION})") for value in regimes.scaled()])
+    middle = array_to_vector(F.array(*[F.expr(f"avg({value})") for value in regimes.scaled()]))
+    grid, totals = checkpointed_with_totals(cells.agg(middle.alias("features"), F.expr("count(*) AS reports")))
     if totals["rows"] == 0:
         return regimes
-    vectors = readings.select(array_to_vector(F.expr(f"array({', '.join(regimes.scaled())})")).alias("features"))
-    # The block solver, which Spark would choose, fails if there are fewer different readings than centres.
-    model = KMeans(k=count, seed=seed, maxIter=30, tol=0.02, solver="row").fit(vectors)
-    regimes = replace(regimes, centres=[centre.tolist() for centre in model.clusterCenters()])
-    return regimes if all(model.summary.clusterSizes) else _all_occupied(regimes, readings, count)
+
+    def fit(start: int) -> KMeansModel:
+        # The block solver, which Spark would choose, fails if there are fewer cells than centres.
+        return KMeans(k=count, seed=seed + start, maxIter=30, tol=0.02, solver="row", weightCol="reports").fit(grid)
+
+    best = min(concurrently(grid.sparkSession, fit, range(STARTS)), key=lambda model: model.summary.trainingCost)
+    return _all_occupied(replace(regimes, centres=[c.tolist() for c in best.clusterCenters()]), measured, count)
 
 
 def _all_occupied(regimes: Regimes, readings: DataFrame, count: int) -> Regimes:

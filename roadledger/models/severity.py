@@ -17,23 +17,30 @@ from roadledger.models.features import (
     with_feature_vector,
     with_prediction,
 )
+from roadledger.scratch import checkpointed
 
 logger = logging.getLogger(__name__)
 
-
-def _with_features(reports: DataFrame) -> DataFrame:
-    return with_feature_vector(reports, scene_features(), ["weather_condition", "time_period"])
+_CATEGORIES = ("weather_condition", "time_period")
 
 
 def train_severity(reports: DataFrame) -> LogisticRegressionModel:
-    """Fit a logistic regression to clean reports of severity 1 to 4."""
-    examples = _with_features(reports).select("features", is_serious().cast("double").alias("label"))
-    return LogisticRegression(regParam=0.01, maxIter=50, tol=1e-4).fit(examples)
+    """Fit a logistic regression to clean reports of severity 1 to 4.
+
+    Reports that look alike are counted and enter as one weighted example. That gives the same fit, and
+    the solver's many passes run over a table that stops growing once every kind of scene has occurred.
+    """
+    scene, label = scene_features(), is_serious().cast("double").alias("label")
+    alike = reports.groupBy(*[value.alias(name) for name, value in scene.items()], *_CATEGORIES, label)
+    examples = with_feature_vector(alike.count(), {name: F.col(name) for name in scene}, _CATEGORIES)
+    solver = LogisticRegression(weightCol="count", regParam=0.01, maxIter=50, tol=1e-4)
+    return solver.fit(checkpointed(examples.select("features", "label", "count")))
 
 
 def score_severity(model: LogisticRegressionModel | None, reports: DataFrame) -> DataFrame:
     """Add to clean reports the ``probability`` of severity 3 or 4."""
-    scored = with_prediction(model, _with_features(reports), vector_to_array("probability")[1], "probability")
+    examples = with_feature_vector(reports, scene_features(), _CATEGORIES)
+    scored = with_prediction(model, examples, vector_to_array("probability")[1], "probability")
     return scored.select(*reports.columns, "probability")
 
 

@@ -127,5 +127,6 @@ def _write_parts(restored: RestoredArchive, lines: DataFrame, line_counts: dict[
         .sortWithinPartitions(*part, F.asc_nulls_first("line_id"))
         .select(*part, "text")
         .write.partitionBy(*part)
+        .option("maxRecordsPerFile", 0)
         .text(restored.root)
     )
