@@ -65,14 +65,13 @@ def stored(df: DataFrame) -> tuple[DataFrame, int]:
 
 
 def lookup_side(table: DataFrame) -> DataFrame:
-    """Prepare a flat per-key table for a join onto many rows that may crowd on one key.
+    """Prepare a per-key table for a join onto many rows that may crowd on one key.
 
     The table is computed and measured, and is broadcast only if it is small. A larger one enters a
     shuffle join as a plain input, which is the shape in which adaptive execution splits hot keys.
     """
-    widths = [
-        f"coalesce(octet_length({quoted(name)}), 0)" for name, kind in table.dtypes if kind in ("string", "binary")
-    ]
+    varying = [name for name, kind in table.dtypes if kind.startswith(("string", "binary", "struct", "array", "map"))]
+    widths = [f"coalesce(octet_length(string({quoted(name)})), 0)" for name in varying]
     row_bytes = " + ".join([str(16 * len(table.columns)), *widths])
     table, totals = checkpointed_with_totals(table, size=F.expr(f"coalesce(sum({row_bytes}), 0)"))
     return F.broadcast(table) if totals["size"] <= BROADCAST_LIMIT_BYTES else table.hint("merge")

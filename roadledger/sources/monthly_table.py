@@ -1,5 +1,7 @@
 """Clean reports stored by the month in which they started."""
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -46,4 +48,6 @@ class MonthlyTable:
 
     def _write(self, reports: DataFrame, mode: str) -> None:
         rows = reports.withColumn("month_start", F.trunc("start_time", "month")).to(StructType.fromDDL(_SCHEMA))
-        clustered(rows, ["month_start"]).write.partitionBy("month_start").parquet(self.path, mode=mode)
+        writer = clustered(rows, ["month_start"]).write.partitionBy("month_start")
+        # Under the default attempt number, the commit would also take in the tasks of a load that was killed.
+        writer.option("mapreduce.job.application.attempt.id", 1 + secrets.randbits(30)).parquet(self.path, mode=mode)

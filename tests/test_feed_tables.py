@@ -1,5 +1,6 @@
 """Tables under a feed: loads in any order, repeated loads and loads that stop midway."""
 
+import shutil
 from datetime import datetime
 
 import pytest
@@ -118,6 +119,19 @@ def test_a_backfill_touches_only_its_months_and_never_doubles_rows(spark, tmp_pa
     assert january() == untouched
 
 
+def test_a_backfill_ignores_the_finished_tasks_of_one_that_was_killed(spark, tmp_path):
+    messages = feed(spark, [message(1, "2023-07-01", id="new")])
+    finished, killed = (MonthlyTable(spark, str(tmp_path / name)) for name in ("finished", "killed"))
+    for table in (finished, killed):
+        table.create(clean(spark, [report()]))
+    finished.backfill(messages)
+    # This is where a task leaves its output until the whole job is committed.
+    uncommitted = tmp_path / "killed" / "_temporary" / "0" / "task_20230701_0001_m_000000"
+    shutil.copytree(tmp_path / "finished" / "month_start=2023-07-01", uncommitted / "month_start=2023-07-01")
+    killed.backfill(messages)
+    assert sorted_rows(killed.read(), "id") == [("R-1",), ("new",)]
+
+
 @pytest.mark.parametrize("day, feed_ids", [(1, [4, 9]), (2, [4, 6])])
 def test_the_history_reproduces_a_past_moment(spark, day, feed_ids):
     history = report_history(feed(spark, OLDER + NEWER + OLDER), ["severity"])
