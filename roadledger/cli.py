@@ -19,6 +19,7 @@ from roadledger.models.features import FIRST_HELD_OUT_YEAR
 from roadledger.operators.cleaning import clean_reports
 from roadledger.plans import named_queries
 from roadledger.session import job_session
+from roadledger.sources.files import Files
 from roadledger.sources.monthly_table import MonthlyTable
 from roadledger.sources.report_table import ReportTable
 from roadledger.sources.tables import read_parquet, write_table
@@ -53,7 +54,7 @@ def enrich(spark: SparkSession, args: Namespace) -> None:
 
 def merge(spark: SparkSession, args: Namespace) -> None:
     """Merge new reports, corrections and withdrawals into a report table."""
-    if args.create_from is not None:
+    if args.create_from is not None and not Files(spark).exists(args.table):
         ReportTable.create(read_parquet(spark, args.create_from), args.table)
     ReportTable.open(spark, args.table).apply(read_parquet(spark, args.messages))
 
@@ -61,7 +62,7 @@ def merge(spark: SparkSession, args: Namespace) -> None:
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Add new and late reports to a table that is stored by month."""
     table = MonthlyTable(spark, args.table)
-    if args.create_from is not None:
+    if args.create_from is not None and not Files(spark).exists(args.table):
         table.create(clean_reports(read_parquet(spark, args.create_from)))
     table.backfill(read_parquet(spark, args.messages))
 
@@ -110,7 +111,7 @@ def _add_delivery_options(parser: argparse.ArgumentParser, output_dir: str) -> N
 def _add_load_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("table", help="folder of the table")
     parser.add_argument("messages", help="Parquet file or folder of messages")
-    parser.add_argument("--create-from", metavar="SNAPSHOT", help="first create the table from these raw reports")
+    parser.add_argument("--create-from", metavar="SNAPSHOT", help="raw reports to create a missing table from")
 
 
 def _add_model_options(parser: argparse.ArgumentParser) -> None:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from roadledger.operators.feed import latest_per_key
 from roadledger.sources.files import Files, without_globbing
+from roadledger.sources.tables import MARK_WHEN_COMPLETE
 
 BATCHES_PER_REWRITE = 16
 
@@ -34,8 +35,7 @@ class BatchLog:
 
     def write(self, rows: DataFrame, number: int) -> None:
         """Store rows as the batch ``number``, in place of any earlier attempt at it."""
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/batch={number}", mode="overwrite")
+        rows.write.options(**MARK_WHEN_COMPLETE).parquet(f"{self.path}/batch={number}", mode="overwrite")
 
     def read(self, numbers: Sequence[int] | None = None) -> DataFrame:
         """The rows of some batches, by default all complete ones, with their number as ``batch``."""

@@ -45,9 +45,11 @@ def first_lines_in_tasks(spark: SparkSession, paths: Sequence[str]) -> dict[str,
     def first_row(batches):
         return (batch.slice(0, 1) for batch in islice(batches, 1))
 
-    lines = spark.read.text([without_globbing(path) for path in paths]).select("_metadata.file_path", "value")
+    text = spark.read.text([without_globbing(path) for path in paths])
+    lines = text.select("_metadata.file_path", "_metadata.file_block_start", "value")
     with session_settings(spark, _ONE_TASK_PER_FILE):
-        return {unquote(uri): line for uri, line in lines.mapInArrow(first_row, lines.schema).collect()}
+        firsts = lines.mapInArrow(first_row, lines.schema).collect()
+    return {unquote(uri): line for uri, offset, line in firsts if offset == 0}
 
 
 class Files:

@@ -10,7 +10,7 @@ from roadledger.operators.feed import distinct_new_reports
 from roadledger.operators.layout import clustered
 from roadledger.schema import CLEAN_REPORT_SCHEMA
 from roadledger.scratch import checkpointed, lookup_side
-from roadledger.sources.tables import read_parquet
+from roadledger.sources.tables import MARK_WHEN_COMPLETE, read_parquet, require_complete
 
 _SCHEMA = f"{CLEAN_REPORT_SCHEMA}, feed_id bigint, month_start date"
 
@@ -39,6 +39,7 @@ class MonthlyTable:
         Files are only ever added. Messages that the table already holds are skipped, so a load that
         stopped anywhere, or did not stop at all, can simply be run again.
         """
+        require_complete(self.spark, self.path)
         arrivals = checkpointed(distinct_new_reports(messages))
         # The stored ids are many; only those that the load names are kept, before anything is shuffled.
         stored = self.read().join(lookup_side(arrivals.select("id").distinct()), "id", "left_semi")
@@ -48,6 +49,6 @@ class MonthlyTable:
 
     def _write(self, reports: DataFrame, mode: str) -> None:
         rows = reports.withColumn("month_start", F.trunc("start_time", "month")).to(StructType.fromDDL(_SCHEMA))
-        writer = clustered(rows, ["month_start"]).write.partitionBy("month_start")
+        writer = clustered(rows, ["month_start"]).write.partitionBy("month_start").options(**MARK_WHEN_COMPLETE)
         # Under the default attempt number, the commit would also take in the tasks of a load that was killed.
         writer.option("mapreduce.job.application.attempt.id", 1 + secrets.randbits(30)).parquet(self.path, mode=mode)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roadledger.operators.feed import MESSAGE_ORDER, latest_per_key
 from roadledger.schema import REPORT_COLUMNS
 from roadledger.sources.batch_tables import UpsertTable
-from roadledger.sources.tables import read_parquet
+from roadledger.sources.tables import MARK_WHEN_COMPLETE, read_parquet, require_complete
 
 
 class ReportTable:
@@ -24,12 +24,13 @@ class ReportTable:
     @classmethod
     def create(cls, snapshot: DataFrame, path: str) -> "ReportTable":
         """Store the report columns of a snapshot as a new table. Fails if there is one at ``path``."""
-        snapshot.select(*REPORT_COLUMNS).write.parquet(f"{path}/snapshot")
+        snapshot.select(*REPORT_COLUMNS).write.options(**MARK_WHEN_COMPLETE).parquet(f"{path}/snapshot")
         return cls.open(snapshot.sparkSession, path)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "ReportTable":
         """The table that ``create`` stored at ``path``."""
+        require_complete(spark, f"{path}/snapshot")
         return cls(read_parquet(spark, f"{path}/snapshot"), f"{path}/changes")
 
     def apply(self, messages: DataFrame, load: int | None = None) -> None:

@@ -4,7 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from roadledger.session import use_utc
-from roadledger.sources.files import without_globbing
+from roadledger.sources.files import Files, without_globbing
+
+# Writer options for tables that rely on Spark's ``_SUCCESS`` marker, which some clusters turn off.
+MARK_WHEN_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
@@ -24,3 +27,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def write_table(table: DataFrame, data_dir: str, name: str) -> None:
     """Write a table into a folder, replacing an earlier table of that name."""
     table.write.parquet(f"{data_dir}/{name}.parquet", mode="overwrite")
+
+
+def require_complete(spark: SparkSession, path: str) -> None:
+    """Raise ``FileNotFoundError`` unless a write with ``MARK_WHEN_COMPLETE`` has finished at ``path``."""
+    if not Files(spark).exists(f"{path}/_SUCCESS"):
+        raise FileNotFoundError(f"{path} is missing, or its creation did not finish")

@@ -99,8 +99,8 @@ def test_enrich_needs_no_weather_column(run, tmp_path):
 
 def test_merge(spark, tmp_path, snapshot, messages):
     table = str(tmp_path / "table")
-    assert main(["merge", table, messages, "--create-from", snapshot]) == 0
-    assert main(["merge", table, messages, "--create-from", snapshot]) == 1
+    for _ in range(2):
+        assert main(["merge", table, messages, "--create-from", snapshot]) == 0
     assert sorted_rows(ReportTable.open(spark, table).read(), "id", "feed_id") == [("R-2", None), ("R-3", 2)]
 
 
@@ -110,6 +110,15 @@ def test_backfill(spark, tmp_path, snapshot, messages):
     assert sorted_rows(MonthlyTable(spark, table).read(), "id") == [("R-1",), ("R-2",), ("R-3",)]
 
 
+@pytest.mark.parametrize("command", ["merge", "backfill"])
+def test_a_half_created_table_is_neither_loaded_nor_removed(spark, tmp_path, snapshot, messages, caplog, command):
+    leftover = tmp_path / "table" / "snapshot" / "part-0.parquet"
+    write_rows(leftover, "accidents", [report()])
+    assert main([command, str(tmp_path / "table"), messages, "--create-from", snapshot]) == 1
+    assert "creation did not finish" in caplog.text
+    assert leftover.exists()
+
+
 def test_refresh(spark, tmp_path, snapshot, messages):
     assert main(["refresh", snapshot, messages, str(tmp_path / "state"), "--output-dir", str(tmp_path / "out")]) == 0
     assert read(tmp_path / "out" / "top_states.parquet") == [("AA", 1), ("BB", 1)]

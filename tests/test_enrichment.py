@@ -3,11 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from roadledger import METRICS, count_metrics, enrich_reports, metric_table, metric_tables
+from roadledger import METRICS, Metric, count_metrics, enrich_reports, metric_table, metric_tables
 from roadledger.operators.layout import cached, spread, table_shape
 from roadledger.schema import FEATURE_COLUMNS, HEADER_OF
 from roadledger.sources.enriched_table import publish_enriched
-from tests.builders import raw, report, rows, sorted_rows, values
+from tests.builders import FULL_HEADER, raw, report, rows, sorted_rows, values, write_lines
 
 COLUMNS = ("id", "severity", "start_time", "state", "city", "weather_condition", "temperature_f", "lanes_blocked")
 REPORTS = [
@@ -73,6 +73,14 @@ def test_csv_header_names_work_as_column_names(given):
     assert {name: rows(table) for name, table in metric_tables(count_metrics(reports)).items()} == EXPECTED_METRICS
 
 
+def test_a_table_from_the_plain_csv_reader_can_be_enriched(spark, tmp_path):
+    line = "R-1,3,2021-03-04 08:30:00,2021-03-04 09:00:00,aa,Aton,Lake ,Rain,50,80,29.9,10,3.5,0,Day,Day,Day"
+    given = spark.read.csv(write_lines(tmp_path / "reports.csv", FULL_HEADER, line), header=True, inferSchema=True)
+    reports, clean_rows, medians = enrich_reports(given)
+    assert (clean_rows, medians["Humidity(%)"]) == (1, 80.0)
+    assert rows(metric_table(reports, Metric("top_counties", "county", "County", limit=5))) == [("LAKE", 1)]
+
+
 def test_enriching_twice_changes_nothing(enriched):
     assert rows(enrich_reports(enriched).reports) == rows(enriched)
 
