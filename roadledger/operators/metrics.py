@@ -91,12 +91,15 @@ def count_metrics(
     stacked = reports.selectExpr(
         *by, f"{weight or 1} AS _weight", f"stack({len(metrics)}, {', '.join(entries)}) AS (_slot, _number, _text)"
     )
-    counts = stacked.groupBy(*by, "_slot", "_number", "_text").agg(F.expr("sum(_weight) AS total_accidents"))
-    return counts.selectExpr(
-        *by,
-        f"elt(_slot, {', '.join(literal(metric.name) for metric in metrics)}) AS metric",
-        f"elt(_slot, {', '.join(key_texts)}) AS metric_key",
-        "total_accidents",
+    # Built on an aggregate, the key's text is out of reach of filters, which Spark would run on every report.
+    return (
+        stacked.groupBy(*by, "_slot", "_number", "_text")
+        .agg(
+            F.expr(f"elt(_slot, {', '.join(literal(metric.name) for metric in metrics)}) AS metric"),
+            F.expr(f"elt(max(_slot), {', '.join(key_texts)}) AS metric_key"),
+            F.expr("sum(_weight) AS total_accidents"),
+        )
+        .drop("_slot", "_number", "_text")
     )
 
 

@@ -141,8 +141,9 @@ def _crowded_cells(members: DataFrame) -> DataFrame:
 
 def _one_by_one(visits: DataFrame, members: DataFrame, reach: Reach, simultaneous: bool) -> DataFrame:
     same_instant = "previous.id > point.id" if simultaneous else "false"
+    # Spark's size estimate overlooks that a point makes several visits, and would have those broadcast.
     return (
-        visits.join(members, ["slot", "cell"])
+        visits.join(members.hint("merge"), ["slot", "cell"])
         .where(f"point.t - previous.t BETWEEN 0 AND {reach.micros} AND (previous.t < point.t OR {same_instant})")
         .where(f"{_squared_length('point.{0} - previous.{0}')} <= {reach.chord**2}d")
         .selectExpr("point", "previous", "1L AS found")
