@@ -23,7 +23,8 @@ from roadledger.sources.files import Files
 from roadledger.sources.monthly_table import MonthlyTable
 from roadledger.sources.report_table import ReportTable
 from roadledger.sources.tables import read_parquet, write_table
-from roadledger.streaming.launch import CSV_JOB, FEED_JOBS, FEED_JOBS_WITH_HISTORY, run_stream
+from roadledger.streaming.launch import STREAM_JOBS, run_stream
+from roadledger.streaming.runner import MAX_DISORDER_HOURS
 
 logger = logging.getLogger("roadledger")
 
@@ -75,8 +76,15 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
 
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on the files that arrive in a folder."""
-    history = None if args.history is None else read_parquet(spark, args.history)
-    run_stream(spark, args.job, args.landing_dir, args.job_dir, history, args.follow)
+    run_stream(
+        spark,
+        args.job,
+        args.landing_dir,
+        args.job_dir,
+        history=None if args.history is None else read_parquet(spark, args.history),
+        max_disorder_hours=args.max_disorder_hours,
+        follow=args.follow,
+    )
 
 
 def train(spark: SparkSession, args: Namespace) -> None:
@@ -152,10 +160,16 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--output-dir", default="output/", help="result folder (default: %(default)s)")
 
     options = command(stream)
-    options.add_argument("job", choices=[CSV_JOB, *FEED_JOBS, *FEED_JOBS_WITH_HISTORY])
+    options.add_argument("job", choices=STREAM_JOBS)
     options.add_argument("landing_dir", help="folder of arriving CSV files, or Parquet files of messages")
     options.add_argument("job_dir", help="folder of the job's progress and results")
-    options.add_argument("--history", help=f"raw reports, for the jobs {' and '.join(FEED_JOBS_WITH_HISTORY)}")
+    options.add_argument("--history", help="Parquet file or folder of raw reports, for enrich and alerts")
+    options.add_argument(
+        "--max-disorder-hours",
+        type=int,
+        default=MAX_DISORDER_HOURS,
+        help="how far out of sending order messages may come, for hourly and episodes (default: %(default)s)",
+    )
     options.add_argument("--follow", action="store_true", help="keep waiting for new files")
 
     options = command(train)

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from roadledger.session import session_settings
 from roadledger.sources.files import Entry, Files, without_globbing
-from roadledger.streaming.runner import STREAM_SETTINGS, FeedJob, run_available
+from roadledger.streaming.runner import STREAM_SETTINGS, FeedJob, run_job
 
 MIN_WAVES = 3
 MAX_MESSAGES_PER_WAVE = 2_000_000_000
@@ -27,7 +27,7 @@ def land_in_waves(spark: SparkSession, waves: Iterable[list[Entry]], landing: st
     for wave in filter(None, waves):
         for entry in wave:
             files.move(entry.path, f"{landing}/{entry.name}")
-        run_available(job)
+        run_job(job)
 
 
 def replay_feed(feed: DataFrame, folder: str, job: FeedJob, in_order: bool = False) -> None:

@@ -2,7 +2,7 @@
 
 A job is a function from a stream and a folder to a ``DataStreamWriter``. The folder holds the job's
 progress and its results, so a job that is started again with the same folder resumes where it stopped.
-Start the writer with any trigger, or hand it to ``run_available``.
+Start the writer with any trigger, or hand it to ``run_job``.
 """
 
 import logging
@@ -29,6 +29,7 @@ STREAM_SETTINGS = {
 }
 # How far a feed that is delivered in order of sending may in fact be out of order.
 MAX_DISORDER_HOURS = 24
+SECONDS_BETWEEN_CHECKS = 10
 
 
 def _without_nearby_copies(messages: DataFrame) -> DataFrame:
@@ -73,13 +74,20 @@ def batch_writer(
     return writer.option("checkpointLocation", f"{folder}/progress")
 
 
-def run_available(writer: DataStreamWriter) -> None:
-    """Process all input that has arrived, then stop."""
-    query = writer.trigger(availableNow=True).start()
+def run_job(writer: DataStreamWriter, follow: bool = False) -> None:
+    """Process all input that has arrived, then stop or, with ``follow``, wait for more.
+
+    Messages that a job's watermark turned away are logged as a warning.
+    """
+    query = (writer if follow else writer.trigger(availableNow=True)).start()
+    has_ended, last_warned = False, -1
     try:
-        query.awaitTermination()
+        while not has_ended:
+            has_ended = query.awaitTermination(SECONDS_BETWEEN_CHECKS)
+            for progress in query.recentProgress:
+                dropped = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
+                if dropped and progress.batchId > last_warned:
+                    logger.warning("%d messages came too far out of order and were not processed", dropped)
+                    last_warned = progress.batchId
     finally:
         query.stop()
-    operators = [operator for progress in query.recentProgress for operator in progress.stateOperators]
-    if dropped := sum(operator.numRowsDroppedByWatermark for operator in operators):
-        logger.warning("%d messages came too far out of order and were not processed", dropped)

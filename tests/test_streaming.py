@@ -27,14 +27,14 @@ READERS = {
 class Job:
     """A streaming job that is started for each delivery and stopped after it."""
 
-    def __init__(self, spark, root: Path, name: str):
-        self.spark, self.name = spark, name
+    def __init__(self, spark, root: Path, name: str, **options):
+        self.spark, self.name, self.options = spark, name, options
         self.landing, self.folder = root / "landing", root / "job"
 
     def run(self) -> None:
         history = raw(self.spark, [report(temperature_f=50.0)] * 730)
         with session_settings(self.spark, {"spark.sql.shuffle.partitions": "2"}):
-            run_stream(self.spark, self.name, str(self.landing), str(self.folder), history)
+            run_stream(self.spark, self.name, str(self.landing), str(self.folder), history=history, **self.options)
 
     def deliver(self, *messages: dict) -> None:
         number = len(list(self.landing.glob("*.parquet")))
@@ -146,8 +146,10 @@ def test_a_following_job_picks_up_files_without_a_restart(spark, tmp_path):
     assert rows(read_landed_reports(spark, folder), "id") == [("R-1",)]
 
 
-def test_messages_too_far_out_of_order_are_reported(spark, tmp_path, caplog):
-    job = Job(spark, tmp_path, "hourly")
+@pytest.mark.parametrize("hours, counts", [(24, [(2,)]), (40 * 24, [(1,), (2,)])])
+def test_a_message_out_of_order_is_counted_or_reported(spark, tmp_path, caplog, hours, counts):
+    job = Job(spark, tmp_path, "hourly", max_disorder_hours=hours)
     for number, day in enumerate(["2023-08-01", "2023-08-01", "2023-07-01"]):
         job.deliver(message(number, day))
-    assert "1 messages came too far out of order" in caplog.text
+    assert job.result("total_accidents") == counts
+    assert ("1 messages came too far out of order" in caplog.text) == (len(counts) == 1)
