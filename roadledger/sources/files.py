@@ -97,12 +97,12 @@ class Files:
             stream.close()
         return line and line.removeprefix("\N{BYTE ORDER MARK}")
 
-    def create(self, path: str, text: str = "", overwrite: bool = False) -> None:
+    def create(self, path: str, content: str | bytes = "", overwrite: bool = False) -> None:
         """Write a small file, making its folders."""
         system, location = self._locate(path)
         stream = system.create(location, overwrite)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content.encode() if isinstance(content, str) else content))
         finally:
             stream.close()
 
