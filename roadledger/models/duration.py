@@ -18,9 +18,8 @@ from roadledger.models.features import (
 )
 from roadledger.operators.imputation import column_medians
 
-# In training a duration counts as at most this many times the median, or this fraction of it, so that
-# reports closed months late do not drag every prediction up.
-_LARGEST_RATIO = 10.0
+# The prediction where there was no report to learn from.
+UNINFORMED_MINUTES = 60.0
 
 
 def _with_features(reports: DataFrame) -> DataFrame:
@@ -40,13 +39,13 @@ def train_duration(timed: DataFrame) -> tuple[RidgeModel | None, float | None]:
     median = column_medians(timed, ["actual_minutes"])["actual_minutes"]
     if median is None:
         return None, None
-    label = F.log(clamped("actual_minutes", median / _LARGEST_RATIO, median * _LARGEST_RATIO))
-    return fit_ridge(_with_features(timed), label), median
+    return fit_ridge(_with_features(timed), F.log("actual_minutes")), median
 
 
 def predict_duration(model: RidgeModel | None, reports: DataFrame) -> DataFrame:
     """Add ``predicted_minutes`` to clean reports."""
-    scored = with_prediction(model, _with_features(reports), F.exp("prediction"), "predicted_minutes")
+    examples = _with_features(reports)
+    scored = with_prediction(model, examples, F.exp("prediction"), "predicted_minutes", UNINFORMED_MINUTES)
     return scored.select(*reports.columns, "predicted_minutes")
 
 

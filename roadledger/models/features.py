@@ -1,6 +1,6 @@
 """What the models know about a report, and how reports are split for training and testing.
 
-Where there is no report to learn from, there is no model and the predictions are null.
+Where there is no report to learn from, there is no model and every prediction is a stated constant.
 """
 
 import logging
@@ -64,11 +64,13 @@ def fit_ridge(examples: DataFrame, label: Column) -> RidgeModel:
     return GeneralizedLinearRegression(family="gaussian", regParam=0.01).fit(examples.withColumn("label", label))
 
 
-def with_prediction(model: Model | None, examples: DataFrame, prediction: Column, name: str) -> DataFrame:
-    """Add the column ``name``, which ``prediction`` computes from the output of the model."""
+def with_prediction(
+    model: Model | None, examples: DataFrame, prediction: Column, name: str, uninformed: float
+) -> DataFrame:
+    """Add the column ``name``, which ``prediction`` computes from the model's output; ``uninformed`` without one."""
     if model is None:
-        logger.warning("there was nothing to learn %s from", name)
-        return examples.withColumn(name, F.lit(None).cast("double"))
+        logger.warning("there was nothing to learn %s from, so it is %s throughout", name, uninformed)
+        return examples.withColumn(name, F.lit(uninformed))
     return model.transform(examples).withColumn(name, prediction)
 
 

@@ -1,5 +1,6 @@
 """Weather regimes: clusters of the readings, which do not depend on how the source labels the weather."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -9,14 +10,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadledger.schema import MEASURES
-from roadledger.scratch import checkpointed_with_totals
+from roadledger.scratch import checkpointed, checkpointed_with_totals
 from roadledger.session import concurrently, listing_table
 from roadledger.sources.tables import read_parquet
 
-# Training sees the reports to within a grid of this many cells per standard deviation.
+# The first centres are sought on a grid of this many cells per standard deviation.
 CELLS_PER_DEVIATION = 2
 # k-means can settle on poor centres, so it is started this many times and the best outcome is kept.
 STARTS = 4
+# Centres are final once a pass over all reports moves none of them by more than this many standard deviations.
+TOLERANCE = 0.02
 
 
 @dataclass(frozen=True)
@@ -77,8 +80,9 @@ def _mean_and_gain(name: str) -> Column:
 def train_regimes(measured: DataFrame, count: int = 6, seed: int = 1) -> Regimes:
     """Scale the measures of fully measured reports to unit variance, and find centres by k-means.
 
-    The many passes of k-means do not read the reports, but the mean and count of each cell of a fine grid.
+    Several starts are tried on the mean and count of each cell of a grid. The best is then refined on all reports.
     """
+    measured = checkpointed(measured.select(*MEASURES))
     means, gains = zip(*measured.select(*map(_mean_and_gain, MEASURES)).first())
     regimes = Regimes(means, gains, centres=[])
     cells = measured.groupBy(*[F.expr(f"floor({value} * {CELLS_PER_DEVIATION})") for value in regimes.scaled()])
@@ -89,21 +93,25 @@ def train_regimes(measured: DataFrame, count: int = 6, seed: int = 1) -> Regimes
 
     def fit(start: int) -> KMeansModel:
         # The block solver, which Spark would choose, fails if there are fewer cells than centres.
-        return KMeans(k=count, seed=seed + start, maxIter=30, tol=0.02, solver="row", weightCol="reports").fit(grid)
+        solver = KMeans(k=count, seed=seed + start, maxIter=30, tol=TOLERANCE, solver="row", weightCol="reports")
+        return solver.fit(grid)
 
     best = min(concurrently(grid.sparkSession, fit, range(STARTS)), key=lambda model: model.summary.trainingCost)
-    return _all_occupied(replace(regimes, centres=[c.tolist() for c in best.clusterCenters()]), measured, count)
+    return _refined(replace(regimes, centres=[c.tolist() for c in best.clusterCenters()]), measured, count)
 
 
-def _all_occupied(regimes: Regimes, readings: DataFrame, count: int) -> Regimes:
-    """k-means can end with centres that no report is nearest to. Move those to the worst-served reports."""
+def _refined(regimes: Regimes, readings: DataFrame, count: int) -> Regimes:
+    """Move each centre to the mean of its reports until all stay put. One without any goes to the worst served."""
+    position = F.expr(f"array({', '.join(regimes.scaled())}) AS position")
+    mean = F.array(*[F.expr(f"avg({value})") for value in regimes.scaled()]).alias("mean")
+    is_varied = F.expr(" OR ".join(f"min({value}) < max({value})" for value in regimes.scaled())).alias("is_varied")
     while True:
-        outlier = F.struct(
-            F.array_min(regimes.squared_distances()).alias("distance"),
-            F.expr(f"array({', '.join(regimes.scaled())}) AS position"),
-        )
-        occupied = sorted(row.regime for row in regimes.assign(readings).select("regime").distinct().collect())
-        centres = [regimes.centres[regime] for regime in occupied]
-        if len(centres) == count or (worst := readings.agg(F.max(outlier)).first()[0]).distance == 0:
-            return replace(regimes, centres=centres)
-        regimes = replace(regimes, centres=[*centres, worst.position])
+        farthest = F.max(F.struct(F.array_min(regimes.squared_distances()), position)).alias("farthest")
+        groups = sorted(regimes.assign(readings).groupBy("regime").agg(mean, is_varied, farthest).collect())
+        centres = [group.mean for group in groups]
+        outliers = [group.farthest for group in groups if group.is_varied and group.farthest[0] > 0]
+        if len(groups) < count and outliers:
+            centres = [*(regimes.centres[group.regime] for group in groups), max(outliers).position]
+        elif not any(math.dist(group.mean, regimes.centres[group.regime]) > TOLERANCE for group in groups):
+            return replace(regimes, centres=[regimes.centres[group.regime] for group in groups])
+        regimes = replace(regimes, centres=centres)

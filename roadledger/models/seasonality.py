@@ -4,6 +4,7 @@ Spark reduces the reports to one count per year, month and weekday. That is at m
 however many reports there are, and the factors are fitted to those.
 """
 
+import logging
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,12 +17,11 @@ from roadledger.operators.trends import daily_counts
 from roadledger.scratch import checkpointed, checkpointed_with_totals
 from roadledger.session import listing_table
 
+logger = logging.getLogger(__name__)
+
 DIMENSIONS = ("year", "month", "dayofweek")
 # A year's say in the trend, and in a state's share, halves with every so many years of its age.
 HALF_LIFE_YEARS = 3
-# For the forecast, a state's day counts as at most this many of its busy days, so that one flood of
-# repeated reports is not expected to return every year.
-FREAK_DAY_FACTOR = 10
 
 _TOLERANCE = 1e-12
 _MAX_SWEEPS = 100_000
@@ -29,10 +29,14 @@ _MAX_SWEEPS = 100_000
 
 @dataclass(frozen=True)
 class CalendarModel:
-    """Per dimension and level: the factor, and on how many days of the fitted span the level occurs."""
+    """Per dimension and level: the factor, and on how many days of the fitted span the level occurs.
+
+    ``residual`` is the largest relative difference that is left between a level's expected and actual count.
+    """
 
     factors: dict[str, dict[int, float]]
     day_counts: dict[str, dict[int, int]]
+    residual: float = 0.0
 
 
 def _levels(days: np.ndarray) -> np.ndarray:
@@ -45,7 +49,8 @@ def fit_calendar(days: DataFrame) -> CalendarModel:
     """Fit the factors to ``daily_counts`` by iterative proportional fitting.
 
     Expected and actual counts then agree within every year, month and weekday, counting each day from the
-    first to the last. Month factors average 1, as do weekday factors.
+    first to the last. Month factors average 1, as do weekday factors. Counts of a few scattered days may have no
+    exact solution, only ever closer ones; such a fit is logged as a warning, with its residual.
     """
     span = [F.expr("min(day_number) AS first"), F.expr("max(day_number) AS last")]
     counted = days.groupBy(*DIMENSIONS).agg(*sums("total_accidents"), *span).collect()
@@ -59,7 +64,9 @@ def fit_calendar(days: DataFrame) -> CalendarModel:
         np.bincount(np.searchsorted(known, [row[name] for row in counted]), counts, len(known))
         for name, known in zip(DIMENSIONS, levels)
     ]
-    factors = _proportional_fit(cell_days, level_of_cell, actual)
+    factors, residual = _proportional_fit(cell_days, level_of_cell, actual)
+    if residual >= _TOLERANCE:
+        logger.warning("the calendar factors did not converge: a relative residual of %.1e is left", residual)
     for seasonal in factors[1:]:
         factors[0] *= seasonal.mean()
         seasonal /= seasonal.mean()
@@ -67,10 +74,11 @@ def fit_calendar(days: DataFrame) -> CalendarModel:
     def by_level(values: list[np.ndarray]) -> dict:
         return {name: dict(zip(known.tolist(), v.tolist())) for name, known, v in zip(DIMENSIONS, levels, values)}
 
-    return CalendarModel(by_level(factors), by_level([np.bincount(at, cell_days).astype(int) for at in level_of_cell]))
+    day_counts = [np.bincount(at, cell_days).astype(int) for at in level_of_cell]
+    return CalendarModel(by_level(factors), by_level(day_counts), residual)
 
 
-def _proportional_fit(exposure: np.ndarray, level_of_cell: tuple, actual: list[np.ndarray]) -> list[np.ndarray]:
+def _proportional_fit(exposure: np.ndarray, level_of_cell: tuple, actual: list[np.ndarray]) -> tuple[list, float]:
     factors = [np.ones(len(totals)) for totals in actual]
     expected = exposure.astype(float)
     for _ in range(_MAX_SWEEPS):
@@ -82,7 +90,7 @@ def _proportional_fit(exposure: np.ndarray, level_of_cell: tuple, actual: list[n
             largest_step = max(largest_step, np.abs(step[totals > 0] - 1).max())
         if largest_step < _TOLERANCE:
             break
-    return factors
+    return factors, float(largest_step)
 
 
 def calendar_factors(reports: DataFrame) -> DataFrame:
@@ -121,20 +129,24 @@ def _national_forecast(model: CalendarModel, year: int) -> list[float]:
     return (level * np.bincount(ahead[:, 1] - 1, daily)).tolist()
 
 
-def monthly_count_forecast(reports: DataFrame, year: int = FIRST_HELD_OUT_YEAR) -> DataFrame:
+def monthly_count_forecast(
+    reports: DataFrame, year: int = FIRST_HELD_OUT_YEAR, freak_day_factor: int | None = None
+) -> DataFrame:
     """Forecast each state's months of ``year`` from the years before, beside what happened.
 
     One state's counts are too noisy to show trend and season, so those are learned for the whole country,
     and each state gets its recent share of the national forecast.
+
+    :param freak_day_factor: count a state's day as at most this many of its busy days, so that one flood of
+        repeated reports is not expected to return every year. By default every report counts.
     """
     days = checkpointed(daily_counts(reports, "state"))
-    busy_day = F.percentile_approx("total_accidents", 0.9).over(Window.partitionBy("state"))
-    history, totals = checkpointed_with_totals(
-        days.where(f"year < {year}")
-        .withColumn("total_accidents", F.least("total_accidents", FREAK_DAY_FACTOR * busy_day))
-        .withColumn("recent", F.expr(f"total_accidents * power(0.5d, ({year} - year) / {HALF_LIFE_YEARS})")),
-        recent=F.sum("recent"),
-    )
+    history = days.where(f"year < {year}")
+    if freak_day_factor is not None:
+        busy_day = F.percentile_approx("total_accidents", 0.9).over(Window.partitionBy("state"))
+        history = history.withColumn("total_accidents", F.least("total_accidents", freak_day_factor * busy_day))
+    recent = F.expr(f"total_accidents * power(0.5d, ({year} - year) / {HALF_LIFE_YEARS})")
+    history, totals = checkpointed_with_totals(history.withColumn("recent", recent), recent=F.sum("recent"))
     national = _national_forecast(fit_calendar(history), year)
     shares = history.groupBy("state").agg((F.sum("recent") / F.lit(totals["recent"])).alias("share"))
     forecasts = shares.select("*", F.posexplode(F.lit(national))).selectExpr(

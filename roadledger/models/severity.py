@@ -21,6 +21,9 @@ from roadledger.scratch import checkpointed
 
 logger = logging.getLogger(__name__)
 
+# The prediction where there was no report to learn from.
+UNINFORMED_PROBABILITY = 0.5
+
 _CATEGORIES = ("weather_condition", "time_period")
 
 
@@ -40,7 +43,7 @@ def train_severity(reports: DataFrame) -> LogisticRegressionModel:
 def score_severity(model: LogisticRegressionModel | None, reports: DataFrame) -> DataFrame:
     """Add to clean reports the ``probability`` of severity 3 or 4."""
     examples = with_feature_vector(reports, scene_features(), _CATEGORIES)
-    scored = with_prediction(model, examples, vector_to_array("probability")[1], "probability")
+    scored = with_prediction(model, examples, vector_to_array("probability")[1], "probability", UNINFORMED_PROBABILITY)
     return scored.select(*reports.columns, "probability")
 
 

@@ -15,6 +15,8 @@ from roadledger.models.features import (
 )
 from roadledger.operators.imputation import column_medians
 
+# The estimate where there was no reading to learn from.
+UNINFORMED_DEGREES = 60.0
 # Readings beyond these degrees Fahrenheit are sensor faults, and count as the limit in training.
 _PLAUSIBLE = (-60, 135)
 
@@ -51,7 +53,8 @@ def evaluate_temperature_fill(reports: DataFrame, held_out_from: int = FIRST_HEL
     training = reports.where(is_training)
     median = column_medians(training, ["temperature_f"])["temperature_f"]
     model = None if median is None else fit_ridge(_with_features(training), clamped("temperature_f", *_PLAUSIBLE))
-    scored = with_prediction(model, _with_features(reports.where(~is_training)), F.col("prediction"), "predicted_f")
+    others = _with_features(reports.where(~is_training))
+    scored = with_prediction(model, others, F.col("prediction"), "predicted_f", UNINFORMED_DEGREES)
     row_kind = F.when(truth.isNull(), "missing").otherwise("holdout").alias("row_kind")
     return evaluated(
         "temperature fill",

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from roadledger.models import duration, regimes, seasonality, severity, temperature, unusual, weather_labels
 from roadledger.models.features import RidgeModel
+from roadledger.operators.trends import daily_counts
 from roadledger.plans import learning
 from roadledger.plans.inputs import clean_accidents
 from roadledger.schema import MEASURES
@@ -74,9 +75,18 @@ def test_predictions_survive_missing_and_extreme_values(spark, odd_dir, query, i
     assert found and all(map(is_sane, found))
 
 
-def test_without_earlier_years_predictions_are_null(spark, tmp_path):
-    recent = clean(spark, [report(start_time="2022-01-01")])
-    assert rows(severity.evaluate_severity(recent, str(tmp_path / "model")).predictions) == [("R-1", False, None)]
+def test_without_earlier_years_predictions_are_stated_constants(spark, tmp_path):
+    recent = clean(spark, [report(start_time="2022-01-01", end_time="2022-01-01 00:30:00")])
+    assert rows(severity.evaluate_severity(recent, str(tmp_path / "model")).predictions) == [("R-1", False, 0.5)]
+    assert rows(duration.evaluate_duration(recent, str(tmp_path / "model")).predictions) == [("R-1", 30.0, 60.0)]
+    assert rows(temperature.evaluate_temperature_fill(recent).predictions) == [("R-1", "missing", None, 60.0)]
+
+
+def test_very_long_durations_are_learnt_as_they_are(spark):
+    given = [*[report(end_time="2021-03-04 09:00:00")] * 30, *[report(severity=4, end_time="2021-03-06 08:30:00")] * 10]
+    timed = duration.timed_reports(clean(spark, given))
+    predicted = duration.predict_duration(duration.train_duration(timed)[0], timed.where("severity = 4"))
+    assert predicted.first().predicted_minutes == pytest.approx(2 * 24 * 60, rel=0.1)
 
 
 def test_regimes_are_the_nearest_of_six_saved_centres(spark, reports, tmp_path):
@@ -89,6 +99,8 @@ def test_regimes_are_the_nearest_of_six_saved_centres(spark, reports, tmp_path):
     distances = np.linalg.norm(scaled.to_numpy()[:, None] - np.array(model.centres), axis=2)
     assert assigned.regime.tolist() == distances.argmin(axis=1).tolist()
     assert set(assigned.regime) == set(range(6))
+    means = scaled.groupby(assigned.regime).mean().to_numpy()
+    assert np.linalg.norm(means - model.centres, axis=1).max() <= regimes.TOLERANCE
     left_over = scaled - scaled.groupby(assigned.regime).transform("mean")
     assert (left_over**2).to_numpy().sum() <= 0.65 * (scaled**2).to_numpy().sum()
 
@@ -143,10 +155,21 @@ def test_the_forecast_beats_last_year_without_seeing_this_one(reports):
     assert sorted(values(blind, "forecast")) == pytest.approx(sorted(forecast.forecast))
 
 
-def test_one_flood_of_copies_does_not_move_the_forecast(spark, reports):
-    flood = clean(spark, [report(start_time="2020-06-10", state=reports.first().state)] * 6000)
-    usual, flooded = (seasonality.monthly_count_forecast(given) for given in (reports, reports.unionByName(flood)))
-    assert sum(values(flooded, "forecast")) == pytest.approx(sum(values(usual, "forecast")), rel=0.02)
+def test_a_flood_of_copies_counts_in_the_forecast_unless_freak_days_are_damped(spark, reports):
+    def total(given, **options) -> float:
+        return sum(values(seasonality.monthly_count_forecast(given, **options), "forecast"))
+
+    flooded = reports.unionByName(clean(spark, [report(start_time="2020-06-10", state=reports.first().state)] * 6000))
+    assert total(flooded) > 1.2 * (usual := total(reports))
+    assert total(flooded, freak_day_factor=10) == pytest.approx(usual, rel=0.02)
+
+
+def test_a_calendar_fit_that_cannot_converge_says_so(spark, caplog):
+    days = [report(start_time=day) for day in ("2021-03-25", "2021-03-26", "2021-04-01", "2021-04-02")]
+    assert seasonality.fit_calendar(daily_counts(clean(spark, days))).residual < 1e-12 and not caplog.text
+    days = [report(start_time=day) for day in ("2021-03-24", "2021-04-01")]
+    assert seasonality.fit_calendar(daily_counts(clean(spark, days))).residual > 1e-9
+    assert "did not converge" in caplog.text
 
 
 def test_snow_in_summer_heat_is_odder_than_a_merely_rare_label(spark):
