@@ -1,6 +1,8 @@
 """Estimates from small mergeable sketches or a sample, where exact answers would cost much more."""
 
+import re
 from collections.abc import Sequence
+from os.path import commonprefix
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -88,12 +90,14 @@ def frequent_streets(reports: DataFrame, one_in: int = 1000) -> DataFrame:
 def preview_metrics(raw: DataFrame, one_in: int = 10, seed: int = 42) -> DataFrame:
     """Estimate the metrics that have no limit from a random sample of raw reports stored as Parquet.
 
-    The sample is drawn before cleaning, so only it is parsed. A report's lot is a hash of its place in its
-    file. Unlike ``DataFrame.sample``, that gives the same result however a cluster splits the files, and
-    unlike a hash of its values, it draws copies independently.
+    The sample is drawn before cleaning, so only it is parsed. A report's lot is a hash of its file's path within
+    the table and its place in that file. Unlike ``DataFrame.sample``, that gives the same result however a cluster
+    splits the files, and unlike a hash of its values, it draws copies independently.
     """
     place = raw.metadataColumn("_metadata")
-    lot = F.xxhash64(F.lit(seed), place["file_name"], place["row_index"]) / 2.0**64 + 0.5
+    root = commonprefix([re.split("/+", path)[:-1] for path in raw.inputFiles()])
+    path = F.regexp_replace(place["file_path"], f"^(?:[^/]*+/++){{{len(root)}}}", "")
+    lot = F.xxhash64(F.lit(seed), path, place["row_index"]) / 2.0**64 + 0.5
     sample = clean_reports(raw.where(lot < 1 / one_in))
     return count_metrics(sample, [metric for metric in METRICS if metric.limit is None]).selectExpr(
         "metric", "metric_key", "total_accidents AS sample_rows", f"total_accidents * {one_in} AS estimated_accidents"

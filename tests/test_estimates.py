@@ -6,7 +6,7 @@ from collections import Counter
 from roadledger.operators.estimates import frequent_streets
 from roadledger.plans import breakdowns, sql
 from roadledger.session import session_settings
-from tests.builders import clean, raw, report, rows, sorted_rows
+from tests.builders import clean, raw, report, rows, sorted_rows, write_rows
 from tests.comparison import run_sql
 
 STREETS = f"""
@@ -70,3 +70,14 @@ def test_the_preview_samples_copies_one_by_one_and_ignores_how_files_are_split(s
             previews.append(sorted_rows(breakdowns.sampled_metric_preview(spark, str(tmp_path))))
     assert previews[0] == previews[1]
     assert 4000 < previews[0][0][-1] < 6000
+
+
+def test_the_preview_draws_anew_in_each_partition_folder_wherever_the_table_lies(spark, tmp_path):
+    part = [report(start_time=f"2021-{month}-01") for month in range(1, 13)]
+    for folder in range(400):
+        write_rows(tmp_path / "here" / "accidents.parquet" / f"batch={folder}" / "part-0.parquet", "accidents", part)
+    preview = sorted_rows(breakdowns.sampled_metric_preview(spark, str(tmp_path / "here")))
+    months = [estimate for metric, _, _, estimate in preview if metric == "accidents_by_month"]
+    assert len(months) == 12 and all(abs(estimate - 400) <= 15 * math.sqrt(400) + 40 for estimate in months)
+    moved = (tmp_path / "here").rename(tmp_path / "there")
+    assert sorted_rows(breakdowns.sampled_metric_preview(spark, str(moved))) == preview
