@@ -3,13 +3,16 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadledger.functions.aggregates import total_accidents
+from roadledger.functions.aggregates import sums, total_accidents
 from roadledger.functions.labels import severity_category
+from roadledger.functions.quoting import quoted
 from roadledger.functions.times import MICROS_PER_MINUTE, micros_between
 from roadledger.operators.breakdowns import share_within
 from roadledger.operators.cleaning import drop_incomplete, parse_times
-from roadledger.operators.feed import is_late
+from roadledger.operators.feed import is_late, report_history
 from roadledger.operators.quantiles import exact_quantiles
+from roadledger.schema import REQUIRED_VALUES
+from roadledger.scratch import lookup_side, stored
 
 DELAY_PERCENTS = {"p50_minutes": 50, "p90_minutes": 90, "p99_minutes": 99}
 
@@ -31,36 +34,75 @@ def reporting_delays(new_reports: DataFrame) -> DataFrame:
     return exact_quantiles(counts, ["state"], DELAY_PERCENTS, *sums).select("state", *totals, *DELAY_PERCENTS)
 
 
-def severity_revisions(messages: DataFrame) -> DataFrame:
-    """How the reports that were first sent with one severity stand now: confirmed, regraded or withdrawn.
+def severity_revisions(snapshot: DataFrame, messages: DataFrame) -> DataFrame:
+    """How the reports that first had one severity stand now: confirmed, regraded or withdrawn.
 
-    ``share`` is a row's part of the reports with its ``first_category``.
+    A report's ``origin`` is the 'snapshot', where the highest severity among the rows of its id counts, or else the
+    'feed', where its first 'new' message does. The two are kept apart because most reports of the snapshot were
+    settled long before the feed began. ``share`` is a row's part of its origin and ``first_category``.
     """
+    initial = snapshot.groupBy("id").agg(F.max("severity").alias("severity"))
     withdrawn = F.col("change_type") == "withdraw"
     graded = messages.withColumn("category", F.when(withdrawn, "WITHDRAWN").otherwise(severity_category()))
-    reports = graded.groupBy("id").agg(
-        F.expr("min_by(category, (reported_at, feed_id)) FILTER (WHERE change_type = 'new') AS first_category"),
-        F.expr("max_by(category, (reported_at, feed_id)) AS last_category"),
+    sent = graded.groupBy("id").agg(
+        F.expr("min_by(category, (reported_at, feed_id)) FILTER (WHERE change_type = 'new') AS first_sent"),
+        F.expr("max_by(category, (reported_at, feed_id)) AS last_sent"),
     )
-    moves = reports.where("first_category IS NOT NULL").groupBy("first_category", "last_category")
-    return moves.agg(total_accidents()).withColumn("share", share_within("first_category"))
+    reports = sent.join(initial.select("id", severity_category().alias("initial")), "id", "full").selectExpr(
+        "if(initial IS NULL, 'feed', 'snapshot') AS origin",
+        "coalesce(initial, first_sent) AS first_category",
+        "coalesce(last_sent, initial) AS last_category",
+    )
+    moves = reports.where("first_category IS NOT NULL").groupBy(*reports.columns).agg(total_accidents())
+    return moves.withColumn("share", share_within("origin", "first_category"))
 
 
-def count_revisions(history: DataFrame) -> DataFrame:
-    """Each month's count of clean reports as it stood at the end of every month in which it changed.
+def count_revisions(snapshot: DataFrame, messages: DataFrame) -> DataFrame:
+    """Each month's count of clean reports in the snapshot, and at the end of every month in which it changed.
 
-    ``history`` is a ``report_history`` with the required values. A version enters the count when it becomes
-    valid and leaves it when it is replaced, so no version is paired with every month that it lasts.
+    ``known_in_month`` is null for the snapshot, whose rows count until the first message about their id. A version
+    enters the count when it becomes valid and leaves it when it is replaced, so no version is paired with every
+    month that it lasts.
     """
-    versions = drop_incomplete(parse_times(history))
-    steps = versions.selectExpr(
+    replaced = lookup_side(messages.groupBy("id").agg(F.min("reported_at").alias("valid_to")))
+    initial = snapshot.select("id", *REQUIRED_VALUES).join(replaced, "id", "left")
+    versions = report_history(messages, REQUIRED_VALUES).unionByName(initial, allowMissingColumns=True)
+    steps = drop_incomplete(parse_times(versions)).selectExpr(
         "trunc(start_time, 'month') AS accident_month", "stack(2, valid_from, 1, valid_to, -1) AS (moment, step)"
     )
     changes = (
-        steps.where("moment IS NOT NULL")
+        steps.where("step = 1 OR moment IS NOT NULL")
         .groupBy("accident_month", F.trunc("moment", "month").alias("known_in_month"))
         .agg(F.sum("step").alias("change"))
         .where("change <> 0")
     )
-    so_far = Window.partitionBy("accident_month").orderBy("known_in_month")
+    so_far = Window.partitionBy("accident_month").orderBy(F.asc_nulls_first("known_in_month"))
     return changes.withColumn("total_accidents", F.sum("change").over(so_far))
+
+
+def release_differences(old: DataFrame, new: DataFrame) -> DataFrame:
+    """``id, change_kind, old_rows, new_rows, changed_columns`` for each id whose distinct rows differ in two releases.
+
+    The kind is 'added', 'removed' or 'changed'. For the last, ``changed_columns`` names the columns in which the id's
+    values differ. Order and copies of rows make no difference, null equals only null, and NaN equals NaN.
+    """
+    columns = [name for name in old.columns if name != "id"]
+    both = old.withColumn("_is_new", F.lit(False)).unionByName(new.withColumn("_is_new", F.lit(True)))
+    copies = F.expr("count_if(NOT _is_new) AS old_rows"), F.expr("count_if(_is_new) AS new_rows")
+    versions, _ = stored(both.groupBy("id", *map(quoted, columns)).agg(*copies))
+    in_one_release = "old_rows = 0 OR new_rows = 0"
+    differing = versions.join(lookup_side(versions.where(in_one_release).select("id").distinct()), "id", "left_semi")
+
+    values = F.posexplode(F.array(*(F.col(quoted(name)).cast("string") for name in columns)))
+    cells = differing.select("id", "old_rows", "new_rows", values).groupBy("id", "pos", "col")
+    names = F.transform(F.sort_array(F.collect_set("pos")), lambda position: F.lit(columns)[position])
+    changed = cells.agg(*sums("old_rows", "new_rows")).where(in_one_release).groupBy("id").agg(names.alias("names"))
+    kind = "CASE WHEN old_rows = 0 THEN 'added' WHEN new_rows = 0 THEN 'removed' ELSE 'changed' END"
+    reports = differing.groupBy("id").agg(*sums("old_rows", "new_rows")).join(changed, "id", "left")
+    return reports.selectExpr(
+        "id",
+        f"{kind} AS change_kind",
+        "old_rows",
+        "new_rows",
+        f"CASE WHEN NOT ({in_one_release}) THEN concat_ws(',', names) END AS changed_columns",
+    )

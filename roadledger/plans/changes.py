@@ -7,7 +7,7 @@ from roadledger.jobs.refresh import MetricRefresher
 from roadledger.operators import feed, revisions
 from roadledger.plans import sql
 from roadledger.plans.inputs import accident_feed, clean_accidents, raw_accidents
-from roadledger.schema import CLEANING_INPUTS, REQUIRED_VALUES
+from roadledger.schema import CLEANING_INPUTS, REPORT_COLUMNS, REQUIRED_VALUES
 from roadledger.scratch import scratch_folder
 from roadledger.sources.metric_store import read_metrics
 from roadledger.sources.monthly_table import MonthlyTable
@@ -87,42 +87,74 @@ FROM messages WINDOW sent AS (PARTITION BY id ORDER BY reported_at, feed_id) QUA
 
 
 def count_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the feed's count for each month moved as late reports, corrections and withdrawals came in."""
-    return revisions.count_revisions(feed.report_history(accident_feed(spark, data_dir), REQUIRED_VALUES))
+    """How each month's count moved from the snapshot's as late reports, corrections and withdrawals came in."""
+    return revisions.count_revisions(raw_accidents(spark, data_dir), accident_feed(spark, data_dir))
 
 
+# For each month of the feed, the table is merged anew from the messages sent by its end, and recounted.
 COUNT_REVISIONS_SQL = f"""
-WITH history AS ({REPORT_HISTORY_SQL}),
-versions AS (
-    SELECT date_trunc('month', {sql.time_of("start_time")})::DATE AS accident_month,
-           date_trunc('month', valid_from)::DATE AS entered, date_trunc('month', valid_to)::DATE AS ended
-    FROM history WHERE accident_month IS NOT NULL AND severity IS NOT NULL AND state IS NOT NULL AND city IS NOT NULL),
-months AS (SELECT DISTINCT accident_month, unnest([entered, ended]) AS known_in_month FROM versions),
+WITH {sql.MESSAGES},
+moments AS (SELECT date_trunc('month', reported_at)::DATE AS known_in_month FROM messages UNION SELECT NULL),
+deciding AS (
+    SELECT * FROM moments JOIN messages ON reported_at < known_in_month + INTERVAL 1 MONTH
+    QUALIFY row_number() OVER (PARTITION BY known_in_month, id ORDER BY reported_at DESC, feed_id DESC) = 1),
+merged AS (
+    SELECT * FROM (FROM moments, accidents) ANTI JOIN deciding USING (known_in_month, id)
+    UNION ALL BY NAME SELECT * FROM deciding WHERE change_type <> 'withdraw'),
+counts AS (
+    SELECT date_trunc('month', start_time)::DATE AS accident_month, known_in_month AS counted_in, count(*) AS n
+    FROM ({sql.cleaned("merged")}) GROUP BY ALL),
 standing AS (
     SELECT accident_month, known_in_month,
-           count(*) FILTER (entered <= known_in_month AND (ended IS NULL OR ended > known_in_month)) AS n
-    FROM months JOIN versions USING (accident_month) WHERE known_in_month IS NOT NULL GROUP BY ALL)
+           coalesce(max(n) FILTER (counted_in IS NOT DISTINCT FROM known_in_month), 0) AS total_accidents
+    FROM counts, moments GROUP BY ALL)
 SELECT accident_month, known_in_month,
-       n - lag(n, 1, 0) OVER (PARTITION BY accident_month ORDER BY known_in_month) AS change, n AS total_accidents
+       total_accidents - lag(total_accidents, 1, 0) OVER (PARTITION BY accident_month
+                                                          ORDER BY known_in_month NULLS FIRST) AS change,
+       total_accidents
 FROM standing QUALIFY change <> 0"""
 
 
 def severity_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often a first report's severity is later raised, lowered or withdrawn."""
-    return revisions.severity_revisions(accident_feed(spark, data_dir))
+    return revisions.severity_revisions(raw_accidents(spark, data_dir), accident_feed(spark, data_dir))
 
 
 SEVERITY_REVISIONS_SQL = f"""
-WITH graded AS (
-    SELECT *, CASE WHEN change_type = 'withdraw' THEN 'WITHDRAWN' ELSE {sql.SEVERITY_CATEGORY} END AS category
-    FROM accident_feed),
-reports AS (
-    SELECT first(category ORDER BY reported_at, feed_id) FILTER (change_type = 'new') AS first_category,
-           last(category ORDER BY reported_at, feed_id) AS last_category
-    FROM graded GROUP BY id)
-SELECT first_category, last_category, count(*) AS total_accidents,
-       total_accidents / sum(total_accidents) OVER (PARTITION BY first_category) AS share
-FROM reports WHERE first_category IS NOT NULL GROUP BY 1, 2"""
+WITH firsts AS (
+    SELECT id, 'snapshot' AS origin, max(severity) AS severity FROM accidents GROUP BY id
+    UNION ALL
+    SELECT id, 'feed', first(severity ORDER BY reported_at, feed_id)
+    FROM accident_feed ANTI JOIN accidents USING (id) WHERE change_type = 'new' GROUP BY id),
+lasts AS (SELECT id, max(severity) AS severity FROM ({MERGED_REPORTS_SQL}) GROUP BY id)
+SELECT origin, first_category, coalesce(category, 'WITHDRAWN') AS last_category, count(*) AS total_accidents,
+       total_accidents / sum(total_accidents) OVER (PARTITION BY origin, first_category) AS share
+FROM (SELECT id, origin, {sql.SEVERITY_CATEGORY} AS first_category FROM firsts)
+LEFT JOIN (SELECT id, {sql.SEVERITY_CATEGORY} AS category FROM lasts) USING (id)
+GROUP BY 1, 2, 3"""
+
+
+def release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the snapshot and its merge with the feed as two releases, and list the reports that differ between them."""
+    folder = scratch_folder(spark, "releases")
+    table = ReportTable.create(raw_accidents(spark, data_dir), folder)
+    table.apply(accident_feed(spark, data_dir))
+    write_table(table.read().select(*REPORT_COLUMNS), folder, "merged")
+    return revisions.release_differences(table.snapshot, read_table(spark, folder, "merged"))
+
+
+_VALUES_DIFFER = """CASE WHEN list_sort(list(DISTINCT @) FILTER (is_new))
+                              IS DISTINCT FROM list_sort(list(DISTINCT @) FILTER (NOT is_new)) THEN '@' END"""
+RELEASE_DIFFERENCES_SQL = f"""
+WITH earlier AS (SELECT {sql.each("@", sql.REPORT)} FROM accidents),
+later AS (SELECT * EXCLUDE (feed_id) FROM ({MERGED_REPORTS_SQL})),
+differing AS ((FROM earlier EXCEPT FROM later) UNION (FROM later EXCEPT FROM earlier))
+SELECT id, CASE WHEN min(is_new) THEN 'added' WHEN max(is_new) THEN 'changed' ELSE 'removed' END AS change_kind,
+       count(*) FILTER (NOT is_new) AS old_rows, count(*) FILTER (is_new) AS new_rows,
+       CASE WHEN change_kind = 'changed'
+            THEN concat_ws(',', {sql.each(_VALUES_DIFFER, sql.REPORT[1:])}) END AS changed_columns
+FROM (SELECT *, false AS is_new FROM earlier UNION ALL SELECT *, true FROM later) SEMI JOIN differing USING (id)
+GROUP BY id"""
 
 
 def reporting_delays(spark: SparkSession, data_dir: str) -> DataFrame:

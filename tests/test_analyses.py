@@ -1,13 +1,15 @@
 """The audits and analyses right at their limits, on rows whose results are worked out by hand."""
 
+import math
 import random
 from collections import Counter
 from datetime import date, datetime
 
+from roadledger import clean_reports
 from roadledger.operators import audits, durations, repairs, revisions, trends
-from roadledger.operators.feed import new_reports, report_history
+from roadledger.operators.feed import new_reports
 from roadledger.operators.spelling import city_spelling_variants
-from roadledger.schema import REQUIRED_VALUES
+from roadledger.plans import changes
 from tests.builders import clean, feed, message, raw, report, rows, sorted_rows
 
 
@@ -80,10 +82,56 @@ def test_a_month_is_revised_by_late_reports_and_withdrawals(spark):
             message(4, "2023-10-01", "withdraw"),
         ],
     )
-    counts = revisions.count_revisions(report_history(messages, REQUIRED_VALUES))
+    counts = revisions.count_revisions(raw(spark, []), messages)
     assert [(known.month, total) for _, known, _, total in sorted_rows(counts)] == [(7, 1), (8, 2), (10, 1)]
-    assert sorted_rows(revisions.severity_revisions(messages)) == [
-        ("MODERATE", "SEVERE", 1, 0.5),
-        ("MODERATE", "WITHDRAWN", 1, 0.5),
+    assert sorted_rows(revisions.severity_revisions(raw(spark, []), messages)) == [
+        ("feed", "MODERATE", "SEVERE", 1, 0.5),
+        ("feed", "MODERATE", "WITHDRAWN", 1, 0.5),
     ]
     assert rows(revisions.reporting_delays(new_reports(messages))) == [("AA", 2, 0, 1, 0, 2880, 2880)]
+
+
+def test_corrections_and_withdrawals_revise_the_reports_of_the_snapshot(spark):
+    ids = ["kept", "moved", "moved", "withdrawn", "regraded"]
+    snapshot = [*(report(id=name, start_time="2023-06-15") for name in ids), report(id="mended", severity=None)]
+    messages = [
+        message(1, "2023-07-01", "correct", id="moved", start_time="2023-05-31"),
+        message(2, "2023-07-02", "correct", id="regraded", start_time="2023-06-15", severity=3),
+        message(3, "2023-08-01", "withdraw", id="withdrawn"),
+        message(4, "2023-09-01", "correct", id="mended", start_time="2023-06-01"),
+        message(5, "2023-09-02", "withdraw", id="unknown"),
+    ]
+    tables = raw(spark, snapshot), feed(spark, messages * 2)
+    assert sorted_rows(revisions.count_revisions(*tables)) == [
+        (date(2023, 5, 1), date(2023, 7, 1), 1, 1),
+        (date(2023, 6, 1), None, 5, 5),
+        (date(2023, 6, 1), date(2023, 7, 1), -2, 3),
+        (date(2023, 6, 1), date(2023, 8, 1), -1, 2),
+        (date(2023, 6, 1), date(2023, 9, 1), 1, 3),
+    ]
+    assert sorted_rows(revisions.severity_revisions(*tables)) == [
+        ("snapshot", "MODERATE", "HIGH", 1, 0.25),
+        ("snapshot", "MODERATE", "MODERATE", 2, 0.5),
+        ("snapshot", "MODERATE", "WITHDRAWN", 1, 0.25),
+        ("snapshot", "UNKNOWN", "MODERATE", 1, 1.0),
+    ]
+
+
+def test_the_last_revision_of_each_month_is_a_recount_of_the_merged_table(spark, data_dir):
+    last_totals = {month: total for month, _, _, total in sorted_rows(changes.count_revisions(spark, data_dir))}
+    merged = clean_reports(changes.feed_upsert(spark, data_dir)).selectExpr("trunc(start_time, 'month')")
+    assert Counter(last_totals) == Counter(month for (month,) in rows(merged))
+
+
+def test_releases_differ_by_their_distinct_rows(spark):
+    same = report(id="same", temperature_f=math.nan)
+    old = [same, same, report(id="gone"), report(id="edited", county=""), report(id="edited", city="B")]
+    old += [report(id="swapped", severity=1, city="A"), report(id="swapped", severity=2, city="B")]
+    new = [same, report(id="fresh"), report(id="edited", city="B")]
+    new += [report(id="swapped", severity=2, city="A"), report(id="swapped", severity=1, city="B")]
+    assert sorted_rows(revisions.release_differences(raw(spark, old), raw(spark, new))) == [
+        ("edited", "changed", 2, 1, "city,county"),
+        ("fresh", "added", 0, 1, None),
+        ("gone", "removed", 1, 0, None),
+        ("swapped", "changed", 2, 2, ""),
+    ]
