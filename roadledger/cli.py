@@ -23,8 +23,7 @@ from roadledger.sources.files import Files
 from roadledger.sources.monthly_table import MonthlyTable
 from roadledger.sources.report_table import ReportTable
 from roadledger.sources.tables import read_parquet, write_table
-from roadledger.streaming.launch import STREAM_JOBS, run_stream
-from roadledger.streaming.runner import MAX_DISORDER_HOURS
+from roadledger.streaming.launch import SECONDS_BETWEEN_BATCHES, STREAM_JOBS, run_stream
 
 logger = logging.getLogger("roadledger")
 
@@ -82,8 +81,8 @@ def stream(spark: SparkSession, args: Namespace) -> None:
         args.landing_dir,
         args.job_dir,
         history=None if args.history is None else read_parquet(spark, args.history),
-        max_disorder_hours=args.max_disorder_hours,
         follow=args.follow,
+        interval_seconds=args.interval_seconds,
     )
 
 
@@ -112,7 +111,12 @@ def _add_delivery_options(parser: argparse.ArgumentParser, output_dir: str) -> N
     parser.add_argument("--input-file", default=DEFAULT_INPUT_FILE, help="expected file (default: %(default)s)")
     parser.add_argument("--fallback-dir", help="folder to read without that file (default: the input folder)")
     parser.add_argument("--strict", action="store_true", help="fail on a malformed time")
-    parser.add_argument("--infer-types", action="store_true", help="infer column types, in an extra scan")
+    parser.add_argument(
+        "--infer-types",
+        action=argparse.BooleanOptionalAction,
+        default=True,
+        help="infer the types of the extra columns that the job keeps (default: yes)",
+    )
     parser.add_argument("--multi-line", action="store_true", help="allow line breaks in quoted fields")
 
 
@@ -164,13 +168,13 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("landing_dir", help="folder of arriving CSV files, or Parquet files of messages")
     options.add_argument("job_dir", help="folder of the job's progress and results")
     options.add_argument("--history", help="Parquet file or folder of raw reports, for enrich and alerts")
+    options.add_argument("--follow", action="store_true", help="keep waiting for new files")
     options.add_argument(
-        "--max-disorder-hours",
+        "--interval-seconds",
         type=int,
-        default=MAX_DISORDER_HOURS,
-        help="how far out of sending order messages may come, for hourly and episodes (default: %(default)s)",
+        default=SECONDS_BETWEEN_BATCHES,
+        help="how often to look for new files when following (default: %(default)s)",
     )
-    options.add_argument("--follow", action="store_true", help="keep waiting for new files")
 
     options = command(train)
     _add_model_options(options)

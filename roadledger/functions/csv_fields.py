@@ -13,6 +13,7 @@ CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailin
 # The types that a column can be given, narrowest first. Any text fits 'string'.
 INFERRED_TYPES = ("int", "bigint", "double", "date", "timestamp", "boolean")
 
+_INFINITIES = ("Infinity", "+Infinity", "-Infinity", "Inf", "+Inf", "-Inf")
 # A quote that opens a field, and all up to the quote that closes it or the end of the line.
 _QUOTED_FIELD = r'"(?<![^,]")[^"]*+(?:""[^"]*+)*+"?'
 
@@ -33,14 +34,13 @@ def _type_set(*types: str) -> int:
     return sum(1 << INFERRED_TYPES.index(name) for name in types)
 
 
-def fitting_types(field: str) -> Column:
-    """The types that a field fits, one bit each, so that ``bit_and`` gives those that fit a whole column."""
+def fitting_types(field: str, infinite: bool = False) -> Column:
+    """The types that a field fits, one bit each, so that ``bit_and`` gives those that fit a whole column.
+
+    With ``infinite``, the spellings of infinity are doubles too.
+    """
     text = F.col(quoted(field))
-    word = (
-        F.when(text == "NaN", _type_set("double"))
-        .when(F.lower(text).isin("true", "false"), _type_set("boolean"))
-        .otherwise(0)
-    )
+    word = F.when(F.lower(text).isin("true", "false"), _type_set("boolean")).otherwise(0)
     whole = text.try_cast("bigint")
     integer = (
         F.when(whole.between(-(2**31), 2**31 - 1), _type_set("int", "bigint", "double"))
@@ -51,7 +51,8 @@ def fitting_types(field: str) -> Column:
     time = F.when(is_date, _type_set("date", "timestamp")).otherwise(_type_set("timestamp"))
     # Words come first because their first character tells them, which spares them every pattern.
     return (
-        F.when(text >= "A", word)
+        F.when(text.isin("NaN", *(_INFINITIES if infinite else ())), _type_set("double"))
+        .when(text >= "A", word)
         .when(text.rlike(INTEGER_TEXT), integer)
         .when(text.rlike(DECIMAL_TEXT), _type_set("double"))
         .when(parse_time(field).isNotNull(), time)

@@ -63,8 +63,8 @@ def chart_series(spark: SparkSession, result_dir: str) -> DataFrame:
 def publish_charts(spark: SparkSession, result_dir: str) -> list[str]:
     """Write the charts of a result folder under ``<result_dir>/charts``, and return their names.
 
-    The tables ``series`` and ``pages`` hold all bars and all pictures. The first page of each chart, which
-    for the eight metrics is the whole of it, is also written as ``<metric>.svg``.
+    The tables ``series`` and ``pages`` hold all bars and all pictures. Each chart is also written as
+    ``<metric>.svg``, and a long one goes on in ``<metric>.2.svg`` and so on.
     """
     series, folder = chart_series(spark, result_dir), f"{result_dir}/charts"
     if series.isEmpty():
@@ -72,8 +72,10 @@ def publish_charts(spark: SparkSession, result_dir: str) -> list[str]:
         return []
     write_table(series, folder, "series")
     write_table(bar_charts(series), folder, "pages")
-    files, first_pages = Files(spark), read_table(spark, folder, "pages").where("page = 1").collect()
-    for page in first_pages:
-        files.create(f"{folder}/{page.metric}.svg", page.svg, overwrite=True)
-    logger.info("charted %d datasets in %s", len(first_pages), folder)
-    return sorted(page.metric for page in first_pages)
+    files, charted = Files(spark), set()
+    for page in read_table(spark, folder, "pages").toLocalIterator():
+        name = page.metric if page.page == 1 else f"{page.metric}.{page.page}"
+        files.create(f"{folder}/{name}.svg", page.svg, overwrite=True)
+        charted.add(page.metric)
+    logger.info("charted %d datasets in %s", len(charted), folder)
+    return sorted(charted)

@@ -3,18 +3,12 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from roadledger.operators.cleaning import MissingColumnsError
-from roadledger.sources.csv_reports import (
-    CsvFile,
-    Delivery,
-    choose_source,
-    missing_headers,
-    read_inferred,
-    read_reports,
-)
+from roadledger.sources.csv_reports import CsvFile, Delivery, choose_source, header_names, missing_headers, read_reports
 
 logger = logging.getLogger(__name__)
 
@@ -27,32 +21,54 @@ class CsvInput:
 
     :param file_name: the file expected in ``folder``.
     :param fallback_folder: the folder to read if that file is missing or has zero bytes; by default, the
-        other files of ``folder``.
-    :param infer_types: infer the column types, in an extra scan, instead of declaring them.
+        other CSV files at any depth of ``folder``.
+    :param infer_types: whether a job that keeps the extra columns infers their types, or leaves them text.
     :param multi_line: allow line breaks inside quoted fields. Spark cannot split such files.
     """
 
     folder: str
     file_name: str = DEFAULT_INPUT_FILE
     fallback_folder: str | None = None
-    infer_types: bool = False
+    infer_types: bool = True
     multi_line: bool = False
 
     def choose_files(self, spark: SparkSession, required: Sequence[str]) -> list[CsvFile]:
-        """The files to read. Fails if there are none, or if one lacks any of the ``required`` columns."""
+        """The files to read. Fails if there are none, or if one lacks any of the ``required`` columns.
+
+        A file of the fallback that has none of them is about something else, and is logged and skipped.
+        """
         primary, fallback = f"{self.folder}/{self.file_name}", self.fallback_folder or self.folder
-        kind, files = choose_source(spark, Delivery(self.folder, [primary], fallback))
+        kind, found = choose_source(spark, Delivery(self.folder, [primary], fallback))
+        files = []
+        for file in found:
+            if not (missing := missing_headers(file.header, required)):
+                files.append(file)
+            elif kind == "fallback" and len(missing) == len(required):
+                logger.warning("skipped %s: it has none of the required columns", file.path)
+            else:
+                raise MissingColumnsError(f"{file.path} lacks required columns: {', '.join(missing)}")
         if not files:
             raise FileNotFoundError(f"no CSV data in {primary} or {fallback}")
         logger.info("reading the %s source", kind)
-        for file in files:
-            if missing := missing_headers(file.header, required):
-                raise MissingColumnsError(f"{file.path} lacks required columns: {', '.join(missing)}")
         return files
 
     def read(self, spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
-        """The raw reports of the chosen files."""
-        multi_line = str(self.multi_line).lower()
-        if self.infer_types:
-            return read_inferred(spark, [file.path for file in files], multiLine=multi_line)
-        return read_reports(spark, files, multiLine=multi_line)
+        """The raw reports of the chosen files, with all extra columns as text."""
+        return read_reports(spark, files, multiLine=str(self.multi_line).lower())
+
+
+class RunSummary(NamedTuple):
+    """What a run read."""
+
+    input_files: int
+    input_columns: int
+    input_rows: int
+    clean_rows: int
+
+
+def report_run(files: Sequence[CsvFile], input_rows: int, clean_rows: int) -> RunSummary:
+    """Log and return the summary of a run."""
+    columns = {name for file in files for name in header_names(file.header)}
+    summary = RunSummary(len(files), len(columns), input_rows, clean_rows)
+    logger.info("%d input files, %d input columns, %d input rows, %d clean rows", *summary)
+    return summary

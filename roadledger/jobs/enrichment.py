@@ -2,15 +2,23 @@
 
 from pyspark.sql import SparkSession
 
-from roadledger.jobs.csv_input import CsvInput
+from roadledger.jobs.csv_input import CsvInput, report_run
 from roadledger.operators.enrichment import Enriched, enrich_reports
 from roadledger.schema import CLEANING_INPUTS
+from roadledger.scratch import stored
+from roadledger.sources.csv_reports import with_typed_extras
 from roadledger.sources.enriched_table import publish_enriched
 
 
 def run_enrichment(
     spark: SparkSession, source: CsvInput, output_dir: str, strict: bool = False, exact: bool = False
 ) -> Enriched:
-    """Clean, fill and enrich one delivery, and replace the enriched table in ``output_dir`` with it."""
-    enriched = enrich_reports(source.read(spark, source.choose_files(spark, CLEANING_INPUTS)), strict, exact)
+    """Clean, fill and enrich one delivery, and replace the enriched table in ``output_dir`` with it.
+
+    The CSV is parsed once. The passes for the types and the medians then read only the columns that they need.
+    """
+    files = source.choose_files(spark, CLEANING_INPUTS)
+    raw, input_rows = stored(source.read(spark, files))
+    enriched = enrich_reports(with_typed_extras(raw) if source.infer_types else raw, strict, exact)
+    report_run(files, input_rows, enriched.clean_rows)
     return enriched._replace(reports=publish_enriched(enriched.reports, output_dir))

@@ -2,17 +2,19 @@
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadledger.jobs.csv_input import CsvInput
+from roadledger.jobs.csv_input import CsvInput, RunSummary, report_run
 from roadledger.operators.cleaning import fail_on_malformed_times, has_values, require_columns, standardize_reports
 from roadledger.operators.metrics import BY_YEAR, count_metrics
 from roadledger.schema import METRIC_INPUTS, REQUIRED_VALUES
 from roadledger.scratch import checkpointed_with_totals
-from roadledger.sources.csv_reports import CsvFile, Delivery, choose_source, header_names, missing_headers, read_reports
+from roadledger.session import concurrently
+from roadledger.sources.csv_reports import Delivery, choose_source, missing_headers, read_reports
 from roadledger.sources.metric_store import publish_metrics
 
 logger = logging.getLogger(__name__)
@@ -26,15 +28,6 @@ class Tally(NamedTuple):
     clean_rows: int
 
 
-class RunSummary(NamedTuple):
-    """What a run read."""
-
-    input_files: int
-    input_columns: int
-    input_rows: int
-    clean_rows: int
-
-
 def tally_reports(raw: DataFrame, strict: bool = False) -> Tally:
     """Count all metrics, the input rows and the clean rows in one scan of five columns.
 
@@ -59,31 +52,24 @@ def publish_report_metrics(raw: DataFrame, output_dir: str, strict: bool = False
     return tally
 
 
-def _summary(files: Sequence[CsvFile], tally: Tally) -> RunSummary:
-    columns = {name for file in files for name in header_names(file.header)}
-    summary = RunSummary(len(files), len(columns), tally.input_rows, tally.clean_rows)
-    logger.info("%d input files, %d input columns, %d input rows, %d clean rows", *summary)
-    return summary
-
-
 def run_metrics(spark: SparkSession, source: CsvInput, output_dir: str, strict: bool = False) -> RunSummary:
     """Publish the metrics of one delivery. A file that lacks a required column fails the run.
 
     :param strict: fail on a malformed time instead of reading it as null.
     """
     files = source.choose_files(spark, METRIC_INPUTS)
-    return _summary(files, publish_report_metrics(source.read(spark, files), output_dir, strict))
+    tally = publish_report_metrics(source.read(spark, files), output_dir, strict)
+    return report_run(files, tally.input_rows, tally.clean_rows)
 
 
 def run_deliveries(spark: SparkSession, deliveries: Sequence[Delivery], output_dir: str) -> RunSummary:
     """Publish the metrics of many deliveries together. Faulty deliveries and files are logged, not fatal."""
     files = []
-    for delivery in deliveries:
-        source = choose_source(spark, delivery)
+    for delivery, source in zip(deliveries, concurrently(spark, partial(choose_source, spark), deliveries)):
         logger.log(logging.INFO if source.files else logging.WARNING, "source of %s: %s", delivery.name, source.kind)
         files += source.files
     for file in files:
         if missing := missing_headers(file.header):
             logger.warning("%s lacks required columns: %s", file.path, ", ".join(missing))
-    raw = read_reports(spark, files, recursiveFileLookup="true")
-    return _summary(files, publish_report_metrics(raw, output_dir))
+    tally = publish_report_metrics(read_reports(spark, files, recursiveFileLookup="true"), output_dir)
+    return report_run(files, tally.input_rows, tally.clean_rows)

@@ -35,18 +35,18 @@ class MetricRefresher:
 
         Messages that were applied before, or are older than one that was, therefore change nothing.
         """
-        counts, load = self._current_counts(), self.counts.next_number()
+        counts, load = self._current_counts(), self.counts.next_number() - 1
         self.reports.apply(messages, load)
         ids = lookup_side(messages.select("id").distinct())
         before = self.reports.read(load - 1, ids).withColumn("sign", F.lit(-1))
         after = self.reports.read_changed(load, ids).withColumn("sign", F.lit(1))
         differences = count_metrics(clean_reports(before.unionByName(after)), weight="sign")
         merged = counts.unionByName(differences).groupBy("metric", "metric_key").agg(*sums("total_accidents"))
-        self.counts.write(merged.where("total_accidents <> 0"), load)
+        self.counts.write(merged.where("total_accidents <> 0"), load + 1)
         self.publish()
 
     def _current_counts(self) -> DataFrame:
-        """The counts after the last complete load. The snapshot is counted on the first call ever."""
-        if not self.counts.numbers():
+        """The counts after the last complete load. The first call ever counts the snapshot, as batch 0."""
+        if self.counts.next_number() == 0:
             self.counts.write(count_metrics(clean_reports(self.reports.snapshot)), 0)
-        return self.counts.read(self.counts.numbers()[-1:]).drop("batch")
+        return self.counts.read([self.counts.next_number() - 1]).drop("batch")

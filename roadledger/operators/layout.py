@@ -2,10 +2,13 @@
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadledger.scratch import checkpointed_with_totals
+
 MIN_PARTITIONS = 16
 
 
@@ -27,6 +30,11 @@ def clustered(df: DataFrame, keys: Sequence[str], then_by: Sequence[str] = ()) -
     return df.hint("rebalance", *keys).sortWithinPartitions(*keys, *then_by)
 
 
+def clustered_by_day(df: DataFrame, time: str) -> DataFrame:
+    """Bring the rows of each day together, in order of ``time``."""
+    return clustered(df.withColumn("_day", F.to_date(time)), ["_day"], then_by=[time]).drop("_day")
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Cache a table for the length of a block, and release it even if the block fails."""
@@ -37,11 +45,17 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-def table_shape(df: DataFrame) -> DataFrame:
-    """One row: ``row_count``, ``column_count`` and ``partition_count``, the partitions that hold rows."""
-    sizes = df.select(F.spark_partition_id().alias("partition")).groupBy("partition").count()
-    return sizes.selectExpr(
-        "coalesce(sum(count), 0) AS row_count",
-        f"{len(df.columns)} AS column_count",
-        "int(count(*)) AS partition_count",
-    )
+class Shape(NamedTuple):
+    """A table's size. ``partitions`` counts those that hold rows."""
+
+    rows: int
+    columns: int
+    partitions: int
+
+
+def loaded_with_shape(df: DataFrame) -> tuple[DataFrame, Shape]:
+    """Compute a table once, keeping its partitions, and measure it in that same pass."""
+    # The lower 33 bits of this id number the rows within their partition.
+    marked = df.withColumn("_opens_partition", F.expr(f"monotonically_increasing_id() % {1 << 33} = 0"))
+    loaded, totals = checkpointed_with_totals(marked, partitions=F.count_if("_opens_partition"))
+    return loaded.drop("_opens_partition"), Shape(totals["rows"], len(df.columns), totals["partitions"])

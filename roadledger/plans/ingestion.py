@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadledger.jobs.csv_input import DEFAULT_INPUT_FILE, CsvInput
+from roadledger.jobs.enrichment import run_enrichment
 from roadledger.jobs.metrics import run_deliveries, run_metrics
 from roadledger.operators.csv_checks import infer_column_types, judge_lines, profile_files
-from roadledger.operators.layout import session_partitions, spread, table_shape
+from roadledger.operators.layout import loaded_with_shape, session_partitions, spread
 from roadledger.plans import sql
-from roadledger.plans.inputs import raw_accidents
+from roadledger.plans.inputs import archived_deliveries, raw_accidents
 from roadledger.schema import REPORT_COLUMNS
 from roadledger.scratch import scratch_folder
 from roadledger.session import listing_table
-from roadledger.sources.csv_archive import RestoredArchive, read_archive, restore_archive
+from roadledger.sources.csv_archive import RestoredArchive, restore_archive
 from roadledger.sources.csv_reports import (
     CsvFile,
     admit_alike,
@@ -32,6 +33,7 @@ from roadledger.streaming.replay import MIN_WAVES, land_in_waves
 
 logger = logging.getLogger(__name__)
 
+_NUMERIC_EXTRAS = ("start_lat", "start_lng", "distance_mi", "lanes_blocked", "traffic_volume", "zipcode")
 _HEADERS = (
     "ID,Severity,Start_Time,End_Time,State,City,County,Weather_Condition,Temperature(F),Humidity(%),Pressure(in),"
     "Visibility(mi),Wind_Speed(mph),Precipitation(in),Sunrise_Sunset,Civil_Twilight,Nautical_Twilight"
@@ -42,7 +44,7 @@ _SEVERITY = sql.each(f"CASE WHEN {_INTEGER} THEN try_cast(@ AS INT) END", ("seve
 _FIELDS = r"""[nullif(CASE WHEN field LIKE '"%' THEN replace(regexp_extract(field, '^"((?:[^"]|"")*)', 1), '""', '"')
                            ELSE field END, '')
                FOR field IN regexp_extract_all(',' || line_text, ',("(?:[^"]|"")*"?|[^,]*)', 1)]"""
-_RECORDS = f"""
+ARCHIVED_RECORDS = f"""
 files AS (SELECT *, string_split(header_line, ',') AS names FROM csv_files),
 lines AS (SELECT *, {_FIELDS} AS fields FROM csv_lines JOIN files USING (file_id) WHERE header_line IS NOT NULL),
 records AS (SELECT * FROM lines WHERE trim(line_text, ' ') <> ''),
@@ -59,7 +61,7 @@ chosen AS (
 
 
 def _restored(spark: SparkSession, data_dir: str) -> RestoredArchive:
-    return restore_archive(read_archive(spark, data_dir), f"{scratch_folder(spark, 'deliveries')}/files")
+    return restore_archive(archived_deliveries(spark, data_dir), f"{scratch_folder(spark, 'deliveries')}/files")
 
 
 def _row_counts(restored: RestoredArchive, files: list[CsvFile]) -> DataFrame:
@@ -78,6 +80,19 @@ _WITHOUT_EMPTY_TEXT = f"""(SELECT * REPLACE ({sql.each("nullif(@, '') AS @", ("i
 CSV_METRICS_SQL = f"WITH clean AS ({sql.cleaned(_WITHOUT_EMPTY_TEXT)}) {sql.PUBLISHED_METRICS}"
 
 
+def csv_to_enriched_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the snapshot as CSV, run the enrichment job on it, and return the extra columns that it typed and filled.
+
+    An extra column that turned out not to be numeric is null throughout.
+    """
+    folder = scratch_folder(spark, "csv-enrichment")
+    write_reports(raw_accidents(spark, data_dir), f"{folder}/input/{DEFAULT_INPUT_FILE}")
+    table = run_enrichment(spark, CsvInput(f"{folder}/input", multi_line=True), f"{folder}/tables").reports
+    numeric = {name for name, kind in table.dtypes if kind in ("bigint", "double")}
+    extras = [f"double({name if name in numeric else 'NULL'}) AS {name}" for name in _NUMERIC_EXTRAS]
+    return table.selectExpr("id", "start_time", "state", "city", *extras, "description")
+
+
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the report columns as CSV and read them back with inferred types."""
     path = f"{scratch_folder(spark, 'csv-export')}/{DEFAULT_INPUT_FILE}"
@@ -98,14 +113,15 @@ def csv_deliveries_to_metric_store(spark: SparkSession, data_dir: str) -> DataFr
 
 
 DELIVERY_METRICS_SQL = f"""
-WITH {_RECORDS}, clean AS ({sql.cleaned("typed SEMI JOIN chosen USING (file_id)")}) {sql.PUBLISHED_METRICS}"""
+WITH {ARCHIVED_RECORDS}, clean AS ({sql.cleaned("typed SEMI JOIN chosen USING (file_id)")}) {sql.PUBLISHED_METRICS}"""
 
 
 def csv_ingest(spark: SparkSession, data_dir: str, partitions: int | None = None) -> DataFrame:
-    """Restore every archived file and read them all as one typed table, whose shape is logged."""
+    """Restore every archived file and read them all, once, as one typed table whose shape is logged."""
     restored = _restored(spark, data_dir)
-    reports = spread(restored.read(describe_files(spark, map(restored.path, restored.files))), partitions)
-    logger.info("%d rows, %d columns, %d partitions", *table_shape(reports).first())
+    files = describe_files(spark, map(restored.path, restored.files))
+    reports, shape = loaded_with_shape(spread(restored.read(files), partitions))
+    logger.info("%d rows, %d columns, %d partitions", *shape)
     return reports
 
 
@@ -114,7 +130,7 @@ def evenly_spread_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_ingest(spark, data_dir, session_partitions(spark))
 
 
-CSV_REPORTS_SQL = f"WITH {_RECORDS} SELECT * FROM typed"
+CSV_REPORTS_SQL = f"WITH {ARCHIVED_RECORDS} SELECT * FROM typed"
 
 
 def source_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +139,7 @@ def source_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     sources = {delivery.name: choose_source(spark, delivery) for delivery in restored.deliveries()}
     choices = listing_table(
         spark,
-        [(name, source.kind, [restored.file_id(file) for file in source.files]) for name, source in sources.items()],
+        [(name, source.kind, list({*map(restored.file_id, source.files)})) for name, source in sources.items()],
         "delivery string, source string, file_ids array<bigint>",
     )
     rows = _row_counts(restored, [file for source in sources.values() for file in source.files])
@@ -136,7 +152,7 @@ def source_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SOURCE_CHOICE_SQL = f"""
-WITH {_RECORDS}
+WITH {ARCHIVED_RECORDS}
 SELECT deliveries.delivery,
        CASE bool_or(chosen.is_primary) WHEN true THEN 'primary' WHEN false THEN 'fallback' ELSE 'none' END AS source,
        count(DISTINCT chosen.file_id) AS file_count, count(line_id) AS row_count
@@ -152,7 +168,7 @@ def csv_directory_scan(spark: SparkSession, data_dir: str, strict: bool = False)
     for delivery in restored.deliveries():
         files = sorted(list_files(spark, delivery.fallback_folder), key=restored.file_id)
         statuses = admit_alike(files, strict)
-        verdicts += [(delivery.name, restored.file_id(file), status) for file, status in statuses.items()]
+        verdicts += {(delivery.name, restored.file_id(file), status) for file, status in statuses.items()}
         admitted += [file for file, status in statuses.items() if status == "read"]
     return (
         listing_table(spark, verdicts, "delivery string, file_id bigint, status string")
@@ -163,7 +179,7 @@ def csv_directory_scan(spark: SparkSession, data_dir: str, strict: bool = False)
 
 
 FOLDER_SCAN_SQL = f"""
-WITH {_RECORDS},
+WITH {ARCHIVED_RECORDS},
 verdicts AS (
     SELECT delivery, file_id,
            CASE WHEN header_line IS NULL THEN 'empty'
@@ -178,11 +194,11 @@ SELECT *, (sum(row_count) OVER (PARTITION BY delivery))::BIGINT AS folder_rows F
 
 def input_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shape of every archived file, with its ragged lines and missing required columns."""
-    return profile_files(*read_archive(spark, data_dir))
+    return profile_files(*archived_deliveries(spark, data_dir))
 
 
 FILE_PROFILE_SQL = f"""
-WITH {_RECORDS}
+WITH {ARCHIVED_RECORDS}
 SELECT file_id, coalesce(len(names), 0)::INT AS column_count,
        (SELECT count(*) FROM records WHERE file_id = files.file_id) AS row_count,
        (SELECT count(*) FROM csv_lines
@@ -196,11 +212,11 @@ FROM files"""
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that inference would give each column of each archived file."""
-    return infer_column_types(*read_archive(spark, data_dir))
+    return infer_column_types(*archived_deliveries(spark, data_dir))
 
 
 INFERRED_TYPES_SQL = rf"""
-WITH {_RECORDS},
+WITH {ARCHIVED_RECORDS},
 columns AS (SELECT file_id, generate_subscripts(names, 1)::INT AS position, unnest(names) AS column_name FROM files),
 cells AS (SELECT file_id, generate_subscripts(fields, 1)::INT AS position, unnest(fields) AS cell FROM lines),
 fits AS (
@@ -220,12 +236,12 @@ FROM columns LEFT JOIN fits USING (file_id, position) GROUP BY ALL"""
 
 def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the good archived lines as a typed table, and return the bad ones from their quarantine."""
-    judged = judge_lines(*read_archive(spark, data_dir))
+    judged = judge_lines(*archived_deliveries(spark, data_dir))
     return sort_out_lines(judged, f"{scratch_folder(spark, 'quarantine')}/lines").quarantined
 
 
 QUARANTINED_LINES_SQL = f"""
-WITH {_RECORDS}
+WITH {ARCHIVED_RECORDS}
 SELECT line_id, file_id,
        CASE WHEN line_text = header_line THEN 'stray_header'
             WHEN len(fields) <> len(names) THEN 'field_count'
@@ -249,5 +265,5 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LANDED_REPORTS_SQL = f"""
-WITH {_RECORDS}
+WITH {ARCHIVED_RECORDS}
 SELECT file_id, id, severity, start_time, state, city, weather_condition FROM ({sql.cleaned("typed")})"""

@@ -1,13 +1,19 @@
-"""The inputs that the named queries share."""
+"""The inputs that the named queries share.
+
+A named query is an entry point, so opening its input puts the session on UTC, the zone of all report times.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from roadledger.operators.cleaning import clean_reports
+from roadledger.session import use_utc
+from roadledger.sources.csv_archive import Archive, read_archive
 from roadledger.sources.tables import read_table
 
 
 def raw_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot of accident reports as it was delivered."""
+    use_utc(spark)
     return read_table(spark, data_dir, "accidents")
 
 
@@ -18,4 +24,11 @@ def clean_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def accident_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that were sent after the snapshot."""
+    use_utc(spark)
     return read_table(spark, data_dir, "accident_feed")
+
+
+def archived_deliveries(spark: SparkSession, data_dir: str) -> Archive:
+    """The CSV files of past deliveries and their lines."""
+    use_utc(spark)
+    return read_archive(spark, data_dir)

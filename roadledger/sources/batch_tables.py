@@ -1,88 +1,157 @@
-"""Parquet tables that are written in numbered batches, by loads or by streams.
+"""Parquet tables that are written in batches numbered from 0, by loads or by streams.
 
-A batch counts only once Spark has marked it complete, and writing a number again replaces that batch. So a
-writer that stops leaves the table readable, and one that repeats itself doubles nothing. There is one
+A batch counts only once Spark has marked it complete, and writing the last number again replaces that batch. So
+a writer that stops leaves the table readable, and one that repeats itself doubles nothing. There is one
 writer at a time.
 """
 
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Sequence
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from roadledger.operators.feed import latest_per_key
 from roadledger.sources.files import Files, without_globbing
 from roadledger.sources.tables import MARK_WHEN_COMPLETE
 
-BATCHES_PER_REWRITE = 16
+# The most folders that a read of a growing table opens.
+MAX_SEGMENTS = 8
+# An older segment is rewritten only together with newer ones that amount to this share of its size.
+REWRITE_SHARE = 0.5
+
+_FIRST_BATCH = "_FIRST_BATCH"
 
 
 class BatchLog:
-    """A table that is the union of its batches, which lie in ``<path>/batch=<number>``."""
+    """Consecutive batches, which lie in ``<path>/batch=<number>``."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
 
-    def numbers(self) -> list[int]:
-        """The complete batches, in order."""
-        markers = Files(self.spark).matching(self.path, "batch=*/_SUCCESS")
-        return sorted(int(marker.path.removesuffix("/_SUCCESS").rpartition("=")[2]) for marker in markers)
+    def folder(self, number: int) -> str:
+        return f"{self.path}/batch={number}"
 
     def next_number(self) -> int:
-        """The number after the last complete batch."""
-        return max(self.numbers(), default=-1) + 1
+        """The number after the last complete batch. It is found by bisection, as a listing would keep growing."""
+        files, beyond = Files(self.spark), 1
+
+        def is_missing(number: int) -> bool:
+            return not files.exists(f"{self.folder(number)}/_SUCCESS")
+
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2, key=is_missing)
 
     def write(self, rows: DataFrame, number: int) -> None:
         """Store rows as the batch ``number``, in place of any earlier attempt at it."""
-        rows.write.options(**MARK_WHEN_COMPLETE).parquet(f"{self.path}/batch={number}", mode="overwrite")
+        rows.write.options(**MARK_WHEN_COMPLETE).parquet(self.folder(number), mode="overwrite")
 
     def read(self, numbers: Sequence[int] | None = None) -> DataFrame:
         """The rows of some batches, by default all complete ones, with their number as ``batch``."""
-        numbers = self.numbers() if numbers is None else numbers
+        numbers = range(self.next_number()) if numbers is None else numbers
         if not numbers:
             raise FileNotFoundError(f"no complete batch in {self.path}")
-        folders = [without_globbing(f"{self.path}/batch={number}") for number in numbers]
+        folders = [without_globbing(self.folder(number)) for number in numbers]
         return self.spark.read.option("basePath", self.path).parquet(*folders)
 
 
+class Segment(NamedTuple):
+    """A folder with the rows of the batches ``first`` to ``last``."""
+
+    first: int
+    last: int
+    folder: str
+
+
+class GrowingTable:
+    """The union of any number of batches, which is always read from at most ``MAX_SEGMENTS`` folders.
+
+    Once there are more, the newest are merged into ``<path>/merged/<last batch>``. A large old segment is left
+    alone until the newer ones reach ``REWRITE_SHARE`` of it, so small batches never cause a full rewrite.
+
+    :param compact: what to do to rows while they are merged, such as summing or sorting them. The rows come
+        with their ``batch``, which may be kept or dropped.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, compact: Callable[[DataFrame], DataFrame]):
+        self.log = BatchLog(spark, path)
+        self.compact = compact
+        self._files = Files(spark)
+
+    def write(self, rows: DataFrame, number: int) -> None:
+        """Store rows as the batch ``number``, and merge segments if there are too many."""
+        self.log.write(rows, number)
+        if number >= MAX_SEGMENTS and len(segments := self.segments(number)) > MAX_SEGMENTS:
+            merging, folder = self._newest_worth_merging(segments), self._merged_folder(number)
+            self.compact(self._read(merging)).write.parquet(folder, mode="overwrite")
+            self._files.create(f"{folder}/{_FIRST_BATCH}", str(merging[0].first))
+
+    def segments(self, until: int | None = None) -> list[Segment]:
+        """The folders that make up the table as of the batch ``until``, oldest first."""
+        segments, last = [], self.log.next_number() - 1
+        last = last if until is None else min(last, until)
+        while last >= 0:
+            marker = f"{self._merged_folder(last)}/{_FIRST_BATCH}"
+            if self._files.exists(marker) and (first := self._files.first_line(marker)):
+                segments.append(Segment(int(first), last, self._merged_folder(last)))
+            else:
+                segments.append(Segment(last, last, self.log.folder(last)))
+            last = segments[-1].first - 1
+        return segments[::-1]
+
+    def read(self, until: int | None = None) -> DataFrame:
+        """All rows as of the batch ``until``, with their ``batch`` where merging has kept it."""
+        if not (segments := self.segments(until)):
+            raise FileNotFoundError(f"no complete batch in {self.log.path}")
+        return self._read(segments)
+
+    def _merged_folder(self, last: int) -> str:
+        return f"{self.log.path}/merged/{last}"
+
+    def _read(self, segments: Sequence[Segment]) -> DataFrame:
+        scans = []
+        if single := [segment.last for segment in segments if segment.first == segment.last]:
+            scans.append(self.log.read(single))
+        if merged := [without_globbing(segment.folder) for segment in segments if segment.first < segment.last]:
+            scans.append(self.log.spark.read.parquet(*merged))
+        return reduce(lambda table, scan: table.unionByName(scan, allowMissingColumns=True), scans)
+
+    def _newest_worth_merging(self, segments: list[Segment]) -> list[Segment]:
+        sizes = [sum(entry.size for entry in self._files.entries(segment.folder)) for segment in segments]
+        oldest = MAX_SEGMENTS - 1
+        while oldest > 0 and sum(sizes[oldest:]) >= REWRITE_SHARE * sizes[oldest - 1]:
+            oldest -= 1
+        return segments[oldest:]
+
+
 class UpsertTable:
     """A table with one row per key: the highest by ``version``, which by default is the last written.
 
-    A batch holds only the rows that it changes, so its cost does not grow with the table. Every sixteenth
-    holds the whole table, which keeps reads short; the batches before it are not read any more.
+    A batch holds only the rows that it changes, so its cost does not grow with the table.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], version: Sequence[str] = ("batch",)):
-        self.log = BatchLog(spark, path)
         self.keys = keys
-        self.version = version
+        self.batches = GrowingTable(spark, path, lambda rows: latest_per_key(rows, keys, version))
 
-    def upsert(self, rows: DataFrame, number: int) -> None:
-        """Store rows, at most one per key, as the batch ``number``."""
-        if number % BATCHES_PER_REWRITE == 0 and (earlier := self._needed(until=number - 1)):
-            history = self.log.read(earlier).unionByName(rows.withColumn("batch", F.lit(number)))
-            rows = latest_per_key(history, self.keys, self.version).drop("batch")
-        self.log.write(rows, number)
+    def upsert(self, rows: DataFrame, number: int | None = None) -> None:
+        """Store rows, at most one per key, as the batch ``number``, which by default is the next."""
+        self.batches.write(rows, self.batches.log.next_number() if number is None else number)
 
     def is_written(self, until: int | None = None) -> bool:
         """Whether the table had a complete batch as of the batch ``until``."""
-        return bool(self._needed(until))
+        return bool(self.batches.segments(until))
 
     def versions(self, until: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """Every key's row as of the batch ``until``, and a few superseded ones; only keys ``among`` those given."""
-        rows = self.log.read(self._needed(until))
+        rows = self.batches.read(until)
         return rows if among is None else rows.join(among, list(self.keys), "left_semi")
 
     def read(self, until: int | None = None, among: DataFrame | None = None) -> DataFrame:
-        """Like ``versions``, without the superseded rows. A single batch has none, and needs no shuffle."""
-        numbers = self._needed(until)
-        rows = self.versions(max(numbers, default=until), among)
-        if len(numbers) > 1:
-            rows = latest_per_key(rows, self.keys, self.version)
-        return rows.drop("batch")
-
-    def _needed(self, until: int | None) -> list[int]:
-        numbers = [number for number in self.log.numbers() if until is None or number <= until]
-        whole = max((number for number in numbers if number % BATCHES_PER_REWRITE == 0), default=0)
-        return [number for number in numbers if number >= whole]
+        """Like ``versions``, without the superseded rows. A single segment has none, and needs no shuffle."""
+        segments = self.batches.segments(until)
+        rows = self.versions(segments[-1].last if segments else until, among)
+        return (self.batches.compact(rows) if len(segments) > 1 else rows).drop("batch")

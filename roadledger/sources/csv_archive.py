@@ -67,8 +67,8 @@ class RestoredArchive:
 
     @staticmethod
     def file_id(file: CsvFile) -> int:
-        """The id that a restored file has in the archive."""
-        return int(file.path.rpartition("=")[2])
+        """The id of the archived file that this is a part of."""
+        return int(file.path.rpartition("/file_id=")[2].partition("/")[0])
 
     def deliveries(self) -> list[Delivery]:
         """The restored deliveries, as the main job takes them."""
@@ -78,6 +78,15 @@ class RestoredArchive:
                 primaries[file.delivery].append(self.path(file))
         return [Delivery(name, paths, self.folder(name, is_primary=False)) for name, paths in primaries.items()]
 
+    def move_to_tree(self, folder: str) -> None:
+        """Move the files to ``<folder>/delivery-<n>/<file_id>.csv``. One of several parts stays a folder."""
+        storage = Files(self.spark)
+        for file in self.files:
+            delivery_folder = f"{folder}/delivery-{self.delivery_numbers[file.delivery]}"
+            storage.make_folder(delivery_folder)
+            first, *others = storage.walk(self.path(file))
+            storage.move(self.path(file) if others else first.path, f"{delivery_folder}/{file.file_id}.csv")
+
     def read(self, files: list[CsvFile]) -> DataFrame:
         """``file_id`` and the report columns of some of the restored files."""
         reports = read_reports(self.spark, files, basePath=self.root)

@@ -4,12 +4,12 @@ Spark's reader matches columns by position, which silently mixes up files whose
 header of each file is read first, files with the same header are scanned together, and the scans are
 united by column name.
 
-A *file* here is either a plain file or, as Spark writes large ones, a folder of parts that each begin with
-the header.
+A folder stands for all files below it, at any depth, such as the parts in which Spark writes a large file.
 """
 
 import csv
 import logging
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
@@ -17,12 +17,15 @@ from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from roadledger.functions.csv_fields import CSV_DIALECT
+from roadledger.functions.csv_fields import CSV_DIALECT, first_fitting_type, fitting_types
 from roadledger.functions.numbers import parse_field
+from roadledger.functions.quoting import quoted
+from roadledger.functions.times import parse_time
 from roadledger.schema import HEADER_OF, METRIC_INPUTS, REPORT_COLUMNS, REPORT_FIELDS
-from roadledger.session import concurrently, use_utc
+from roadledger.session import concurrently
 from roadledger.sources.files import Entry, Files, first_lines_in_tasks, without_globbing
 
 logger = logging.getLogger(__name__)
@@ -31,6 +34,8 @@ logger = logging.getLogger(__name__)
 HEADERS_WITHOUT_A_JOB = 500
 
 _COLUMN_OF = {field.header: field.name for field in REPORT_FIELDS}
+# A CSV file or a part that Spark has written as text, either of which may be compressed.
+_CSV_NAME = re.compile(r"(.*\.csv|part-\d.*\.txt)(\.(gz|bz2|deflate|lz4|snappy|zst))?", re.IGNORECASE | re.DOTALL)
 
 
 class HeaderMismatchError(ValueError):
@@ -50,7 +55,7 @@ def missing_headers(header: str | None, columns: Sequence[str] = METRIC_INPUTS)
 
 @dataclass(frozen=True)
 class CsvFile:
-    """A file and its first line, which is None if the file is missing or has zero bytes."""
+    """A file and its first line, which is None if the file has zero bytes."""
 
     path: str
     header: str | None
@@ -71,34 +76,41 @@ class Source(NamedTuple):
     files: list[CsvFile]
 
 
-def _first_header(files: Files, entries: Iterable[Entry]) -> str | None:
-    for entry in entries:
-        if entry.is_hidden or not (entry.is_folder or entry.size):
-            continue
-        header = _first_header(files, files.entries(entry.path)) if entry.is_folder else files.first_line(entry.path)
-        if header is not None:
-            return header
-    return None
+def is_csv(entry: Entry) -> bool:
+    return bool(_CSV_NAME.fullmatch(entry.name))
 
 
-def describe_files(spark: SparkSession, paths: Iterable[str]) -> list[CsvFile]:
-    """Read the header of each of a few files that are known by name, and may be missing."""
-    files = Files(spark)
-    return concurrently(spark, lambda path: CsvFile(path, _first_header(files, files.entries(path))), paths)
+def only_csv(entries: Iterable[Entry]) -> list[Entry]:
+    """The files that are named like CSV. The others are logged."""
+    kept = []
+    for entry in entries:
+        if is_csv(entry):
+            kept.append(entry)
+        else:
+            logger.warning("skipped %s: it is not named like a CSV file", entry.path)
+    return kept
 
 
 def describe_listing(spark: SparkSession, entries: Sequence[Entry]) -> list[CsvFile]:
     """Read the header of each of any number of listed files."""
-    files, plain = Files(spark), [entry.path for entry in entries if not entry.is_folder]
-    headers = first_lines_in_tasks(spark, plain) if len(plain) > HEADERS_WITHOUT_A_JOB else {}
-    others = [entry for entry in entries if entry.path not in headers]
-    headers.update(concurrently(spark, lambda entry: (entry.path, _first_header(files, [entry])), others))
-    return [CsvFile(entry.path, headers[entry.path]) for entry in entries]
+    filled = [entry.path for entry in entries if entry.size]
+    if len(filled) > HEADERS_WITHOUT_A_JOB:
+        headers = first_lines_in_tasks(spark, filled)
+    else:
+        headers = dict(zip(filled, concurrently(spark, Files(spark).first_line, filled)))
+    return [CsvFile(entry.path, headers.get(entry.path)) for entry in entries]
+
+
+def describe_files(spark: SparkSession, paths: Iterable[str]) -> list[CsvFile]:
+    """The files at or below paths that are known to be CSV, whatever their names. A path may be missing."""
+    files = Files(spark)
+    listings = concurrently(spark, lambda path: list(files.walk(path)), paths)
+    return describe_listing(spark, [entry for listing in listings for entry in listing])
 
 
 def list_files(spark: SparkSession, folder: str) -> list[CsvFile]:
-    """The files of a folder, by name; none if the folder is missing."""
-    return describe_listing(spark, [entry for entry in Files(spark).entries(folder) if not entry.is_hidden])
+    """The CSV files below a folder, by name; none if the folder is missing."""
+    return describe_listing(spark, only_csv(Files(spark).walk(folder)))
 
 
 def choose_source(spark: SparkSession, delivery: Delivery) -> Source:
@@ -155,7 +167,6 @@ def read_reports(spark: SparkSession, files: Iterable[CsvFile], **options: str)
     Nothing is inferred, so the files are scanned once. Damaged lines are kept: empty, absent and
     ill-typed fields are null, and surplus fields are ignored. ``options`` go to Spark's CSV reader.
     """
-    use_utc(spark)
     layouts = defaultdict(list)
     for file in files:
         if file.header is not None:
@@ -166,13 +177,33 @@ def read_reports(spark: SparkSession, files: Iterable[CsvFile], **options: str)
     return _with_numbers(texts)
 
 
+def with_typed_extras(reports: DataFrame) -> DataFrame:
+    """Give the text columns beyond the report columns the narrowest type that all their values fit.
+
+    This takes one scan of those columns. The report columns are never inferred, so the same reports are clean with
+    and without it.
+    """
+    extras = [name for name, kind in reports.dtypes if name not in REPORT_COLUMNS and kind == "string"]
+    if not extras:
+        return reports
+    fits = [F.bit_and(F.when(F.isnotnull(quoted(name)), fitting_types(name, infinite=True))) for name in extras]
+    type_sets = reports.agg(*(fit.alias(f"types_{position}") for position, fit in enumerate(fits)))
+    types = type_sets.select(*map(first_fitting_type, type_sets.columns)).first()
+    return reports.withColumns(
+        {
+            name: parse_time(name) if kind == "timestamp" else F.col(quoted(name)).cast(kind)
+            for name, kind in zip(extras, types)
+        }
+    )
+
+
 def read_inferred(spark: SparkSession, paths: Sequence[str], **options: str) -> DataFrame:
-    """Read files that share a header, with types inferred from the data at the price of a second scan.
+    """Read files that share a header, with the types that Spark infers at the price of a second scan.
 
+    This is for a first look at a file. The jobs do not use it, as Spark takes a bare clock time for a timestamp.
     Report columns get their table names. One that is declared as a number stays a number, even if a stray
     word or a lack of values makes inference give up on it. A file with another header fails the job.
     """
-    use_utc(spark)
     settings = {**CSV_DIALECT, "header": "true", "inferSchema": "true", "enforceSchema": "false", **options}
     table = spark.read.options(**settings).csv([without_globbing(path) for path in paths])
     return _with_numbers(table.toDF(*[_COLUMN_OF.get(name, name) for name in table.columns]))

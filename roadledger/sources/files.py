@@ -1,7 +1,7 @@
 """File listings and small file operations on any file system that Spark can reach."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import islice
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -77,6 +77,12 @@ class Files:
         system, location = self._locate(path)
         return self._entries(system.listStatus(location)) if system.exists(location) else []
 
+    def walk(self, path: str) -> Iterator[Entry]:
+        """The files at or below a path, by name and without hidden ones."""
+        for entry in self.entries(path):
+            if not entry.is_hidden:
+                yield from self.walk(entry.path) if entry.is_folder else [entry]
+
     def matching(self, folder: str, pattern: str) -> list[Entry]:
         """The entries below a folder that match a glob pattern."""
         system, location = self._locate(f"{without_globbing(folder)}/{pattern}")

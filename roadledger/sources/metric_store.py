@@ -1,6 +1,7 @@
 """The result folder: one Parquet dataset ``<metric>.parquet`` per metric."""
 
 import logging
+import uuid
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -62,6 +63,22 @@ def publish_metrics(counts: DataFrame, root: str, metrics: Sequence[Metric] = ME
     publish_datasets(counts.sparkSession, metric_tables(counts, metrics), root)
 
 
+def swap_in_metrics(counts: DataFrame, root: str, editions: str) -> None:
+    """Like ``publish_metrics``, for a folder that is being read meanwhile.
+
+    All datasets are first written under ``editions``, on the same file system, so a failed write changes nothing in
+    ``root``. Each is then renamed into place, and the one that it replaces is kept under ``editions``.
+    """
+    files, edition = Files(counts.sparkSession), f"{editions}/{uuid.uuid4().hex}"
+    publish_metrics(counts, edition)
+    files.make_folder(root)
+    for metric in METRICS:
+        current = f"{root}/{metric.name}{_SUFFIX}"
+        if files.exists(current):
+            files.move(current, f"{edition}/replaced-{metric.name}{_SUFFIX}")
+        files.move(f"{edition}/{metric.name}{_SUFFIX}", current)
+
+
 def read_metric(spark: SparkSession, root: str, metric: Metric) -> DataFrame:
     """One published dataset."""
     schema = f"{quoted(metric.heading)} {metric.key_type}, {COUNT_HEADING} bigint"

@@ -36,7 +36,7 @@ class ReportTable:
     def apply(self, messages: DataFrame, load: int | None = None) -> None:
         """Merge a load of messages, which may overlap other loads and come in any order."""
         deciding = latest_per_key(messages.select(*MESSAGE_ORDER, "change_type", *self.snapshot.columns), ["id"])
-        self.changes.upsert(deciding, self.changes.log.next_number() if load is None else load)
+        self.changes.upsert(deciding, load)
 
     def read(self, after_load: int | None = None, ids: DataFrame | None = None) -> DataFrame:
         """The report columns and the deciding ``feed_id``, which is null for rows of the snapshot.

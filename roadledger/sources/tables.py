@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from roadledger.session import use_utc
 from roadledger.sources.files import Files, without_globbing
 
 # Writer options for tables that rely on Spark's ``_SUCCESS`` marker, which some clusters turn off.
@@ -11,11 +10,10 @@ MARK_WHEN_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """The table at a literal path. The session is put on UTC, the zone in which all report times are given.
+    """The table at a literal path.
 
     A known ``schema`` spares the job that would look for it, and also reads a table without data files.
     """
-    use_utc(spark)
     return spark.read.load(without_globbing(path), format="parquet", schema=schema)
 
 

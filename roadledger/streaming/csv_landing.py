@@ -5,40 +5,44 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from roadledger.operators.cleaning import clean_reports
+from roadledger.operators.layout import clustered_by_day
 from roadledger.schema import CLEAN_REPORT_SCHEMA
 from roadledger.session import listing_table
-from roadledger.sources.batch_tables import BatchLog
-from roadledger.sources.csv_reports import describe_listing, read_reports
-from roadledger.sources.files import Entry, without_globbing
-from roadledger.streaming.runner import batch_writer
+from roadledger.sources.batch_tables import GrowingTable
+from roadledger.sources.csv_reports import describe_listing, only_csv, read_reports
+from roadledger.sources.files import Entry
+from roadledger.streaming.runner import arriving_files, batch_writer
 
 FILES_PER_BATCH = 10_000
 
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
 
+def _report_table(spark: SparkSession, folder: str) -> GrowingTable:
+    return GrowingTable(spark, f"{folder}/reports", lambda reports: clustered_by_day(reports, "start_time"))
+
+
 def landed_reports(
     spark: SparkSession, landing: str, folder: str, schema: str = CLEAN_REPORT_SCHEMA
 ) -> DataStreamWriter:
-    """Append the clean records of every file that arrives under ``landing`` to a table, exactly once.
+    """Append the clean records of every CSV file that arrives under ``landing`` to a table, exactly once.
 
     Spark's CSV stream has one layout for all files. So the stream carries only the paths of new files, and
     each batch reads its files by their own headers. Files must be complete when they appear.
 
-    :param schema: the columns to store. Folders named ``key=value`` under ``landing`` give columns too.
+    :param schema: the columns to store, with ``start_time``. Folders named ``key=value`` give columns too.
     """
-    log, columns = BatchLog(spark, f"{folder}/reports"), StructType.fromDDL(schema)
+    table, columns = _report_table(spark, folder), StructType.fromDDL(schema)
 
     def load(arrivals: DataFrame, number: int) -> None:
-        files = describe_listing(spark, [Entry(path, False, size) for path, size in arrivals.collect()])
-        log.write(clean_reports(read_reports(spark, files, basePath=landing)).to(columns), number)
+        files = describe_listing(spark, only_csv(Entry(path, False, size) for path, size in arrivals.collect()))
+        table.write(clean_reports(read_reports(spark, files, basePath=landing)).to(columns), number)
 
-    listing = spark.readStream.options(recursiveFileLookup="true", maxFilesPerTrigger=FILES_PER_BATCH)
-    arrivals = listing.load(without_globbing(landing), format="binaryFile", schema=_FILE_LISTING)
+    arrivals = arriving_files(spark, landing, "binaryFile", _FILE_LISTING, maxFilesPerTrigger=FILES_PER_BATCH)
     return batch_writer(arrivals.select("path", "length"), folder, "append", load)
 
 
 def read_landed_reports(spark: SparkSession, folder: str, schema: str = CLEAN_REPORT_SCHEMA) -> DataFrame:
     """The records loaded so far; none before the first file has arrived."""
-    log = BatchLog(spark, f"{folder}/reports")
-    return log.read().drop("batch") if log.numbers() else listing_table(spark, [], schema)
+    table = _report_table(spark, folder)
+    return table.read().drop("batch") if table.segments() else listing_table(spark, [], schema)

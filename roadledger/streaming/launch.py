@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadledger.operators.cleaning import clean_reports
 from roadledger.operators.imputation import column_medians
-from roadledger.schema import MEASURES, MESSAGE_SCHEMA
+from roadledger.schema import MEASURES
 from roadledger.session import session_settings, use_utc
-from roadledger.sources.files import without_globbing
 from roadledger.streaming import monitoring, reports, timely
 from roadledger.streaming.csv_landing import landed_reports
-from roadledger.streaming.runner import MAX_DISORDER_HOURS, STREAM_SETTINGS, FeedJob, run_job
+from roadledger.streaming.runner import STREAM_SETTINGS, FeedJob, arriving_messages, run_job
+
+SECONDS_BETWEEN_BATCHES = 60
 
 
 def enrichment_from(history: DataFrame) -> FeedJob:
@@ -24,24 +25,23 @@ def alerts_against(history: DataFrame) -> FeedJob:
     return partial(monitoring.surge_alerts, baselines=monitoring.state_baselines(clean_reports(history)))
 
 
-_JOBS_IN_ANY_ORDER = {
+_JOBS = {
     "latest": reports.latest_reports,
     "metrics": monitoring.live_metrics,
     "health": monitoring.feed_health,
+    "hourly": timely.hourly_counts,
+    "episodes": timely.city_episodes,
 }
-_JOBS_IN_SENDING_ORDER = {"hourly": timely.hourly_counts, "episodes": timely.city_episodes}
 _JOBS_WITH_HISTORY = {"enrich": enrichment_from, "alerts": alerts_against}
-STREAM_JOBS = ("csv", *_JOBS_IN_ANY_ORDER, *_JOBS_IN_SENDING_ORDER, *_JOBS_WITH_HISTORY)
+STREAM_JOBS = ("csv", *_JOBS, *_JOBS_WITH_HISTORY)
 
 
-def _feed_job(name: str, history: DataFrame | None, max_disorder_hours: int) -> FeedJob:
-    if name in _JOBS_IN_SENDING_ORDER:
-        return partial(_JOBS_IN_SENDING_ORDER[name], max_disorder_hours=max_disorder_hours)
+def _feed_job(name: str, history: DataFrame | None) -> FeedJob:
     if name in _JOBS_WITH_HISTORY:
         if history is None:
             raise ValueError(f"the {name} stream needs the stored history")
         return _JOBS_WITH_HISTORY[name](history)
-    return _JOBS_IN_ANY_ORDER[name]
+    return _JOBS[name]
 
 
 def run_stream(
@@ -51,21 +51,19 @@ def run_stream(
     folder: str,
     *,
     history: DataFrame | None = None,
-    max_disorder_hours: int = MAX_DISORDER_HOURS,
     follow: bool = False,
+    interval_seconds: int = SECONDS_BETWEEN_BATCHES,
 ) -> None:
     """Process what has arrived in ``landing``: CSV files for the job 'csv', else Parquet files of messages.
 
     :param folder: where the job keeps its progress and results. The same folder resumes the same job.
     :param history: the raw snapshot, for the jobs that compare with it or fill from it.
-    :param max_disorder_hours: how far out of sending order a message may be, for the jobs that need order.
-    :param follow: keep waiting for new files instead of stopping once all are processed.
+    :param follow: look for new files every ``interval_seconds`` instead of stopping once all are processed.
     """
     use_utc(spark)
     with session_settings(spark, STREAM_SETTINGS):
         if name == "csv":
             writer = landed_reports(spark, landing, folder)
         else:
-            source = spark.readStream.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", "true")
-            writer = _feed_job(name, history, max_disorder_hours)(source.parquet(without_globbing(landing)), folder)
-        run_job(writer, follow)
+            writer = _feed_job(name, history)(arriving_messages(spark, landing), folder)
+        run_job(writer, interval_seconds if follow else None)

@@ -14,19 +14,22 @@ from roadledger.operators.trends import daily_counts
 from roadledger.schema import REQUIRED_VALUES
 from roadledger.scratch import checkpointed_with_totals, lookup_side
 from roadledger.sources.batch_tables import UpsertTable
-from roadledger.sources.metric_store import publish_metrics, read_metrics
+from roadledger.sources.metric_store import read_metrics, swap_in_metrics
 from roadledger.streaming.runner import batch_writer, once_each
 
 BASELINE_DAYS = 365
 
 
 def live_metrics(messages: DataFrame, folder: str) -> DataStreamWriter:
-    """Publish the eight metrics of all new reports so far to ``<folder>/metrics`` after every batch."""
+    """Publish the eight metrics of all new reports so far to ``<folder>/metrics`` after every batch.
+
+    Readers keep the datasets of the batch before until the new ones are complete.
+    """
 
     def publish(counts: DataFrame, number: int) -> None:
         with cached(counts):
             counts.count()
-            publish_metrics(counts, f"{folder}/metrics")
+            swap_in_metrics(counts, f"{folder}/metrics", f"{folder}/editions")
 
     reports = once_each(new_reports(messages).select("feed_id", *[metric.key for metric in METRICS]))
     return batch_writer(count_metrics(reports), folder, "complete", publish)

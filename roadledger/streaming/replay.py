@@ -11,14 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from roadledger.session import session_settings
-from roadledger.sources.files import Entry, Files, without_globbing
-from roadledger.streaming.runner import STREAM_SETTINGS, FeedJob, run_job
+from roadledger.sources.files import Entry, Files
+from roadledger.streaming.runner import STREAM_SETTINGS, FeedJob, arriving_messages, run_job
 
 MIN_WAVES = 3
 MAX_MESSAGES_PER_WAVE = 2_000_000_000
-# A partition of state costs files in every batch, so a short feed gets fewer of them than there are cores.
-MIN_MESSAGES_PER_PARTITION = 20_000
-MAX_MESSAGES_PER_PARTITION = 20_000_000
 
 
 def land_in_waves(spark: SparkSession, waves: Iterable[list[Entry]], landing: str, job: DataStreamWriter) -> None:
@@ -47,18 +44,11 @@ def replay_feed(feed: DataFrame, folder: str, job: FeedJob, in_order: bool = Fal
         feed.withColumn("wave", wave).write.partitionBy("wave").parquet(staging)
 
     files.make_folder(landing)
-    source = spark.readStream.schema(feed.schema).option("recursiveFileLookup", "true")
-    settings = STREAM_SETTINGS | {"spark.sql.shuffle.partitions": str(_state_partitions(spark, messages))}
-    with session_settings(spark, settings):
-        writer = job(source.parquet(without_globbing(landing)), folder)
+    with session_settings(spark, STREAM_SETTINGS):
+        writer = job(arriving_messages(spark, landing, feed.schema), folder)
         land_in_waves(spark, (files.matching(staging, f"wave={n}") for n in range(wave_count)), landing, writer)
 
 
-def _state_partitions(spark: SparkSession, messages: int) -> int:
-    worthwhile = min(math.ceil(messages / MIN_MESSAGES_PER_PARTITION), spark.sparkContext.defaultParallelism)
-    return max(1, worthwhile, math.ceil(messages / MAX_MESSAGES_PER_PARTITION))
-
-
 def _wave_by_sending_time(feed: DataFrame, wave_count: int) -> Column:
     sent = "unix_micros(reported_at)"
     fractions = [number / wave_count for number in range(1, wave_count)]

@@ -5,31 +5,47 @@ progress and its results, so a job that is started again with the same folder re
 Start the writer with any trigger, or hand it to ``run_job``.
 """
 
-import logging
 from collections.abc import Callable
 
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
-logger = logging.getLogger(__name__)
+from roadledger.operators.layout import cached, clustered
+from roadledger.schema import MESSAGE_SCHEMA
+from roadledger.sources.batch_tables import GrowingTable
+from roadledger.sources.files import without_globbing
 
 FeedJob = Callable[[DataFrame, str], DataStreamWriter]
+BatchWriter = Callable[[DataFrame, int], None]
 
 STREAM_SETTINGS = {
-    # Jobs for which no message is too late remember every message number, which belongs on disk.
+    # Jobs that aggregate in Spark's state remember every message number there, which belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # No job waits for the watermark to emit, so a batch without input would have nothing to write.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
-# How far a feed that is delivered in order of sending may in fact be out of order.
-MAX_DISORDER_HOURS = 24
-SECONDS_BETWEEN_CHECKS = 10
+# A larger backlog of messages is worked off in several batches.
+BYTES_PER_BATCH = 256 * 1024**3
+# Spark would skip files that are a week older than the newest, but moved and unpacked files keep their old times.
+_ANY_AGE = "365000d"
+
+
+def arriving_files(
+    spark: SparkSession, landing: str, file_format: str, schema: StructType | str, **options: int
+) -> DataFrame:
+    """The stream of every file that appears under ``landing``, at any depth and whatever its age."""
+    reader = spark.readStream.options(recursiveFileLookup="true", maxFileAge=_ANY_AGE, **options)
+    return reader.load(without_globbing(landing), format=file_format, schema=schema)
+
+
+def arriving_messages(spark: SparkSession, landing: str, schema: StructType | str = MESSAGE_SCHEMA) -> DataFrame:
+    """The stream of messages in the Parquet files that appear under ``landing``."""
+    return arriving_files(spark, landing, "parquet", schema, maxBytesPerTrigger=BYTES_PER_BATCH)
 
 
 def _without_nearby_copies(messages: DataFrame) -> DataFrame:
@@ -53,41 +69,40 @@ def once_each(messages: DataFrame) -> DataFrame:
     return _without_nearby_copies(messages).dropDuplicates(["feed_id"])
 
 
-def once_each_in_order(messages: DataFrame, max_disorder_hours: int) -> DataFrame:
-    """Drop redelivered messages from an ordered feed, forgetting those that can no longer come again.
-
-    The watermark follows the sending time. Start times are as the source typed them, and a single one
-    that lies in the future would make Spark discard everything after it.
-    """
-    # The watermark starts at the epoch, so a message whose sending time was left at zero would be too late.
-    clock = F.expr("greatest(reported_at, timestamp_seconds(1))")
-    timed = _without_nearby_copies(messages).withColumn("_clock", clock)
-    distinct = timed.withWatermark("_clock", f"{max_disorder_hours} hours").dropDuplicates(["feed_id", "_clock"])
-    return distinct.drop("_clock")
-
-
-def batch_writer(
-    stream: DataFrame, folder: str, output_mode: str, write_batch: Callable[[DataFrame, int], None]
-) -> DataStreamWriter:
+def batch_writer(stream: DataFrame, folder: str, output_mode: str, write_batch: BatchWriter) -> DataStreamWriter:
     """A writer that calls ``write_batch(rows, number)``, again with the same rows after a stop midway."""
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(write_batch)
     return writer.option("checkpointLocation", f"{folder}/progress")
 
 
-def run_job(writer: DataStreamWriter, follow: bool = False) -> None:
-    """Process all input that has arrived, then stop or, with ``follow``, wait for more.
+def first_delivery_writer(messages: DataFrame, folder: str, write_batch: BatchWriter) -> DataStreamWriter:
+    """A ``batch_writer`` that passes on each message once, in whatever order they come, and keeps no state in Spark.
 
-    Messages that a job's watermark turned away are logged as a warning.
+    The numbers of earlier messages are a table that is clustered by day of sending. Copies share their sending
+    time, so a batch reads only the days that occur in it.
     """
-    query = (writer if follow else writer.trigger(availableNow=True)).start()
-    has_ended, last_warned = False, -1
+    seen = GrowingTable(messages.sparkSession, f"{folder}/seen", lambda rows: clustered(rows, ["sent_on"]))
+
+    def write_new(delivered: DataFrame, number: int) -> None:
+        dated = delivered.withColumn("sent_on", F.to_date("reported_at"))
+        fresh = dated.dropDuplicates(["feed_id"])
+        if number > 0:
+            days = [day for (day,) in dated.select("sent_on").distinct().collect()]
+            fresh = fresh.join(seen.read(until=number - 1).where(F.col("sent_on").isin(days)), "feed_id", "left_anti")
+        with cached(fresh):
+            write_batch(fresh.drop("sent_on"), number)
+            seen.write(fresh.select("sent_on", "feed_id"), number)
+
+    return batch_writer(messages, folder, "append", write_new)
+
+
+def run_job(writer: DataStreamWriter, follow_every_seconds: int | None = None) -> None:
+    """Process all input that has arrived and stop or, given an interval, keep looking for more."""
+    if follow_every_seconds is None:
+        query = writer.trigger(availableNow=True).start()
+    else:
+        query = writer.trigger(processingTime=f"{follow_every_seconds} seconds").start()
     try:
-        while not has_ended:
-            has_ended = query.awaitTermination(SECONDS_BETWEEN_CHECKS)
-            for progress in query.recentProgress:
-                dropped = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
-                if dropped and progress.batchId > last_warned:
-                    logger.warning("%d messages came too far out of order and were not processed", dropped)
-                    last_warned = progress.batchId
+        query.awaitTermination()
     finally:
         query.stop()

@@ -1,7 +1,7 @@
 """Streams over the reports that come within a day of their accident.
 
-These need the feed in order of sending, give or take ``max_disorder_hours``. In return, what they keep in
-memory does not grow with the length of the stream.
+Each batch stores only what it adds, and additions are combined when they are read or merged. So nothing is held
+open in memory, and a message counts however far out of order it is delivered.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,70 +9,67 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from roadledger.functions.aggregates import serious_count, sums, total_accidents
-from roadledger.functions.times import MICROS_PER_HOUR
-from roadledger.operators.episodes import EPISODE_GAP_MICROS, episode_pieces, merge_episodes
-from roadledger.operators.feed import LATE_AFTER_HOURS, MESSAGE_ORDER, is_late, new_reports
-from roadledger.operators.layout import cached
+from roadledger.operators.episodes import episode_pieces, merge_episodes
+from roadledger.operators.feed import MESSAGE_ORDER, is_late, new_reports
+from roadledger.operators.layout import clustered_by_day
 from roadledger.schema import REPORT_COLUMNS
-from roadledger.sources.batch_tables import BatchLog
-from roadledger.streaming.runner import MAX_DISORDER_HOURS, batch_writer, once_each_in_order
+from roadledger.sources.batch_tables import GrowingTable
+from roadledger.streaming.runner import first_delivery_writer
 
 
-def hourly_counts(messages: DataFrame, folder: str, max_disorder_hours: int = MAX_DISORDER_HOURS) -> DataStreamWriter:
-    """Count timely reports per state and hour of start, and set late ones aside in ``<folder>/late``.
+def _summed_hours(additions: DataFrame) -> DataFrame:
+    return additions.groupBy("state", "window_start").agg(*sums("total_accidents", "serious_count"))
 
-    Each batch stores what it adds to the hours, so an hour is visible at once and none has to be held open.
-    """
-    counts, late = (BatchLog(messages.sparkSession, f"{folder}/{name}") for name in ("counts", "late"))
+
+def _count_table(spark: SparkSession, folder: str) -> GrowingTable:
+    return GrowingTable(spark, f"{folder}/counts", _summed_hours)
+
+
+def _late_table(spark: SparkSession, folder: str) -> GrowingTable:
+    return GrowingTable(spark, f"{folder}/late", lambda reports: clustered_by_day(reports, "reported_at"))
+
+
+def hourly_counts(messages: DataFrame, folder: str) -> DataStreamWriter:
+    """Count timely reports per state and hour of start, and set late ones aside in ``<folder>/late``."""
+    counts, late = _count_table(messages.sparkSession, folder), _late_table(messages.sparkSession, folder)
     hour = F.expr("date_trunc('hour', start_time) AS window_start")
 
     def store(reports: DataFrame, number: int) -> None:
-        with cached(reports):
-            late.write(reports.where("is_late").drop("is_late"), number)
-            timely = reports.where("NOT is_late")
-            counts.write(timely.groupBy("state", hour).agg(total_accidents(), serious_count()), number)
+        late.write(reports.where(is_late()), number)
+        counts.write(reports.where(~is_late()).groupBy("state", hour).agg(total_accidents(), serious_count()), number)
 
-    reports = new_reports(messages).select(*MESSAGE_ORDER, *REPORT_COLUMNS, is_late().alias("is_late"))
-    return batch_writer(once_each_in_order(reports, max_disorder_hours), folder, "append", store)
+    return first_delivery_writer(new_reports(messages).select(*MESSAGE_ORDER, *REPORT_COLUMNS), folder, store)
 
 
 def read_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
     """``state, window_start, total_accidents, serious_count``, summed over all batches."""
-    additions = BatchLog(spark, f"{folder}/counts").read()
-    return additions.groupBy("state", "window_start").agg(*sums("total_accidents", "serious_count"))
+    return _summed_hours(_count_table(spark, folder).read())
 
 
 def read_late_reports(spark: SparkSession, folder: str) -> DataFrame:
     """The clean new reports that came too late to be counted."""
-    return BatchLog(spark, f"{folder}/late").read().drop("batch")
+    return _late_table(spark, folder).read().select(*MESSAGE_ORDER, *REPORT_COLUMNS)
+
+
+def _episode_table(spark: SparkSession, folder: str) -> GrowingTable:
+    return GrowingTable(spark, f"{folder}/episodes", merge_episodes)
 
 
-def city_episodes(messages: DataFrame, folder: str, max_disorder_hours: int = MAX_DISORDER_HOURS) -> DataStreamWriter:
-    """Group each city's timely reports into episodes.
+def city_episodes(messages: DataFrame, folder: str) -> DataStreamWriter:
+    """Group each city's timely reports into episodes, which later reports may extend or join.
 
-    A batch merges its reports with the episodes that the batch before left open. An episode closes, and is
-    never touched again, once any report that could still join it would be late. Spark's session windows
-    would need a watermark on the start time, and would withhold the episodes that are still open.
+    Spark's session windows would need a watermark on the start time. That would withhold the episodes that are
+    still open, and one start typed far into the future would discard every report after it.
     """
-    log = BatchLog(messages.sparkSession, f"{folder}/episodes")
-    patience = (LATE_AFTER_HOURS + max_disorder_hours) * MICROS_PER_HOUR + EPISODE_GAP_MICROS
+    episodes = _episode_table(messages.sparkSession, folder)
 
     def store(reports: DataFrame, number: int) -> None:
-        with cached(reports):
-            newest = reports.selectExpr("max(unix_micros(reported_at))").first()[0]
-            pieces = episode_pieces(reports)
-            if number > 0:
-                pieces = pieces.unionByName(log.read([number - 1]).where("is_open").select(*pieces.columns))
-            is_open = "true" if newest is None else f"unix_micros(last_start) >= {newest - patience}"
-            log.write(merge_episodes(pieces).withColumn("is_open", F.expr(is_open)), number)
+        episodes.write(merge_episodes(episode_pieces(reports)), number)
 
     reports = new_reports(messages).where(~is_late()).select(*MESSAGE_ORDER, "state", "city", "start_time", "severity")
-    return batch_writer(once_each_in_order(reports, max_disorder_hours), folder, "append", store)
+    return first_delivery_writer(reports, folder, store)
 
 
 def read_city_episodes(spark: SparkSession, folder: str) -> DataFrame:
-    """The episodes of at least two accidents, closed or still open."""
-    log = BatchLog(spark, f"{folder}/episodes")
-    numbers = log.numbers()
-    standing = log.read(numbers).where(f"total_accidents >= 2 AND (NOT is_open OR batch = {numbers[-1]})")
-    return standing.drop("is_open", "batch")
+    """The episodes of at least two accidents, those that may still grow included."""
+    return merge_episodes(_episode_table(spark, folder).read()).where("total_accidents >= 2")

@@ -74,6 +74,35 @@ def test_a_failed_run_returns_1_and_publishes_nothing(run, tmp_path, caplog, lin
     assert not (tmp_path / "out").exists()
 
 
+def test_metrics_get_past_unrelated_files_and_swapped_headers(run, tmp_path, caplog):
+    write_lines(tmp_path / "in" / "README.txt", "Deliveries by year.")
+    write_lines(tmp_path / "in" / "stations.csv", "Name,Height", "Hilltop,300")
+    write_lines(tmp_path / "in" / "2021" / "a.csv", SHORT_HEADER, GOOD_LINE)
+    swapped = SHORT_HEADER.replace("State,City", "City,State"), GOOD_LINE.replace("aa,Aton", "Beton,bb")
+    write_lines(tmp_path / "in" / "2021" / "b.csv", *swapped)
+    assert run("metrics") == 0
+    assert read(tmp_path / "out" / "top_states.parquet") == [("AA", 1), ("BB", 1)]
+    assert "README.txt" in caplog.text and "stations.csv" in caplog.text
+
+
+@pytest.mark.parametrize("types", ["--infer-types", "--no-infer-types"])
+def test_a_bare_clock_time_or_month_is_malformed_however_types_are_found(run, tmp_path, caplog, types):
+    write_lines(tmp_path / "in" / "reports.csv", SHORT_HEADER, GOOD_LINE, "R-2,2,08:30:00,,A,B,", "R-3,2,2019-07,,A,B,")
+    assert run("metrics", types, "--strict") == 1
+    assert "malformed start_time: '08:30:00'" in caplog.text
+    assert run("metrics", types) == run("enrich", types) == 0
+    assert read(tmp_path / "out" / "accidents_by_year.parquet") == [(2021, 1)]
+    assert len(read(tmp_path / "out" / "enriched_reports.parquet")) == 1
+
+
+def test_enrich_types_and_fills_extra_columns_by_default(run, tmp_path, caplog):
+    lines = f"{GOOD_LINE},0.5", f"{GOOD_LINE},", "R-2,,,,,,,9"
+    write_lines(tmp_path / "in" / "reports.csv", f"{SHORT_HEADER},Distance(mi)", *lines)
+    assert run("enrich") == 0
+    assert pq.read_table(tmp_path / "out" / "enriched_reports.parquet")["Distance(mi)"].to_pylist() == [0.5, 0.5]
+    assert "8 input columns, 3 input rows, 2 clean rows" in caplog.text
+
+
 def test_check_tells_a_real_header_from_a_stray_one(spark, tmp_path, caplog):
     # The damaged lines are made up for this test.
     damaged = (SHORT_HEADER, "", "R-2,2", "R-3,high,2021-03-04,,AA,Aton,")

@@ -8,8 +8,10 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 
+from roadledger.jobs.tree_load import load_tree
 from roadledger.operators.csv_checks import judge_lines
 from roadledger.plans.ingestion import csv_directory_scan, csv_ingest
+from roadledger.schema import REPORT_COLUMNS
 from roadledger.sources.csv_archive import read_archive, restore_archive
 from roadledger.sources.csv_reports import (
     Delivery,
@@ -19,6 +21,7 @@ from roadledger.sources.csv_reports import (
     list_files,
     read_inferred,
     read_reports,
+    with_typed_extras,
     write_reports,
 )
 from roadledger.sources.quarantine import sort_out_lines
@@ -121,15 +124,52 @@ def test_a_folder_admits_only_files_with_its_first_header(spark, tmp_path):
     assert list(statuses.values()) == ["empty", "read", "refused", "refused", "read"]
 
 
+def test_every_file_of_a_sub_folder_is_judged_by_its_own_header(spark, tmp_path):
+    write_lines(tmp_path / "2021" / "a.csv", "State,City", "AA,Aton")
+    write_lines(tmp_path / "2021" / "b.csv", "City,State", "Beton,BB")
+    assert sorted_rows(read_folder(spark, tmp_path), "state", "city") == [("AA", "Aton"), ("BB", "Beton")]
+    with pytest.raises(HeaderMismatchError, match="b.csv"):
+        admit_alike(list_files(spark, str(tmp_path)), strict=True)
+
+
+def test_a_tree_is_loaded_past_unrelated_files_and_each_is_accounted_for(spark, tmp_path):
+    line = "R-1,2,2021-03-04,,{},Aton,"
+    write_lines(tmp_path / "a" / "b" / "é 100%+.csv", SHORT_HEADER, line.format("aa"), line.format("AA "), "R-2", " ")
+    for number, state in enumerate(["BB", "CC"]):
+        write_lines(tmp_path / "large.csv" / f"part-0000{number}.csv", SHORT_HEADER, line.format(state))
+    write_lines(tmp_path / "zero.csv")
+    write_lines(tmp_path / "notes.txt", SHORT_HEADER, line.format("DD"))
+    write_lines(tmp_path / "bare.csv", "ID,State", "R-3,EE")
+    reports, account = load_tree(spark, str(tmp_path))
+    assert reports.count() == 5
+    assert sorted_rows(account) == [
+        ("bare.csv", "lacks_columns", 0, 0, 0),
+        ("large.csv", "loaded", 2, 2, 2),
+        ("notes.txt", "not_csv", 0, 0, 0),
+        ("zero.csv", "empty", 0, 0, 0),
+        ("é 100%+.csv", "loaded", 3, 2, 1),
+    ]
+
+
+def test_extra_columns_take_the_narrowest_type_of_all_their_values(spark, tmp_path):
+    header = "Start_Time,Zip.Code,Case,Distance(mi),Day,Seen,Clock,Junction,Remarks"
+    first = "2021-03-04,0123,2147483648,-Infinity,2021-03-04,2021-03-04,08:30:00,TRUE,"
+    write_lines(tmp_path / "a.csv", header, first, ",,1, 2 ,,2021-03-04 08:30,,false,")
+    typed = with_typed_extras(read_folder(spark, tmp_path)).drop(*set(REPORT_COLUMNS) - {"start_time"})
+    assert " ".join(kind for _, kind in typed.dtypes) == "string int bigint double date timestamp string boolean string"
+    assert [row[1:4] for row in rows(typed)] == [(123, 2147483648, -math.inf), (None, 1, 2.0)]
+
+
 def test_a_strict_folder_scan_fails_on_a_differing_header(spark, odd_dir):
     with pytest.raises(HeaderMismatchError):
         csv_directory_scan(spark, odd_dir, strict=True)
 
 
-def test_ingestion_reports_its_shape(spark, odd_dir, caplog):
+def test_ingestion_reports_its_shape_from_its_only_scan(spark, odd_dir, caplog):
     with caplog.at_level("INFO", "roadledger"):
         reports = csv_ingest(spark, odd_dir, partitions=5)
     assert f"{reports.count()} rows, 18 columns, 5 partitions" in caplog.text
+    assert reports.inputFiles() == [] and reports.rdd.getNumPartitions() == 5
 
 
 def test_a_large_file_is_restored_in_parts_that_each_begin_with_its_header(spark, tmp_path, monkeypatch):

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadledger import METRICS, Metric, count_metrics, enrich_reports, metric_table, metric_tables
-from roadledger.operators.layout import cached, spread, table_shape
+from roadledger.operators.layout import cached, loaded_with_shape, spread
 from roadledger.schema import FEATURE_COLUMNS, HEADER_OF
 from roadledger.sources.enriched_table import publish_enriched
 from tests.builders import FULL_HEADER, raw, report, rows, sorted_rows, values, write_lines
@@ -102,7 +102,7 @@ def test_a_year_and_state_share_a_partition_on_request(spark):
 def test_rows_are_spread_evenly_on_request(spark):
     table = spread(spark.range(0, 160, numPartitions=1), 16)
     assert table.rdd.glom().map(len).collect() == [10] * 16
-    assert rows(table_shape(table)) == [(160, 1, 16)]
+    assert loaded_with_shape(table)[1] == (160, 1, 16)
 
 
 def test_a_cache_is_released_when_its_block_fails(spark):

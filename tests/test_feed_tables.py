@@ -62,13 +62,22 @@ def test_a_batch_that_fails_does_not_count_and_one_written_twice_counts_once(spa
     assert sorted_rows(log.read()) == [(0, 0), (1, 0)]
 
 
-def test_an_upsert_table_is_rewritten_now_and_then_to_keep_reads_short(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("roadledger.sources.batch_tables.BATCHES_PER_REWRITE", 2)
-    table = UpsertTable(spark, str(tmp_path), ["key"])
-    for number, key in enumerate("abac"):
-        table.upsert(spark.sql(f"SELECT '{key}' AS key, {number} AS value"), number)
-    assert sorted_rows(table.read()) == [("a", 2), ("b", 1), ("c", 3)]
-    assert set(rows(table.versions(), "batch")) == {(2,), (3,)}
+def test_an_upsert_table_keeps_reads_short_and_is_rewritten_only_for_large_changes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("roadledger.sources.batch_tables.MAX_SEGMENTS", 3)
+    table, expected = UpsertTable(spark, str(tmp_path), ["id"]), {}
+
+    def upsert(number: int, keys: int) -> list[tuple[int, int]]:
+        table.upsert(spark.range(0, keys, 1, 1).selectExpr("id", f"{number} AS value"))
+        expected.update(dict.fromkeys(range(keys), number))
+        return [segment[:2] for segment in table.batches.segments()]
+
+    layouts = [upsert(number, keys) for number, keys in enumerate([20_000, *range(18, 0, -1)])]
+    assert all(len(layout) <= 3 and layout[0] == (0, 0) for layout in layouts)
+    assert dict(rows(table.read())) == expected
+    layouts = [upsert(19, 15_000), upsert(20, 1), upsert(21, 2)]
+    assert layouts[-1][0] >= (0, 19)
+    assert dict(rows(table.read())) == expected
+    assert dict(rows(table.read(until=5).where("id IN (0, 17, 18)"))) == {0: 5, 17: 1, 18: 0}
 
 
 def published(spark, folder, metric: str) -> dict[str, int]:

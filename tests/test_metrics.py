@@ -138,6 +138,8 @@ def test_a_long_series_goes_on_over_further_pages(spark, tmp_path):
     write_table(spark.range(120).selectExpr("id", "id AS amount"), str(tmp_path), "long")
     pages = bar_charts(chart_series(spark, str(tmp_path)))
     assert sorted_rows(pages, "page", "bar_count") == [(1, 50), (2, 50), (3, 20)]
+    assert publish_charts(spark, str(tmp_path)) == ["long"]
+    assert sorted(path.name for path in (tmp_path / "charts").glob("*.svg")) == ["long.2.svg", "long.3.svg", "long.svg"]
 
 
 def test_a_missing_result_folder_is_reported_and_not_made(spark, tmp_path, caplog):

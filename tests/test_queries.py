@@ -1,6 +1,7 @@
 """Every named query, on realistic, awkward and empty tables, against SQL that states its result."""
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 
 import pytest
 
@@ -17,6 +18,8 @@ from roadledger.plans import (
     timelines,
     transform,
 )
+from roadledger.sources.csv_reports import read_reports
+from roadledger.sources.tables import read_table
 from tests.comparison import assert_matches_sql
 
 SQL_OF = {
@@ -106,6 +109,7 @@ SQL_OF = {
     changes.count_revisions: changes.COUNT_REVISIONS_SQL,
     changes.severity_revisions: changes.SEVERITY_REVISIONS_SQL,
     changes.reporting_delays: changes.REPORTING_DELAYS_SQL,
+    changes.release_diff: changes.RELEASE_DIFFERENCES_SQL,
     streams.stream_clean_and_enrich: streams.ENRICHED_NEW_REPORTS_SQL,
     streams.stream_latest_report: streams.LATEST_REPORTS_SQL,
     streams.stream_metric_store: streams.NEW_REPORT_METRICS_SQL,
@@ -129,7 +133,10 @@ def compare(spark, query, data_dir: str) -> None:
 def comparisons(spark, request):
     """All selected comparisons, run a few at a time because one small query leaves most cores idle."""
     cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
-    folders = {(case["query"], case["tables"]): request.getfixturevalue(case["tables"]) for case in cases}
+    folders = {}
+    for case in cases:
+        with suppress(pytest.skip.Exception):
+            folders[case["query"], case["tables"]] = request.getfixturevalue(case["tables"])
     pool = ThreadPoolExecutor(4)
     yield {(query, tables): pool.submit(compare, spark, query, folder) for (query, tables), folder in folders.items()}
     pool.shutdown(cancel_futures=True)
@@ -137,7 +144,8 @@ def comparisons(spark, request):
 
 @pytest.mark.parametrize("query", SQL_OF, ids=name_of)
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
-def test_query_matches_its_sql(comparisons, query, tables):
+def test_query_matches_its_sql(comparisons, request, query, tables):
+    request.getfixturevalue(tables)
     comparisons[query, tables].result()
 
 
@@ -145,3 +153,12 @@ def test_query_matches_its_sql(comparisons, query, tables):
 def test_query_finds_nothing_in_empty_tables(spark, empty_dir, query):
     found = query(spark, empty_dir).collect()
     assert [row for row in found if row.asDict().get("value_count") != 0] == []
+
+
+def test_only_a_named_query_sets_the_time_zone(spark, odd_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    read_table(session, odd_dir, "accidents")
+    read_reports(session, [])
+    assert session.conf.get("spark.sql.session.timeZone") == "Asia/Tokyo"
+    assert_matches_sql(transform.parse_timestamps(session, odd_dir), transform.PARSED_TIMES_SQL, odd_dir)

@@ -1,17 +1,22 @@
 """The streaming jobs batch by batch: what they publish when, what they keep, and how they resume."""
 
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
+from roadledger.plans import streams
 from roadledger.session import session_settings
 from roadledger.streaming import monitoring, reports, timely
 from roadledger.streaming.csv_landing import read_landed_reports
 from roadledger.streaming.launch import run_stream
 from tests.builders import message, raw, report, rows, sorted_rows, write_lines, write_rows
+from tests.comparison import assert_matches_sql
 
 READERS = {
     "enrich": reports.read_enriched_reports,
@@ -24,21 +29,25 @@ READERS = {
 }
 
 
+def backdate(path: str, days: int) -> None:
+    os.utime(path, (time.time() - days * 86_400,) * 2)
+
+
 class Job:
     """A streaming job that is started for each delivery and stopped after it."""
 
-    def __init__(self, spark, root: Path, name: str, **options):
-        self.spark, self.name, self.options = spark, name, options
+    def __init__(self, spark, root: Path, name: str):
+        self.spark, self.name = spark, name
         self.landing, self.folder = root / "landing", root / "job"
 
     def run(self) -> None:
         history = raw(self.spark, [report(temperature_f=50.0)] * 730)
         with session_settings(self.spark, {"spark.sql.shuffle.partitions": "2"}):
-            run_stream(self.spark, self.name, str(self.landing), str(self.folder), history=history, **self.options)
+            run_stream(self.spark, self.name, str(self.landing), str(self.folder), history=history)
 
-    def deliver(self, *messages: dict) -> None:
+    def deliver(self, *messages: dict, days_old: int = 0) -> None:
         number = len(list(self.landing.glob("*.parquet")))
-        write_rows(self.landing / f"{number}.parquet", "accident_feed", list(messages))
+        backdate(write_rows(self.landing / f"{number}.parquet", "accident_feed", list(messages)), days_old)
         self.run()
 
     def forget_commit(self, batch: int) -> None:
@@ -51,12 +60,12 @@ class Job:
 
 
 @pytest.mark.parametrize("name", READERS)
-def test_redelivery_and_a_repeated_batch_change_nothing(spark, tmp_path, name):
+def test_redelivery_a_month_old_file_and_a_repeated_batch_change_nothing(spark, tmp_path, name):
     messages = [message(number, f"2023-07-01 08:0{number}", id=f"R-{number // 2}") for number in range(8)]
     calm, troubled = Job(spark, tmp_path / "calm", name), Job(spark, tmp_path / "troubled", name)
     calm.deliver(*messages[4:], *messages)
     troubled.deliver(*messages[4:])
-    troubled.deliver(*messages)
+    troubled.deliver(*messages, days_old=30)
     troubled.forget_commit(1)
     troubled.run()
     assert troubled.result() == calm.result() != []
@@ -96,12 +105,16 @@ def test_a_message_sent_at_time_zero_is_counted(spark, tmp_path):
     assert job.result("window_start", "total_accidents") == [(datetime(2023, 7, 1), 1)]
 
 
-def test_the_hourly_job_forgets_old_messages(spark, tmp_path):
-    job = Job(spark, tmp_path, "hourly")
+def test_the_hourly_job_keeps_no_state_and_reads_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("roadledger.sources.batch_tables.MAX_SEGMENTS", 2)
+    job, copy = Job(spark, tmp_path, "hourly"), message(10, "2024-01-01")
     for month in range(1, 5):
-        job.deliver(*(message(10 * month + number, f"2024-0{month}-01") for number in range(10)))
+        late = message(month, f"2024-0{month}-01", start_time="2023-01-01")
+        job.deliver(copy, late, *(message(10 * month + number, f"2024-0{month}-01") for number in range(10)))
     assert job.result("total_accidents") == [(10,)] * 4
-    assert spark.read.format("statestore").load(str(job.folder / "progress")).count() <= 20
+    assert sorted_rows(timely.read_late_reports(spark, str(job.folder)), "feed_id") == [(1,), (2,), (3,), (4,)]
+    assert not (job.folder / "progress" / "state").exists()
+    assert len({Path(file).parent for file in timely.read_hourly_counts(spark, str(job.folder)).inputFiles()}) <= 2
 
 
 def test_a_later_report_joins_two_episodes_and_closed_ones_stay(spark, tmp_path):
@@ -118,7 +131,9 @@ def test_each_arriving_csv_file_is_loaded_once_by_its_own_header(spark, tmp_path
     job = Job(spark, tmp_path, "csv")
     write_lines(job.landing / "first file.csv", "ID,Severity,Start_Time,State,City", "R-1,2,2021-03-04,aa,Aton")
     job.run()
-    write_lines(job.landing / "later" / "100%.csv", "City,State,Start_Time,Severity,ID", "Beton,bb,2021-03-05,3,R-2")
+    lines = "City,State,Start_Time,Severity,ID", "Beton,bb,2021-03-05,3,R-2"
+    backdate(write_lines(job.landing / "later" / "100%.csv", *lines), days=30)
+    write_lines(job.landing / "100%.csv.bak", *lines)
     write_lines(job.landing / "zero.csv")
     job.run()
     job.forget_commit(1)
@@ -131,7 +146,7 @@ def test_a_following_job_picks_up_files_without_a_restart(spark, tmp_path):
     landing, folder = tmp_path / "landing", str(tmp_path / "job")
     landing.mkdir()
     with ThreadPoolExecutor(1) as pool:
-        running = pool.submit(run_stream, spark, "csv", str(landing), folder, follow=True)
+        running = pool.submit(run_stream, spark, "csv", str(landing), folder, follow=True, interval_seconds=1)
         while not (spark.streams.active or running.done()):
             time.sleep(0.1)
         [query] = spark.streams.active
@@ -146,10 +161,25 @@ def test_a_following_job_picks_up_files_without_a_restart(spark, tmp_path):
     assert rows(read_landed_reports(spark, folder), "id") == [("R-1",)]
 
 
-@pytest.mark.parametrize("hours, counts", [(24, [(2,)]), (40 * 24, [(1,), (2,)])])
-def test_a_message_out_of_order_is_counted_or_reported(spark, tmp_path, caplog, hours, counts):
-    job = Job(spark, tmp_path, "hourly", max_disorder_hours=hours)
-    for number, day in enumerate(["2023-08-01", "2023-08-01", "2023-07-01"]):
-        job.deliver(message(number, day))
-    assert job.result("total_accidents") == counts
-    assert ("1 messages came too far out of order" in caplog.text) == (len(counts) == 1)
+@pytest.mark.parametrize("name", ["hourly", "episodes"])
+def test_a_feed_with_messages_weeks_out_of_order_loses_none(spark, sample_dir, tmp_path, name):
+    expected = {"hourly": streams.HOURLY_COUNTS_SQL, "episodes": streams.CITY_EPISODES_SQL}[name]
+    job, stored = Job(spark, tmp_path, name), pq.read_table(f"{sample_dir}/accident_feed.parquet")
+    job.landing.mkdir()
+    for start in range(0, len(stored), 300):
+        pq.write_table(stored.slice(start, 300), job.landing / f"{start}.parquet")
+        job.run()
+    assert_matches_sql(READERS[name](spark, str(job.folder)), expected, sample_dir)
+
+
+def test_a_failed_write_leaves_the_published_metrics_readable(spark, tmp_path, monkeypatch):
+    job = Job(spark, tmp_path, "metrics")
+    job.deliver(message(1, "2023-07-01"))
+    published = job.result()
+    with monkeypatch.context() as broken, pytest.raises(StreamingQueryException, match="could not publish"):
+        failing = {"top_states": spark.sql("SELECT string(raise_error('disk full')) AS State")}
+        broken.setattr("roadledger.sources.metric_store.metric_tables", lambda *_: failing)
+        job.deliver(message(2, "2023-07-01"))
+    assert job.result() == published != []
+    job.run()
+    assert set(job.result("total_accidents")) == {(2,)}
