@@ -6,10 +6,11 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from roadledger.operators.quantiles import value_counts
 from roadledger.operators.running import split_hot_groups
-from roadledger.scratch import checkpointed, stored
+from roadledger.scratch import checkpointed, lookup_side, stored
 
 # A value exactly at the limit stays; this margin keeps rounding from deciding otherwise.
 _MARGIN = 1 + 1e-12
@@ -48,25 +49,19 @@ def _clip_in_tasks(counts: DataFrame, keys: list[str], limit: float) -> DataFram
 
 
 def _clip_in_steps(counts: DataFrame, keys: list[str], limit: float) -> DataFrame:
-    def summary(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*keys).agg(
-            F.expr("sum(weight) AS kept_count"),
-            F.expr("min(value) AS kept_min"),
-            F.expr("max(value) AS kept_max"),
-            F.expr("sum(value * weight) / sum(weight) AS kept_mean"),
-        )
+    def with_group_values(rows: DataFrame, *aggregates: str) -> DataFrame:
+        return rows.join(lookup_side(rows.groupBy(*keys).agg(*map(F.expr, aggregates))), keys)
 
-    kept, kept_rows = stored(counts)
-    value_count = summary(kept).selectExpr(*keys, "kept_count AS value_count")
-    # Distances are taken relative to the largest value, so that their squares cannot overflow.
-    distance = F.expr("try_divide(abs(value - kept_mean), greatest(abs(kept_min), abs(kept_max)))")
+    kept, kept_rows = stored(with_group_values(counts, "sum(weight) AS value_count"))
+    # Values are taken relative to the largest, so that neither their sum nor their squares can overflow.
+    scaled = "zeroifnull(try_divide(value, greatest(abs(kept_min), abs(kept_max))))"
+    share = "(weight / kept_count)"
     while True:
-        means, _ = stored(summary(kept))
-        measured = kept.join(means, keys).withColumn("distance", distance)
-        spread = F.expr("sqrt(sum(distance * distance * weight) / sum(weight)) AS spread")
-        spreads, _ = stored(measured.groupBy(*keys).agg(spread))
-        near = measured.join(spreads, keys).where(f"kept_min = kept_max OR distance <= {limit}d * spread")
-        remaining, remaining_rows = stored(near.select(*counts.columns))
+        rows = with_group_values(kept, "sum(weight) AS kept_count", "min(value) AS kept_min", "max(value) AS kept_max")
+        rows = with_group_values(rows, f"sum({scaled} * {share}) AS centre", f"sum(value * {share}) AS kept_mean")
+        rows = with_group_values(rows, f"sqrt(sum(power({scaled} - centre, 2) * {share})) AS spread")
+        near = rows.where(f"kept_min = kept_max OR abs({scaled} - centre) <= {limit}d * spread")
+        remaining, remaining_rows = stored(near.select(*kept.columns))
         if remaining_rows == kept_rows:
-            return value_count.join(means, keys)
+            return rows.select(*keys, *StructType.fromDDL(_RESULT).names).distinct()
         kept, kept_rows = remaining, remaining_rows

@@ -15,7 +15,7 @@ from hypothesis import strategies as st
 from roadledger.operators.clipping import clipped_ranges
 from roadledger.operators.imputation import fill_with_group_medians, fill_with_medians
 from roadledger.operators.selection import Median, exact_medians
-from roadledger.plans import medians, sql, transform
+from roadledger.plans import ingestion, medians, sql, transform
 from roadledger.sources.sketch_store import YearlySketches
 from tests.builders import clean, report, rows, sorted_rows, values
 from tests.comparison import assert_matches_sql, run_sql
@@ -144,7 +144,7 @@ def clip(numbers: list[float]) -> list[float]:
     return kept if kept == numbers else clip(kept)
 
 
-def test_clipping_matches_the_plain_loop(spark, data_dir):
+def test_clipping_matches_the_plain_loop(spark, data_dir, task_size):
     expected = {}
     for key, readings in readings_by(data_dir, "state", medians.CLIPPED_MEASURES).items():
         if finite := [value for value in readings if math.isfinite(value)]:
@@ -162,3 +162,22 @@ def test_clipping_goes_on_until_nothing_is_discarded(spark, task_size):
     }
     table = spark.createDataFrame([(name, x) for name, group in groups.items() for x in group], ["state", "x"])
     assert values(clipped_ranges(table, ["x"]).orderBy("state"), "kept_count") == [100, 17, 17, 30]
+
+
+def test_clipping_survives_readings_whose_sum_overflows(spark, task_size):
+    readings = [float(number % 50) for number in range(398)]
+    table = spark.createDataFrame([("AA", x) for x in [*readings, 1e308, 1e308]], ["state", "x"])
+    mean = pytest.approx(statistics.mean(readings))
+    assert rows(clipped_ranges(table, ["x"])) == [("AA", "x", 400, 398, 0, 49, mean)]
+
+
+def test_the_extra_columns_of_a_csv_export_are_filled_with_their_medians(spark, sample_dir):
+    filled = ingestion.csv_to_enriched_table(spark, sample_dir).toArrow()
+    # In CSV, empty text is null.
+    exported = sql.cleaned("accidents WHERE state <> '' AND city <> ''")
+    for name in ("start_lat", "distance_mi", "lanes_blocked", "traffic_volume", "zipcode"):
+        given = run_sql(f"SELECT {name}::VARCHAR::DOUBLE AS x FROM ({exported})", sample_dir)["x"]
+        known = sorted(x for x in given.drop_null().to_pylist() if not math.isnan(x))
+        [(median, gaps)] = (Counter(x for x in filled[name].to_pylist() if not math.isnan(x)) - Counter(known)).items()
+        assert gaps == given.null_count
+        assert_rank_within_one_percent(median, known)
