@@ -7,7 +7,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-TABLES = ("accidents", "accident_feed", "csv_files", "csv_lines", "allowed_values")
+TABLES = ("accidents", "accident_feed", "csv_files", "csv_lines", "allowed_values", "documents")
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
