@@ -26,6 +26,8 @@ def lower_ascii(text: Column | str) -> Column:
 
 def carried(names: Sequence[str]) -> Column:
     """Input columns that pass through an operator, nested in the struct ``carried`` where their names cannot clash."""
+    if not names:
+        raise ValueError("carry at least one column, by which to tell the rows of the result apart")
     return F.struct(*map(quoted, names)).alias("carried")
 
 

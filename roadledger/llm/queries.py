@@ -2,9 +2,11 @@
 
 The tables are ``documents (doc_id, text, source)``, ``labels (doc_id, quality, toxic)``, ``benchmark (item_id,
 text)`` and ``pages (page_id, url, html)``. Results carry digests in place of bulky texts and ids, so that runs can
-be compared cheaply.
+be compared cheaply. Where DuckDB can state a result, a ``*_SQL`` constant does so, and the tests compare the two.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,12 +38,33 @@ LISTED_RULES = (
 # Words by which the host names of gambling, adult, drug and advertising sites give themselves away.
 ABUSE_WORDS = "ads adult bets betting casino escort gambling pills poker porn spam viagra xxx".split()
 
+_WORD = r"'[^\x20\x09-\x0D]+'"
+
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near copies, linked at a Jaccard similarity of 0.85 on shingles of three words."""
     return near_duplicate_classes(read_table(spark, data_dir, "documents"), Similarity(shingle_words=3, threshold=0.85))
 
 
+NEAR_DUPLICATE_CLASSES_SQL = f"""
+WITH RECURSIVE texts AS (
+    SELECT doc_id,
+           regexp_extract_all(translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}'), {_WORD}) AS words
+    FROM documents),
+sets AS (
+    SELECT doc_id, generate_series(1, greatest(len(words) - 2, least(len(words), 1))) AS starts,
+           list_distinct([array_to_string(words[i:i + 2], ' ') FOR i IN starts]) AS shingles
+    FROM texts),
+elements AS (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
+links AS (
+    SELECT a.doc_id AS one, b.doc_id AS other FROM elements a JOIN elements b USING (shingle)
+    GROUP BY one, other, a.size, b.size HAVING 100 * count(*) >= 85 * (a.size + b.size - count(*))),
+reached AS (
+    SELECT doc_id, doc_id AS one FROM documents UNION SELECT doc_id, other FROM reached JOIN links USING (one))
+SELECT doc_id, len(shingles) AS n_shingles, component_id, doc_id = component_id AS kept
+FROM sets JOIN (SELECT doc_id, min(one) AS component_id FROM reached GROUP BY doc_id) USING (doc_id)"""
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it exceeds a context of 512 tokens."""
     counts = count_tokens(read_table(spark, data_dir, "documents"), Vocabulary.read(COUNTING_VOCABULARY))
@@ -98,6 +121,19 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return trimmed.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
 
 
+UNREPEATED_WORDS_SQL = f"""
+WITH texts AS (SELECT doc_id, regexp_extract_all(coalesce(text, ''), {_WORD}) AS words FROM documents),
+places AS (SELECT doc_id, generate_subscripts(words, 1) AS place, unnest(words) AS word FROM texts),
+windows AS (
+    SELECT *, CASE WHEN count(*) OVER ahead = 35 THEN string_agg(word, ' ') OVER ahead END AS passage
+    FROM places WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING)),
+counted AS (SELECT *, count(passage) OVER (PARTITION BY passage) > 1 AS recurs FROM windows),
+judged AS (SELECT *, bool_or(recurs) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) AS goes FROM counted)
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (goes) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT goes), '')) AS kept_sha256
+FROM documents LEFT JOIN judged USING (doc_id) GROUP BY doc_id"""
+
+
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each page, by weights learnt from the pages whose authors marked theirs."""
     pages = read_table(spark, data_dir, "pages")

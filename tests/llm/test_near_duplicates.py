@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from roadledger.llm import near_duplicates, queries, shingles
 from roadledger.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
 from roadledger.sources.tables import read_table
+from tests.comparison import assert_matches_sql
 from tests.llm.corpus import ODD_TEXTS, documents, edited, lower_words, prose, rows
 
 
@@ -48,9 +49,11 @@ def test_banding_finds_pairs_right_at_the_threshold():
     assert (keys[0::2] == keys[1::2]).any(axis=1).all()
 
 
-def test_the_sample_matches_brute_force(spark, sample_dir):
+def test_the_sample_matches_brute_force_and_sql(spark, sample_dir):
     texts = dict(read_table(spark, sample_dir, "documents").select("doc_id", "text").collect())
-    assert rows(queries.near_duplicates(spark, sample_dir)) == brute_force(texts, 3, "0.85")
+    classes = queries.near_duplicates(spark, sample_dir)
+    assert rows(classes) == brute_force(texts, 3, "0.85")
+    assert_matches_sql(classes, queries.NEAR_DUPLICATE_CLASSES_SQL, sample_dir)
 
 
 def test_thresholds_chains_and_odd_texts(spark):

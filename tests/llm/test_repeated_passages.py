@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from roadledger.llm import phrase_automata, queries, repeated_passages, spans
 from roadledger.llm.repeated_passages import remove_repeated_passages
 from roadledger.sources.tables import read_table, write_table
+from tests.comparison import assert_matches_sql
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, rows, words_of
 
 
@@ -63,6 +64,10 @@ def test_the_sample_matches_brute_force(spark, sample_dir):
     assert_query_matches_brute_force(spark, sample_dir)
 
 
+def test_the_sample_matches_sql(spark, sample_dir):
+    assert_matches_sql(queries.repeated_passages(spark, sample_dir), queries.UNREPEATED_WORDS_SQL, sample_dir)
+
+
 def test_edges_of_the_window_periodic_and_long_texts(spark, tmp_path):
     exact, short, own, long = prose("exact", 35), prose("short", 34), prose("own", 40), prose("long", 150_000)
     texts = [*ODD_TEXTS, *ODD_TEXTS, f"a {exact} b", exact.replace(" ", "\n\t"), f"c {short} d", f"e {short} f"]
