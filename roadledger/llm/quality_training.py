@@ -1,11 +1,11 @@
 """Fitting and calibrating the quality model on a bounded sample of labelled documents."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import ElementwiseProduct
-from pyspark.ml.linalg import Vectors, VectorUDT
-from pyspark.ml.stat import Summarizer
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -13,14 +13,17 @@ from pyspark.sql.types import StructField, StructType
 from roadledger.llm.arrays import bounds_of, owners
 from roadledger.llm.frames import bounded_sample, settled
 from roadledger.llm.quality import LinearModel, QualityModel, logistic
-from roadledger.llm.tasks import map_batches
+from roadledger.llm.shingles import hashed_sets
+from roadledger.llm.tasks import describe_texts, map_batches, map_partitions
 from roadledger.llm.text_features import FEATURE_SLOTS, WORD_SLOTS, hashed_ngrams
 from roadledger.scratch import lookup_side
-from roadledger.session import concurrently
 
+_SHINGLE_WORDS = 5
 _CALIBRATION_FOLDS = 4
-_PENALTY = 1e-4
-_ITERATIONS = 20
+_PENALTY = 1e-6
+_ITERATIONS = 30
+# A regression has weights for at most this many slots.
+_MOST_FEATURES = 4096
 # A log-likelihood ratio that about one word in 100,000 reaches by chance.
 _LEAST_EVIDENCE = 9
 
@@ -28,64 +31,117 @@ _LEAST_EVIDENCE = 9
 def train_quality_model(docs: DataFrame, labels: DataFrame, most_examples: int = 10_000) -> QualityModel:
     """Fit both regressions to at most ``most_examples`` of ``docs`` that ``labels`` covers.
 
-    ``labels`` has a ``doc_id``, and a ``quality`` and a ``toxic`` of 0 or 1. A quarter of the examples is held back
-    for calibration, with all copies of a text on the same side. Null labels are ignored and conflicting ones are
-    put to the vote, with 1 winning ties. Of the rows that share an id, one text is used, and a null text is empty.
-    A label without examples of both kinds gives a constant probability; without any example, nothing is rejected.
+    ``labels`` has a ``doc_id``, and a ``quality`` and a ``toxic`` of 0 or 1. Null labels are ignored, and conflicting
+    ones are put to the vote, with 1 winning ties. Rows that share an id give one example, as do near copies with the
+    same labels, and a null text is empty. A quarter of the examples is held back for calibration. A label without
+    examples of both kinds gives a constant probability; without any example, nothing is rejected.
     """
     votes = [F.expr(f"double(avg({label}) >= 0.5) AS {label}") for label in ("quality", "toxic")]
     labelled = labels.groupBy("doc_id").agg(*votes).join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     sample = lookup_side(bounded_sample(labelled, most_examples, "doc_id"))
     chosen = docs.select("doc_id", "text").join(sample, "doc_id")
     chosen = chosen.groupBy("doc_id", "quality", "toxic").agg(F.max("text").alias("text"))
-    held_back = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0
-    examples, _ = settled(chosen.select("quality", "toxic", held_back.alias("held_back"), "text"))
-    fits = (
-        lambda: _fit(examples.withColumnRenamed("quality", "label"), default=1, only_telling_words=False),
-        lambda: _fit(examples.withColumnRenamed("toxic", "label"), default=0, only_telling_words=True),
+    distinct = _with_family(chosen).groupBy("family", "quality", "toxic").agg(F.max("text").alias("text"))
+    examples, _ = settled(distinct.withColumn("held_back", F.expr(f"pmod(family, {_CALIBRATION_FOLDS}) = 0")))
+    return QualityModel(
+        quality=_fit(examples.withColumnRenamed("quality", "label"), _telling_slots, default=1),
+        toxicity=_fit(examples.withColumnRenamed("toxic", "label"), _toxic_words, default=0),
     )
-    return QualityModel(*concurrently(docs.sparkSession, lambda fit: fit(), fits))
 
 
-def _with_features(examples: DataFrame) -> DataFrame:
-    """The ``label`` of each example and the sparse vector of its text's ``features``."""
+def _with_family(examples: DataFrame) -> DataFrame:
+    """Add ``family``, the least hash of a text's shingles, which near copies mostly share.
 
-    def vectorize(batch):
-        parts = hashed_ngrams(batch["text"])
-        by_text = np.argsort(np.concatenate([owners(part.bounds) for part in parts]), kind="stable")
-        bounds = bounds_of(sum(np.diff(part.bounds) for part in parts))
-        vectors = {
-            "type": np.zeros(len(batch), np.int8),
-            "size": np.full(len(batch), FEATURE_SLOTS, np.int32),
-            "indices": pa.ListArray.from_arrays(bounds, np.concatenate([part.slots for part in parts])[by_text]),
-            "values": pa.ListArray.from_arrays(bounds, np.concatenate([part.values for part in parts])[by_text]),
-        }
-        return {"label": batch["label"], "features": pa.record_batch(vectors).to_struct_array()}
+    If all the copies of one toxic text were examples, its every word would be taken for toxic.
+    """
 
-    schema = StructType([examples.schema["label"], StructField("features", VectorUDT())])
-    return map_batches(examples.select("label", "text"), vectorize, schema)
+    def least_shingle(texts):
+        sets, families = hashed_sets(texts, _SHINGLE_WORDS), np.zeros(len(texts), np.uint64)
+        families[sets.sizes > 0] = sets.elements[sets.bounds[:-1][sets.sizes > 0]]
+        return {"family": families.view(np.int64)}
 
+    return describe_texts(examples, least_shingle, "family long", carry=["quality", "toxic", "text"])
 
-def _fit(examples: DataFrame, default: int, only_telling_words: bool) -> LinearModel:
+
+def _fit(examples: DataFrame, choose_slots: Callable[[np.ndarray], np.ndarray], default: int) -> LinearModel:
     """A calibrated regression for ``label``. With too few examples, a constant that leans towards ``default``."""
     examples = examples.where("label IS NOT NULL")
-    counts = np.zeros((2, 2))
+    training, counts = examples.where("NOT held_back").select("label", "text"), np.zeros((2, 2))
     for held_back, label, count in examples.groupBy("held_back", "label").count().collect():
         counts[int(held_back), int(label)] = count
-    if not counts[0].all():
+    weights = np.zeros(FEATURE_SLOTS, np.float32)
+    if not counts[0].all() or not len(slots := choose_slots(_holders(training))):
         negatives, positives = counts.sum(axis=0) + 0.5 + 0.5 * np.eye(2)[default]
-        return LinearModel(np.zeros(FEATURE_SLOTS, np.float32), float(np.log(positives / negatives)))
-
-    training, scales = _with_features(examples.where("NOT held_back")), np.ones(FEATURE_SLOTS)
-    if only_telling_words:
-        scales = _telling_words(training)
-        product = ElementwiseProduct(scalingVec=Vectors.dense(scales), inputCol="plain", outputCol="features")
-        training = product.transform(training.withColumnRenamed("features", "plain"))
-    fitted = LogisticRegression(regParam=_PENALTY, maxIter=_ITERATIONS, standardization=False).fit(training)
-    model = LinearModel((scales * fitted.coefficients.toArray()).astype(np.float32), fitted.intercept)
+        return LinearModel(weights, float(np.log(positives / negatives)))
+
+    regression = LogisticRegression(regParam=_PENALTY, maxIter=_ITERATIONS, standardization=False)
+    fitted = regression.fit(_with_features(training, slots))
+    weights[slots] = fitted.coefficients.toArray()
+    model = LinearModel(weights, fitted.intercept)
     return _calibrated(model, examples.where("held_back")) if counts[1].all() else model
 
 
+def _holders(examples: DataFrame) -> np.ndarray:
+    """For each label and slot, the number of examples that have it."""
+
+    def count(batches):
+        holders = np.zeros(2 * FEATURE_SLOTS, np.int64)
+        for batch in batches:
+            offsets = batch["label"].to_numpy().astype(np.int64) * FEATURE_SLOTS
+            for part in hashed_ngrams(batch["text"]):
+                np.add.at(holders, offsets[owners(part.bounds)] + part.slots, 1)
+        yield {"cell": np.flatnonzero(holders), "count": holders[holders > 0]}
+
+    counted = map_partitions(examples, count, "cell int, count long").groupBy("cell").sum("count").toArrow()
+    return np.bincount(counted[0].to_numpy(), counted[1].to_numpy(), 2 * FEATURE_SLOTS).reshape(2, -1)
+
+
+def _leanings(holders: np.ndarray) -> np.ndarray:
+    """Each slot's log-likelihood ratio against independence of the label, negative where it leans towards 0."""
+    expected = np.outer(holders.sum(axis=1), holders.sum(axis=0)) / holders.sum()
+    surprise = np.log(np.divide(holders, expected, out=np.ones_like(holders), where=holders > 0))
+    return (holders * surprise).sum(axis=0) * np.sign(holders[1] - expected[1])
+
+
+def _strongest(evidence: np.ndarray, least: float) -> np.ndarray:
+    strongest = np.argsort(-evidence, kind="stable")[:_MOST_FEATURES]
+    return np.sort(strongest[evidence[strongest] > least])
+
+
+def _telling_slots(holders: np.ndarray) -> np.ndarray:
+    """The slots that say most about the label, either way."""
+    return _strongest(np.abs(_leanings(holders)), 0)
+
+
+def _toxic_words(holders: np.ndarray) -> np.ndarray:
+    """The words that lean towards label 1 beyond chance. A few insults would drown among all other n-grams."""
+    return _strongest(_leanings(holders)[:WORD_SLOTS], _LEAST_EVIDENCE)
+
+
+def _with_features(examples: DataFrame, slots: np.ndarray) -> DataFrame:
+    """The ``label`` of each example, and as ``features`` its text's values at the given ascending slots."""
+
+    def vectorize(batch):
+        column_of_slot = np.full(FEATURE_SLOTS, -1, np.int32)
+        column_of_slot[slots] = np.arange(len(slots))
+        parts = hashed_ngrams(batch["text"])
+        cells = [(owners(part.bounds), column_of_slot[part.slots], part.values) for part in parts]
+        rows, columns, values = map(np.concatenate, zip(*cells))
+        chosen = np.flatnonzero(columns >= 0)
+        chosen = chosen[np.argsort(rows[chosen], kind="stable")]
+        bounds = bounds_of(np.bincount(rows[chosen], minlength=len(batch)))
+        vectors = {
+            "type": np.zeros(len(batch), np.int8),
+            "size": np.full(len(batch), len(slots), np.int32),
+            "indices": pa.ListArray.from_arrays(bounds, columns[chosen]),
+            "values": pa.ListArray.from_arrays(bounds, values[chosen]),
+        }
+        return {"label": batch["label"], "features": pa.record_batch(vectors).to_struct_array()}
+
+    schema = StructType([examples.schema["label"], StructField("features", VectorUDT())])
+    return map_batches(examples, vectorize, schema)
+
+
 def _calibrated(model: LinearModel, unseen: DataFrame) -> LinearModel:
     def score(batch):
         return {"label": batch["label"], "margin": model.log_odds(hashed_ngrams(batch["text"]))}

@@ -62,6 +62,17 @@ def test_held_out_accuracy_and_calibration(spark, sample_dir):
     assert judged.toxic[judged.abusive == 0].mean() <= 0.02 and judged.toxic[judged.abusive == 1].mean() >= 0.4
 
 
+def test_copies_of_one_toxic_text_do_not_make_its_other_words_toxic(spark):
+    copied = prose("copied", 100, vocabulary=600)
+    # "grumble" stands in for an insult.
+    texts = [prose(seed, 100, vocabulary=600) + " grumble" * 3 * (seed % 5 == 0) for seed in range(400)]
+    texts += [f"{copied} grumble grumble grumble {number}" for number in range(200)]
+    labels = [(doc_id, 1, int("grumble" in text)) for doc_id, text in enumerate(texts)]
+    model = train_quality_model(documents(spark, texts), listing_table(spark, labels, LABELS))
+    unseen = documents(spark, [copied, prose("new", 100, vocabulary=600) + " grumble" * 3])
+    assert rows(judge_quality(unseen, model).select("doc_id", "toxic")) == [(0, False), (1, True)]
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 1, 0), (1, 1, 0), (2, None, None), (None, 0, 1), (999, 0, 1)]])
 def test_without_bad_examples_only_the_rules_reject(spark, labels):
     half_repeated = f"{prose('twice', 25)} {prose('once', 50)} {prose('twice', 25)}"
