@@ -25,6 +25,8 @@ _FURNITURE_WORDS = frozenset(
     "navigation newsletter notice pagination popup promo related replies share sidebar social sponsor sponsored "
     "subscribe widget".split()
 )
+# A class such as "has-sidebar" or "tag-social" tells of the page or its topic, not of what the element is.
+_STATE_WORDS = frozenset("category closed has no open tag with".split())
 
 _MARKUP = re.compile(
     rf"""<!--.*?(?:-->|\Z)
@@ -98,8 +100,7 @@ def _decoded(text: str) -> str:
 def _child(parent: Element, name: str, attributes: str) -> Element:
     values = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes.lower())}
     labels = [re.findall("[a-z]+", label) for key in ("class", "id", "role") for label in values.get(key, "").split()]
-    # A class such as "has-sidebar" describes the page around the element.
-    words = {word for label in labels if not {"has", "no", "with"}.intersection(label) for word in label}
+    words = {word for label in labels if _STATE_WORDS.isdisjoint(label) for word in label}
     is_main = name == "main" or values.get("role") == "main"
     hints = (words & _FURNITURE_WORDS) | ({name} & _FURNITURE)
     if parent.marked:

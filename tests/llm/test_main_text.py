@@ -17,11 +17,12 @@ from roadledger.sources.tables import read_table
 from tests.llm.corpus import prose, rows
 
 FIRST, SECOND = prose("first", 40), prose("second", 30)
+SCRAPS = ["<", ">", "</", "p", "li", "svg", "a href='", '="', "<!--", "<script", "&#", "9", " "]
 BUSY_PAGE = f"""<!DOCTYPE html><html><head><title>Site</title><script>var end = "</p>";</script></head>
 <body class="has-sidebar"><header><h2>The daily site of record</h2></header>
 <ul><li><a href="/">Home</a><li><a href="/a?b>c">World news</a></ul>
 <div id="cookie-notice"><p>We use cookies to improve your stay on this site.</p></div>
-<div class="story"><h1>Fish &amp; chips&#x21;</h1><p>{FIRST}
+<div class="story tag-social comments-open"><h1>Fish &amp; chips&#x21;</h1><p>{FIRST}
   <b>bo</b>ld &lt;tag&gt; 1 < 2<div class="ad">Buy more things today</div><!-- <p>hidden</p> -->
 <P>{SECOND} <a href="/x">a link</a> too.<form><label>Your mail address</label></form></div>
 <aside><p>{prose("aside", 50)}</p></aside><section class="comments"><p>{prose("reader", 300)}</p></section>
@@ -29,7 +30,8 @@ BUSY_PAGE = f"""<!DOCTYPE html><html><head><title>Site</title><script>var end =
 
 
 def pages(spark, sources):
-    return listing_table(spark, [(at, None, page) for at, page in enumerate(sources)], "page_id long, url string, html string")
+    numbered = [(number, None, source) for number, source in enumerate(sources)]
+    return listing_table(spark, numbered, "page_id long, url string, html string")
 
 
 def extracted(table, weights) -> list[str]:
@@ -49,7 +51,7 @@ def test_the_first_of_equal_regions_wins():
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from(["<", ">", "</", "p", "li", "svg", "a href='", '="', "<!--", "<script", "&#", "9", " "])))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_any_markup_can_be_tokenized(parts):
     blocks = [token.block for token in tokenize("".join(parts))]
     assert blocks == sorted(blocks)
@@ -59,7 +61,8 @@ def test_any_markup_can_be_tokenized(parts):
 def test_an_unfamiliar_page_and_odd_ones(spark, sample_dir, trained):
     examples = read_table(spark, sample_dir, "pages") if trained else pages(spark, [])
     long = [prose(seed, 30) for seed in range(5000)]
-    sources = [BUSY_PAGE, None, "", "<nav>only a menu</nav>", "bare\ttext", "<div>" * 20_000 + "<p>".join(long), "<a " * 9999]
+    deep = "<div>" * 20_000 + "<p>".join(long)
+    sources = [BUSY_PAGE, None, "", "<nav>only a menu</nav>", "bare\ttext", deep, "<a " * 9999]
     assert extracted(pages(spark, sources), learn_weights(label_by_markup(examples))) == [
         f"Fish & chips!\n{FIRST} bold <tag> 1 < 2\n{SECOND} a link too.",
         *["", "", "", "bare text", "\n".join(long), ""],
