@@ -21,7 +21,7 @@ from roadledger.llm import spans
 from roadledger.llm.arrays import HashTable, mix, owners, sums
 from roadledger.llm.frames import carried, settled, unpack_carried
 from roadledger.llm.log_bilinear import Parameters, Scorer, Trainer
-from roadledger.llm.tasks import describe_rows, map_partitions, summarize
+from roadledger.llm.tasks import describe_rows, map_batches, map_partitions, summarize
 
 # Added to every count, and the count of an unknown word.
 SMOOTHING = 0.5
@@ -170,8 +170,13 @@ def _lexicon(word_counts: DataFrame, size: int, own_symbols: int, classes: int)
     beyond = histogram["value"].to_numpy()[np.cumsum(histogram["count"].to_numpy()) > size].max(initial=0)
     symbols = words.orderBy(F.desc("count"), "text").limit(own_symbols)
     listed = words.where(F.col("count") > int(beyond)).union(symbols.where(F.col("count") <= int(beyond)))
-    listed = listed.toArrow().sort_by([("count", "descending"), ("text", "ascending")])
-    ranks = HashTable.of(spans.whole(listed["text"]).hashes(), np.arange(len(listed)))
+
+    def hash_words(batch):
+        return {"hash": spans.whole(batch["text"]).hashes().view(np.int64), "count": batch["count"]}
+
+    listed = map_batches(listed, hash_words, "hash long, count long").toArrow()
+    listed = listed.sort_by([("count", "descending"), ("hash", "ascending")])
+    ranks = HashTable.of(listed["hash"].to_numpy().view(np.uint64), np.arange(len(listed)))
     return Lexicon(ranks, listed["count"].to_numpy(), min(own_symbols, len(listed)), classes)
 
 
