@@ -86,5 +86,6 @@ def test_null_and_repeated_ids_and_clashing_columns(spark):
     benchmark = benchmark_of(spark, [(1, QUESTION), (2, QUESTION)])
     report = contamination_report(docs, benchmark, carry=["doc_id", "contaminated"])
     assert rows(report) == [(None, False, 0, None), (None, True, 2, 0), (1, False, 0, None), *[(1, True, 2, 0)] * 2]
-    assert rows(drop_contaminated(docs, benchmark)) == [(None, None, "web", "k", "old"), (1, "clean", "web", "k", "old")]
+    kept = drop_contaminated(docs, benchmark)
+    assert rows(kept) == [(None, None, "web", "k", "old"), (1, "clean", "web", "k", "old")]
     assert drop_contaminated(docs, benchmark.limit(0)).count() == 5

@@ -92,7 +92,8 @@ def test_odd_rows_with_most_words_beyond_the_lexicon(spark):
     expected = Scorer(model.parameters).log_probabilities(contexts, targets).sum() / math.log(10)
     for word, symbol in zip(["never", "seen", "w1"], targets):
         if symbol >= 5:
-            expected += math.log10((counts.get(word, 0) + 0.5) / (model.tokens[symbol] + 0.5 * model.types[symbol] + 0.5))
+            class_total = model.tokens[symbol] + 0.5 * (model.types[symbol] + 1)
+            expected += math.log10((counts.get(word, 0) + 0.5) / class_total)
     assert by_text["never seen W1"].score == pytest.approx(expected, rel=1e-5)
 
 

@@ -60,7 +60,8 @@ def test_overlapping_failing_and_odd_matches(spark, tmp_path):
 def test_ownership_separates_examples_from_live_credentials(spark):
     copied = [(number, f"{PROVIDER} {ACCESS} {number}", f"owner{number % 3}") for number in range(5)]
     own = [(10 + number, f"{PROVIDER}2 {BLOB} password=letmein {number}", "one") for number in range(9)]
-    scanned = dict(scan_secrets(listing_table(spark, [*copied, *own, own[0], (20, "Ab" * 30, None)], DOCUMENTS)).collect())
+    docs = listing_table(spark, [*copied, *own, own[0], (20, "Ab" * 30, None)], DOCUMENTS)
+    scanned = dict(scan_secrets(docs).collect())
     described = {key: [(s.kind, s.status, s.owners, s.repositories) for s in found] for key, found in scanned.items()}
     assert described[0] == [("access", "example", 3, 5)]
     assert described[10] == [("provider", "live", 1, 9), ("random", "live", 1, 9), ("assign", "weak", 1, 9)]
@@ -76,7 +77,8 @@ def test_redaction_masks_only_the_values_and_keeps_all_columns(spark):
         None: None,
     }
     texts, ids = [*masked, *masked], [None, 1, 1, 2, 3] * 2
-    docs = documents(spark, texts, ids).withColumns({name: F.lit(-1) for name in ("n_chars", "key", "masked", "secrets")})
+    extras = {name: F.lit(-1) for name in ("n_chars", "key", "masked", "secrets")}
+    docs = documents(spark, texts, ids).withColumns(extras)
     redacted = redact_secrets(docs, length_column="n_chars")
     assert redacted.dtypes == docs.dtypes
     lengths = [-1 if masked[text] == text else len(masked[text]) for text in texts]

@@ -53,7 +53,8 @@ def test_cutting_into_pre_tokens_changes_no_id(name, texts):
 
 @pytest.mark.parametrize("name", [BYTES, WORDS])
 def test_texts_are_cut_at_words_and_punctuation(name):
-    assert encoder(name).pre_tokens(pa.array(["It's  so, no"])).strings().to_pylist() == ["It", "'s", "  so", ",", " no"]
+    pre_tokens = encoder(name).pre_tokens(pa.array(["It's  so, no"]))
+    assert pre_tokens.strings().to_pylist() == ["It", "'s", "  so", ",", " no"]
 
 
 def test_a_full_cache_starts_afresh(monkeypatch):
@@ -69,7 +70,8 @@ def test_counts_of_odd_rows(spark, name, table_size):
     docs = documents(spark, texts, ids).withColumn("N_Tokens", F.lit("old"))
     counts = count_tokens(docs, Vocabulary.read(name), table_size, carry=["doc_id", "N_Tokens"])
     assert counts.columns == ["doc_id", "n_bytes", "n_tokens"]
-    expected = [(doc_id, len((text or "").encode()), len(library(name)(text or ""))) for doc_id, text in zip(ids, texts)]
+    texts = [text or "" for text in texts]
+    expected = [(doc_id, len(text.encode()), len(library(name)(text))) for doc_id, text in zip(ids, texts)]
     assert sorted(rows(counts), key=str) == sorted(expected, key=str)
 
 

@@ -71,7 +71,8 @@ def test_mined_rules_judge_unseen_urls_and_yield_to_listed_ones(spark):
 
 
 def test_pages_take_the_labels_of_their_documents(spark):
-    urls = [f"http://a.net/en/{number}.html" for number in range(5)] + ["http://casino.net/", f"http://a/{10**30}", None]
+    urls = [f"http://a.net/en/{number}.html" for number in range(5)]
+    urls += ["http://casino.net/", f"http://a/{10**30}", None]
     labels = [(0, 1, 0), (1, 0, 0), (2, 1, 0), (2, 1, 1), (3, None, None), (None, 0, 1)]
     labels = listing_table(spark, labels, "doc_id long, quality int, toxic int")
     found = dict(queries.labelled_urls(pages(spark, urls), labels).collect())
