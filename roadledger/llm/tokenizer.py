@@ -13,7 +13,7 @@ from array import array
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -24,6 +24,8 @@ from roadledger.llm.spans import Spans, is_alphanumeric, is_space, utf8
 
 # A worker's cache starts afresh once it holds this many pre-tokens and ids together, which is about 100 MB.
 CACHE_SIZE = 1 << 23
+# The library's results are bulky, and only a few at a time stay in the processor's cache.
+_TEXTS_PER_CALL = 128
 
 # The expression by which lower-casing word-level BPE vocabularies pick their pre-tokens.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -89,7 +91,12 @@ def _library_encoder(vocabulary: Vocabulary) -> Callable[[list[str]], list[list[
     tokenizer = Tokenizer.from_buffer(vocabulary.content)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return lambda texts: [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode(texts):
+        calls = batched(texts, _TEXTS_PER_CALL)
+        return [one.ids for some in calls for one in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+
+    return encode
 
 
 class CachingEncoder:
