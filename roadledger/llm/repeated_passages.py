@@ -54,7 +54,8 @@ def _repeats(texts: DataFrame, window: int, anchor_words: int) -> DataFrame:
     """``key, start, end``: word ranges that cover the recurring windows of ``key, text, copies``."""
     everywhere = _stretches(texts, window, anchor_words)
     recurring = everywhere.groupBy("anchor").agg(F.expr("sum(copies + int(periodic)) AS uses")).where("uses > 1")
-    places, _ = settled(everywhere.join(lookup_side(recurring.select("anchor")), "anchor", "left_semi"))
+    recurring, _ = settled(recurring.select("anchor"))
+    places, _ = settled(everywhere.join(recurring, "anchor", "left_semi"))
 
     distinct = places.groupBy("anchor", "content", "words").agg(
         F.sum("copies").alias("copies"), F.min(F.struct("key", "start")).alias("source")
@@ -66,7 +67,8 @@ def _repeats(texts: DataFrame, window: int, anchor_words: int) -> DataFrame:
         crowded = lookup_side(crowded)
         crowd, _ = settled(_excerpts(texts, distinct.join(crowded, "anchor", "left_semi")))
         found = _search_shards(_excerpts(texts, distinct.join(crowded, "anchor", "left_anti")), window)
-        found = found.unionByName(_repeats(crowd, window, anchor_words=window))
+        found_in_crowd, _ = settled(_repeats(crowd, window, anchor_words=window))
+        found = found.unionByName(found_in_crowd)
     else:
         found = _search_shards(_excerpts(texts, distinct), window)
 
