@@ -22,8 +22,9 @@ import pyarrow as pa
 from roadledger.llm.arrays import HashTable, bounds_of, ranges
 from roadledger.llm.spans import Spans, is_alphanumeric, is_space, utf8
 
-# A worker's cache starts afresh once it holds this many pre-tokens and ids together, which is about 100 MB.
-CACHE_SIZE = 1 << 23
+# A worker's cache starts afresh once it holds this many pre-tokens or ids, which is about 50 MB.
+CACHED_PRE_TOKENS = 900_000
+CACHED_IDS = 6_000_000
 # The library's results are bulky, and only a few at a time stay in the processor's cache.
 _TEXTS_PER_CALL = 128
 
@@ -111,7 +112,7 @@ class CachingEncoder:
     def _forget(self) -> None:
         self._entries = HashTable()
         self._ids = array("I")
-        self._bounds = array("q", [0])
+        self._bounds = array("i", [0])
 
     def pre_tokens(self, texts: pa.Array) -> Spans:
         """Cut texts into spans that encode alone just as they do in their text."""
@@ -129,17 +130,17 @@ class CachingEncoder:
 
     def _locate(self, spans: Spans, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where the ids of each span start in the cache, and how many they are."""
-        if len(self._ids) + self._entries.size > CACHE_SIZE:
+        if self._entries.size > CACHED_PRE_TOKENS or len(self._ids) > CACHED_IDS:
             self._forget()
         entries = self._entries.get(hashes)
         missing = np.flatnonzero(entries == HashTable.ABSENT)
         new = np.sort(missing[np.unique(hashes[missing], return_index=True)[1]])
         encoded = self._encode(spans.take(new).strings().to_pylist())
         self._entries.add(hashes[new], self._entries.size + np.arange(len(new)))
-        self._bounds.frombytes((len(self._ids) + np.cumsum(list(map(len, encoded)), dtype=np.int64)).tobytes())
+        self._bounds.frombytes((len(self._ids) + np.cumsum(list(map(len, encoded)), dtype=np.int32)).tobytes())
         self._ids.extend(chain.from_iterable(encoded))
         entries[missing] = self._entries.get(hashes[missing])
-        bounds = np.frombuffer(self._bounds, np.int64)
+        bounds = np.frombuffer(self._bounds, np.int32)
         starts = bounds[entries]
         return starts, bounds[entries + 1] - starts
 

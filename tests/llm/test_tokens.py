@@ -58,7 +58,7 @@ def test_texts_are_cut_at_words_and_punctuation(name):
 
 
 def test_a_full_cache_starts_afresh(monkeypatch):
-    monkeypatch.setattr(tokenizer, "CACHE_SIZE", 50)
+    monkeypatch.setattr(tokenizer, "CACHED_PRE_TOKENS", 50)
     for text in (prose(seed, 100, vocabulary=300) for seed in range(4)):
         assert encoded(BYTES, [text]) == [library(BYTES)(text)]
 
