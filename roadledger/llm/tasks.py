@@ -90,7 +90,10 @@ def map_partitions(
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches):
-        return (record_batch(columns, arrow_schema) for columns in function(small_batches(batches)))
+        for columns in function(small_batches(batches)):
+            yield record_batch(columns, arrow_schema)
+        # The worker lives on after the task, and Arrow would keep what it has freed.
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, schema)
 
@@ -119,9 +122,14 @@ def describe_texts(
 
 def keep_texts(docs: DataFrame, accepts: Callable[[pa.Array], np.ndarray]) -> DataFrame:
     """The rows, unchanged, whose text ``accepts`` marks true. Null texts arrive as empty ones."""
-    source = docs.select(F.struct("*").alias("row"), F.coalesce("text", F.lit("")).alias("text"))
-    kept = map_batches(source, lambda batch: {"row": batch["row"].filter(accepts(batch["text"]))}, source.schema[:1])
-    return kept.select("row.*")
+    source = docs.select(F.struct("*").withField("text", F.lit("")).alias("row"), "text")
+
+    def keep(batch):
+        kept = batch.filter(accepts(batch["text"].fill_null("")))
+        return {"row": kept["row"], "text": kept["text"]}
+
+    kept = map_batches(source, keep, source.schema)
+    return kept.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
 def summarize(
