@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.llm import shingles
-from roadledger.llm.arrays import bounds_of, mix, owners, ranges
+from roadledger.llm.arrays import bounds_of, mix, owners, ranges, sums
 from roadledger.llm.frames import settled
 from roadledger.llm.tasks import map_batches
 from roadledger.operators.components import connected_components
@@ -79,7 +79,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     labels = connected_components(links.where("doc_id <> root").toDF("a", "b"))
     smallest = labels.groupBy("component").agg(F.min("node").alias("smallest"))
     classes = labels.join(lookup_side(smallest), "component").selectExpr("node AS doc_id", "smallest")
-    return sketches.join(lookup_side(classes), "doc_id", "left").selectExpr(
+    return sketches.join(classes, "doc_id", "left").selectExpr(
         "doc_id",
         "size AS n_shingles",
         "coalesce(smallest, doc_id) AS component_id",
@@ -123,7 +123,7 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _links(sketches: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """``doc_id, root``: enough confirmed links to connect every two similar documents that share a bucket."""
-    members, _ = settled(_groups(sketches.withColumn("stray", F.lit(True))))
+    members = _groups(sketches.withColumn("stray", F.lit(True)))
     candidates = texts.join(lookup_side(members.select("node").distinct()), "node", "left_semi")
     candidates, _ = settled(candidates.distinct())
 
@@ -182,12 +182,10 @@ def _verify(tiled: DataFrame, similarity: Similarity, with_prefixes: bool = True
         common = shingles.overlaps(sets)
         roots = _roots(common * below >= (sets.sizes[:, None] + sets.sizes - common) * above)
         pivot = np.argmax(tile["node"].to_numpy() == tile["pivot"].to_numpy())
-        crowded = with_prefixes and tile["blocks"][0].as_py() > 1
-        added = {
-            "root": tile["doc_id"].take(roots),
-            "stray": roots != roots[pivot],
-            "buckets": _prefixes(tile, pivot, similarity) if crowded else pa.nulls(len(tile), pa.list_(pa.int64())),
-        }
+        stray, buckets = roots != roots[pivot], pa.nulls(len(tile), pa.list_(pa.int64()))
+        if with_prefixes and tile["blocks"][0].as_py() > 1:
+            buckets = _prefixes(tile, pivot, stray, similarity)
+        added = {"root": tile["doc_id"].take(roots), "stray": stray, "buckets": buckets}
         return pa.table({name: tile[name] for name in ("pivot", "node", "size", "doc_id")} | added)
 
     return tiled.groupBy("pivot", "tile").applyInArrow(verify_tile, _VERIFIED)
@@ -201,11 +199,11 @@ def _roots(linked: np.ndarray) -> np.ndarray:
     return roots
 
 
-def _prefixes(tile: pa.Table, pivot: int, similarity: Similarity) -> pa.ListArray:
+def _prefixes(tile: pa.Table, pivot: int, stray: np.ndarray, similarity: Similarity) -> pa.ListArray:
     """The first shingles of each set, so many that two similar members of the group must share one of them.
 
-    The pivot's shingles come last in this order, as they are what the whole crowd has in common. The pivot
-    itself needs no prefix, since it has met every member.
+    The pivot's shingles come last in this order, as they are what the whole crowd has in common. A stray has too
+    few of them to be linked with the pivot, so they alone cannot link it with a member that is no smaller either.
     """
     above, below = similarity.ratio
     sets = shingles.hashed_sets(tile["text"], similarity.shingle_words)
@@ -215,6 +213,7 @@ def _prefixes(tile: pa.Table, pivot: int, similarity: Similarity) -> pa.ListArra
         -(-above * sets.sizes // below), -(-above * (sets.sizes + tile["least_size"].to_numpy()) // (above + below))
     )
     lengths = sets.sizes - least_overlap + 1
-    lengths[pivot] = 0
+    needs_only_own = ~stray & (sets.sizes >= sets.sizes[pivot])
+    lengths = np.where(needs_only_own, np.minimum(lengths, sums(~in_pivot, sets.bounds)), lengths)
     buckets = mix(ordered[ranges(sets.bounds[:-1], lengths)]).view(np.int64) ^ tile["pivot"][0].as_py()
     return pa.ListArray.from_arrays(bounds_of(lengths), buckets)
