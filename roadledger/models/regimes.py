@@ -102,16 +102,23 @@ def train_regimes(measured: DataFrame, count: int = 6, seed: int = 1) -> Regimes
 
 def _refined(regimes: Regimes, readings: DataFrame, count: int) -> Regimes:
     """Move each centre to the mean of its reports until all stay put. One without any goes to the worst served."""
-    position = F.expr(f"array({', '.join(regimes.scaled())}) AS position")
     mean = F.array(*[F.expr(f"avg({value})") for value in regimes.scaled()]).alias("mean")
     is_varied = F.expr(" OR ".join(f"min({value}) < max({value})" for value in regimes.scaled())).alias("is_varied")
     while True:
-        farthest = F.max(F.struct(F.array_min(regimes.squared_distances()), position)).alias("farthest")
-        groups = sorted(regimes.assign(readings).groupBy("regime").agg(mean, is_varied, farthest).collect())
-        centres = [group.mean for group in groups]
-        outliers = [group.farthest for group in groups if group.is_varied and group.farthest[0] > 0]
-        if len(groups) < count and outliers:
-            centres = [*(regimes.centres[group.regime] for group in groups), max(outliers).position]
-        elif not any(math.dist(group.mean, regimes.centres[group.regime]) > TOLERANCE for group in groups):
-            return replace(regimes, centres=[regimes.centres[group.regime] for group in groups])
-        regimes = replace(regimes, centres=centres)
+        groups = sorted(regimes.assign(readings).groupBy("regime").agg(mean, is_varied).collect())
+        occupied, means = [regimes.centres[group.regime] for group in groups], [group.mean for group in groups]
+        divisible = [group.regime for group in groups if group.is_varied]
+        if len(groups) < count and (outlier := _worst_served(regimes, readings, divisible)):
+            regimes = replace(regimes, centres=[*occupied, outlier])
+        elif any(step > TOLERANCE for step in map(math.dist, occupied, means)):
+            regimes = replace(regimes, centres=means)
+        else:
+            return replace(regimes, centres=occupied)
+
+
+def _worst_served(regimes: Regimes, readings: DataFrame, among: list[int]) -> list[float] | None:
+    """The position farthest from its centre within some regimes; None if all lie right on theirs."""
+    distance = F.array_min(regimes.squared_distances())
+    position = F.expr(f"array({', '.join(regimes.scaled())}) AS position")
+    off_centre = regimes.assign(readings).where(F.col("regime").isin(among) & (distance > 0))
+    return off_centre.agg(F.max(F.struct(distance, position))["position"]).first()[0]
