@@ -55,6 +55,8 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``. Each result is written as Parquet and read by the next stage."""
+    # A missing tokenizer file should stop the run now, not after four stages.
+    Vocabulary.read(PACKING_VOCABULARY)
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs, _ = settled(stage(spark, docs, sf_dir))
