@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadledger.llm.frames import bounded_sample
+from roadledger.llm.frames import bounded_sample, settled
 from roadledger.llm.html_tokens import FURNITURE, LINK, PLAIN, Element, Token, tokenize
 from roadledger.llm.tasks import describe_texts, summarize
 
@@ -57,7 +57,7 @@ def label_by_markup(pages: DataFrame, most_pages: int = 2000) -> DataFrame:
         return {"main_text": ["\n".join(_lines(tokens)) for tokens in marked]}
 
     candidates = pages.select("html").where(F.col("html").rlike(r"(?i)<(article|main)[\s>]"))
-    sample = bounded_sample(candidates, most_pages, "html").distinct()
+    sample, _ = settled(bounded_sample(candidates, most_pages, "html").distinct())
     return describe_texts(sample, marked_texts, "main_text string", ["html"], text="html")
 
 

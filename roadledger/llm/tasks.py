@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from roadledger.llm.frames import carried, unpack_carried
-from roadledger.scratch import scratch_folder, stored
+from roadledger.scratch import scratch_folder
 from roadledger.sources.files import Files
 
 Summary = TypeVar("Summary")
@@ -154,7 +154,7 @@ def summarize(
     def next_level(key, table):
         return pa.table({"position": [key[0].as_py()], "summary": [pickle.dumps(merged(table))]})
 
-    summaries, count = stored(map_partitions(df, first_level, ddl))
+    summaries, count = map_partitions(df, first_level, ddl), df.rdd.getNumPartitions()
     if count == 0:
         return summarize_partition(iter(()))
     while count > SUMMARIES_PER_MERGE:
