@@ -63,14 +63,14 @@ def _repeats(texts: DataFrame, window: int, anchor_words: int) -> DataFrame:
     distinct, _ = settled(distinct.select("anchor", "content", "words", "copies", "source.*"))
     loads = distinct.groupBy("anchor").agg(F.expr("sum(words) - max(words) AS load"))
     crowded, crowded_count = settled(loads.where(f"load > {ANCHOR_LOAD_WORDS}").select("anchor"))
+    excerpts, _ = settled(_excerpts(texts, distinct).withColumn("anchor", F.col("key.anchor")))
     if crowded_count and anchor_words < window:
         crowded = lookup_side(crowded)
-        crowd, _ = settled(_excerpts(texts, distinct.join(crowded, "anchor", "left_semi")))
-        found = _search_shards(_excerpts(texts, distinct.join(crowded, "anchor", "left_anti")), window)
+        crowd, _ = settled(excerpts.join(crowded, "anchor", "left_semi").drop("anchor"))
         found_in_crowd, _ = settled(_repeats(crowd, window, anchor_words=window))
-        found = found.unionByName(found_in_crowd)
+        found = _search_shards(excerpts.join(crowded, "anchor", "left_anti"), window).unionByName(found_in_crowd)
     else:
-        found = _search_shards(_excerpts(texts, distinct), window)
+        found = _search_shards(excerpts, window)
 
     found, _ = settled(found.groupBy("key.anchor", "key.content").agg(_united_ranges().alias("repeats")))
     located = places.join(found, ["anchor", "content"]).select("key", "start", F.explode("repeats").alias("repeat"))
@@ -125,7 +125,7 @@ def _search_shards(excerpts: DataFrame, window: int) -> DataFrame:
             rows, starts, ends = locate_repeats(spans.words(shard["text"]), shard["copies"].to_numpy(), window)
             yield {"key": shard["key"].take(rows), "start": starts, "end": ends}
 
-    by_anchor = excerpts.withColumn("anchor", F.col("key.anchor")).repartition("anchor").sortWithinPartitions("anchor")
+    by_anchor = excerpts.repartition("anchor").sortWithinPartitions("anchor")
     return map_partitions(by_anchor, search, "key struct<anchor: long, content: long>, start int, end int")
 
 
