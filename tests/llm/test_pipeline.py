@@ -53,7 +53,7 @@ def test_native_queries_run_no_python(spark, sample_dir, monkeypatch, query):
     assert query(spark, sample_dir).collect()
 
 
-def test_every_stage_acts_on_its_own_cases_and_keeps_all_columns(spark, sample_dir):
+def test_every_stage_acts_on_its_own_cases_and_keeps_all_columns(spark, sample_dir, task_size):
     sample = read_table(spark, sample_dir, "documents")
     good = read_table(spark, sample_dir, "labels").where("quality = 1 AND toxic = 0")
     sources = sample.join(good, "doc_id").where("n_chars > 3000").dropDuplicates(["n_chars"]).orderBy("n_chars")

@@ -78,7 +78,7 @@ def test_edges_of_the_window_periodic_and_long_texts(spark, tmp_path):
 
 
 @pytest.mark.parametrize("window", [1, 8])
-def test_crowded_anchors_are_searched_window_by_window(spark, monkeypatch, window):
+def test_crowded_anchors_are_searched_window_by_window(spark, monkeypatch, tiny_tasks, window):
     monkeypatch.setattr(repeated_passages, "ANCHOR_LOAD_WORDS", 30)
     draw, common = random.Random(1), prose("common", 30)
     texts = [f"{prose(seed // 2, 6)} {edited(common, seed, seed % 5)} {prose(-seed, 9)}" for seed in range(150)]

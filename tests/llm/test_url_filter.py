@@ -53,7 +53,7 @@ def test_mined_rules_are_the_most_general_confident_combinations(spark):
     assert found == expected and {("a",), ("b", "c"), ("d", "e", "f")} <= found.keys()
 
 
-def test_mined_rules_judge_unseen_urls_and_yield_to_listed_ones(spark):
+def test_mined_rules_judge_unseen_urls_and_yield_to_listed_ones(spark, task_size):
     wordy = "http://long.net/" + "/".join(f"{first}{second}" for first in "pqrstuvw" for second in "pqrstuvw")
     examples = [("http://free.net/prizes", True)] * 6 + [(wordy, True)] * 2500
     examples += [("http://free.net/books", False), ("http://school.net/prizes", False)] * 400
