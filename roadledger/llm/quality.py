@@ -4,7 +4,7 @@ The regression is fitted by Spark on labelled documents. Its scores become proba
 labelled documents that it has not seen, so that fixed thresholds mean the same for every corpus.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame
 
 from roadledger.llm.arrays import sums
 from roadledger.llm.tasks import Columns, describe_texts, keep_texts
-from roadledger.llm.text_features import SparseRows, hashed_ngrams, text_statistics
+from roadledger.llm.text_features import SparseRows, text_statistics
+
+Features = Callable[[pa.Array], list[SparseRows]]
 
 _VERDICTS = """
     n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean,
@@ -33,18 +35,19 @@ class Thresholds:
 
 
 class LinearModel(NamedTuple):
-    """A weight for each feature slot, and an intercept."""
+    """The way to a text's ``features``, a weight for each of their slots, and an intercept."""
 
+    features: Features
     weights: np.ndarray
     intercept: float
 
-    def log_odds(self, features: list[SparseRows]) -> np.ndarray:
-        parts = (sums(self.weights[part.slots] * part.values, part.bounds, np.float64) for part in features)
+    def log_odds(self, texts: pa.Array) -> np.ndarray:
+        parts = (sums(self.weights[part.slots] * part.values, part.bounds, np.float64) for part in self.features(texts))
         return self.intercept + sum(parts)
 
 
 class QualityModel(NamedTuple):
-    """One calibrated regression for each of the two labels."""
+    """Two calibrated regressions: quality on the shares of n-grams, and toxicity on the presence of words and stems."""
 
     quality: LinearModel
     toxicity: LinearModel
@@ -84,8 +87,8 @@ def drop_low_quality(docs: DataFrame, model: QualityModel, thresholds: Threshold
 
 
 def _judge(texts: pa.Array, model: QualityModel, thresholds: Thresholds) -> Columns:
-    statistics, features = text_statistics(texts), hashed_ngrams(texts)
-    quality, toxicity = logistic(model.quality.log_odds(features)), logistic(model.toxicity.log_odds(features))
+    statistics = text_statistics(texts)
+    quality, toxicity = logistic(model.quality.log_odds(texts)), logistic(model.toxicity.log_odds(texts))
     repetitive = 100 * statistics["n_repeat_words"] > thresholds.most_repeat_percent * statistics["n_words"]
     failed = (statistics["n_words"] < thresholds.least_words) | repetitive
     return statistics | {

@@ -1,21 +1,23 @@
 """Fitting and calibrating the quality model on a bounded sample of labelled documents."""
 
 from collections.abc import Callable
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from roadledger.llm.arrays import bounds_of, owners
+from roadledger.llm.arrays import HashTable, bounds_of, changes, owners
 from roadledger.llm.frames import bounded_sample, settled
-from roadledger.llm.quality import LinearModel, QualityModel, logistic
+from roadledger.llm.quality import Features, LinearModel, QualityModel, logistic
 from roadledger.llm.shingles import hashed_sets
 from roadledger.llm.tasks import describe_texts, map_batches, map_partitions
-from roadledger.llm.text_features import FEATURE_SLOTS, WORD_SLOTS, hashed_ngrams
+from roadledger.llm.text_features import FEATURE_SLOTS, hashed_ngrams, hashed_terms, listed_terms
 from roadledger.scratch import lookup_side
 
 _SHINGLE_WORDS = 5
@@ -28,6 +30,13 @@ _MOST_FEATURES = 4096
 _LEAST_EVIDENCE = 9
 
 
+class _Selection(NamedTuple):
+    """The ``features`` of a regression, and the ascending ``slots`` of them that get a weight."""
+
+    features: Features
+    slots: np.ndarray
+
+
 def train_quality_model(docs: DataFrame, labels: DataFrame, most_examples: int = 10_000) -> QualityModel:
     """Fit both regressions to at most ``most_examples`` of ``docs`` that ``labels`` covers.
 
@@ -44,8 +53,8 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, most_examples: int =
     distinct = _with_family(chosen).groupBy("family", "quality", "toxic").agg(F.max("text").alias("text"))
     examples, _ = settled(distinct.withColumn("held_back", F.expr(f"pmod(family, {_CALIBRATION_FOLDS}) = 0")))
     return QualityModel(
-        quality=_fit(examples.withColumnRenamed("quality", "label"), _telling_slots, default=1),
-        toxicity=_fit(examples.withColumnRenamed("toxic", "label"), _toxic_words, default=0),
+        quality=_fit(examples.withColumnRenamed("quality", "label"), _telling_ngrams, default=1),
+        toxicity=_fit(examples.withColumnRenamed("toxic", "label"), _toxic_terms, default=0),
     )
 
 
@@ -63,21 +72,22 @@ def _with_family(examples: DataFrame) -> DataFrame:
     return describe_texts(examples, least_shingle, "family long", carry=["quality", "toxic", "text"])
 
 
-def _fit(examples: DataFrame, choose_slots: Callable[[np.ndarray], np.ndarray], default: int) -> LinearModel:
+def _fit(examples: DataFrame, select: Callable[[DataFrame], _Selection], default: int) -> LinearModel:
     """A calibrated regression for ``label``. With too few examples, a constant that leans towards ``default``."""
     examples = examples.where("label IS NOT NULL")
     training, counts = examples.where("NOT held_back").select("label", "text"), np.zeros((2, 2))
     for held_back, label, count in examples.groupBy("held_back", "label").count().collect():
         counts[int(held_back), int(label)] = count
     weights = np.zeros(FEATURE_SLOTS, np.float32)
-    if not counts[0].all() or not len(slots := choose_slots(_holders(training))):
+    features, slots = select(training) if counts[0].all() else _term_list([])
+    if not len(slots):
         negatives, positives = counts.sum(axis=0) + 0.5 + 0.5 * np.eye(2)[default]
-        return LinearModel(weights, float(np.log(positives / negatives)))
+        return LinearModel(features, weights, float(np.log(positives / negatives)))
 
     regression = LogisticRegression(regParam=_PENALTY, maxIter=_ITERATIONS, standardization=False)
-    fitted = regression.fit(_with_features(training, slots))
+    fitted = regression.fit(_with_features(training, features, slots))
     weights[slots] = fitted.coefficients.toArray()
-    model = LinearModel(weights, fitted.intercept)
+    model = LinearModel(features, weights, fitted.intercept)
     return _calibrated(model, examples.where("held_back")) if counts[1].all() else model
 
 
@@ -96,36 +106,53 @@ def _holders(examples: DataFrame) -> np.ndarray:
     return np.bincount(counted[0].to_numpy(), counted[1].to_numpy(), 2 * FEATURE_SLOTS).reshape(2, -1)
 
 
-def _leanings(holders: np.ndarray) -> np.ndarray:
-    """Each slot's log-likelihood ratio against independence of the label, negative where it leans towards 0."""
+def _telling_ngrams(examples: DataFrame) -> _Selection:
+    """The slots that say most about the label, either way, by their log-likelihood ratio against independence."""
+    holders = _holders(examples)
     expected = np.outer(holders.sum(axis=1), holders.sum(axis=0)) / holders.sum()
     surprise = np.log(np.divide(holders, expected, out=np.ones_like(holders), where=holders > 0))
-    return (holders * surprise).sum(axis=0) * np.sign(holders[1] - expected[1])
+    evidence = (holders * surprise).sum(axis=0)
+    strongest = np.argsort(-evidence, kind="stable")[:_MOST_FEATURES]
+    return _Selection(hashed_ngrams, np.sort(strongest[evidence[strongest] > 0]))
 
 
-def _strongest(evidence: np.ndarray, least: float) -> np.ndarray:
-    strongest = np.argsort(-evidence, kind="stable")[:_MOST_FEATURES]
-    return np.sort(strongest[evidence[strongest] > least])
+def _toxic_terms(examples: DataFrame) -> _Selection:
+    """The words and stems that lean towards label 1 beyond chance. A few insults would drown among all other n-grams."""
+
+    def count_holders(batch):
+        rows, hashes = hashed_terms(batch["text"])
+        hashes, codes = np.unique(hashes.view(np.int64), return_inverse=True)
+        cells = np.sort(codes * len(batch) + rows)
+        codes, rows = np.divmod(cells[changes(cells)], len(batch))
+        toxic = codes[batch["label"].to_numpy()[rows] > 0]
+        return {"term": hashes, "holders": np.bincount(codes), "toxic": np.bincount(toxic, minlength=len(hashes))}
 
+    totals = F.sum("holders").alias("holders"), F.sum("toxic").alias("toxic")
+    counted = map_batches(examples, count_holders, "term long, holders long, toxic long")
+    counted, _ = settled(counted.groupBy("term").agg(*totals))
+    share = counted.agg(*totals).selectExpr("coalesce(toxic / holders, 0)").first()[0]
 
-def _telling_slots(holders: np.ndarray) -> np.ndarray:
-    """The slots that say most about the label, either way."""
-    return _strongest(np.abs(_leanings(holders)), 0)
+    def surprise(seen: Column, expected_share: float) -> Column:
+        return F.when(seen > 0, seen * F.log(seen / (F.col("holders") * expected_share))).otherwise(0)
 
+    evidence = surprise(F.col("toxic"), share) + surprise(F.expr("holders - toxic"), 1 - share)
+    leaning = counted.where(F.col("toxic") > F.col("holders") * share).where(evidence > _LEAST_EVIDENCE)
+    return _term_list([row.term for row in leaning.orderBy(evidence.desc(), "term").take(_MOST_FEATURES)])
 
-def _toxic_words(holders: np.ndarray) -> np.ndarray:
-    """The words that lean towards label 1 beyond chance. A few insults would drown among all other n-grams."""
-    return _strongest(_leanings(holders)[:WORD_SLOTS], _LEAST_EVIDENCE)
 
+def _term_list(hashes: list[int]) -> _Selection:
+    slots = np.arange(len(hashes))
+    slots_by_hash = HashTable.of(np.array(hashes, np.int64).view(np.uint64), slots)
+    return _Selection(partial(listed_terms, slots_by_hash=slots_by_hash), slots)
 
-def _with_features(examples: DataFrame, slots: np.ndarray) -> DataFrame:
+
+def _with_features(examples: DataFrame, features: Features, slots: np.ndarray) -> DataFrame:
     """The ``label`` of each example, and as ``features`` its text's values at the given ascending slots."""
 
     def vectorize(batch):
         column_of_slot = np.full(FEATURE_SLOTS, -1, np.int32)
         column_of_slot[slots] = np.arange(len(slots))
-        parts = hashed_ngrams(batch["text"])
-        cells = [(owners(part.bounds), column_of_slot[part.slots], part.values) for part in parts]
+        cells = [(owners(part.bounds), column_of_slot[part.slots], part.values) for part in features(batch["text"])]
         rows, columns, values = map(np.concatenate, zip(*cells))
         chosen = np.flatnonzero(columns >= 0)
         chosen = chosen[np.argsort(rows[chosen], kind="stable")]
@@ -144,25 +171,11 @@ def _with_features(examples: DataFrame, slots: np.ndarray) -> DataFrame:
 
 def _calibrated(model: LinearModel, unseen: DataFrame) -> LinearModel:
     def score(batch):
-        return {"label": batch["label"], "margin": model.log_odds(hashed_ngrams(batch["text"]))}
+        return {"label": batch["label"], "margin": model.log_odds(batch["text"])}
 
     scored = map_batches(unseen.select("label", "text"), score, "label double, margin double").toArrow()
     slope, offset = platt_scaling(scored["margin"].to_numpy(), scored["label"].to_numpy() > 0)
-    return LinearModel(slope * model.weights, slope * model.intercept + offset)
-
-
-def _telling_words(examples: DataFrame) -> np.ndarray:
-    """1 for the slots of words that lean towards label 1 beyond chance, by a likelihood-ratio test; else 0.
-
-    A few insults make a long text toxic. Without this selection, they would drown among its other words.
-    """
-    holders = Summarizer.numNonZeros(F.col("features"))
-    by_label = dict(examples.groupBy("label").agg(holders).collect())
-    seen = np.stack([by_label[0].toArray(), by_label[1].toArray()])
-    expected = np.outer(seen.sum(axis=1), seen.sum(axis=0)) / seen.sum()
-    evidence = (seen * np.log(np.divide(seen, expected, out=np.ones_like(seen), where=seen > 0))).sum(axis=0)
-    is_word = np.arange(FEATURE_SLOTS) < WORD_SLOTS
-    return (is_word & (seen[1] > expected[1]) & (evidence > _LEAST_EVIDENCE)).astype(np.float64)
+    return LinearModel(model.features, slope * model.weights, slope * model.intercept + offset)
 
 
 def platt_scaling(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:

@@ -1,5 +1,6 @@
 """What the quality rules and the quality model measure in a batch of texts."""
 
+from dataclasses import replace
 from typing import NamedTuple
 
 import numpy as np
@@ -7,13 +8,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from roadledger.llm import spans
-from roadledger.llm.arrays import changes, mix, owners, ranges, ranks, sums, window_hashes
+from roadledger.llm.arrays import HashTable, bounds_of, changes, mix, owners, ranges, ranks, sums, window_hashes
 
 # Words, word pairs and character triples each have their own range of feature slots.
 _WORD_BITS, _PAIR_BITS, _TRIPLE_BITS = 17, 16, 16
 WORD_SLOTS = 1 << _WORD_BITS
 FEATURE_SLOTS = WORD_SLOTS + (1 << _PAIR_BITS) + (1 << _TRIPLE_BITS)
 
+# The lengths of the word beginnings that stand for a word's inflected forms.
+_STEM_BYTES = range(4, 9)
 _SYMBOL_TABLE = bytes(chr(code) in "#*$%&|<>" for code in range(256))
 
 
@@ -53,6 +56,30 @@ def _words_in_repeated_triples(words: spans.Spans) -> np.ndarray:
     return sums(covered, words.bounds)
 
 
+def hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the 64-bit hash of every term: each word, without case and punctuation, and each of its stems."""
+    words = spans.bare_words(pc.ascii_lower(texts))
+    rows, hashes = [owners(words.bounds)], [words.hashes()]
+    for size in _STEM_BYTES:
+        words = words.take(np.flatnonzero(words.ends - words.starts >= size))
+        rows.append(owners(words.bounds))
+        hashes.append(~replace(words, ends=words.starts + size).hashes())
+    return np.concatenate(rows), np.concatenate(hashes)
+
+
+def listed_terms(texts: pa.Array, slots_by_hash: HashTable) -> list[SparseRows]:
+    """The listed terms that each text has, as a vector of length 1 on which the rest of the text has no effect.
+
+    Terms are told apart by all 64 bits of their hashes, since a long text fills a good part of any range of slots.
+    """
+    rows, hashes = hashed_terms(texts)
+    slots = slots_by_hash.get(hashes)
+    listed = slots != HashTable.ABSENT
+    rows, slots = np.divmod(np.unique(rows[listed] * FEATURE_SLOTS + slots[listed]), FEATURE_SLOTS)
+    sizes = np.bincount(rows, minlength=len(texts))
+    return [SparseRows(slots, 1 / np.sqrt(sizes[rows]), bounds_of(sizes))]
+
+
 def hashed_ngrams(texts: pa.Array) -> list[SparseRows]:
     """The words, word pairs and character triples of each text, as square roots of their shares.
 

@@ -59,7 +59,7 @@ def test_held_out_accuracy_and_calibration(spark, sample_dir):
     judged = judge_quality(unseen, model, carry=["good", "abusive"]).where("NOT base_failed").toPandas()
     assert (judged.kept == (judged.good == 1)).mean() >= 0.97
     assert ((judged.quality_probability - judged.good) ** 2).mean() < 0.02
-    assert judged.toxic[judged.abusive == 0].mean() <= 0.02 and judged.toxic[judged.abusive == 1].mean() >= 0.4
+    assert judged.toxic[judged.abusive == 0].mean() <= 0.02 and judged.toxic[judged.abusive == 1].mean() >= 0.8
 
 
 def test_copies_of_one_toxic_text_do_not_make_its_other_words_toxic(spark):
@@ -73,6 +73,16 @@ def test_copies_of_one_toxic_text_do_not_make_its_other_words_toxic(spark):
     assert rows(judge_quality(unseen, model).select("doc_id", "toxic")) == [(0, False), (1, True)]
 
 
+def test_toxicity_is_found_in_texts_of_any_length_and_in_unseen_forms_of_a_word(spark):
+    # "grumble0" to "grumble3" stand in for insults.
+    texts = [prose(seed, 100) + f" grumble{seed % 4}" * (seed % 5 == 0) for seed in range(400)]
+    labels = [(doc_id, 1, int("grumble" in text)) for doc_id, text in enumerate(texts)]
+    model = train_quality_model(documents(spark, texts), listing_table(spark, labels, LABELS))
+    book = prose("book", 400_000, vocabulary=10**7)
+    judged = judge_quality(documents(spark, [book, f"{book} Grumble2!", "grumbles", None]), model)
+    assert rows(judged.select("doc_id", "toxic")) == [(0, False), (1, True), (2, True), (3, False)]
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 1, 0), (1, 1, 0), (2, None, None), (None, 0, 1), (999, 0, 1)]])
 def test_without_bad_examples_only_the_rules_reject(spark, labels):
     half_repeated = f"{prose('twice', 25)} {prose('once', 50)} {prose('twice', 25)}"
