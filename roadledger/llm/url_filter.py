@@ -4,7 +4,8 @@ Everything here is DataFrame operations and Spark's own FP-growth; no Python run
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
@@ -55,17 +56,17 @@ def mine_block_rules(
     min_support: float = 0.001,
     min_count: int = 5,
     min_confidence: float = 0.9,
-    tokens_per_example: int = 8,
+    longest_rule: int = 8,
 ) -> DataFrame:
     """Combinations of URL tokens that imply ``blocked``, from a table of ``url, blocked``.
 
     A rule has its ``tokens``, its ``support`` (blocked URLs with all of them), its ``confidence`` (their share of
     all URLs with them) and the ``index_token``, its rarest, under which it is looked up. It needs the share
-    ``min_support`` of all labelled rows and at least ``min_count`` of them. A rule that only narrows another one is
-    pruned.
+    ``min_support`` of all labelled rows and at least ``min_count`` of them. The result is every such rule of up to
+    ``longest_rule`` tokens, but for those that only narrow another one.
 
-    FP-growth proposes combinations of each blocked URL's ``tokens_per_example`` most telling tokens, as their
-    number doubles with every token. Support and confidence are then counted over all tokens of all rows. Rows
+    FP-growth cannot stop at a length, and its output doubles with every token of a URL. So the combinations of a
+    URL with more frequent tokens than a rule can have are grown a token at a time instead, which loses none. Rows
     with a null are ignored, repeated rows all count, and without blocked rows there are no rules.
     """
     known = labelled.where("url IS NOT NULL AND blocked IS NOT NULL")
@@ -76,24 +77,33 @@ def mine_block_rules(
     if (blocked or 0) < least_support:
         return labelled.sparkSession.range(0).select(F.inline(F.lit(None).cast(f"array<struct<{_RULES}>>")))
 
-    measures = F.sum("blocked").alias("support"), (F.sum("blocked") / F.sum("urls")).alias("confidence")
-    postings = examples.withColumn("token", F.explode("url_tokens"))
-    tokens = lookup_side(postings.groupBy("token").agg(*measures).where(F.col("support") >= least_support))
-    combinations = _frequent_combinations(postings.join(tokens, "token"), least_support, tokens_per_example)
+    def frequent(matches: DataFrame, *keys: str) -> DataFrame:
+        counts = matches.groupBy(*keys).agg(F.sum("blocked").alias("support"), F.sum("urls").alias("urls"))
+        return counts.where(F.col("support") >= least_support).withColumn("confidence", F.expr("support / urls"))
 
-    rarest = F.expr("min((support / confidence, token)).token AS index_token")
-    indexed = combinations.withColumn("token", F.explode("tokens")).join(tokens, "token").groupBy("tokens").agg(rarest)
-    measured = _matches(examples, indexed).groupBy("tokens", "index_token").agg(*measures)
-    rules, _ = settled(measured.where(F.col("confidence") >= min_confidence))
+    postings = examples.withColumn("token", F.explode("url_tokens"))
+    tokens = lookup_side(frequent(postings, "token"))
+
+    def measure(combinations: DataFrame) -> DataFrame:
+        parts = combinations.select("tokens", F.explode("tokens").alias("token")).join(tokens, "token")
+        indexed = parts.groupBy("tokens").agg(F.expr("min((urls, token)).token AS index_token"))
+        return frequent(_matches(examples, indexed), "tokens", "index_token")
+
+    unsure = F.collect_list(F.when(F.col("confidence") < min_confidence, F.col("token"))).alias("unsure_items")
+    baskets = postings.where("blocked > 0").join(tokens, "token").groupBy("url_tokens", "blocked")
+    baskets, _ = settled(baskets.agg(F.collect_list("token").alias("items"), unsure).drop("url_tokens"))
+    is_short = F.size("items") <= longest_rule
+    mined = measure(_frequent_combinations(baskets.where(is_short), least_support))
+    grown = _grown_combinations(baskets.where(~is_short), measure, min_confidence, longest_rule)
+    measured = reduce(DataFrame.unionByName, grown, mined)
+    rules, _ = settled(measured.where(F.col("confidence") >= min_confidence).distinct())
     narrower = _matches(rules.selectExpr("tokens AS url_tokens"), rules).where("tokens <> url_tokens")
     general = rules.join(narrower.selectExpr("url_tokens AS tokens"), "tokens", "left_anti")
     return general.select("tokens", "support", "confidence", "index_token")
 
 
-def _frequent_combinations(postings: DataFrame, least_support: int, tokens_per_example: int) -> DataFrame:
+def _frequent_combinations(baskets: DataFrame, least_support: int) -> DataFrame:
     """The ``tokens`` that FP-growth finds together in at least ``least_support`` blocked URLs."""
-    telling = f"slice(sort_array(collect_list((confidence, token)), false), 1, {tokens_per_example}).token AS items"
-    baskets = postings.where("blocked > 0").groupBy("url_tokens", "blocked").agg(F.expr(telling))
     # A basket is repeated in two steps, so that no array has to be as long as the largest count.
     thousands = baskets.selectExpr("items", "explode(sequence(blocked, 1, -1000)) AS left")
     baskets, count = settled(thousands.selectExpr("explode(array_repeat(items, int(least(left, 1000)))) AS items"))
@@ -103,6 +113,31 @@ def _frequent_combinations(postings: DataFrame, least_support: int, tokens_per_e
     return model.freqItemsets.select(F.sort_array("items").alias("tokens"))
 
 
+def _grown_combinations(
+    baskets: DataFrame, measure: Callable[[DataFrame], DataFrame], min_confidence: float, longest_rule: int
+) -> Iterator[DataFrame]:
+    """For each size in turn, the measured combinations of the baskets' items that can be part of a general rule.
+
+    Whichever token is left out of such a combination, the rest is frequent, not yet confident, and in more URLs.
+    """
+    singles = baskets.select(F.explode("items").alias("token")).distinct()
+    candidates = singles.selectExpr("array(token) AS tokens", "bigint(NULL) AS fewest_urls")
+    for size in range(1, longest_rule + 1):
+        candidates, count = settled(candidates)
+        if not count:
+            return
+        measured = measure(candidates).join(candidates, "tokens")
+        measured, _ = settled(measured.where("urls IS DISTINCT FROM fewest_urls").drop("fewest_urls"))
+        yield measured
+
+        unsure = measured.where(F.col("confidence") < min_confidence)
+        held = _matches(baskets.selectExpr("unsure_items AS url_tokens").distinct(), unsure)
+        steps = held.selectExpr("tokens", "urls", "explode(array_except(url_tokens, tokens)) AS added").distinct()
+        longer = steps.groupBy(F.sort_array(F.array_append("tokens", F.col("added"))).alias("tokens"))
+        longer = longer.agg(F.count("*").alias("parents"), F.min("urls").alias("fewest_urls"))
+        candidates = longer.where(F.col("parents") == size + 1).drop("parents")
+
+
 def _matches(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """Each row of ``url_tokens`` with every rule that it satisfies, found through the rules' inverted index."""
     probes = urls.withColumn("index_token", F.explode("url_tokens"))

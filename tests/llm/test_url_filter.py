@@ -3,6 +3,7 @@
 import random
 from itertools import combinations
 
+import pytest
 from pyspark.sql import functions as F
 
 from roadledger.llm import queries
@@ -38,21 +39,30 @@ def test_listed_rules(spark):
     assert [row[1:5] for row in rows(judged)] == list(expected.values())
 
 
-def test_mined_rules_are_the_most_general_confident_combinations(spark):
+@pytest.mark.parametrize("longest_rule", [3, 8])
+def test_mined_rules_are_the_most_general_confident_combinations(spark, longest_rule):
     draw, letters = random.Random(3), "abcdefg"
     baskets = [set(draw.sample(letters, draw.randint(1, 5))) for _ in range(400)]
     blocked = [("a" in own and draw.random() < 0.97) or {"b", "c"} <= own or {"d", "e", "f"} <= own for own in baskets]
     expected = {}
-    for combination in (set(some) for size in range(1, 6) for some in combinations(letters, size)):
+    for combination in (set(some) for size in range(1, longest_rule + 1) for some in combinations(letters, size)):
         labels = [label for own, label in zip(baskets, blocked) if combination <= own]
         if sum(labels) >= max(5, 0.9 * len(labels)) and not any(set(rule) < combination for rule in expected):
             expected[tuple(sorted(combination))] = sum(labels), sum(labels) / len(labels)
     examples = [("x:///" + "/".join(own), label) for own, label in zip(baskets, blocked)]
-    rules = mine_block_rules(labelled(spark, [*examples, (None, True), ("x:///a", None)]))
+    rules = mine_block_rules(labelled(spark, [*examples, (None, True), ("x:///a", None)]), longest_rule=longest_rule)
     found = {tuple(token[-1] for token in rule.tokens): (rule.support, rule.confidence) for rule in rules.collect()}
     assert found == expected and {("a",), ("b", "c"), ("d", "e", "f")} <= found.keys()
 
 
+def test_a_rule_of_the_least_telling_tokens_of_long_urls_is_found(spark):
+    padding = "x:///" + "/".join("abcdefghijklmnopqrstuvwxyz")
+    examples = [(f"{padding}/free/prizes", True), (f"{padding}/free", False), (f"{padding}/prizes", False)] * 6
+    examples += [("x:///free", False), ("x:///prizes", False)] * 100
+    rules = mine_block_rules(labelled(spark, examples)).drop("index_token")
+    assert rows(rules) == [(["path:free", "path:prizes"], 6, 1.0)]
+
+
 def test_mined_rules_judge_unseen_urls_and_yield_to_listed_ones(spark, task_size):
     wordy = "http://long.net/" + "/".join(f"{first}{second}" for first in "pqrstuvw" for second in "pqrstuvw")
     examples = [("http://free.net/prizes", True)] * 6 + [(wordy, True)] * 2500
