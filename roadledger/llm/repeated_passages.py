@@ -79,14 +79,16 @@ def _repeats(texts: DataFrame, window: int, anchor_words: int) -> DataFrame:
 
 def _united_ranges() -> Column:
     """Aggregate one text's ranges ``start, end`` in ascending order, with those that overlap or touch made one."""
-    last = "element_at(done, -1)"
-    extended = f"named_struct('start', {last}.start, 'end', greatest({last}.end, next.end))"
-    step = f"""
-        CASE WHEN size(done) = 0 OR next.start > {last}.end THEN array_append(done, next)
-        ELSE array_append(slice(done, 1, size(done) - 1), {extended}) END
-    """
-    nothing = "cast(array() AS array<struct<start: int, end: int>>)"
-    return F.expr(f"aggregate(sort_array(collect_set(struct(start, end))), {nothing}, (done, next) -> {step})")
+    found = F.collect_set(F.struct("start", "end"))
+
+    # With starts and ends each sorted on their own, a gap lies wherever a start exceeds the end before it.
+    def united(edges: Column) -> Column:
+        starts = F.filter(edges["start"], lambda start, i: (i == 0) | (start > F.get(edges["end"], i - 1)))
+        ends = F.filter(edges["end"], lambda end, i: F.coalesce(F.get(edges["start"], i + 1) > end, F.lit(True)))
+        return F.zip_with(starts, ends, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
+
+    sorted_edges = F.struct(*(F.sort_array(found[edge]).alias(edge) for edge in ("start", "end")))
+    return F.transform(F.array(sorted_edges), united)[0]
 
 
 def _stretches(texts: DataFrame, window: int, anchor_words: int) -> DataFrame:

@@ -96,3 +96,11 @@ def test_layout_ids_and_clashing_columns(spark):
         *[(2, "k", "", 3, 3, [(0, 3)])] * 2,
         (3, "k", "", 0, 0, []),
     ]
+
+
+def test_one_text_with_very_many_separate_repeats(spark):
+    count = 150_000
+    text = " ".join(f"again and again own{number}" for number in range(count))
+    trimmed = remove_repeated_passages(documents(spark, [text]), window=3).first()
+    assert trimmed.removed == [(4 * number, 4 * number + 3) for number in range(count)]
+    assert trimmed.text.split() == [f"own{number}" for number in range(count)]
