@@ -117,7 +117,7 @@ def _telling_ngrams(examples: DataFrame) -> _Selection:
 
 
 def _toxic_terms(examples: DataFrame) -> _Selection:
-    """The words and stems that lean towards label 1 beyond chance. A few insults would drown among all other n-grams."""
+    """The terms that lean towards label 1 beyond chance. A few insults would drown among all other n-grams."""
 
     def count_holders(batch):
         rows, hashes = hashed_terms(batch["text"])
