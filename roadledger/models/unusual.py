@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from roadledger.functions.numbers import band_number
 from roadledger.functions.quoting import quoted
-from roadledger.scratch import lookup_side
+from roadledger.scratch import checkpointed, lookup_side
 
 BAND_EDGES = {
     "temperature_f": (20, 32, 40, 50, 60, 70, 80, 90),
@@ -14,7 +14,7 @@ BAND_EDGES = {
     "wind_speed_mph": (10, 25),
     "precipitation_in": (0.005, 0.1),
 }
-# The pairs of columns that should agree with each other.
+# The pairs of columns that should agree with each other. The second of each has only a few possible levels.
 RELATED_COLUMNS = (
     ("weather_condition", "temperature_f"),
     ("weather_condition", "humidity_pct"),
@@ -24,7 +24,7 @@ RELATED_COLUMNS = (
     ("weather_condition", "month"),
     ("month", "temperature_f"),
     ("humidity_pct", "precipitation_in"),
-    ("hour", "sunrise_sunset"),
+    ("sunrise_sunset", "hour"),
 )
 COMPARED_COLUMNS = tuple(dict.fromkeys(column for pair in RELATED_COLUMNS for column in pair))
 
@@ -37,7 +37,7 @@ def _level(column: str) -> Column:
 
 
 def _surprises(levelled: DataFrame) -> DataFrame:
-    """``meeting, surprise`` for each two levels that meet less often than chance would have them."""
+    """``pair, a, b, surprise`` for each two levels that meet less often than chance would have them."""
     meetings = ", ".join(f"{index}, _{a}, _{b}" for index, (a, b) in enumerate(RELATED_COLUMNS))
     counts = (
         levelled.selectExpr(f"stack({len(RELATED_COLUMNS)}, {meetings}) AS (pair, a, b)")
@@ -51,7 +51,22 @@ def _surprises(levelled: DataFrame) -> DataFrame:
 
     expected = count_with("a") / count_with() * count_with("b")
     surprise = F.log((expected + 1) / (F.col("count") + 1))
-    return counts.select(F.xxhash64("pair", "a", "b"), surprise).toDF("meeting", "surprise").where("surprise > 0")
+    return counts.select("pair", "a", "b", surprise.alias("surprise")).where("surprise > 0")
+
+
+def _with_surprises(levelled: DataFrame) -> DataFrame:
+    """Add ``_score_<pair>``. One join serves all pairs with the same first column, however many values that has."""
+    surprises = checkpointed(_surprises(levelled))
+    for first in dict(RELATED_COLUMNS):
+        partners = {pair: b for pair, (a, b) in enumerate(RELATED_COLUMNS) if a == first}
+        by_level = [
+            F.expr(f"map_from_entries(collect_list((b, surprise)) FILTER (WHERE pair = {pair})) AS _score_{pair}")
+            for pair in partners
+        ]
+        own = surprises.where(F.col("pair").isin(*partners)).groupBy(F.col("a").alias(f"_{first}")).agg(*by_level)
+        scores = {f"_score_{pair}": F.expr(f"_score_{pair}[_{b}]") for pair, b in partners.items()}
+        levelled = levelled.join(lookup_side(own), f"_{first}", "left").withColumns(scores)
+    return levelled
 
 
 def unusual_report_scores(reports: DataFrame) -> DataFrame:
@@ -63,13 +78,7 @@ def unusual_report_scores(reports: DataFrame) -> DataFrame:
     rarely, and so scores low. Missing values are never odd.
     """
     levelled = reports.withColumns({f"_{column}": _level(column) for column in COMPARED_COLUMNS})
-    surprises = lookup_side(_surprises(levelled))
-    scores, reasons = [], []
-    for index, (a, b) in enumerate(RELATED_COLUMNS):
-        score = f"_score_{index}"
-        meeting = F.expr(f"CASE WHEN _{a} IS NOT NULL AND _{b} IS NOT NULL THEN xxhash64({index}, _{a}, _{b}) END")
-        levelled = levelled.withColumn("_meeting", meeting).join(surprises.toDF("_meeting", score), "_meeting", "left")
-        scores.append(score)
-        reasons.append(f"WHEN {score} THEN '{a} with {b}'")
-    scored = levelled.withColumn("score", F.greatest(F.lit(0.0), *scores))
+    scores = [f"_score_{pair}" for pair in range(len(RELATED_COLUMNS))]
+    reasons = [f"WHEN {score} THEN '{a} with {b}'" for score, (a, b) in zip(scores, RELATED_COLUMNS)]
+    scored = _with_surprises(levelled).withColumn("score", F.greatest(F.lit(0.0), *scores))
     return scored.selectExpr(*map(quoted, reports.columns), "score", f"CASE score {' '.join(reasons)} END AS reason")

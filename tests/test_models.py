@@ -172,7 +172,7 @@ def test_a_calendar_fit_that_cannot_converge_says_so(spark, caplog):
     assert "did not converge" in caplog.text
 
 
-def test_snow_in_summer_heat_is_odder_than_a_merely_rare_label(spark):
+def test_snow_in_summer_heat_is_odder_than_a_merely_rare_label(spark, task_size):
     winter = report(start_time="2021-01-10", weather_condition="Snow", temperature_f=25.0)
     summer = report(start_time="2021-07-10", weather_condition="Clear", temperature_f=95.0)
     odd, rare = summer | {"id": "odd", "weather_condition": "Snow"}, summer | {"weather_condition": "Dust"}
@@ -180,3 +180,8 @@ def test_snow_in_summer_heat_is_odder_than_a_merely_rare_label(spark):
     first, *others = scored.orderBy(F.desc("score")).collect()
     assert (first.id, first.reason) == ("odd", "weather_condition with temperature_f")
     assert first.score > 3 and len(others) == 202 and others[0].score < 0.1
+
+
+def test_unusual_reports_are_joined_once_for_all_pairs_of_a_column(spark, capsys):
+    unusual.unusual_report_scores(clean(spark, [report(), report(weather_condition="Snow")])).explain()
+    assert capsys.readouterr().out.count("LeftOuter") == 4
