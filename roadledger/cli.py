@@ -17,6 +17,7 @@ from roadledger.jobs.refresh import MetricRefresher
 from roadledger.jobs.scoring import MODELS, apply_model, train_model
 from roadledger.models.features import FIRST_HELD_OUT_YEAR
 from roadledger.operators.cleaning import clean_reports
+from roadledger.operators.revisions import release_differences
 from roadledger.plans import named_queries
 from roadledger.session import job_session
 from roadledger.sources.files import Files
@@ -73,6 +74,12 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
     refresher.apply(read_parquet(spark, args.messages))
 
 
+def diff(spark: SparkSession, args: Namespace) -> None:
+    """List the reports that were added, removed or changed between two releases."""
+    old, new = read_parquet(spark, args.old), read_parquet(spark, args.new)
+    write_table(release_differences(old, new), args.output_dir, "differences")
+
+
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on the files that arrive in a folder."""
     run_stream(
@@ -163,6 +170,11 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("state_dir", help="folder in which the counts are kept between runs")
     options.add_argument("--output-dir", default="output/", help="result folder (default: %(default)s)")
 
+    options = command(diff)
+    options.add_argument("old", help="Parquet file or folder of the earlier release")
+    options.add_argument("new", help="Parquet file or folder of the later release, with the same columns")
+    options.add_argument("output_dir", help="folder in which the result is written as differences.parquet")
+
     options = command(stream)
     options.add_argument("job", choices=STREAM_JOBS)
     options.add_argument("landing_dir", help="folder of arriving CSV files, or Parquet files of messages")

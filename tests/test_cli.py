@@ -183,3 +183,13 @@ def test_query(spark, tmp_path, capsys):
     assert "ATON" in capsys.readouterr().out
     assert main(["query", "top_cities", str(tmp_path), "--output-dir", str(tmp_path / "out")]) == 0
     assert read(tmp_path / "out" / "top_cities.parquet") == [("ATON", 1)]
+
+
+def test_diff_lists_what_a_release_changes(spark, snapshot, tmp_path):
+    later = write_rows(tmp_path / "later.parquet", "accidents", [report(temperature_f=51.0), report(id="R-3")])
+    assert main(["diff", snapshot, later, str(tmp_path / "out")]) == 0
+    assert sorted(read(tmp_path / "out" / "differences.parquet")) == [
+        ("R-1", "changed", 1, 1, "temperature_f"),
+        ("R-2", "removed", 1, 0, None),
+        ("R-3", "added", 0, 1, None),
+    ]

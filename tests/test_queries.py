@@ -109,7 +109,6 @@ SQL_OF = {
     changes.count_revisions: changes.COUNT_REVISIONS_SQL,
     changes.severity_revisions: changes.SEVERITY_REVISIONS_SQL,
     changes.reporting_delays: changes.REPORTING_DELAYS_SQL,
-    changes.release_diff: changes.RELEASE_DIFFERENCES_SQL,
     streams.stream_clean_and_enrich: streams.ENRICHED_NEW_REPORTS_SQL,
     streams.stream_latest_report: streams.LATEST_REPORTS_SQL,
     streams.stream_metric_store: streams.NEW_REPORT_METRICS_SQL,
