@@ -62,15 +62,16 @@ class Ownership:
 def scan_secrets(docs: DataFrame, ownership: Ownership = Ownership(), carry: Sequence[str] = ("doc_id",)) -> DataFrame:
     """For every row, the ``carry`` columns and the array ``secrets`` of its whole ``text``.
 
-    A secret has its ``start`` and ``end`` in code points, its ``kind``, whether that is a ``base`` kind, the
-    numbers of ``owners`` and ``repositories`` that hold its value, and a ``status``: ``example`` if it is widely
-    copied, else ``live`` if it looks random, else ``weak``. They are ordered by start, then as ``DETECTORS`` lists
-    their kinds. Different kinds may overlap.
+    A secret has the ``start`` and ``end`` of its whole match in code points, its ``kind``, whether that is a ``base``
+    kind, the numbers of ``owners`` and ``repositories`` that hold its value, and a ``status``: ``example`` if it is
+    widely copied, else ``live`` if it looks random, else ``weak``. The value begins at ``value_start``, which in an
+    assignment lies behind the name. Secrets are ordered by start, then as ``DETECTORS`` lists their kinds. Different
+    kinds may overlap.
 
     A null or empty text has none. Ids may be null or repeated, and a repeated row adds no owner or repository.
     ``secrets`` replaces a carried column of that name, and an empty table gives an empty result.
     """
-    secret = F.struct("start", "rank", "end", "kind", "base", "status", "owners", "repositories")
+    secret = F.struct("start", "rank", "end", "kind", "base", "status", "owners", "repositories", "value_start")
     ordered = F.transform(F.sort_array(F.collect_list(secret)), lambda found: found.dropFields("rank"))
     found = _secrets(docs, ownership).groupBy("key").agg(ordered.alias("secrets"))
     scanned = docs.select(carried(carry), text_key().alias("key")).join(lookup_side(found), "key", "left")
@@ -80,13 +81,14 @@ def scan_secrets(docs: DataFrame, ownership: Ownership = Ownership(), carry: Seq
 def redact_secrets(
     docs: DataFrame, ownership: Ownership = Ownership(), mask: str = "<SECRET>", length_column: str | None = None
 ) -> DataFrame:
-    """All rows and columns, with ``mask`` in place of every secret that ``scan_secrets`` reports in ``text``.
+    """All rows and columns, with ``mask`` for the value of every secret that ``scan_secrets`` reports in ``text``.
 
-    Overlapping secrets share one mask, and a masked text's new length goes to ``length_column`` if there is one.
+    Overlapping values share one mask, and a masked text's new length goes to ``length_column`` if there is one.
     Other rows, those with null texts included, are unchanged.
     """
     earlier = Window.partitionBy("key").orderBy("start", "rank").rowsBetween(Window.unboundedPreceding, -1)
-    secrets = _secrets(docs, ownership).withColumn("covered", F.coalesce(F.max("end").over(earlier), F.lit(0)))
+    values = _secrets(docs, ownership).selectExpr("key", "rank", "value_start AS start", "end")
+    secrets = values.withColumn("covered", F.coalesce(F.max("end").over(earlier), F.lit(0)))
     kept = secrets.groupBy("key").agg(
         F.expr("sort_array(collect_list((covered, start)) FILTER (WHERE start >= covered)) AS gaps"),
         F.max("end").alias("tail"),
@@ -130,9 +132,9 @@ def _secrets(docs: DataFrame, ownership: Ownership) -> DataFrame:
     judged = (
         values.where("long_enough")
         .join(lookup_side(spread), "value_hash")
-        .select("*", "detector.*", F.expr("end - length AS start"))
+        .select("*", "detector.*", F.expr("end - length AS start"), F.expr("end - value_length AS value_start"))
         .withColumn("status", F.expr(f"CASE WHEN {is_example} THEN 'example' WHEN random THEN 'live' ELSE 'weak' END"))
-        .withColumn("first_rank", F.min("rank").over(Window.partitionBy("key", "start", "end")))
+        .withColumn("first_rank", F.min("rank").over(Window.partitionBy("key", "value_start", "end")))
     )
     return judged.where("base OR (status = 'live' AND rank = first_rank)")
 
@@ -148,7 +150,8 @@ def _matches(detector: Detector) -> Column:
         value = found["value"]
         return F.struct(
             (F.length(found["gap"]) + F.length(found["match"])).alias("advance"),
-            F.length(value).alias("length"),
+            F.length(found["match"]).alias("length"),
+            F.length(value).alias("value_length"),
             (F.length(value) >= detector.least_length).alias("long_enough"),
             _looks_random(value).alias("random"),
             F.unhex(F.sha2(value, 256)).alias("value_hash"),

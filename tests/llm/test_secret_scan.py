@@ -25,7 +25,7 @@ BASE = [
 
 def base_spans(text: str | None) -> list[str]:
     found = [
-        (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
         for rank, (kind, pattern, group, least) in enumerate(BASE)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -57,6 +57,19 @@ def test_overlapping_failing_and_odd_matches(spark, tmp_path):
     assert_base_spans(spark, str(tmp_path))
 
 
+def test_an_assignment_spans_its_name_and_its_value(spark, tmp_path):
+    texts = [f'😀 token = "{HEX}"', "my Password: letmein, passwd=short", f"{HEX}api_key={ACCESS}", f"secret: {BLOB}"]
+    write_table(documents(spark, texts), str(tmp_path), "documents")
+    assert rows(queries.secret_spans(spark, str(tmp_path)).select("doc_id", "spans")) == [
+        (0, "assign:2:35,hex:11:35"),
+        (1, "assign:3:20"),
+        (2, "hex:0:25,assign:24:52,access:32:52"),
+        (3, "assign:0:42"),
+    ]
+    found = scan_secrets(documents(spark, texts[:1])).first().secrets
+    assert [texts[0][secret.value_start : secret.end] for secret in found] == [HEX, HEX]
+
+
 def test_ownership_separates_examples_from_live_credentials(spark):
     copied = [(number, f"{PROVIDER} {ACCESS} {number}", f"owner{number % 3}") for number in range(5)]
     own = [(10 + number, f"{PROVIDER}2 {BLOB} password=letmein {number}", "one") for number in range(9)]
