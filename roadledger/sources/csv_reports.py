@@ -32,6 +32,8 @@ logger = logging.getLogger(__name__)
 
 # Up to this many headers are fetched directly, which is quicker than starting a job for them.
 HEADERS_WITHOUT_A_JOB = 500
+# Reports in one part of a written file, which makes a few tens of megabytes.
+ROWS_PER_PART = 200_000
 
 _COLUMN_OF = {field.header: field.name for field in REPORT_FIELDS}
 # A CSV file or a part that Spark has written as text, either of which may be compressed.
@@ -209,7 +211,11 @@ def read_inferred(spark: SparkSession, paths: Sequence[str], **options: str) ->
     return _with_numbers(table.toDF(*[_COLUMN_OF.get(name, name) for name in table.columns]))
 
 
-def write_reports(reports: DataFrame, path: str) -> None:
-    """Write reports as a CSV file in parts, under their header names. Fails if the path exists."""
+def write_reports(reports: DataFrame, path: str, rows_per_part: int = ROWS_PER_PART) -> None:
+    """Write reports as a CSV file in parts, under their header names. Fails if the path exists.
+
+    A reader that allows line breaks in values cannot split a part, so a new one begins after ``rows_per_part``
+    reports. With 0, each partition becomes one part, however large.
+    """
     named = reports.toDF(*[HEADER_OF.get(name, name) for name in reports.columns])
-    named.write.options(**CSV_DIALECT).csv(path, header=True)
+    named.write.options(**CSV_DIALECT, maxRecordsPerFile=rows_per_part).csv(path, header=True)

@@ -7,6 +7,7 @@ from datetime import datetime
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from roadledger.jobs.tree_load import load_tree
 from roadledger.operators.csv_checks import judge_lines
@@ -84,6 +85,15 @@ def test_any_text_survives_a_round_trip(spark, tmp_path):
     assert sorted_rows(read_back, "id", "city", "severity") == [(city, city, 2) for city in sorted(cities)]
 
 
+def test_a_large_partition_is_written_in_parts_that_keep_their_line_breaks(spark, tmp_path):
+    count, path = 500_000, str(tmp_path / "reports.csv")
+    write_reports(spark.range(count, numPartitions=1).withColumn("city", F.lit("two\nlines")), path)
+    table = read_inferred(spark, [path], multiLine="true")
+    assert table.dtypes == [("id", "int"), ("city", "string")]
+    assert rows(table.groupBy("city").agg(F.count("*"), F.count_distinct("id"))) == [("two\nlines", count, count)]
+    assert max(values(table.groupBy("_metadata.file_path").count(), "count")) < count / 2
+
+
 def test_inferred_types(spark, tmp_path):
     header = "Severity,Start_Time,Zipcode,Remarks"
     path = write_lines(tmp_path / "a.csv", header, "2,2021-03-04 08:30:00,01234,", "high,2021-03-05 00:00:00,5,")
