@@ -1,6 +1,9 @@
 """How soon reports arrive and how they change afterwards, which tells how far recent figures can be trusted."""
 
-from pyspark.sql import DataFrame, Window
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadledger.functions.aggregates import sums, total_accidents
@@ -11,10 +14,16 @@ from roadledger.operators.breakdowns import share_within
 from roadledger.operators.cleaning import drop_incomplete, parse_times
 from roadledger.operators.feed import is_late, report_history
 from roadledger.operators.quantiles import exact_quantiles
+from roadledger.operators.running import split_hot_groups
 from roadledger.schema import REQUIRED_VALUES
 from roadledger.scratch import lookup_side, stored
 
 DELAY_PERCENTS = {"p50_minutes": 50, "p90_minutes": 90, "p99_minutes": 99}
+# Rows of two releases, or single values of them, that one task holds while it compares them.
+ROWS_PER_TASK = 250_000
+
+_BUCKETS_PER_TASK = 100
+_IN_ONE_RELEASE = "(old_rows = 0 OR new_rows = 0)"
 
 
 def reporting_delays(new_reports: DataFrame) -> DataFrame:
@@ -84,25 +93,57 @@ def release_differences(old: DataFrame, new: DataFrame) -> DataFrame:
     """``id, change_kind, old_rows, new_rows, changed_columns`` for each id whose distinct rows differ in two releases.
 
     The kind is 'added', 'removed' or 'changed'. For the last, ``changed_columns`` names the columns in which the id's
-    values differ. Order and copies of rows make no difference, null equals only null, and NaN equals NaN.
+    values differ. Order and copies of rows make no difference, null equals only null, and NaN equals NaN. Rows
+    without an id are not compared.
+
+    Nearly all rows of a release are distinct, so grouping them as they are read would hold a whole file split in
+    memory. They are first dealt over as many tasks as their number needs: by id, or evenly where an id is hot.
     """
-    columns = [name for name in old.columns if name != "id"]
     both = old.withColumn("_is_new", F.lit(False)).unionByName(new.withColumn("_is_new", F.lit(True)))
+    tasks = _tasks_for(old.sparkSession, both.count())
+    # Counting buckets of ids finds the hot ones without a counter for every id.
+    bucket = F.pmod(F.xxhash64("id"), F.lit(tasks * _BUCKETS_PER_TASK))
+    ordinary, hot = split_hot_groups(both.where("id IS NOT NULL").withColumn("_bucket", bucket), ["_bucket"])
+
+    versions = _versions(ordinary.repartition(tasks, "id"), old.columns)
+    differs = F.bool_or(F.expr(_IN_ONE_RELEASE)).over(Window.partitionBy("id"))
+    differences = _compare_values(versions.withColumn("_differs", differs).where("_differs"), old.columns, ["id"])
+    if hot is None:
+        return differences
+    return differences.unionByName(_compare_values(_versions(hot.repartition(tasks), old.columns), old.columns))
+
+
+def _tasks_for(spark: SparkSession, rows: int) -> int:
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_TASK))
+
+
+def _versions(both: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The distinct rows of two releases, with their copies in each as ``old_rows`` and ``new_rows``."""
     copies = F.expr("count_if(NOT _is_new) AS old_rows"), F.expr("count_if(_is_new) AS new_rows")
-    versions, _ = stored(both.groupBy("id", *map(quoted, columns)).agg(*copies))
-    in_one_release = "old_rows = 0 OR new_rows = 0"
-    differing = versions.join(lookup_side(versions.where(in_one_release).select("id").distinct()), "id", "left_semi")
+    return both.groupBy(*map(quoted, columns)).agg(*copies)
+
 
+def _compare_values(versions: DataFrame, columns: Sequence[str], dealt_by: Sequence[str] = ()) -> DataFrame:
+    """The differences of some ids, given all their versions. Without ``dealt_by`` the work is spread evenly."""
+    versions, count = stored(versions)
+    versions = versions.repartition(_tasks_for(versions.sparkSession, count * len(columns)), *dealt_by)
     values = F.posexplode(F.array(*(F.col(quoted(name)).cast("string") for name in columns)))
-    cells = differing.select("id", "old_rows", "new_rows", values).groupBy("id", "pos", "col")
-    names = F.transform(F.sort_array(F.collect_set("pos")), lambda position: F.lit(columns)[position])
-    changed = cells.agg(*sums("old_rows", "new_rows")).where(in_one_release).groupBy("id").agg(names.alias("names"))
-    kind = "CASE WHEN old_rows = 0 THEN 'added' WHEN new_rows = 0 THEN 'removed' ELSE 'changed' END"
-    reports = differing.groupBy("id").agg(*sums("old_rows", "new_rows")).join(changed, "id", "left")
-    return reports.selectExpr(
+    cells = (
+        versions.select("id", "old_rows", "new_rows", values)
+        .groupBy("id", "pos", "col")
+        .agg(F.expr(f"bool_or({_IN_ONE_RELEASE}) AS differs"), *sums("old_rows", "new_rows"))
+    )
+    names = [F.when(F.expr(f"bool_or(pos = {pos} AND {_IN_ONE_RELEASE})"), name) for pos, name in enumerate(columns)]
+    reports = cells.groupBy("id").agg(
+        F.expr("bool_or(differs) AS differs"),
+        F.concat_ws(",", *names).alias("names"),
+        # Every row is counted once in each column.
+        *(F.expr(f"sum({rows}) FILTER (WHERE pos = 0) AS {rows}") for rows in ("old_rows", "new_rows")),
+    )
+    return reports.where("differs").selectExpr(
         "id",
-        f"{kind} AS change_kind",
+        "CASE WHEN old_rows = 0 THEN 'added' WHEN new_rows = 0 THEN 'removed' ELSE 'changed' END AS change_kind",
         "old_rows",
         "new_rows",
-        f"CASE WHEN NOT ({in_one_release}) THEN concat_ws(',', names) END AS changed_columns",
+        f"CASE WHEN NOT {_IN_ONE_RELEASE} THEN names END AS changed_columns",
     )

@@ -135,3 +135,30 @@ def test_releases_differ_by_their_distinct_rows(spark):
         ("gone", "removed", 1, 0, None),
         ("swapped", "changed", 2, 2, ""),
     ]
+
+
+def test_larger_releases_are_compared_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(revisions, "ROWS_PER_TASK", 100)
+    for count in (300, 1500):
+        old, new = (spark.range(count).selectExpr("id", "'AA' AS state", f"'{city}' AS city") for city in "AB")
+        differences = revisions.release_differences(old, new)
+        assert sorted_rows(differences) == [(number, "changed", 1, 1, "city") for number in range(count)]
+        assert max(Counter(rows(differences.selectExpr("spark_partition_id()"))).values()) <= 50
+
+
+def test_ids_with_many_rows_are_compared_like_others(spark, task_size):
+    def crowd(name: str, **values) -> list[dict]:
+        return [report(id=name, severity=number, **values) for number in range(30)]
+
+    same = crowd("same", temperature_f=math.nan)
+    old = [*same, *same, *crowd("gone"), *crowd("edited"), *[report(id="copied")] * 40, *crowd("zero", pressure_in=0.0)]
+    new = [*same, *crowd("fresh"), *crowd("edited", county=""), *crowd("zero", pressure_in=-0.0)]
+    old += [report(id="single"), report(id="kept", pressure_in=0.0), report(id=None)]
+    new += [report(id="single", state=None), report(id="kept", pressure_in=-0.0), report(id="copied", city="B")]
+    assert sorted_rows(revisions.release_differences(raw(spark, old), raw(spark, new))) == [
+        ("copied", "changed", 40, 1, "city"),
+        ("edited", "changed", 30, 30, "county"),
+        ("fresh", "added", 0, 30, None),
+        ("gone", "removed", 30, 0, None),
+        ("single", "changed", 1, 1, "state"),
+    ]
